@@ -149,10 +149,11 @@ class Timeline:
         if not self.slicing.cuts:
             return replace(self, sliced=scanned)
         carried = null_safe_join(scanned, F.broadcast(self._carry(within, measures)), group, "left")
-        combined = {
-            name: measure.fold.combine(F.col(f"_carried_{name}"), F.col(name))
-            for name, measure in measures.items()
-        }
+        combined = {}
+        for name, (fold, _, span) in measures.items():
+            # An overall carry covers the row's own slice too, so it replaces the local result.
+            combine = F.coalesce if span is _Span.OVERALL else fold.combine
+            combined[name] = combine(F.col(f"_carried_{name}"), F.col(name))
         return replace(self, sliced=carried.withColumns(combined).select(*scanned.columns))
 
     def _carry(self, within: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
