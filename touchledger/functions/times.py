@@ -41,6 +41,11 @@ def from_epoch_micros(micros: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
+def time_literal(micros: str) -> str:
+    """:func:`from_epoch_micros` as SQL text, for constants too many to build column by column."""
+    return f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"
+
+
 def floor_time(time: ColumnOrName, step: int) -> Column:
     """The time cut down to a multiple of ``step`` microseconds."""
     micros = epoch_micros(time)
@@ -62,22 +67,28 @@ def month_of(time: ColumnOrName) -> Column:
     return F.trunc(day_of(time), "month")
 
 
-def _offset_at(utc_micros: Column, zone: str) -> Column:
-    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(utc_micros), zone)) - utc_micros
+def _to_utc(wall_micros: Column, zone: str) -> Column:
+    return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(wall_micros), zone))
+
+
+def _to_wall_clock(utc_micros: Column, zone: str) -> Column:
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(utc_micros), zone))
 
 
 def localize_time(time: ColumnOrName, zone: str = LOCAL_ZONE) -> Column:
-    """The UTC time at which clocks in ``zone`` show ``time``; null if they do so twice or never."""
+    """The UTC time at which clocks in ``zone`` show ``time``; null if they do so twice or never.
+
+    The time is read with the offset of the day before and with that of the day after. Where the
+    two readings differ, a clock change is near, and exactly one of them has to hold.
+    """
     wall = epoch_micros(time)
-    old, new = _offset_at(wall - DAY, zone), _offset_at(wall + DAY, zone)
-    old_fits, new_fits = (_offset_at(wall - offset, zone) == offset for offset in (old, new))
-    offset = F.when(old == new, old).when(old_fits & ~new_fits, old).when(new_fits & ~old_fits, new)
-    return from_epoch_micros(wall - offset)
+    old, new = (_to_utc(wall + shift, zone) - shift for shift in (-DAY, DAY))
+    old_holds, new_holds = (_to_wall_clock(reading, zone) == wall for reading in (old, new))
+    return from_epoch_micros(F.when((old == new) | (old_holds != new_holds), _to_utc(wall, zone)))
 
 
 def day_in_zone(utc_time: ColumnOrName, zone: str) -> Column:
     """The calendar day in ``zone`` at a UTC time."""
     if zone == "UTC":
         return day_of(utc_time)
-    micros = epoch_micros(utc_time)
-    return day_of(from_epoch_micros(micros + _offset_at(micros, zone)))
+    return day_of(from_epoch_micros(_to_wall_clock(epoch_micros(utc_time), zone)))

@@ -142,7 +142,7 @@ def time_to_conversion(
             "channel", micros_between("first_touched", "won_at").alias("lag")
         )
     )
-    ranked = Timeline.of(lags, "channel", ["lag"], F.col("lag")).scan(
+    ranked = Timeline.of(lags, "channel", ["lag"]).scan(
         rank=running(SUM, F.lit(1)), size=overall(SUM, F.lit(1))
     )
     hours = F.col("lag") / HOUR

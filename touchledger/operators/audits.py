@@ -1,19 +1,17 @@
 """Audits that explain why attributed revenue differs from the CRM's, before anyone asks."""
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import MONEY_TOTAL, sum_or_zero, to_cents
-from touchledger.functions.times import HOUR, day_of, epoch_micros
+from touchledger.functions.times import day_of
 from touchledger.functions.weights import linear_weight
 from touchledger.operators.attribution import credited_touches, per_model
 from touchledger.operators.cleaning import dedupe_touches, touch_histories
 from touchledger.operators.frames import stack
 from touchledger.operators.journeys import journey_timeline, touch_count
 from touchledger.operators.skew import lookup_join
-from touchledger.operators.timeline import SUM, overall, running
+from touchledger.operators.timeline import SUM, Timeline, overall, running
 
 HYPERACTIVE_TOUCHES = 200
 HYPERACTIVE_TOUCHES_PER_HOUR = 20
@@ -129,18 +127,19 @@ def hyperactive_users(
         .scan(touches=overall(SUM, F.lit(1)))
         .where(F.col("touches") >= min(max_touches, max_per_hour))
     )
-    micros = epoch_micros("touch_timestamp")
+    enters = F.col("touch_timestamp")
+    leaves = F.timestamp_add("HOUR", F.lit(1), enters)
+    step = enters.isNotNull().cast("int")
     steps = candidates.rows.select(
         "user_id",
         "touches",
-        day_of("touch_timestamp").alias("day"),
-        F.stack(F.lit(2), micros, F.lit(1), micros + HOUR, F.lit(-1)).alias("micros", "step"),
+        day_of(enters).alias("day"),
+        F.stack(F.lit(2), enters, step, leaves, -step).alias("time", "step"),
+    )
+    slicing = candidates.slicing
+    sliding = Timeline(slicing.label(steps, "time"), slicing, ["time", "step"]).scan(
+        in_hour=running(SUM, "step")
     )
-    sliding = replace(
-        candidates,
-        sliced=candidates.slicing.label(steps, F.col("micros")),
-        order=["micros", "step"],
-    ).scan(in_hour=running(SUM, F.when(F.isnotnull("micros"), F.col("step")).otherwise(0)))
     flagged = (
         sliding.rows.groupBy("user_id")
         .agg(

@@ -10,7 +10,7 @@ from touchledger import schemas
 from touchledger.functions.columns import nulls_last_key
 from touchledger.functions.kpis import cpc, ctr
 from touchledger.functions.labels import default_campaign
-from touchledger.functions.times import day_of, epoch_micros, localize_time
+from touchledger.functions.times import day_of, localize_time
 from touchledger.functions.weights import touch_position
 from touchledger.operators.ranking import number_rows
 from touchledger.operators.timeline import SUM, Timeline, overall, running
@@ -58,7 +58,8 @@ def timed_conversions(conversions: DataFrame) -> DataFrame:
 def touch_histories(log: DataFrame, tie_break: Sequence[str] = ()) -> Timeline:
     """Each user's deduplicated touches in order. Deduplication and scans share one shuffle."""
     dedupe = partial(dedupe_touches, tie_break=tie_break)
-    return Timeline.of(log, "user_id", TOUCH_ORDER, epoch_micros("touch_timestamp"), dedupe)
+    rows = log.select(*schemas.TOUCH_LOG.names, *tie_break)
+    return Timeline.of(rows, "user_id", TOUCH_ORDER, dedupe)
 
 
 def number_histories(histories: Timeline) -> Timeline:

@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.times import epoch_micros
 from touchledger.operators.cleaning import timed_touches
 from touchledger.operators.frames import local_frame, stack, summary_limit
 from touchledger.operators.journey_models import journey_credit
@@ -99,7 +98,7 @@ def cross_device_credit(log: DataFrame, conversions: DataFrame, persons: DataFra
             "person_id", F.coalesce("person_id", "user_id")
         )
     )
-    by_person = Timeline.of(events, "person_id", EVENT_ORDER, epoch_micros("time"))
+    by_person = Timeline.of(events, "person_id", EVENT_ORDER)
     return stack(
         journey_credit(timeline).select(F.lit(scope).alias("scope"), "*").drop("linear_conversions")
         for scope, timeline in {"user": by_user, "person": by_person}.items()

@@ -17,7 +17,7 @@ from touchledger.operators.cleaning import timed_conversions, timed_touches
 from touchledger.operators.frames import stack
 from touchledger.operators.journeys import is_touch, journey_timeline, of_touch, touch_count
 from touchledger.operators.skew import plan_slices
-from touchledger.operators.timeline import MAX, NEAREST, SUM, Timeline, later, running
+from touchledger.operators.timeline import MAX, NEAREST, SUM, Timeline, later, overall, running
 from touchledger.sources.storage import materialize
 from touchledger.taxonomy import DIRECT_CHANNEL
 
@@ -46,24 +46,29 @@ def _total_by_campaign(rows: DataFrame, conversions: Column, revenue: Column) ->
     )
 
 
+def _look_back(events: Timeline, *touch_columns: str) -> Timeline:
+    """The events in any journey, with the ``depth`` so far and columns of the ``latest`` touch."""
+    scanned = events.scan(
+        depth=running(SUM, touch_count()),
+        latest=running(NEAREST, of_touch(*touch_columns)),
+        last_converted=overall(MAX, _on_conversion(F.col("time"))),
+    )
+    return scanned.where((F.col("depth") > 0) & (F.col("time") <= F.col("last_converted")))
+
+
 def journey_credit(events: Timeline) -> DataFrame:
     """Per channel in any journey: ``<model>_revenue`` and its ``linear_conversions``.
 
     A lone touch is both first and last, so every model credits the same total.
     """
-    forward = events.scan(
-        depth=running(SUM, touch_count()), latest=running(NEAREST, of_touch("channel"))
-    )
-    rows = forward.scan(
+    journeys = _look_back(events, "channel").scan(
         later_revenue=later(SUM, "revenue"),
         owed_conversions=later(SUM, ratio("orders", "depth")),
         owed_revenue=later(SUM, ratio("revenue", "depth")),
-    ).rows
-    in_journey = (F.col("depth") > 0) & (F.col("is_conversion") | F.isnotnull("owed_conversions"))
+    )
     opens = is_touch() & (F.col("depth") == 1)
     return (
-        rows.where(in_journey)
-        .groupBy(F.col("latest.channel").alias("channel"))
+        journeys.rows.groupBy(F.col("latest.channel").alias("channel"))
         .agg(
             sum_or_zero(F.when(opens, F.col("later_revenue"))).alias("first_touch_revenue"),
             sum_or_zero("revenue").alias("last_touch_revenue"),
@@ -99,13 +104,11 @@ def position_based(
     between = F.when(depth > 2, (1 - 2 * end_share) / (depth - 2)).otherwise(0.0)
     stakes = {"conversions": F.col("orders"), "revenue": _on_conversion(_amount())}
 
-    forward = journey_timeline(timed_touches(log), conversions).scan(
-        depth=running(SUM, touch_count()), latest=running(NEAREST, of_touch("channel", "campaign"))
-    )
-    rows = forward.scan(
+    events = journey_timeline(timed_touches(log), conversions)
+    journeys = _look_back(events, "channel", "campaign").scan(
         **{f"opening_{name}": later(SUM, stake * at_end) for name, stake in stakes.items()},
         **{f"middle_{name}": later(SUM, stake * between) for name, stake in stakes.items()},
-    ).rows
+    )
 
     def credit(name: str) -> Column:
         # Every touch but the first claims a middle share; a conversion tops up its closing touch.
@@ -115,8 +118,7 @@ def position_based(
             .otherwise(F.col(f"middle_{name}"))
         )
 
-    in_journey = (depth > 0) & (F.col("is_conversion") | F.isnotnull("opening_conversions"))
-    credited = rows.where(in_journey).withColumns(
+    credited = journeys.rows.withColumns(
         {"channel": F.col("latest.channel"), "campaign": F.col("latest.campaign")}
     )
     return _total_by_campaign(credited, credit("conversions"), credit("revenue"))
@@ -130,15 +132,16 @@ def time_decay(
     The time of the conversion cancels out of a touch's share, so each touch has one weight, two to
     the power of its own time in half-lives, and a journey's total weight is a running sum.
     """
-    half_lives = epoch_micros("time") / (half_life_days * DAY)
-    own_frame = F.floor(half_lives / _FRAME)
-    near_end = is_touch() & (half_lives - own_frame * _FRAME >= _FRAME - _FRAME_OVERLAP)
-    frames = F.sequence("frame", F.col("frame") + near_end.cast("int"))
+    half_lives, frame = F.col("half_lives"), F.floor(F.col("latest.half_lives") / _FRAME)
+    near_end = is_touch() & (half_lives - frame * _FRAME >= _FRAME - _FRAME_OVERLAP)
+    frames = F.sequence(frame, frame + near_end.cast("int"))
     weight = F.when(is_touch(), F.pow(2.0, half_lives - F.col("frame") * _FRAME))
 
+    events = journey_timeline(timed_touches(log), conversions).with_columns(
+        half_lives=epoch_micros("time") / (half_life_days * DAY)
+    )
     rows = (
-        journey_timeline(timed_touches(log), conversions)
-        .scan(frame=running(MAX, F.when(is_touch(), own_frame)))
+        _look_back(events, "half_lives")
         .with_columns(frame=F.explode(frames))
         .with_columns(weight=weight)
         .scan(["frame"], journey_weight=running(SUM, "weight"))
@@ -147,8 +150,7 @@ def time_decay(
             owed_conversions=later(SUM, ratio("orders", "journey_weight")),
             owed_revenue=later(SUM, ratio("revenue", "journey_weight")),
         )
-        .scan(later_orders=later(SUM, "orders"))
-        .rows.where(is_touch() & (F.col("later_orders") > 0))
+        .rows.where(is_touch())
     )
     return _total_by_campaign(
         rows, F.col("weight") * F.col("owed_conversions"), F.col("weight") * F.col("owed_revenue")
@@ -177,16 +179,8 @@ def repeat_purchases(log: DataFrame, conversions: DataFrame) -> DataFrame:
 
 def assisted_conversions(log: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per channel, the conversions that it closes and those in which it appears earlier."""
-    rows = (
-        journey_timeline(timed_touches(log), conversions)
-        .scan(
-            depth=running(SUM, touch_count()),
-            latest=running(NEAREST, of_touch("channel")),
-            later_orders=later(SUM, "orders"),
-            later_revenue=later(SUM, "revenue"),
-        )
-        .rows.where((F.col("depth") > 0) & (F.col("is_conversion") | (F.col("later_orders") > 0)))
-    )
+    journeys = _look_back(journey_timeline(timed_touches(log), conversions), "channel")
+    rows = journeys.scan(later_orders=later(SUM, "orders"), later_revenue=later(SUM, "revenue")).rows
     # A channel assists all that remains after its first touch and the conversions that touch closes.
     remaining = F.min(F.struct("depth", "later_orders", "later_revenue"))
     users = rows.groupBy("user_id", F.col("latest.channel").alias("channel")).agg(
@@ -279,7 +273,7 @@ def lookback_windows(
     events = stack([touches, _window_edges(touches, conversions, days)])
     place = F.when(F.isnull("edge"), F.struct("micros", "log_id", "channel"))
     probes = (
-        Timeline.of(events, "user_id", ["micros", "log_id"], F.col("micros"), dedupe)
+        Timeline.of(events, "user_id", ["micros", "log_id"], dedupe)
         .scan(
             ["channel"],
             seen=running(SUM, F.isnull("edge").cast("int")),

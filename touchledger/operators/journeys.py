@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.times import epoch_micros, localize_time
+from touchledger.functions.times import localize_time
 from touchledger.functions.weights import model_weights
 from touchledger.operators.cleaning import (
     number_histories,
@@ -20,7 +20,7 @@ from touchledger.operators.cleaning import (
     touch_histories,
 )
 from touchledger.operators.frames import stack
-from touchledger.operators.skew import Slicing, plan_slices
+from touchledger.operators.skew import plan_slices
 from touchledger.operators.timeline import Timeline
 from touchledger.taxonomy import LOCAL_ZONE
 
@@ -98,7 +98,7 @@ def journey_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
     their summed ``revenue`` and their lowest ``conversion_id``. The other columns are null.
     """
     events = journey_events(log, conversions)
-    return Timeline.of(events, "user_id", EVENT_ORDER, epoch_micros("time"), merge_events)
+    return Timeline.of(events, "user_id", EVENT_ORDER, merge_events)
 
 
 def first_touches(log: DataFrame) -> DataFrame:
@@ -126,34 +126,36 @@ def acquisitions(log: DataFrame, conversions: DataFrame) -> DataFrame:
     return users.where(F.col("first_touched") <= F.col("won_at"))
 
 
-def _pair(
-    touches: DataFrame, slicing: Slicing, conversions: DataFrame, times: tuple[str, str]
-) -> DataFrame:
-    """Join sliced touches to later conversions, splitting users who are hot on either side."""
-    touched, converted = times
+def _pair(touches: Timeline, conversions: DataFrame, converted: str) -> DataFrame:
+    """Join touches to later conversions, splitting users who are hot on either side.
+
+    A conversion visits only the slices of its user that begin at or before it.
+    """
+    reaching_back = touches.slicing.label_up_to(conversions, converted)
+    weighted = touches.sliced.withColumns(model_weights())
     buyers = plan_slices(conversions, "user_id")
-    reaching_back = slicing.label_up_to(conversions, epoch_micros(converted))
-    weighted = touches.withColumns(model_weights())
-    pairs = buyers.salted_join(reaching_back, weighted, on=slicing.columns)
-    return pairs.where(F.col(touched) <= F.col(converted)).select(*JOURNEY_COLUMNS)
+    pairs = buyers.salted_join(reaching_back, weighted, on=touches.slicing.columns)
+    return pairs.where(F.col(touches.order[0]) <= F.col(converted)).select(*JOURNEY_COLUMNS)
 
 
 def user_journeys(touchpoints: DataFrame, conversions: DataFrame) -> DataFrame:
     """Pair stored clean touches with the clean conversions at or after them, with model weights."""
-    position = epoch_micros("touch_time")
-    slicing = plan_slices(touchpoints, "user_id", position)
-    touches = slicing.label(touchpoints, position)
-    return _pair(touches, slicing, conversions, ("touch_time", "converted_at"))
+    touches = Timeline.of(touchpoints, "user_id", ["touch_time"])
+    return _pair(touches, conversions, "converted_at")
+
+
+def wall_clock_journeys(
+    numbered: Timeline, conversions: DataFrame, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """:func:`user_journeys` for numbered histories and conversions that are on the wall clock."""
+    touches = numbered.with_columns(touch_time=localize_time("touch_timestamp", zone))
+    localized = conversions.withColumn("converted_at", localize_time("conversion_timestamp", zone))
+    return _pair(touches, localized, "conversion_timestamp")
 
 
 def journeys_from_log(log: DataFrame, conversions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """:func:`user_journeys` from the raw log, which is shuffled once to clean, number and join."""
-    touches = number_histories(touch_histories(log)).with_columns(
-        touch_time=localize_time("touch_timestamp", zone)
-    )
-    localized = conversions.withColumn("converted_at", localize_time("conversion_timestamp", zone))
-    times = ("touch_timestamp", "conversion_timestamp")
-    return _pair(touches.sliced, touches.slicing, localized, times)
+    return wall_clock_journeys(number_histories(touch_histories(log)), conversions, zone)
 
 
 def journey_preview(log: DataFrame, conversions: DataFrame, size: int = 8) -> DataFrame:

@@ -6,13 +6,15 @@ literals, so a task that is run again routes each row as it did before.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, TimestampNTZType
+
+from touchledger.functions.times import epoch_micros, time_literal
 
 MIN_SLICE_ROWS = "spark.touchledger.minSliceRows"
 SLICE = "_slice"
@@ -23,72 +25,58 @@ _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 64
 _SAMPLE_SEED = 17
-_LAST_POSITION = 2**63 - 1
-
-
-def _nulls_last(position: Column) -> Column:
-    return F.coalesce(position, F.lit(_LAST_POSITION))
 
 
 @dataclass(frozen=True)
 class Slicing:
     """How the values of one key column are split. Ordinary keys have the single slice 0.
 
-    ``cuts`` maps the hash of each hot key to the ascending positions at which its slices begin.
+    A position is a bigint or, with ``by_time``, a timestamp, held here as microseconds. Null comes
+    last. ``cuts`` maps the hash of each hot key to the positions at which its further slices begin.
     ``crowds`` lists positions at which one key has more rows than a slice should hold.
     """
 
     key: str
     key_type: DataType
-    cuts: Mapping[int, Sequence[int]]
-    crowds: Sequence[int] = ()
+    cuts: Mapping[int, Sequence[int | None]]
+    crowds: Sequence[int | None] = ()
+    by_time: bool = False
 
     @property
     def columns(self) -> list[str]:
         """The columns that identify a slice in labelled rows."""
         return [self.key, SLICE] if self.cuts else [self.key]
 
-    @cached_property
-    def _key_hash(self) -> Column:
-        return F.xxhash64(F.col(self.key).cast(self.key_type))
-
-    @cached_property
-    def _own_cuts(self) -> Column:
-        entries = (
-            f"{key_hash}L, array({', '.join(f'{cut}L' for cut in cuts)})"
-            for key_hash, cuts in self.cuts.items()
-        )
-        return F.try_element_at(F.expr(f"map({', '.join(entries)})"), self._key_hash)
-
     @cached_property
     def is_hot(self) -> Column:
         """Whether a row's key has several slices."""
         return self._key_hash.isin(list(self.cuts))
 
-    def is_crowded(self, position: Column) -> Column:
-        """Whether a row shares its key and position with more rows than cutting can separate."""
-        return self.is_hot & _nulls_last(position).isin(list(self.crowds))
-
-    def _slice_at(self, position: Column) -> Column:
-        """The number of cuts at or before the position, by binary search."""
-        bits = max(len(cuts) for cuts in self.cuts.values()).bit_length()
-        steps = F.lit([1 << bit for bit in reversed(range(bits))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            reached = F.get(self._own_cuts, passed + step - 1) <= _nulls_last(position)
-            return F.when(reached, passed + step).otherwise(passed)
+    def is_crowded(self, position: str) -> Column:
+        """Whether a row shares its key and position with more rows than a slice should hold."""
+        listed = F.array_contains(F.expr(self._array_literal(self.crowds)), F.col(position))
+        unplaced = F.isnull(position) & F.lit(None in self.crowds)
+        return self.is_hot & F.coalesce(listed, unplaced)
 
-        return F.when(self.is_hot, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
-
-    def label(self, rows: DataFrame, position: Column) -> DataFrame:
-        """Give each row the slice that its position falls in."""
-        return rows.withColumn(SLICE, self._slice_at(position)) if self.cuts else rows
-
-    def label_up_to(self, rows: DataFrame, position: Column) -> DataFrame:
+    def label(self, rows: DataFrame, position: str) -> DataFrame:
+        """Give each row the slice that its position falls in, by binary search among the cuts."""
+        if not self.cuts:
+            return rows
+        labelled, passed = rows.withColumn(SLICE, F.lit(0)), F.col(SLICE)
+        for bit in reversed(range(max(map(len, self.cuts.values())).bit_length())):
+            further = passed + (1 << bit)
+            reached = F.when(F.isnull(position), further <= F.size(self._own_cuts)).otherwise(
+                F.get(self._own_cuts, further - 1) <= F.col(position)
+            )
+            step = F.when(self.is_hot & reached, further).otherwise(passed)
+            labelled = labelled.withColumn(SLICE, step)
+        return labelled
+
+    def label_up_to(self, rows: DataFrame, position: str) -> DataFrame:
         """Repeat each row for its own slice and every earlier one."""
         if not self.cuts:
             return rows
-        return rows.withColumn(SLICE, F.explode(F.sequence(F.lit(0), self._slice_at(position))))
+        return self.label(rows, position).withColumn(SLICE, F.explode(F.sequence(F.lit(0), SLICE)))
 
     def salted_join(
         self, many: DataFrame, few: DataFrame, how: str = "inner", on: Sequence[str] = ()
@@ -105,9 +93,22 @@ class Slicing:
         repeated = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return many.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
 
+    @cached_property
+    def _key_hash(self) -> Column:
+        return F.xxhash64(F.col(self.key).cast(self.key_type))
+
+    @cached_property
+    def _own_cuts(self) -> Column:
+        entries = (f"{key}L, {self._array_literal(cuts)}" for key, cuts in self.cuts.items())
+        return F.try_element_at(F.expr(f"map({', '.join(entries)})"), self._key_hash)
+
+    def _array_literal(self, positions: Iterable[int | None]) -> str:
+        numbers = ("bigint(NULL)" if place is None else f"{place}L" for place in positions)
+        return f"array({', '.join(map(time_literal, numbers) if self.by_time else numbers)})"
+
 
-def plan_slices(rows: DataFrame, key: str, position: Column | None = None) -> Slicing:
-    """Sample the rows and cut each hot key along ``position``, a bigint with nulls last.
+def plan_slices(rows: DataFrame, key: str, position: str | None = None) -> Slicing:
+    """Sample the rows and cut each hot key along the ``position`` column. Salting needs none.
 
     This counts the rows and reads two columns, so pass a stored table or a checkpoint. The sample
     has some 64 rows per slice and there are at most 8,192 slices, however large the input.
@@ -120,10 +121,10 @@ def plan_slices(rows: DataFrame, key: str, position: Column | None = None) -> Sl
     if total < 2 * slice_rows:
         return Slicing(key, key_type, {})
 
+    by_time = position is not None and rows.schema[position].dataType == TimestampNTZType()
+    as_number = epoch_micros(position) if by_time else F.col(position) if position else F.lit(0)
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(per_slice / slice_rows, _SAMPLE_SEED).select(
-        F.xxhash64(key), F.lit(0) if position is None else _nulls_last(position)
-    )
+    sample = rows.sample(per_slice / slice_rows, _SAMPLE_SEED).select(F.xxhash64(key), as_number)
     positions = defaultdict(list)
     for key_hash, place in sample.collect():
         positions[key_hash].append(place)
@@ -132,10 +133,10 @@ def plan_slices(rows: DataFrame, key: str, position: Column | None = None) -> Sl
     for key_hash, places in positions.items():
         pieces = len(places) // per_slice
         if pieces > 1:
-            places.sort()
+            places.sort(key=lambda place: (place is None, place))
             cuts[key_hash] = [places[len(places) * piece // pieces] for piece in range(1, pieces)]
             crowds.update(place for place, seen in Counter(places).items() if seen > per_slice)
-    return Slicing(key, key_type, cuts, sorted(crowds))
+    return Slicing(key, key_type, cuts, list(crowds), by_time)
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

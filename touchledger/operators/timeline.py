@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.columns import ColumnOrName, as_column, nulls_last_key
 from touchledger.operators.frames import null_safe_join
 from touchledger.operators.skew import SLICE, Slicing, plan_slices
+from touchledger.sources.storage import materialize
 
 # Collapses rows that share a position, grouping by the given columns among others.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -100,20 +101,14 @@ class Timeline:
     order: Sequence[str]
 
     @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        key: str,
-        order: Sequence[str],
-        position: Column,
-        merge: Merge | None = None,
-    ) -> Self:
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], merge: Merge | None = None) -> Self:
         """Group stored rows by ``key``, null included, and sort by ``order`` with nulls last.
 
-        ``position`` is a bigint that rises with the first order column. ``merge`` collapses copies
-        and must accept its own output: it runs after the shuffle, and before it too for positions
-        that are crowded with copies.
+        The first order column, a bigint or a timestamp, is the position along which hot keys are
+        cut. ``merge`` collapses copies and must accept its own output: it runs after the shuffle,
+        and before it too for positions that are crowded with copies.
         """
+        position = order[0]
         slicing = plan_slices(rows, key, position)
         if merge is None:
             return cls(slicing.label(rows, position), slicing, order)
@@ -157,7 +152,10 @@ class Timeline:
         return replace(self, sliced=carried.withColumns(combined).select(*scanned.columns))
 
     def _carry(self, within: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-        """What the other slices contribute to each slice of a hot key."""
+        """What the other slices contribute to each slice of a hot key.
+
+        It is checkpointed, or every further scan would double the plan.
+        """
         group = [*self.slicing.columns, *within]
         totals = (
             self.sliced.where(self.slicing.is_hot)
@@ -173,7 +171,7 @@ class Timeline:
             measure.fold.aggregate(F.col(name)).over(windows[spans[name]]).alias(f"_carried_{name}")
             for name, measure in measures.items()
         )
-        return totals.select(*group, *carried)
+        return materialize(totals.select(*group, *carried))
 
     def _slice_total(self, measure: Measure) -> Column:
         if measure.fold is not NEAREST:

@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger import schemas
-from touchledger.functions.times import localize_time
 from touchledger.operators import star
 from touchledger.operators.cleaning import (
-    clean_conversions,
+    TOUCH_ORDER,
+    completed_conversions,
     current_spend,
     dedupe_touches,
     sequence_touches,
 )
 from touchledger.operators.frames import null_safe_join, stack
-from touchledger.operators.journeys import user_journeys
+from touchledger.operators.journeys import wall_clock_journeys
 from touchledger.operators.spend import spend_summary
+from touchledger.operators.timeline import Timeline
 from touchledger.plans.concurrency import run_together
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.sources.storage import materialize
@@ -82,13 +83,12 @@ def effective_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
         "conversion_id", recency.alias("applied")
     )
     is_newer = F.isnull("applied") | (recency > F.col("applied"))
-    return materialize(latest.join(applied, "conversion_id", "left").where(is_newer).drop("applied"))
+    return latest.join(applied, "conversion_id", "left").where(is_newer).drop("applied")
 
 
 def merge_order_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Apply inserts, updates and deletions, however repeated or out of order they arrive."""
-    effective = effective_changes(table.read(), changes)
-    table.replace(effective, effective)
+    table.upsert(effective_changes(table.read(), changes))
 
 
 @dataclass(frozen=True)
@@ -127,7 +127,7 @@ class FactStore:
         """
         merge_touches(self.touches, delivery)
         stored = self.orders.read()
-        changed = effective_changes(stored, changes)
+        changed = materialize(effective_changes(stored, changes))
         former = stored.join(changed, "conversion_id", "semi")
         users = materialize(
             stack(rows.select("user_id") for rows in (delivery, former, changed)).dropna().distinct()
@@ -137,12 +137,13 @@ class FactStore:
             materialize(rows.join(users, "user_id", "semi")) for rows in (self.touches.read(), orders)
         )
         self.fact.replace(users, _fact_rows(*affected))
-        self.orders.replace(changed, changed)
+        self.orders.upsert(changed)
 
 
 def _fact_rows(touches: DataFrame, orders: DataFrame) -> DataFrame:
-    touchpoints = touches.withColumn("touch_time", localize_time("touch_timestamp"))
-    return star.fact_attribution(user_journeys(touchpoints, clean_conversions(live_orders(orders))))
+    histories = Timeline.of(touches, "user_id", TOUCH_ORDER)
+    conversions = completed_conversions(live_orders(orders))
+    return star.fact_attribution(wall_clock_journeys(histories, conversions))
 
 
 def campaign_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -156,8 +157,7 @@ def extend_campaigns(table: KeyedTable, delivery: DataFrame) -> int:
     last_key = stored.agg(F.zeroifnull(F.max("campaign_key"))).first()[0]
     seen = dedupe_touches(delivery).select(*star.CAMPAIGN_KEY).distinct()
     unseen = null_safe_join(seen, stored, star.CAMPAIGN_KEY, "anti")
-    added = star.dim_campaign(unseen, first_key=last_key + 1)
-    table.replace(added, added)
+    table.upsert(star.dim_campaign(unseen, first_key=last_key + 1))
     return last_key
 
 
@@ -170,7 +170,7 @@ def merge_spend_reports(table: KeyedTable, delivery: DataFrame) -> None:
     """Upsert platform reports. The highest ``report_id`` wins, whichever delivery brought it."""
     stored = table.read().join(delivery, list(table.key), "semi")
     reports = stack([stored, delivery.withColumn("first_report_id", F.col("report_id"))])
-    table.replace(delivery, current_spend(reports, F.min("first_report_id").alias("first_report_id")))
+    table.upsert(current_spend(reports, F.min("first_report_id").alias("first_report_id")))
 
 
 def publish_spend_summary(table: KeyedTable, location: str) -> DataFrame:

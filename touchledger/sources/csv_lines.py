@@ -36,14 +36,16 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
             F.col("value").alias("line_text"),
         )
     )
-    files = Timeline.of(lines, "file_id", ["block", "place"], F.col("block"))
+    files = Timeline.of(lines, "file_id", ["block", "place"])
     return files.scan(line_no=running(SUM, F.lit(1))).rows.select("file_id", "line_no", "line_text")
 
 
 def _usable_headers(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     """Files whose header names each column once: its ``width`` and the columns' ``places``."""
-    text = F.regexp_replace("line_text", "\\A\ufeff", "")
-    headers = lines.where(F.col("line_no") == 1).select(
+    is_header = F.col("line_no") == 1
+    # Spark may test the names before the line number, so other lines are blanked out as well.
+    text = F.regexp_replace(F.when(is_header, F.col("line_text")), "\\A\ufeff", "")
+    headers = lines.where(is_header).select(
         "file_id", F.transform(split_record(text), unquote).alias("names")
     )
     wanted = layout.headers.values()

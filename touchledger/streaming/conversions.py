@@ -139,12 +139,12 @@ def track_status_totals(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = orders.read()
-        added = effective_changes(stored, batch)
+        added = materialize(effective_changes(stored, batch))
         if not totals.has_batch(batch_id):
             removed = stored.join(added, "conversion_id", "semi")
             moved = (totals.read(), _contributions(added, 1), _contributions(removed, -1))
             totals.overwrite(_status_totals(*moved), batch_id)
-        orders.replace(added, added, batch_id)
+        orders.upsert(added, batch_id)
 
     if not totals.exists():
         totals.overwrite(_status_totals(_contributions(orders.read(), 1)))

@@ -13,7 +13,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from touchledger.sources.keyed_table import KeyedTable
-from touchledger.sources.storage import materialize
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,8 +79,9 @@ class StreamRun:
         """
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            batch = materialize(batch)
-            if not table.has_batch(batch_id):
+            if table.has_batch(batch_id):
+                batch.write.format("noop").mode("append").save()
+            else:
                 apply(batch, batch_id)
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(on_batch)
@@ -89,6 +89,4 @@ class StreamRun:
 
     def upsert(self, aggregate: DataFrame, table: KeyedTable) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate by writing the groups that changed."""
-        return self.merge(
-            aggregate, table, lambda batch, batch_id: table.replace(batch, batch, batch_id), "update"
-        )
+        return self.merge(aggregate, table, table.upsert, "update")
