@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.numbers import ratio, sum_or_zero
 from touchledger.functions.times import DAY, micros_between, month_of
 from touchledger.operators.cleaning import timed_touches
-from touchledger.operators.journeys import is_touch, journey_timeline
+from touchledger.operators.journeys import event_timeline, is_touch
 from touchledger.operators.timeline import MIN, overall
 from touchledger.sources.storage import materialize
 
@@ -27,7 +27,7 @@ def _strata(
 
     Users who buy before their exposure window ends have no outcome to compare.
     """
-    events = journey_timeline(timed_touches(log), conversions).scan(
+    events = event_timeline(timed_touches(log), conversions).scan(
         entered=overall(MIN, F.when(is_touch(), F.col("time"))),
         won_at=overall(MIN, F.when(F.col("is_conversion"), F.col("time"))),
     )

@@ -15,7 +15,7 @@ from touchledger.operators.cleaning import (
     touch_histories,
 )
 from touchledger.operators.frames import null_safe_join, stack
-from touchledger.operators.journeys import acquisitions, first_touches, journey_timeline
+from touchledger.operators.journeys import acquisitions, event_timeline, first_touches
 from touchledger.operators.skew import lookup_join
 from touchledger.operators.timeline import (
     MAX,
@@ -104,7 +104,7 @@ def funnel_progression(log: DataFrame, conversions: DataFrame) -> DataFrame:
         return F.when(F.col("stage") == stage, value)
 
     events = (
-        journey_timeline(timed_touches(log), conversions)
+        event_timeline(timed_touches(log), conversions)
         .with_columns(stage=funnel_stage())
         .scan(
             aware_at=overall(MIN, at_stage("Awareness")),

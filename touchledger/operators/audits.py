@@ -136,8 +136,7 @@ def hyperactive_users(
         day_of(enters).alias("day"),
         F.stack(F.lit(2), enters, step, leaves, -step).alias("time", "step"),
     )
-    slicing = candidates.slicing
-    sliding = Timeline(slicing.label(steps, "time"), slicing, ["time", "step"]).scan(
+    sliding = Timeline.cut(steps, candidates.slicing, ["time", "step"]).scan(
         in_hour=running(SUM, "step")
     )
     flagged = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchledger.operators.cleaning import timed_touches
 from touchledger.operators.frames import local_frame, stack, summary_limit
 from touchledger.operators.journey_models import journey_credit
-from touchledger.operators.journeys import EVENT_ORDER, journey_timeline
+from touchledger.operators.journeys import EVENT_ORDER, event_timeline, journey_timeline
 from touchledger.operators.skew import lookup_join
 from touchledger.operators.timeline import Timeline
 from touchledger.sources.storage import materialize
@@ -91,15 +91,16 @@ def resolve_persons(links: DataFrame) -> DataFrame:
 
 def cross_device_credit(log: DataFrame, conversions: DataFrame, persons: DataFrame) -> DataFrame:
     """Credit per channel when journeys follow a ``user`` id, and when they follow a ``person``."""
-    by_user = journey_timeline(timed_touches(log), conversions)
-    owners = persons.select("user_id", "person_id")
-    events = materialize(
-        by_user.slicing.salted_join(by_user.rows.drop("campaign"), owners, "left").withColumn(
-            "person_id", F.coalesce("person_id", "user_id")
-        )
+    by_user = event_timeline(timed_touches(log), conversions)
+    owned = by_user.slicing.salted_join(
+        by_user.rows.drop("campaign", "conversion_id"), persons.select("user_id", "person_id"), "left"
     )
-    by_person = Timeline.of(events, "person_id", EVENT_ORDER)
+    events = materialize(owned.withColumn("person_id", F.coalesce("person_id", "user_id")))
+    scopes = {
+        "user": journey_timeline(timed_touches(log), conversions),
+        "person": Timeline.of(events, "person_id", EVENT_ORDER),
+    }
     return stack(
         journey_credit(timeline).select(F.lit(scope).alias("scope"), "*").drop("linear_conversions")
-        for scope, timeline in {"user": by_user, "person": by_person}.items()
+        for scope, timeline in scopes.items()
     )

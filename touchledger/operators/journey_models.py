@@ -15,7 +15,13 @@ from touchledger.functions.times import DAY, SECOND, epoch_micros, micros_betwee
 from touchledger.operators.attribution import per_model
 from touchledger.operators.cleaning import timed_conversions, timed_touches
 from touchledger.operators.frames import stack
-from touchledger.operators.journeys import is_touch, journey_timeline, of_touch, touch_count
+from touchledger.operators.journeys import (
+    is_touch,
+    journey_timeline,
+    of_touch,
+    skip_non_buyers,
+    touch_count,
+)
 from touchledger.operators.skew import plan_slices
 from touchledger.operators.timeline import MAX, NEAREST, SUM, Timeline, later, overall, running
 from touchledger.sources.storage import materialize
@@ -262,7 +268,7 @@ def lookback_windows(
 
     A channel's touches within a window are the difference of its running counts at the two edges.
     """
-    touches = timed_touches(log).select(
+    touches = skip_non_buyers(timed_touches(log), conversions).select(
         "user_id", epoch_micros("touch_timestamp").alias("micros"), "channel", "log_id"
     )
 

@@ -44,6 +44,8 @@ JOURNEY_COLUMNS = (
 # At one instant touches come first, so they belong to the journey of a conversion at that instant.
 EVENT_ORDER = ("time", "is_conversion", "log_id", "channel")
 
+_MAX_BROADCAST_BUYERS = 5_000_000
+
 
 def is_touch() -> Column:
     """Whether a timeline event is a touch."""
@@ -91,7 +93,7 @@ def merge_events(events: DataFrame, owner: Sequence[str] = ("user_id",)) -> Data
     )
 
 
-def journey_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
+def event_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
     """Each user's touches and conversions in time order, untimed touches last.
 
     Touch events have ``channel``, ``log_id`` and ``campaign``. Conversion events have ``orders``,
@@ -101,6 +103,23 @@ def journey_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
     return Timeline.of(events, "user_id", EVENT_ORDER, merge_events)
 
 
+def skip_non_buyers(log: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Drop users without a conversion ahead of the shuffle, if the buyers are few enough to send.
+
+    Beyond that the log is returned whole, and such users drop out after the shuffle instead.
+    """
+    if conversions.count() > _MAX_BROADCAST_BUYERS:
+        return log
+    return log.join(F.broadcast(conversions.select("user_id")), "user_id", "semi")
+
+
+def journey_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
+    """:func:`event_timeline` for work to which users without a conversion add nothing."""
+    slicing = plan_slices(journey_events(log, conversions), "user_id", "time")
+    events = journey_events(skip_non_buyers(log, conversions), conversions)
+    return Timeline.cut(events, slicing, EVENT_ORDER, merge_events)
+
+
 def first_touches(log: DataFrame) -> DataFrame:
     """Each user's earliest timed touch: its ``first_touched`` time and its ``channel``."""
     first = F.min(F.struct("touch_timestamp", "log_id", "channel"))

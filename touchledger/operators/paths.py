@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from touchledger.functions.numbers import ratio, sum_or_zero
 from touchledger.operators.cleaning import timed_touches
 from touchledger.operators.frames import stack
-from touchledger.operators.journeys import is_touch, journey_events, journey_timeline, touch_count
+from touchledger.operators.journeys import (
+    event_timeline,
+    is_touch,
+    journey_events,
+    journey_timeline,
+    touch_count,
+)
 from touchledger.operators.skew import Slicing
 from touchledger.operators.timeline import NEAREST, SUM, XOR, Timeline, earlier, overall, running
 from touchledger.sources.storage import materialize
@@ -24,7 +30,7 @@ _LONG_PATH = 256
 
 def user_paths(log: DataFrame, conversions: DataFrame) -> Timeline:
     """The touches on paths, with their ``step`` from 1 and whether their user ``converted``."""
-    events = journey_timeline(timed_touches(log), conversions).scan(
+    events = event_timeline(timed_touches(log), conversions).scan(
         step=running(SUM, touch_count()),
         orders_so_far=running(SUM, "orders"),
         all_orders=overall(SUM, "orders"),

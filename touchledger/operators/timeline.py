@@ -108,13 +108,19 @@ class Timeline:
         cut. ``merge`` collapses copies and must accept its own output: it runs after the shuffle,
         and before it too for positions that are crowded with copies.
         """
+        return cls.cut(rows, plan_slices(rows, key, order[0]), order, merge)
+
+    @classmethod
+    def cut(
+        cls, rows: DataFrame, slicing: Slicing, order: Sequence[str], merge: Merge | None = None
+    ) -> Self:
+        """:meth:`of` with slices that were planned on similar rows."""
         position = order[0]
-        slicing = plan_slices(rows, key, position)
         if merge is None:
             return cls(slicing.label(rows, position), slicing, order)
         if slicing.crowds:
             crowded = slicing.is_crowded(position)
-            rows = rows.where(~crowded).unionByName(merge(rows.where(crowded), [key]))
+            rows = rows.where(~crowded).unionByName(merge(rows.where(crowded), [slicing.key]))
         spread = slicing.label(rows, position).repartition(*slicing.columns)
         return cls(merge(spread, slicing.columns), slicing, order)
 

@@ -10,9 +10,10 @@ from touchledger import schemas
 from touchledger.plans.attribute import read_models, run_attribution
 from touchledger.plans.clean import CLEAN_SCHEMAS, run_cleaning
 from touchledger.plans.publish import run_publishing
+from touchledger.plans.sql_route import JOURNEY_VIEW_STATEMENT
 from touchledger.sources import storage
 from touchledger.sources.csv_files import ExportFormat
-from touchledger.sources.warehouse import Warehouse, read_parquet
+from touchledger.sources.warehouse import Warehouse, read_data_set
 from touchledger.taxonomy import LOCAL_ZONE
 
 logger = logging.getLogger(__name__)
@@ -26,7 +27,6 @@ STAR_SCHEMAS = {
 WAREHOUSE_SCHEMAS = CLEAN_SCHEMAS | STAR_SCHEMAS
 
 _SETTINGS = "settings.json"
-_FINISHED = "finished"
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class OutputLayout:
 
     spark: SparkSession
     root: str
+    export_format: str = "parquet"
 
     @property
     def clean_dir(self) -> str:
@@ -58,7 +59,7 @@ class OutputLayout:
 
     @property
     def runs_dir(self) -> str:
-        """One numbered folder per refresh, with its settings and the report of each finished stage."""
+        """A numbered folder per refresh, with its settings and each finished stage's report."""
         return f"{self.root}/runs"
 
     def stage_outputs(self) -> dict[str, list[str]]:
@@ -73,70 +74,81 @@ class OutputLayout:
             ],
         }
 
+    def kpi_master(self) -> DataFrame:
+        """The exported KPIs per channel."""
+        location = f"{self.export_dir}/kpi_master"
+        return read_data_set(self.spark, location, schemas.KPI_MASTER, self.export_format)
+
     def stored_outputs(self) -> dict[str, DataFrame]:
         """The nine results of a finished refresh."""
         return {
-            **{name: self.warehouse.load(name, schema) for name, schema in WAREHOUSE_SCHEMAS.items()},
+            **{name: self.warehouse.load(name, kind) for name, kind in WAREHOUSE_SCHEMAS.items()},
             "attribution_models": read_models(self.spark, self.models_dir),
-            "kpi_master": read_parquet(self.spark, f"{self.export_dir}/kpi_master", schemas.KPI_MASTER),
+            "kpi_master": self.kpi_master(),
         }
 
+    def open_for_sql(self) -> Warehouse:
+        """Make the tables stored so far, and the journey view, available to this session's SQL."""
+        warehouse = self.warehouse
+        for name, schema in WAREHOUSE_SCHEMAS.items():
+            if name in CLEAN_SCHEMAS or warehouse.holds(name):
+                warehouse.attach(name, schema)
+        warehouse.sql(JOURNEY_VIEW_STATEMENT)
+        return warehouse
+
+
+def _can_resume(layout: OutputLayout, run: str, settings: str) -> bool:
+    """Whether the run stopped early under the same settings, and what it finished is still whole."""
+    spark, outputs = layout.spark, layout.stage_outputs()
+    markers = storage.list_names(spark, run)
+    finished = [stage for stage in outputs if f"{stage}.json" in markers]
+    return (
+        _SETTINGS in markers
+        and len(finished) < len(outputs)
+        and storage.read_text(spark, f"{run}/{_SETTINGS}") == settings
+        and all(storage.is_complete(spark, path) for stage in finished for path in outputs[stage])
+    )
+
 
 def _open_run(layout: OutputLayout, settings: str, resume: bool) -> str:
-    """The folder of the last run if it stopped early under the same settings, else of a new run."""
-    spark = layout.spark
-    number = int(max(storage.list_names(spark, layout.runs_dir), default="0"))
-    last = f"{layout.runs_dir}/{number:06d}"
-    markers = storage.list_names(spark, last)
-    stopped_early = _SETTINGS in markers and _FINISHED not in markers
-    if resume and stopped_early and storage.read_text(spark, f"{last}/{_SETTINGS}") == settings:
+    """The folder of the last run if it can be taken up, else that of a new run."""
+    number = int(max(storage.list_names(layout.spark, layout.runs_dir), default="0"))
+    last, new = (f"{layout.runs_dir}/{run:06d}" for run in (number, number + 1))
+    if resume and _can_resume(layout, last, settings):
         return last
-    run = f"{layout.runs_dir}/{number + 1:06d}"
-    storage.publish_text(spark, f"{run}/{_SETTINGS}", settings)
-    return run
-
-
-def _is_intact(layout: OutputLayout, run: str) -> bool:
-    """Whether all outputs of the run's finished stages are still there, and whole."""
-    return all(
-        storage.is_complete(layout.spark, location)
-        for stage, locations in layout.stage_outputs().items()
-        if storage.exists(layout.spark, f"{run}/{stage}.json")
-        for location in locations
-    )
+    storage.publish_text(layout.spark, f"{new}/{_SETTINGS}", settings)
+    return new
 
 
 def run_refresh(
     spark: SparkSession,
     raw_dir: str,
     output_dir: str,
+    *,
     resume: bool = True,
     zone: str = LOCAL_ZONE,
     style: ExportFormat = ExportFormat(),
+    export_format: str = "parquet",
 ) -> dict[str, dict]:
-    """Run the three stages, each on what the one before wrote, and return the reports of those run.
+    """Run the three stages, each on what the one before wrote, and return their reports.
 
     A stage counts as finished once its report is stored, which happens after its last write. A run
     that stopped early is taken up at its first unfinished stage, unless ``resume`` is off or the
-    finished stages' output has been damaged. After a finished run, the next one replaces everything.
+    finished stages' output is damaged. After a finished run, the next one replaces everything.
     """
-    layout = OutputLayout(spark, output_dir)
+    layout = OutputLayout(spark, output_dir, export_format)
     stages = {
         "clean": lambda: run_cleaning(spark, raw_dir, layout.clean_dir, zone, style),
         "attribute": lambda: run_attribution(layout.clean_dir, layout.warehouse, layout.models_dir),
-        "publish": lambda: run_publishing(layout.warehouse, layout.export_dir),
+        "publish": lambda: run_publishing(layout.warehouse, layout.export_dir, export_format),
     }
-    settings = json.dumps({"input": raw_dir, "zone": zone, **asdict(style)})
-    run = _open_run(layout, settings, resume)
-    if not _is_intact(layout, run):
-        run = _open_run(layout, settings, resume=False)
-
+    run = _open_run(layout, json.dumps({"input": raw_dir, "zone": zone, **asdict(style)}), resume)
     reports = {}
     for name, stage in stages.items():
-        if storage.exists(spark, f"{run}/{name}.json"):
+        marker = f"{run}/{name}.json"
+        if storage.exists(spark, marker):
             logger.info("stage %s is finished already", name)
-            continue
-        reports[name] = asdict(stage())
-        storage.publish_text(spark, f"{run}/{name}.json", json.dumps(reports[name], default=str))
-    storage.publish_text(spark, f"{run}/{_FINISHED}", "")
+        else:
+            storage.publish_text(spark, marker, json.dumps(asdict(stage()), default=str))
+        reports[name] = json.loads(storage.read_text(spark, marker))
     return reports

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger import schemas
 from touchledger.operators import cleaning, kpis, spend
 from touchledger.operators.attribution import credit_by
 from touchledger.operators.frames import as_report
@@ -11,7 +10,6 @@ from touchledger.plans.publish import run_publishing
 from touchledger.plans.refresh import OutputLayout
 from touchledger.sources.storage import work_folder
 from touchledger.sources.tables import MarketingData
-from touchledger.sources.warehouse import read_parquet
 
 
 def _kpi_master(data: MarketingData) -> DataFrame:
@@ -24,7 +22,7 @@ def publish_kpis_and_star(spark: SparkSession, data_dir: str) -> DataFrame:
     output = OutputLayout(spark, work_folder(spark, "publishing"))
     save_tables(output.warehouse, cleaning.clean_sources(data.log, data.orders, data.spend))
     run_publishing(output.warehouse, output.export_dir)
-    return as_report(read_parquet(spark, f"{output.export_dir}/kpi_master", schemas.KPI_MASTER))
+    return as_report(output.kpi_master())
 
 
 def spend_rates(spark: SparkSession, data_dir: str) -> DataFrame:

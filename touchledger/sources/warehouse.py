@@ -1,4 +1,4 @@
-"""Named Parquet tables for analysts, and exports for BI tools."""
+"""Named Parquet tables for analysts, and plain data sets for BI tools."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchledger.sources.csv_files import read_csv, write_csv
-from touchledger.sources.storage import WRITE_OPTIONS, require_complete
+from touchledger.sources.storage import WRITE_OPTIONS, absolute, is_complete, require_complete
 
-EXPORT_FORMATS = ("parquet", "csv")
+FILE_FORMATS = ("parquet", "csv")
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables in the session's current database whose files lie under one location.
+    """External tables in the session's current database, with their files under one location.
 
-    The files are the record, so a later session can load them even without a shared metastore.
+    The files are the record, so a later session can use them even without a shared metastore.
     """
 
     spark: SparkSession
@@ -27,35 +27,48 @@ class Warehouse:
         if partition_by:
             # Few files per partition, while adaptive execution splits the partitions that are hot.
             rows = rows.hint("rebalance", *partition_by)
-        writer = rows.write.options(**WRITE_OPTIONS, path=f"{self.location}/{name}")
+        self.spark.catalog.dropTempView(name)
+        writer = rows.write.options(**WRITE_OPTIONS, path=self._folder(name))
         writer.saveAsTable(name, "parquet", "overwrite", list(partition_by))
         return self.load(name, rows.schema)
 
+    def holds(self, name: str) -> bool:
+        """Whether the table's files were written to their end."""
+        return is_complete(self.spark, self._folder(name))
+
     def load(self, name: str, schema: StructType) -> DataFrame:
-        """Read a table's files; raise :class:`InputError` if they are missing or unfinished."""
-        return read_parquet(self.spark, f"{self.location}/{name}", schema)
+        """Read a table's files; raise ``InputError`` if they are missing or unfinished."""
+        return read_data_set(self.spark, self._folder(name), schema)
 
     def attach(self, name: str, schema: StructType) -> None:
-        """Make a table that an earlier session saved available to SQL."""
+        """Make a table that another session saved available to SQL, until it is saved again."""
         self.load(name, schema).createOrReplaceTempView(name)
 
-    def sql(self, text: str, **parameters) -> DataFrame:
-        """Answer a statement over the tables and views, binding ``:name`` markers."""
+    def sql(self, text: str, **parameters: object) -> DataFrame:
+        """Answer a statement over the tables and views, binding its ``:name`` markers."""
         return self.spark.sql(text, parameters or None)
 
+    def _folder(self, name: str) -> str:
+        # The catalog would take a relative path as lying in Spark's own warehouse folder.
+        return absolute(self.spark, f"{self.location}/{name}")
+
 
-def read_parquet(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """Read a finished Parquet data set, columns in the schema's order."""
+def read_data_set(
+    spark: SparkSession, location: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """Read a finished Parquet or CSV data set, columns in the schema's order."""
+    if file_format == "csv":
+        return read_csv(spark, location, schema)
     require_complete(spark, location)
     return spark.read.schema(schema).parquet(location).select(*schema.names)
 
 
 def write_data_set(rows: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
     """Replace a Parquet or CSV data set, and return what was written."""
-    if file_format not in EXPORT_FORMATS:
-        raise ValueError(f"the format must be one of {EXPORT_FORMATS}, not {file_format!r}")
+    if file_format not in FILE_FORMATS:
+        raise ValueError(f"the format must be one of {FILE_FORMATS}, not {file_format!r}")
     if file_format == "csv":
         write_csv(rows, location)
-        return read_csv(rows.sparkSession, location, rows.schema)
-    rows.write.options(**WRITE_OPTIONS).parquet(location, mode="overwrite")
-    return read_parquet(rows.sparkSession, location, rows.schema)
+    else:
+        rows.write.options(**WRITE_OPTIONS).parquet(location, mode="overwrite")
+    return read_data_set(rows.sparkSession, location, rows.schema, file_format)

@@ -16,7 +16,7 @@ from touchledger.operators.cleaning import (
 )
 from touchledger.operators.frames import conform, stack
 from touchledger.operators.journey_models import journey_credit
-from touchledger.operators.journeys import journey_timeline
+from touchledger.operators.journeys import event_timeline
 from touchledger.operators.profiling import daily_conversions
 from touchledger.plans.incremental import effective_changes, live_orders
 from touchledger.sources.keyed_table import KeyedTable
@@ -92,7 +92,7 @@ def track_channel_roas(
     def apply(batch: DataFrame, batch_id: int) -> None:
         buyers = batch.select("user_id").distinct()
         histories = materialize(timed_touches(log).drop("campaign").join(buyers, "user_id", "semi"))
-        events = journey_timeline(histories.withColumn("campaign", F.lit("")), batch)
+        events = event_timeline(histories.withColumn("campaign", F.lit("")), batch)
         credit = journey_credit(events).select(
             "channel",
             F.col("linear_conversions").alias("attributed_conversions"),
