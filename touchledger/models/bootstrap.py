@@ -3,46 +3,63 @@
 Resampling single users costs users times replicates. Users are instead dealt whole into buckets by
 a hash of their id, and the buckets are resampled (Chamandy and others, "Estimating uncertainty for
 massive data streams", 2012). With few users each has a bucket alone, which is the plain bootstrap;
-with many, a bucket's total varies as its users' do. Either way the summary has a fixed size.
+with many, a bucket's total varies as its users' do. Either way a channel is a group of fixed size.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.numbers import sum_or_zero
-from touchledger.models.newton import MAX_CHANNELS
-from touchledger.operators.frames import collect_summary, local_frame
+from touchledger.functions.numbers import ratio, sum_or_zero
+from touchledger.sources.storage import materialize
 
 _BUCKETS = 8192
+_OBSERVED = 0
+
+
+def _replicate_totals(cells: DataFrame, replicates: int, seed: int) -> DataFrame:
+    """Each channel's ``credit`` as observed and in every ``replicate``."""
+    occupied = np.sort(cells.select("bucket").distinct().toArrow()["bucket"].to_numpy())
+
+    def resample(channel: pd.DataFrame) -> pd.DataFrame:
+        credit = np.bincount(channel["bucket"], channel["credit"], _BUCKETS)[occupied]
+        # The shared seed makes every channel's task draw the same buckets.
+        random = np.random.default_rng(seed)
+        totals = [credit.sum(), *(random.choice(credit, len(credit)).sum() for _ in range(replicates))]
+        return pd.DataFrame(
+            {"channel": channel["channel"].iloc[0], "replicate": range(len(totals)), "credit": totals}
+        )
+
+    return cells.groupBy("channel").applyInPandas(
+        resample, "channel string, replicate int, credit double"
+    )
 
 
 def credit_intervals(
     credited: DataFrame, confidence: float = 0.95, replicates: int = 1000, seed: int = 0
 ) -> DataFrame:
-    """Each channel's percent of linear credit with a percentile interval, from credited touches."""
+    """Each channel's percent of linear credit with a percentile interval, from credited touches.
+
+    Replicates whose total is zero are ignored; if the observed total is, all three are null.
+    """
     bucket = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(_BUCKETS))
-    cells = credited.groupBy("channel", bucket.alias("bucket")).agg(
-        sum_or_zero("linear_revenue").alias("credit")
+    cells = materialize(
+        credited.groupBy("channel", bucket.alias("bucket")).agg(
+            sum_or_zero("linear_revenue").cast("double").alias("credit")
+        )
     )
-    table = collect_summary(cells, "channel and bucket totals", _BUCKETS * MAX_CHANNELS)
-    channels = table["channel"].combine_chunks().dictionary_encode(null_encoding="encode")
-    buckets, rows = np.unique(table["bucket"].to_numpy(), return_inverse=True)
-    credit = np.zeros((len(buckets), len(channels.dictionary)))
-    credit[rows, channels.indices.to_numpy()] = table["credit"].cast("double").to_numpy()
-
-    share = low = high = [None] * len(channels.dictionary)
-    if sum(table["credit"].to_pylist()) != 0:
-        random = np.random.default_rng(seed)
-        picks = (random.integers(len(buckets), size=len(buckets)) for _ in range(replicates))
-        resampled = np.array([np.bincount(pick, minlength=len(buckets)) for pick in picks]) @ credit
-        totals = resampled.sum(axis=1)
-        usable = np.abs(totals) > 1e-13 * np.abs(credit).sum()
-        tail = (1 - confidence) / 2
-        share = 100 * credit.sum(axis=0) / credit.sum()
-        low, high = np.quantile(100 * resampled[usable] / totals[usable, None], [tail, 1 - tail], 0)
-    return local_frame(
-        credited.sparkSession,
-        {"channel": channels.dictionary, "pct_credit": share, "ci_low": low, "ci_high": high},
-        "channel string, pct_credit double, ci_low double, ci_high double",
+    replicate = Window.partitionBy("replicate")
+    # Credit has eight decimals, so the cast undoes floating-point noise and zero is exactly zero.
+    total = F.sum(F.col("credit").cast("decimal(28,8)")).over(replicate)
+    shares = _replicate_totals(cells, replicates, seed).withColumn("pct", 100 * ratio("credit", total))
+
+    is_observed = F.col("replicate") == _OBSERVED
+    observed = F.max(F.when(is_observed, F.col("pct")))
+    tail = (1 - confidence) / 2
+    bounds = F.when(
+        observed.isNotNull(), F.percentile(F.when(~is_observed, F.col("pct")), [tail, 1 - tail])
+    )
+    return shares.groupBy("channel").agg(
+        observed.alias("pct_credit"), bounds[0].alias("ci_low"), bounds[1].alias("ci_high")
     )

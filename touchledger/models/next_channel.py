@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.times import wall_clock
 from touchledger.operators.audits import HYPERACTIVE_TOUCHES
 from touchledger.operators.cleaning import timed_touches, touch_histories
-from touchledger.operators.frames import null_safe_join
+from touchledger.operators.frames import broadcast_if_small, null_safe_join
 from touchledger.operators.timeline import NEAREST, SUM, earlier, running
 from touchledger.sources.storage import materialize
 
@@ -59,7 +59,8 @@ def predict_next_channel(log: DataFrame, cutoff: datetime) -> DataFrame:
 
     tested = touches.where(~is_training & F.isnotnull("previous"))
     for name, chances, context in (("long", long, _LONG_CONTEXT), ("short", short, _SHORT_CONTEXT)):
-        tested = null_safe_join(tested, _likeliest(chances, context, name), context, "left")
+        model = materialize(_likeliest(chances, context, name))
+        tested = null_safe_join(tested, broadcast_if_small(model), context, "left")
     commonest = _likeliest(_frequencies(counts, ()), (), "commonest").scalar()
     return tested.withColumn("guess", F.coalesce("long", "short", commonest)).select(
         "log_id",

@@ -40,7 +40,8 @@ def revenue_leakage(log: DataFrame, conversions: DataFrame) -> DataFrame:
         "linear": F.col("paired_revenue") * linear_weight(total),
         "unrounded": F.col("paired_revenue") / total,
     }
-    exact = "decimal(36,12)"
+    # Nine decimals hold the weighted sums exactly, and absorb the last digits of the divisions.
+    exact = "decimal(36,9)"
     completed = conversions.agg(sum_or_zero("revenue").cast(exact)).scalar()
     totals = lengths.agg(
         *(sum_or_zero(value).cast(exact).alias(name) for name, value in sums.items())

@@ -10,9 +10,14 @@ from pyspark.sql import types as T
 
 from touchledger.errors import SummaryTooLargeError
 from touchledger.functions.columns import all_of
+from touchledger.functions.numbers import sum_or_zero
 
 MAX_SUMMARY_ROWS = "spark.touchledger.maxSummaryRows"
+MAX_BROADCAST_BYTES = "spark.touchledger.maxBroadcastBytes"
+
 _DEFAULT_SUMMARY_ROWS = 1_000_000
+_DEFAULT_BROADCAST_BYTES = 32 * 2**20
+_CELL_BYTES = 8
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -44,6 +49,28 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Measure a stored or checkpointed table of flat columns against the broadcast limit."""
+    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+    texts = (name for name, kind in stored.dtypes if kind in ("string", "binary"))
+    cells = F.count("*") * (_CELL_BYTES * len(stored.columns))
+    (size,) = stored.agg(sum((sum_or_zero(F.octet_length(name)) for name in texts), cells)).first()
+    return size <= limit
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """The table with a broadcast hint if it fits, else as it is, for a shuffled join.
+
+    Left to itself, Spark would learn the size only after it had shuffled the large side too.
+    """
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def with_keys(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The rows that match one of the keys in all its columns, null matching null."""
+    return null_safe_join(rows, broadcast_if_small(stored_keys), stored_keys.columns, "semi")
+
+
 def local_frame(
     spark: SparkSession, columns: Mapping[str, Sequence], schema: T.StructType | str
 ) -> DataFrame:

@@ -5,10 +5,8 @@ The connected components are found by randomized contraction (Bögeholz, Brand a
 whatever its shape, so long chains cost no more passes than stars do.
 """
 
-from itertools import count
-
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.cleaning import timed_touches
@@ -20,13 +18,13 @@ from touchledger.operators.timeline import Timeline
 from touchledger.sources.storage import materialize
 
 
-def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _shrink(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge each node into the neighbour, or itself, that hashes lowest.
 
     Returns each ``node`` with its ``root``, and the edges that remain between different roots.
     """
 
-    def priority(name: str):
+    def priority(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     lower = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
@@ -35,13 +33,16 @@ def _contract(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
         .groupBy("node")
         .agg(F.min_by("root", priority("root")).alias("root"))
     )
-    moved = edges.join(roots.toDF("a", "root_a"), "a").join(roots.toDF("b", "root_b"), "b")
-    return roots, materialize(_simple_edges(moved, "root_a", "root_b"))
+    moved = edges
+    for end in ("a", "b"):
+        moved = plan_slices(edges, end).salted_join(moved, roots.toDF(end, f"root_{end}"))
+    return roots, _simple_edges(moved, "root_a", "root_b")
 
 
 def _simple_edges(links: DataFrame, one: str, other: str) -> DataFrame:
-    proper = links.where(F.col(one) != F.col(other))
-    return proper.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    """The distinct links between different nodes, each from its lower end ``a`` to ``b``."""
+    ends = (F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
+    return materialize(links.where(F.col(one) != F.col(other)).select(*ends).distinct())
 
 
 def _close_remainder(edges: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def _close_remainder(edges: DataFrame) -> DataFrame:
 
 def _follow(roots: DataFrame, next_roots: DataFrame) -> DataFrame:
     """Replace each ``root`` by its own root in the next pass, if it took part in that."""
-    joined = roots.join(next_roots.toDF("root", "next_root"), "root", "left")
+    joined = lookup_join(roots, next_roots.toDF("root", "next_root"), "root", "left")
     return joined.select("node", F.coalesce("next_root", "root").alias("root"))
 
 
@@ -69,19 +70,18 @@ def resolve_persons(links: DataFrame) -> DataFrame:
 
     Contraction goes on until the edges left fit the summary limit; only those are closed in memory.
     """
-    ids = links.select(F.explode(F.array("user_id", "linked_user_id")).alias("node")).dropna()
-    levels = [ids.distinct().withColumn("root", F.col("node"))]
-    edges = _simple_edges(links, "user_id", "linked_user_id")
-    for seed in count():
-        roots, edges = _contract(edges, seed)
+    levels, edges = [], _simple_edges(links, "user_id", "linked_user_id")
+    while not levels or edges.count() > summary_limit(links.sparkSession):
+        roots, edges = _shrink(edges, seed=len(levels))
         levels.append(roots)
-        if edges.count() <= summary_limit(links.sparkSession):
-            break
 
-    members = _close_remainder(edges)
+    linked = _close_remainder(edges)
     for roots in reversed(levels):
-        members = _follow(roots, members)
-    members = materialize(members)
+        linked = _follow(roots, linked)
+    ids = links.select(F.explode(F.array("user_id", "linked_user_id")).alias("node")).dropna()
+    members = materialize(
+        ids.distinct().join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    )
     persons = members.groupBy("root").agg(
         F.min("node").alias("person_id"), F.count("*").alias("person_size")
     )

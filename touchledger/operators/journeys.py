@@ -19,7 +19,7 @@ from touchledger.operators.cleaning import (
     timed_touches,
     touch_histories,
 )
-from touchledger.operators.frames import stack
+from touchledger.operators.frames import fits_broadcast, stack
 from touchledger.operators.skew import plan_slices
 from touchledger.operators.timeline import Timeline
 from touchledger.taxonomy import LOCAL_ZONE
@@ -44,8 +44,6 @@ JOURNEY_COLUMNS = (
 # At one instant touches come first, so they belong to the journey of a conversion at that instant.
 EVENT_ORDER = ("time", "is_conversion", "log_id", "channel")
 
-_MAX_BROADCAST_BUYERS = 5_000_000
-
 
 def is_touch() -> Column:
     """Whether a timeline event is a touch."""
@@ -108,9 +106,8 @@ def skip_non_buyers(log: DataFrame, conversions: DataFrame) -> DataFrame:
 
     Beyond that the log is returned whole, and such users drop out after the shuffle instead.
     """
-    if conversions.count() > _MAX_BROADCAST_BUYERS:
-        return log
-    return log.join(F.broadcast(conversions.select("user_id")), "user_id", "semi")
+    buyers = conversions.select("user_id")
+    return log.join(F.broadcast(buyers), "user_id", "semi") if fits_broadcast(buyers) else log
 
 
 def journey_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import ratio, sum_or_zero
 from touchledger.operators.cleaning import timed_touches
-from touchledger.operators.frames import stack
+from touchledger.operators.frames import stack, with_keys
 from touchledger.operators.journeys import (
     event_timeline,
     is_touch,
@@ -188,7 +188,7 @@ def frequent_sequences(
 
     # A pattern is never more frequent than one of its channels.
     channels = converting.groupBy("channel").agg(F.count_distinct("user_id").alias("converters"))
-    touches = touches.join(materialize(channels.where(is_frequent)), "channel", "semi")
+    touches = with_keys(touches, materialize(channels.where(is_frequent).select("channel").dropna()))
     is_long = F.col("length") > _LONG_PATH
     bounded = stack(
         [touches.where(~is_long), _decisive_touches(touches.where(is_long), paths.slicing)]

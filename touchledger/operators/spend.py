@@ -13,7 +13,7 @@ from touchledger.functions.numbers import ratio, sum_or_zero, to_cents
 from touchledger.functions.times import day_of, week_of
 from touchledger.operators.attribution import credit_by
 from touchledger.operators.cleaning import dedupe_touches, spend_rates
-from touchledger.operators.frames import stack
+from touchledger.operators.frames import broadcast_if_small, stack
 from touchledger.operators.journeys import acquisitions
 from touchledger.sources.storage import materialize
 
@@ -72,13 +72,13 @@ def user_economics(log: DataFrame, conversions: DataFrame, ad_days: DataFrame) -
     spent = ad_days.groupBy("channel", F.col("spend_date").alias("day")).agg(
         F.sum("spend").alias("spend")
     )
-    prices = (
+    prices = materialize(
         touches.groupBy("channel", "day")
         .count()
         .join(spent, ["channel", "day"])
         .select("channel", "day", ratio("spend", "count").alias("cost"))
     )
-    costed = touches.join(materialize(prices), ["channel", "day"], "left").select(
+    costed = touches.join(broadcast_if_small(prices), ["channel", "day"], "left").select(
         "user_id", F.lit(False).alias("is_conversion"), "cost"
     )
     paid = conversions.select("user_id", F.lit(True).alias("is_conversion"), "revenue")

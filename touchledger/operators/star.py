@@ -9,8 +9,9 @@ from touchledger import schemas
 from touchledger.functions.labels import calendar_attributes, funnel_stage
 from touchledger.functions.numbers import to_cents
 from touchledger.functions.times import day_in_zone
-from touchledger.operators.frames import conform, local_frame, null_safe_join
+from touchledger.operators.frames import broadcast_if_small, conform, local_frame, null_safe_join
 from touchledger.operators.ranking import number_rows
+from touchledger.sources.storage import materialize
 from touchledger.taxonomy import CHANNELS, FUNNEL_STAGES, MODELS
 
 CAMPAIGN_KEY = ("channel", "campaign")
@@ -76,8 +77,9 @@ def star_join(
 ) -> DataFrame:
     """Every fact row once, with the attributes of its three dimensions.
 
-    There are no broadcast hints: Spark broadcasts each dimension while its measured size allows,
-    and splits skewed partitions of the fact once the campaign dimension has outgrown that.
+    A dimension is broadcast while its measured size allows, so the fact isn't shuffled. Should the
+    campaigns outgrow that, adaptive execution splits the fact's skewed partitions.
     """
-    dated = fact.join(channels, "channel", "left").join(dates, "date_value", "left")
-    return null_safe_join(dated, campaigns, CAMPAIGN_KEY, "left")
+    for dimension, key in ((channels, ["channel"]), (dates, ["date_value"]), (campaigns, CAMPAIGN_KEY)):
+        fact = null_safe_join(fact, broadcast_if_small(materialize(dimension)), key, "left")
+    return fact

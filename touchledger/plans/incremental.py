@@ -19,7 +19,7 @@ from touchledger.operators.cleaning import (
     dedupe_touches,
     sequence_touches,
 )
-from touchledger.operators.frames import null_safe_join, stack
+from touchledger.operators.frames import broadcast_if_small, null_safe_join, stack, with_keys
 from touchledger.operators.journeys import wall_clock_journeys
 from touchledger.operators.spend import spend_summary
 from touchledger.operators.timeline import Timeline
@@ -43,7 +43,7 @@ def merge_touches(table: KeyedTable, delivery: DataFrame) -> None:
         table.overwrite(sequence_touches(delivery))
         return
     users = materialize(delivery.select("user_id").distinct())
-    stored = null_safe_join(table.read(), users, ["user_id"], "semi")
+    stored = with_keys(table.read(), users)
     histories = materialize(
         stack(
             rows.select(*schemas.TOUCH_LOG.names, F.lit(arrival).alias("arrival"))
@@ -128,15 +128,13 @@ class FactStore:
         merge_touches(self.touches, delivery)
         stored = self.orders.read()
         changed = materialize(effective_changes(stored, changes))
-        former = stored.join(changed, "conversion_id", "semi")
-        users = materialize(
-            stack(rows.select("user_id") for rows in (delivery, former, changed)).dropna().distinct()
-        )
-        orders = stack([stored.join(changed, "conversion_id", "anti"), changed])
-        affected = (
-            materialize(rows.join(users, "user_id", "semi")) for rows in (self.touches.read(), orders)
-        )
-        self.fact.replace(users, _fact_rows(*affected))
+        changed_ids = broadcast_if_small(changed.select("conversion_id"))
+        former, unchanged = (stored.join(changed_ids, "conversion_id", how) for how in ("semi", "anti"))
+        owners = stack(rows.select("user_id") for rows in (delivery, former, changed))
+        users = materialize(owners.dropna().distinct())
+        touches = materialize(with_keys(self.touches.read(), users))
+        orders = materialize(with_keys(stack([unchanged, changed]), users))
+        self.fact.replace(users, _fact_rows(touches, orders))
         self.orders.upsert(changed)
 
 
@@ -168,9 +166,10 @@ def spend_table(spark: SparkSession, location: str) -> KeyedTable:
 
 def merge_spend_reports(table: KeyedTable, delivery: DataFrame) -> None:
     """Upsert platform reports. The highest ``report_id`` wins, whichever delivery brought it."""
-    stored = table.read().join(delivery, list(table.key), "semi")
-    reports = stack([stored, delivery.withColumn("first_report_id", F.col("report_id"))])
-    table.upsert(current_spend(reports, F.min("first_report_id").alias("first_report_id")))
+    first_seen = F.min("first_report_id").alias("first_report_id")
+    arrived = materialize(current_spend(delivery, F.min("report_id").alias("first_report_id")))
+    stored = with_keys(table.read(), arrived.select(*table.key))
+    table.upsert(current_spend(stack([stored, arrived]), first_seen))
 
 
 def publish_spend_summary(table: KeyedTable, location: str) -> DataFrame:

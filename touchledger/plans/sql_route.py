@@ -39,7 +39,7 @@ SELECT model,
            PARTITION BY model ORDER BY attributed_revenue DESC NULLS LAST, channel NULLS LAST
        ) AS revenue_rank,
        channel, attributed_revenue, conversions,
-       round(try_divide(100 * credit, model_total), 2) AS pct_credit
+       100 * round(try_divide(credit, model_total), 4) AS pct_credit
 FROM credits
 ORDER BY model, revenue_rank
 """

@@ -3,6 +3,8 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,7 +13,7 @@ from touchledger.errors import InputError
 from touchledger.functions.parsing import null_if_missing, parse_value
 from touchledger.functions.times import epoch_micros, from_epoch_micros
 from touchledger.sources.layouts import ExportLayout
-from touchledger.sources.storage import WRITE_OPTIONS, exists, materialize, require_complete
+from touchledger.sources.storage import WRITE_OPTIONS, materialize, require_complete
 
 _DIALECT = {
     "header": True,
@@ -33,6 +35,7 @@ _READING = {
     "nullValue": "\uffff\ufffe",
 }
 _BROKEN = "_broken_record"
+_PROBLEM = "_problem"
 
 
 @dataclass(frozen=True)
@@ -74,35 +77,51 @@ def read_csv(
     return rows.withColumns({name: from_epoch_micros(F.unix_micros(name)) for name in instants})
 
 
-def read_export(
-    spark: SparkSession, location: str, layout: ExportLayout, style: ExportFormat = ExportFormat()
+def _read_as_text(
+    spark: SparkSession, location: str, layout: ExportLayout, style: ExportFormat
 ) -> DataFrame:
-    """Read a raw export strictly, into its layout's clean names and declared types.
-
-    Columns are found by their headers and may come in any order, but all files must agree. The
-    files are parsed once, into a checkpoint, and a missing column, a broken record or an unreadable
-    value raises :class:`InputError` before the caller has replaced anything.
-    """
-    if not exists(spark, location):
-        raise InputError(f"the {layout.name} export is missing: there is nothing at {location}")
+    """The export's fields as text under their clean names, once its header has been checked."""
     options = {**_READING, "multiLine": style.multiline, "columnNameOfCorruptRecord": _BROKEN}
-    headers = spark.read.options(**options).csv(location).columns
+    try:
+        headers = spark.read.options(**options).csv(location).columns
+    except AnalysisException as error:
+        raise InputError(f"the {layout.name} export is missing: no file at {location}") from error
     absent = [header for header in layout.headers.values() if header not in headers]
     if absent:
         raise InputError(f"{location} lacks the column(s) {absent}; its header has {headers}")
-
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in [*headers, _BROKEN]])
-    records = layout.to_clean_names(spark.read.options(**options).csv(location, as_text))
+    return layout.to_clean_names(spark.read.options(**options).csv(location, as_text))
+
+
+def _typed(records: DataFrame, layout: ExportLayout, style: ExportFormat) -> DataFrame:
+    """The records in their declared types, each with the first thing that is wrong with it."""
     values, problems = [], [F.concat(F.lit("broken record "), _BROKEN)]
     for field in layout.schema:
         text = null_if_missing(F.col(field.name), style.missing_tokens)
-        value = parse_value(text, field.dataType, layout.signed, style.time_format)
+        value = parse_value(text, field.dataType, signed=True, time_format=style.time_format)
         complaint = F.format_string(f"unreadable {layout.headers[field.name]} '%s'", text)
         values.append(value.alias(field.name))
         problems.append(F.when((text != "") & value.isNull(), complaint))
+    return records.select(*values, F.coalesce(*problems).alias(_PROBLEM))
 
-    rows = materialize(records.select(*values, F.coalesce(*problems).alias("_problem")))
-    bad_rows, example = rows.agg(F.count("_problem"), F.min("_problem")).first()
+
+def read_export(
+    spark: SparkSession, location: str, layout: ExportLayout, style: ExportFormat = ExportFormat()
+) -> DataFrame:
+    """Read a raw export strictly, into its layout's clean names and declared types.
+
+    Columns are found by their headers and may come in any order, but all files must agree. The
+    files are parsed once, into a checkpoint, and a missing column, a broken record or an unreadable
+    value raises :class:`InputError` before the caller has replaced anything.
+    """
+    try:
+        records = _read_as_text(spark, location, layout, style)
+        rows = materialize(_typed(records, layout, style))
+    except Py4JJavaError as error:
+        if "CSV header" not in str(error):
+            raise
+        raise InputError(f"the files in {location} have different headers") from error
+    bad_rows, example = rows.where(F.isnotnull(_PROBLEM)).agg(F.count("*"), F.min(_PROBLEM)).first()
     if bad_rows:
         raise InputError(f"{location} has {bad_rows:,} bad row(s), such as: {example}")
-    return rows.drop("_problem")
+    return rows.drop(_PROBLEM)

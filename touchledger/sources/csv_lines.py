@@ -17,6 +17,7 @@ from touchledger.functions.parsing import (
     split_record,
     unquote,
 )
+from touchledger.operators.frames import broadcast_if_small
 from touchledger.operators.timeline import SUM, Timeline, running
 from touchledger.sources.layouts import ExportLayout
 from touchledger.sources.storage import materialize
@@ -62,7 +63,7 @@ def parse_lines(
     names = layout.schema.names
     records = (
         lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-        .join(_usable_headers(lines, layout), "file_id", "left")
+        .join(broadcast_if_small(materialize(_usable_headers(lines, layout))), "file_id", "left")
         .withColumn("fields", split_record(F.col("line_text")))
         .withColumns({name: F.get("fields", F.get("places", i)) for i, name in enumerate(names)})
         .withColumns({name: unquote(F.col(name)) for name in names})

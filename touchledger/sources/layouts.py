@@ -11,15 +11,11 @@ from touchledger import schemas
 
 @dataclass(frozen=True)
 class ExportLayout:
-    """One kind of export. ``renamed`` gives the header of each column that has another name there.
-
-    Whole numbers are ids, which have no sign, unless ``signed`` is set.
-    """
+    """One kind of export. ``renamed`` gives the header of each column that has another name."""
 
     name: str
     schema: StructType
     renamed: Mapping[str, str] = field(default_factory=dict)
-    signed: bool = False
 
     @property
     def headers(self) -> dict[str, str]:
@@ -43,4 +39,4 @@ TOUCH_EXPORT = ExportLayout(
     },
 )
 CRM_EXPORT = ExportLayout("crm_conversions", schemas.CRM_ORDERS, {"user_id": "User ID"})
-SPEND_EXPORT = ExportLayout("ad_spend_summary", schemas.SPEND_SUMMARY, signed=True)
+SPEND_EXPORT = ExportLayout("ad_spend_summary", schemas.SPEND_SUMMARY)

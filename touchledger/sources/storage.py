@@ -22,11 +22,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session, where everything runs on one machine, may leave the setting unset.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_DIR, None)
-        if not configured and not context.master.startswith("local"):
+    configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if configured:
+        if not (in_use and in_use.startswith(absolute(spark, configured))):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise InputError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchledger-"))
     return context.getCheckpointDir()
 
 

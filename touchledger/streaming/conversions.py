@@ -14,7 +14,7 @@ from touchledger.operators.cleaning import (
     timed_conversions,
     timed_touches,
 )
-from touchledger.operators.frames import conform, stack
+from touchledger.operators.frames import conform, stack, with_keys
 from touchledger.operators.journey_models import journey_credit
 from touchledger.operators.journeys import event_timeline
 from touchledger.operators.profiling import daily_conversions
@@ -90,9 +90,8 @@ def track_channel_roas(
     """Split each arriving conversion over its journey in the stored log, and add up the credit."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        buyers = batch.select("user_id").distinct()
-        histories = materialize(timed_touches(log).drop("campaign").join(buyers, "user_id", "semi"))
-        events = event_timeline(histories.withColumn("campaign", F.lit("")), batch)
+        buyers = materialize(batch.select("user_id").distinct())
+        events = event_timeline(materialize(with_keys(timed_touches(log), buyers)), batch)
         credit = journey_credit(events).select(
             "channel",
             F.col("linear_conversions").alias("attributed_conversions"),
@@ -141,7 +140,7 @@ def track_status_totals(
         stored = orders.read()
         added = materialize(effective_changes(stored, batch))
         if not totals.has_batch(batch_id):
-            removed = stored.join(added, "conversion_id", "semi")
+            removed = with_keys(stored, added.select("conversion_id"))
             moved = (totals.read(), _contributions(added, 1), _contributions(removed, -1))
             totals.overwrite(_status_totals(*moved), batch_id)
         orders.upsert(added, batch_id)
