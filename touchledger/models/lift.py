@@ -19,6 +19,9 @@ from touchledger.sources.storage import materialize
 EXPOSURE_DAYS = 7
 OUTCOME_DAYS = 28
 
+# A touch without a channel is still an exposure, so its user is no match for one without it.
+_STRATUM = ("month", "channels", "met_unnamed")
+
 
 def _strata(
     log: DataFrame, conversions: DataFrame, exposure_days: int, outcome_days: int
@@ -43,9 +46,12 @@ def _strata(
             month_of("entered").alias("month"),
             within("won_at", exposure_days + outcome_days).alias("bought"),
         )
-        .agg(F.sort_array(F.collect_set("channel")).alias("channels"))
+        .agg(
+            F.sort_array(F.collect_set("channel")).alias("channels"),
+            F.bool_or(F.isnull("channel")).alias("met_unnamed"),
+        )
     )
-    return users.groupBy("month", "channels").agg(
+    return users.groupBy(*_STRATUM).agg(
         F.count("*").alias("users"), F.count_if("bought").alias("buyers")
     )
 
@@ -65,12 +71,12 @@ def incremental_lift(
     exposed = strata.withColumn("channel", F.explode("channels")).withColumn(
         "channels", F.array_remove("channels", F.col("channel"))
     )
-    controls = strata.toDF("month", "channels", "control_users", "control_buyers")
+    controls = strata.toDF(*_STRATUM, "control_users", "control_buyers")
     users, control_users = F.col("users"), F.col("control_users")
     is_matched = control_users.isNotNull()
     pooled = (F.col("buyers") + F.col("control_buyers")) / (users + control_users)
     channels = (
-        exposed.join(controls, ["month", "channels"], "left")
+        exposed.join(controls, list(_STRATUM), "left")
         .groupBy("channel")
         .agg(
             F.sum(users).alias("exposed_users"),

@@ -13,7 +13,7 @@ from touchledger.operators.cleaning import timed_touches
 from touchledger.operators.frames import local_frame, stack, summary_limit
 from touchledger.operators.journey_models import journey_credit
 from touchledger.operators.journeys import EVENT_ORDER, event_timeline, journey_timeline
-from touchledger.operators.skew import lookup_join
+from touchledger.operators.skew import lookup_join, plan_slices
 from touchledger.operators.timeline import Timeline
 from touchledger.sources.storage import materialize
 
