@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from zoneinfo import ZoneInfo
 
 import duckdb
 import numpy as np
@@ -36,6 +38,14 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def as_utc(wall: datetime | None, zone: str) -> datetime | None:
+    """The UTC time for a wall clock by Python's rules; None if it occurs twice or never."""
+    if wall is None:
+        return None
+    readings = {wall.replace(tzinfo=ZoneInfo(zone), fold=fold).astimezone(UTC) for fold in (0, 1)}
+    return readings.pop().replace(tzinfo=None) if len(readings) == 1 else None
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """DuckDB's answer to a statement over the tables in a folder."""
     with duckdb.connect() as connection:

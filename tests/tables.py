@@ -26,6 +26,7 @@ TABLE_SCHEMAS = {
 }
 
 KIOSK = 0
+NEW_YEAR = datetime(2025, 1, 1)
 
 _USERS = [*range(1, 70), -5, 2**62, None, None]
 _CHANNELS = [*CHANNELS, *CHANNELS, "email", "Email ", "", "(none)", "Email > Referral", "𝔸", None]
@@ -52,6 +53,17 @@ def write_tables(folder: Path, **rows: list[tuple]) -> str:
     return str(folder)
 
 
+def write_paths(folder: Path, paths: list[tuple[list, bool]], days_to_buy: int = 1) -> str:
+    """Tables in which each made-up user meets the given channels, and then perhaps buys."""
+    touches, orders = [], []
+    for user, (channels, buys) in enumerate(paths):
+        for second, channel in enumerate(channels):
+            touches.append((len(touches), user, NEW_YEAR + timedelta(seconds=second), channel, "c"))
+        if buys:
+            orders.append((user, user, NEW_YEAR + timedelta(days_to_buy), Decimal(10), "Completed"))
+    return write_tables(folder, web_touch_logs=touches, crm_conversions=orders)
+
+
 def _time(random: Random) -> datetime | None:
     days, minutes, micros = map(random.choice, (_DAYS, _MINUTES, _MICROS))
     moment = _START + timedelta(days=days, minutes=minutes, microseconds=micros)
@@ -130,7 +142,7 @@ def _identity_links(random: Random) -> list[tuple]:
     chain = [3, *random.sample(range(1000, 2000), 60), 4]
     pairs = [*zip(chain, chain[1:]), *((user, KIOSK) for user in range(3000, 3040))]
     pairs += [(KIOSK, 7), (8, 9), (9, 8), (9, 10), (10, 8), (11, 11), (12, None), (None, None)]
-    pairs += [(2**62, -5), *((random.randrange(20, 60), random.randrange(20, 60)) for _ in range(15))]
+    pairs += [(2**62, -5), *(random.choices(range(20, 60), k=2) for _ in range(15))]
     return [(link_id, *pair, None) for link_id, pair in enumerate(pairs)]
 
 

@@ -8,9 +8,8 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, settings, tuples
+from tests.support import as_utc, assert_same_rows, run_sql, settings, tuples
 from tests.tables import write_tables
-from tests.test_functions import as_utc
 from touchledger import schemas
 from touchledger.errors import InputError
 from touchledger.operators.cleaning import dedupe_touches, order_touches
@@ -23,6 +22,7 @@ from touchledger.sources.tables import MarketingData
 
 TOUCH_HEADER = "log_id,User ID,Timestamp,Channel,Campaign"
 NOON = "2025-01-31 12:00:00"
+ISO_TIME = r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?"
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 IDS = ["007", '"8"', "-1", "+1", " 1", "1.0", "١", "9223372036854775807", "9223372036854775808"]
@@ -94,7 +94,7 @@ def read_by_hand(name, text):
         return None
     if name.endswith("_id") and re.fullmatch("[0-9]+", text) and int(text) < 2**63:
         return int(text)
-    if name.endswith("stamp") and re.fullmatch(r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(\.\d{1,6})?", text):
+    if name.endswith("timestamp") and re.fullmatch(ISO_TIME, text):
         return datetime.fromisoformat(text)
     if name == "revenue" and re.fullmatch(r"-?[0-9]{1,16}(\.[0-9]{1,2})?", text):
         return Decimal(text)
@@ -105,7 +105,8 @@ def read_by_hand(name, text):
 
 def load_by_hand(data_dir, table, layout):
     lines = tuples(run_sql(data_dir, f"FROM {table}"))
-    headers = {i: split_by_hand((text or "").removeprefix("\ufeff")) for i, no, text in lines if no == 1}
+    first_lines = {file_id: text or "" for file_id, line_no, text in lines if line_no == 1}
+    headers = {i: split_by_hand(text.removeprefix("\ufeff")) for i, text in first_lines.items()}
     for file_id, line_no, text in lines:
         if line_no == 1 or not text:
             continue
@@ -116,8 +117,9 @@ def load_by_hand(data_dir, table, layout):
         elif fields is None or len(fields) != len(header):
             reason = "bad_record"
         else:
+            record = dict(zip(header, fields))
             try:
-                values = [read_by_hand(n, fields[header.index(h)]) for n, h in layout.headers.items()]
+                values = [read_by_hand(n, record[h]) for n, h in layout.headers.items()]
             except ValueError:
                 reason = "bad_value"
         yield (file_id, line_no, *values, reason)
@@ -130,7 +132,8 @@ def test_lenient_loading_and_its_credit_match_a_reading_by_hand(spark, request,
     orders = list(load_by_hand(data_dir, "crm_csv_lines", CRM_EXPORT))
     assert sorted(tuples(ingestion.load_touch_files(spark, data_dir))) == sorted(touches)
     assert sorted(tuples(ingestion.load_conversion_files(spark, data_dir))) == sorted(
-        tuple(float(value) if isinstance(value, Decimal) else value for value in row) for row in orders
+        tuple(float(value) if isinstance(value, Decimal) else value for value in row)
+        for row in orders
     )
     accepted = write_tables(
         tmp_path,
@@ -168,7 +171,8 @@ def test_an_export_of_awkward_rows_is_read_back_unchanged(spark, awkward_dir, tm
 
 def test_strict_reading_finds_columns_by_name_whatever_the_file_is_called(spark, tmp_path):
     export = tmp_path / "log.xls"
-    export.write_text(f"\ufeffCampaign,Device,Channel,Timestamp,User ID,log_id\r\nNA,x,Email,{NOON},,1")
+    header = "\ufeffCampaign,Device,Channel,Timestamp,User ID,log_id"
+    export.write_text(f"{header}\r\nNA,x,Email,{NOON},,1")
     rows = read_export(spark, str(export), TOUCH_EXPORT, ExportFormat(missing_tokens=["NA"]))
     assert tuples(rows) == [(1, None, datetime(2025, 1, 31, 12), "Email", None)]
 
@@ -191,6 +195,13 @@ def test_strict_reading_says_what_is_wrong(spark, tmp_path, files, complaint):
         read_export(spark, str(tmp_path), TOUCH_EXPORT)
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(InputError, match="holds other files, such as notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_the_ordered_export_reads_in_order_by_file_name(spark, small_dir, tmp_path):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         write_csv(order_touches(dedupe_touches(MarketingData(spark, small_dir).log)), str(tmp_path))
@@ -204,8 +215,8 @@ def test_the_ordered_export_reads_in_order_by_file_name(spark, small_dir, tmp_pa
 
 
 def test_each_logged_time_is_localized_once_for_both_zones(spark, awkward_dir):
-    logged = tuples(run_sql(awkward_dir, "SELECT DISTINCT log_id, touch_timestamp FROM web_touch_logs"))
+    logged = run_sql(awkward_dir, "SELECT DISTINCT log_id, touch_timestamp FROM web_touch_logs")
     assert sorted(tuples(ingestion.localize_touch_times(spark, awkward_dir))) == [
         (log_id, wall, as_utc(wall, "Asia/Kolkata"), as_utc(wall, "America/New_York"))
-        for log_id, wall in sorted(logged)
+        for log_id, wall in sorted(tuples(logged))
     ]

@@ -19,7 +19,7 @@ def data_dir(request):
 
 def log_rows(data_dir):
     rows = tuples(run_sql(data_dir, "FROM web_touch_logs"))
-    return [(user, time, channel, campaign or "unknown") for _, user, time, channel, campaign in rows]
+    return [(*touch, campaign or "unknown") for _, *touch, campaign in rows]
 
 
 def test_reach_is_close_at_every_grain(spark, data_dir):
@@ -45,7 +45,8 @@ def test_rolling_reach_counts_a_user_once_per_window(spark, data_dir):
     assert found.keys() == days.keys()
     for (channel, day), row in found.items():
         for window in (1, 7, 28):
-            users = set().union(*(days.get((channel, day - timedelta(n)), ()) for n in range(window)))
+            span = [(channel, day - timedelta(back)) for back in range(window)]
+            users = {user for key in span for user in days.get(key, ())}
             assert row[f"reach_{window}d"] == pytest.approx(len(users), rel=0.04, abs=1)
 
 
@@ -74,7 +75,8 @@ def test_the_sample_holds_whole_histories_of_a_tenth_of_the_users(spark, data_di
     statement = f"""
         WITH {shared_sql.TOUCHES}, {shared_sql.CONVERSIONS}
         SELECT user_id, 'touch', touch_timestamp, log_id, channel, NULL, NULL FROM touches UNION ALL
-        SELECT user_id, 'conversion', conversion_timestamp, NULL, NULL, conversion_id, revenue::DOUBLE
+        SELECT user_id, 'conversion', conversion_timestamp, NULL, NULL, conversion_id,
+               revenue::DOUBLE
         FROM conversions"""
     records = [row for row in tuples(run_sql(data_dir, statement)) if row[0] is not None]
     sample = tuples(audiences.sample_whole_journeys(spark, data_dir))

@@ -1,15 +1,14 @@
 """Column expressions against exact arithmetic and Python's own time zone rules."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
 from math import copysign, floor
-from zoneinfo import ZoneInfo
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import as_utc, tuples
 from touchledger.functions import times
 from touchledger.functions.kpis import roas_band
 from touchledger.functions.labels import calendar_attributes, default_campaign, funnel_stage
@@ -38,13 +37,6 @@ def test_linear_weight_has_six_decimals_with_halves_up(spark):
         assert float(weight) == half_away(Fraction(1, total), 6)
 
 
-def as_utc(wall: datetime | None, zone: str) -> datetime | None:
-    if wall is None:
-        return None
-    readings = {wall.replace(tzinfo=ZoneInfo(zone), fold=fold).astimezone(UTC) for fold in (0, 1)}
-    return readings.pop().replace(tzinfo=None) if len(readings) == 1 else None
-
-
 @pytest.mark.parametrize(
     ("zone", "change"),
     [

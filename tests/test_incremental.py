@@ -4,14 +4,21 @@ from collections import Counter
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, run_sql, stop, tuples
+from tests.support import Stopped, assert_same_rows, run_sql, settings, stop, tuples
+from touchledger.errors import InputError
 from touchledger.operators.cleaning import current_spend
 from touchledger.operators.frames import as_report
 from touchledger.plans import incremental
 from touchledger.queries import incremental_sql
 from touchledger.sources import keyed_table
 from touchledger.sources.keyed_table import KeyedTable
-from touchledger.sources.storage import publish_text, read_text
+from touchledger.sources.storage import (
+    CHECKPOINT_DIR,
+    materialize,
+    publish_text,
+    read_text,
+    work_folder,
+)
 from touchledger.sources.tables import MarketingData
 
 
@@ -32,7 +39,7 @@ def test_a_keyed_table_replaces_rows_by_key_and_compacts_itself(spark, tmp_path)
     assert not table.exists() and not content(table)
     table.overwrite(rows(("a", 1), ("a", 2), ("b", 3), (None, 4)))
     first_version = table.read()
-    table.upsert(rows(("a", 5), (None, 6)), batch_id=0)
+    table.upsert(rows(("a", 5), (None, 6)), batch_id=1)
     table.replace(rows(("b", 0), (None, 0)), rows((None, 7), (None, 7)))
     assert content(table) == {("a", 5): 1, (None, 7): 2}
     assert not table.unused_folders()
@@ -40,10 +47,19 @@ def test_a_keyed_table_replaces_rows_by_key_and_compacts_itself(spark, tmp_path)
     table.upsert(rows(("b", 8)))
     assert content(table) == {("a", 5): 1, (None, 7): 2, ("b", 8): 1}
     assert len(table.unused_folders()) == 4
-    assert table.has_batch(0) and not table.has_batch(1)
+    assert table.has_batch(1) and not table.has_batch(2)
+    with pytest.raises(InputError, match="another checkpoint"):
+        table.has_batch(0)
     assert sorted(value for _, value in tuples(first_version)) == [1, 2, 3, 4]
 
 
+def test_working_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
+    with settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
+        assert str(tmp_path) in work_folder(spark, "test")
+        materialize(spark.range(3))
+    assert list(tmp_path.rglob("part-*"))
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     publish_text(spark, f"{tmp_path}/marker", "first")
     with pytest.raises(FileExistsError):

@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
-from decimal import Decimal
 from functools import cache
 from itertools import permutations
 
@@ -11,14 +10,12 @@ import pandas as pd
 import pytest
 
 from tests.support import assert_same_rows, keyed, run_sql, settings, tuples
-from tests.tables import write_tables
+from tests.tables import NEW_YEAR, write_paths, write_tables
 from touchledger.errors import SummaryTooLargeError
 from touchledger.operators.frames import MAX_SUMMARY_ROWS
 from touchledger.queries import journey_models, journey_models_sql, models, shared_sql
 from touchledger.taxonomy import CHANNELS
 
-NEW_YEAR = datetime(2025, 1, 1)
-
 
 @pytest.fixture(params=["small_dir", "awkward_dir"])
 def data_dir(request):
@@ -33,17 +30,6 @@ def read_paths(data_dir):
     return [(list(map(tuple, steps)), won) for steps, won in tuples(run_sql(data_dir, statement))]
 
 
-def write_paths(folder, paths, days_to_buy=1):
-    """Tables in which each made-up user meets the given channels, and then perhaps buys."""
-    touches, orders = [], []
-    for user, (channels, buys) in enumerate(paths):
-        for second, channel in enumerate(channels):
-            touches.append((len(touches), user, NEW_YEAR + timedelta(seconds=second), channel, "c"))
-        if buys:
-            orders.append((user, user, NEW_YEAR + timedelta(days_to_buy), Decimal(10), "Completed"))
-    return write_tables(folder, web_touch_logs=touches, crm_conversions=orders)
-
-
 def only_before(data_dir, cutoff, folder):
     """A copy of the touches and orders without those that are untimed or not before the cutoff."""
     times = {"web_touch_logs": "touch_timestamp", "crm_conversions": "conversion_timestamp"}
@@ -51,8 +37,12 @@ def only_before(data_dir, cutoff, folder):
     return write_tables(folder, **{t: tuples(run_sql(data_dir, sql)) for t, sql in past.items()})
 
 
+def in_order(result, key):
+    return result.toArrow().sort_by(key).to_pandas()
+
+
 def design_matrix(paths, channels):
-    held = [[any(seen == channel for seen, _ in steps) for channel in channels] for steps, _ in paths]
+    held = [[channel in dict(steps) for channel in channels] for steps, _ in paths]
     return np.array(held, dtype=float), np.array([won for _, won in paths], dtype=float)
 
 
@@ -93,7 +83,7 @@ def test_shapley_values_average_the_gains_over_all_orders_of_joining(spark, data
 
 def test_removal_effects_equal_solving_the_chain_without_each_channel(spark, data_dir):
     start = object()
-    paths = [([start, *(channel for channel, _ in steps)], won) for steps, won in read_paths(data_dir)]
+    paths = [([start, *(step[0] for step in steps)], won) for steps, won in read_paths(data_dir)]
     whole = solve_chain(paths)
     base = whole.pop(start)[1]
     effects = {channel: 1 - solve_chain(paths, [channel])[start][1] / base for channel in whole}
@@ -117,12 +107,14 @@ def test_the_campaign_outlook_solves_its_chain(spark, data_dir):
 
 
 def test_the_outlook_copes_with_long_loops_and_long_corridors(spark, tmp_path):
-    paths = [(["a", "b", "c"] * 500, True), ([f"step {n}" for n in range(300)], True), (["a"], False)]
+    loop, corridor = ["a", "b", "c"] * 500, [f"step {n}" for n in range(300)]
+    paths = [(loop, True), (corridor, True), (["a"], False)]
     assert_outlook_solves_the_chain(spark, write_paths(tmp_path, paths))
 
 
 def test_a_chain_over_the_summary_limit_is_solved_on_the_cluster(spark, tmp_path):
-    paths = [(["a", "a", "b", None, "a"], True), *[(["a"], False), (["b"], True), ([None], False)] * 9]
+    short_paths = [(["a"], False), (["b"], True), ([None], False)] * 9
+    paths = [(["a", "a", "b", None, "a"], True), *short_paths]
     with settings(spark, {MAX_SUMMARY_ROWS: "1"}):
         assert_outlook_solves_the_chain(spark, write_paths(tmp_path, paths))
 
@@ -204,13 +196,14 @@ def log_loss(chances, outcomes):
 
 def test_propensity_beats_recency_and_sees_nothing_after_the_cutoff(spark, medium_dir, tmp_path):
     def scored(data_dir):
-        return models.conversion_propensity(spark, data_dir).toArrow().sort_by("user_id").to_pandas()
+        return in_order(models.conversion_propensity(spark, data_dir), "user_id")
 
     statement = f"""
         WITH {shared_sql.CONVERSIONS}
         SELECT user_id, max(touch_timestamp) AS latest, user_id IN (
             SELECT user_id FROM conversions WHERE user_id IS NOT NULL
-            AND conversion_timestamp >= '2025-03-01' AND conversion_timestamp < '2025-03-31') AS buys
+            AND conversion_timestamp >= '2025-03-01' AND conversion_timestamp < '2025-03-31'
+        ) AS buys
         FROM web_touch_logs WHERE touch_timestamp < '2025-03-01' AND user_id IS NOT NULL
         GROUP BY user_id ORDER BY user_id"""
     users, found = run_sql(medium_dir, statement).to_pandas(), scored(medium_dir)
@@ -229,7 +222,7 @@ def test_propensity_scores_users_even_without_history_to_learn_from(spark, tmp_p
 
 def test_segments_are_tighter_than_grouping_by_top_channel(spark, data_dir):
     def segmented():
-        return models.channel_mix_segments(spark, data_dir).toArrow().sort_by("user_id").to_pandas()
+        return in_order(models.channel_mix_segments(spark, data_dir), "user_id")
 
     touches = run_sql(data_dir, f"WITH {shared_sql.TOUCHES} SELECT user_id, channel FROM touches")
     touches = touches.drop_null().to_pandas()
@@ -254,14 +247,15 @@ def test_segments_are_tighter_than_grouping_by_top_channel(spark, data_dir):
 def held_out_touches(data_dir):
     statement = f"""
         WITH {shared_sql.TOUCHES}
-        SELECT log_id, channel, lag(channel) OVER (PARTITION BY user_id ORDER BY touch_seq) AS previous
+        SELECT log_id, channel,
+               lag(channel) OVER (PARTITION BY user_id ORDER BY touch_seq) AS previous
         FROM numbered WHERE user_id IS NOT NULL AND channel IS NOT NULL
         QUALIFY previous IS NOT NULL AND touch_timestamp >= '2025-03-01' ORDER BY log_id"""
     return run_sql(data_dir, statement).to_pandas()
 
 
 def test_next_channel_is_as_good_as_repeating_and_knows_how_good(spark, medium_dir):
-    found = models.next_channel_prediction(spark, medium_dir).toArrow().sort_by("log_id").to_pandas()
+    found = in_order(models.next_channel_prediction(spark, medium_dir), "log_id")
     touches = held_out_touches(medium_dir)
     assert found.log_id.equals(touches.log_id) and found.channel.equals(touches.channel)
     accuracy = (found.predicted_channel == found.channel).mean()
@@ -280,7 +274,8 @@ def test_next_channel_names_only_channels_met_in_training(spark, tmp_path):
 def test_media_mix_equals_least_squares_with_penalty_rows(spark, data_dir):
     found = keyed(models.media_mix_regression(spark, data_dir), "channel")
     spend = f"WITH {shared_sql.AD_DAYS} SELECT spend_date, channel, spend::DOUBLE FROM ad_days"
-    revenue = f"""WITH {shared_sql.CONVERSIONS} SELECT conversion_timestamp::DATE, sum(revenue)::DOUBLE
+    revenue = f"""WITH {shared_sql.CONVERSIONS}
+                  SELECT conversion_timestamp::DATE, sum(revenue)::DOUBLE
                   FROM conversions GROUP BY 1"""
     spent, earned = tuples(run_sql(data_dir, spend)), dict(tuples(run_sql(data_dir, revenue)))
     assert found.keys() == {channel for _, channel, _ in spent} - {None}
@@ -305,7 +300,7 @@ def test_the_forecast_rivals_weekday_means_and_sees_no_later_rows(spark, medium_
     statement = f"""WITH {shared_sql.JOURNEYS}
                     SELECT channel, conversion_timestamp::DATE, sum(revenue)::DOUBLE
                     FROM journeys WHERE touch_seq = length AND channel IS NOT NULL GROUP BY ALL"""
-    actual = {(channel, day): amount for channel, day, amount in tuples(run_sql(medium_dir, statement))}
+    actual = {row[:2]: row[2] for row in tuples(run_sql(medium_dir, statement))}
     start = models.FORECAST_START
     found = keyed(models.daily_revenue_forecast(spark, medium_dir), "channel", "date")
     known = {channel for channel, day in actual if day < start}
@@ -318,7 +313,8 @@ def test_the_forecast_rivals_weekday_means_and_sees_no_later_rows(spark, medium_
         assert row.actual_revenue == pytest.approx(actual.get((channel, day), 0))
         assert 0 <= row.forecast_revenue == blind[channel, day].forecast_revenue
         weeks = [start + timedelta((day - start).days % 7 - 7 * back) for back in (1, 2, 3, 4)]
-        naive_error += abs(np.mean([actual.get((channel, d), 0) for d in weeks]) - row.actual_revenue)
+        naive = np.mean([actual.get((channel, earlier), 0) for earlier in weeks])
+        naive_error += abs(naive - row.actual_revenue)
         error += abs(row.forecast_revenue - row.actual_revenue)
     assert error <= naive_error
 
@@ -331,7 +327,7 @@ def test_lift_tells_a_cause_from_a_fellow_traveller(spark, tmp_path):
         (["Email", "Search"], 10, 5),
         (["Email", "Search", "Display"], 100, 50),
     ]
-    paths = [(channels, user < buyers) for channels, users, buyers in groups for user in range(users)]
+    paths = [(met, user < buyers) for met, users, buyers in groups for user in range(users)]
     data_dir = write_paths(tmp_path, paths, days_to_buy=10)
     found = keyed(models.channel_incremental_lift(spark, data_dir), "channel")
     assert found["Display"].lift == pytest.approx(0)
@@ -373,4 +369,5 @@ def test_no_data_gives_no_rows(spark, empty_dir, report):
 
 
 def test_without_paths_every_player_is_worth_nothing(spark, empty_dir):
-    assert [row[1:] for row in tuples(models.shapley_channel_values(spark, empty_dir))] == [(0, 0)] * 7
+    players = tuples(models.shapley_channel_values(spark, empty_dir))
+    assert [row[1:] for row in players] == [(0, 0)] * 7

@@ -7,7 +7,14 @@ import pytest
 from tests.support import assert_same_rows, run_sql, settings
 from touchledger.operators.cleaning import clean_touches
 from touchledger.operators.frames import MAX_BROADCAST_BYTES
-from touchledger.queries import attribution, attribution_sql, audits, journey_models, kpis, profiling
+from touchledger.queries import (
+    attribution,
+    attribution_sql,
+    audits,
+    journey_models,
+    kpis,
+    profiling,
+)
 from touchledger.sources.tables import MarketingData
 
 

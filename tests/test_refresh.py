@@ -50,7 +50,8 @@ def test_the_three_models_match_the_hand_calculation(finished):
         "Direct Traffic": (2, (0, 0), (100, 25), (50, 9.8)),
         "Podcast": (1, (20, 3.64), (0, 0), (20, 3.92)),
     }
-    assert {key: (r.conversions, r.attributed_revenue, r.pct_credit) for key, r in models.items()} == {
+    found = {key: (r.conversions, r.attributed_revenue, r.pct_credit) for key, r in models.items()}
+    assert found == {
         (channel, model): (conversions, *credit)
         for channel, (conversions, *credits) in expected.items()
         for model, credit in zip(("First Touch", "Last Touch", "Linear"), credits)
@@ -75,7 +76,8 @@ def test_each_stage_reports_its_figures(finished):
     assert reports["clean"]["data_sets"]["touchpoints"] == touches
     assert reports["clean"]["data_sets"]["ad_spend"]["missing_values"] == 4
     assert reports["clean"]["duplicates_removed"] == 1
-    assert reports["attribute"]["table_rows"] == {"touchpoints": 10, "conversions": 7, "ad_spend": 7}
+    loaded = reports["attribute"]["table_rows"]
+    assert loaded == {"touchpoints": 10, "conversions": 7, "ad_spend": 7}
     headline = reports["publish"]["headline"]
     assert (headline["total_spend"], headline["total_revenue"]) == ("360.00", "640.00")
     assert (headline["avg_order_value"], headline["overall_roas"]) == (91.43, 1.778)
@@ -109,7 +111,8 @@ def test_aligning_with_the_dimension_leaves_other_channels_out(finished):
 
 
 def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(spark, tmp_path, monkeypatch):
-    raw, layout = example.write_exports(tmp_path / "raw"), OutputLayout(spark, str(tmp_path / "out"))
+    raw = example.write_exports(tmp_path / "raw")
+    layout = OutputLayout(spark, str(tmp_path / "out"))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(attribute, "write_csv", stop)
         run_refresh(spark, raw, layout.root)
@@ -125,7 +128,8 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(spark, tmp_path,
 
 
 def test_half_written_output_is_never_taken_for_finished(spark, tmp_path, monkeypatch):
-    raw, layout = example.write_exports(tmp_path / "raw"), OutputLayout(spark, str(tmp_path / "out"))
+    raw = example.write_exports(tmp_path / "raw")
+    layout = OutputLayout(spark, str(tmp_path / "out"))
     monkeypatch.setattr(refresh, "run_attribution", stop)
     with pytest.raises(Stopped):
         run_refresh(spark, raw, layout.root)

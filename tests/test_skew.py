@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.support import keyed, settings, tuples
 from touchledger.operators import timeline
-from touchledger.operators.frames import local_frame
 from touchledger.operators.ranking import number_rows
 from touchledger.operators.skew import SLICE, lookup_join, plan_slices
 
@@ -53,7 +52,8 @@ def test_scans_equal_a_loop_over_each_group(spark, within):
         )
         for serial in range(600)
     ]
-    frame = spark.createDataFrame(rows, "key string, position bigint, serial int, part int, value int")
+    schema = "key string, position bigint, serial int, part int, value int"
+    frame = spark.createDataFrame(rows, schema)
     measures = {
         f"{span}_{fold}": getattr(timeline, span)(FOLDS[fold][0], "value")
         for span in SPANS
@@ -98,9 +98,10 @@ def test_a_crowd_of_copies_is_recognized(spark):
 
 def test_a_lookup_spreads_copies_of_a_hot_key_over_tasks(spark):
     rows = lopsided(spark, -1).drop("position")
-    lookup = local_frame(spark, {"key": [-1, 1], "name": ["hot", "cold"]}, "key bigint, name string")
+    lookup = spark.createDataFrame([(-1, "hot"), (1, "cold")], "key bigint, name string")
     with settings(spark, NO_SHORTCUTS):
-        joined = tuples(lookup_join(rows, lookup, "key", "left").select("name", F.spark_partition_id()))
+        named = lookup_join(rows, lookup, "key", "left")
+        joined = tuples(named.select("name", F.spark_partition_id()))
     assert Counter(name for name, _ in joined) == {"hot": 200_000, "cold": 1, None: 399_999}
     assert max(Counter(task for name, task in joined if name == "hot").values()) <= 100_000
 

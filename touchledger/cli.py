@@ -58,7 +58,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def _export_format(args: argparse.Namespace) -> ExportFormat:
     tokens = () if args.keep_missing_tokens else MISSING_TOKENS
-    return ExportFormat(tokens, args.time_format, multiline=not args.single_line)
+    return ExportFormat(tokens, args.time_format, not args.single_line, args.file_names)
 
 
 def _print_report(report: dict) -> None:
@@ -114,6 +114,13 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build_parser() -> argparse.ArgumentParser:
     raw, output, file_format, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     raw.add_argument("raw_dir", help="the folder with the three raw CSV exports")
+    raw.add_argument(
+        "--file-names",
+        nargs=3,
+        default=ExportFormat.file_names,
+        metavar=("TOUCHES", "ORDERS", "SPEND"),
+        help="the names of the exports in that folder",
+    )
     raw.add_argument("--zone", default=LOCAL_ZONE, help="the time zone of the exports")
     raw.add_argument("--time-format", help="a Spark datetime pattern, for times that aren't ISO")
     raw.add_argument("--keep-missing-tokens", action="store_true", help="read NA and null as text")

@@ -10,7 +10,7 @@ _MILLION = 1_000_000
 
 
 def touch_position(seq: ColumnOrName, total: ColumnOrName) -> Column:
-    """``first``, ``last`` or ``middle``. A lone touch is first only; an unnumbered one is middle."""
+    """``first``, ``last`` or ``middle``. A lone touch is first, an unnumbered one middle."""
     seq = as_column(seq)
     return F.when(seq == 1, "first").when(seq == as_column(total), "last").otherwise("middle")
 

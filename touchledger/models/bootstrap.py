@@ -26,10 +26,9 @@ def _replicate_totals(cells: DataFrame, replicates: int, seed: int) -> DataFrame
         credit = np.bincount(channel["bucket"], channel["credit"], _BUCKETS)[occupied]
         # The shared seed makes every channel's task draw the same buckets.
         random = np.random.default_rng(seed)
-        totals = [credit.sum(), *(random.choice(credit, len(credit)).sum() for _ in range(replicates))]
-        return pd.DataFrame(
-            {"channel": channel["channel"].iloc[0], "replicate": range(len(totals)), "credit": totals}
-        )
+        resampled = [random.choice(credit, len(credit)).sum() for _ in range(replicates)]
+        totals = pd.DataFrame({"credit": [credit.sum(), *resampled]})
+        return totals.assign(channel=channel["channel"].iloc[0], replicate=totals.index)
 
     return cells.groupBy("channel").applyInPandas(
         resample, "channel string, replicate int, credit double"
@@ -52,7 +51,8 @@ def credit_intervals(
     replicate = Window.partitionBy("replicate")
     # Credit has eight decimals, so the cast undoes floating-point noise and zero is exactly zero.
     total = F.sum(F.col("credit").cast("decimal(28,8)")).over(replicate)
-    shares = _replicate_totals(cells, replicates, seed).withColumn("pct", 100 * ratio("credit", total))
+    credits = _replicate_totals(cells, replicates, seed)
+    shares = credits.withColumn("pct", 100 * ratio("credit", total))
 
     is_observed = F.col("replicate") == _OBSERVED
     observed = F.max(F.when(is_observed, F.col("pct")))

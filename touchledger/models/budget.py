@@ -31,19 +31,15 @@ def response_curves(credited: DataFrame, ad_days: DataFrame) -> DataFrame:
     A channel's elasticity is the slope of log revenue on log spend from week to week within its
     campaigns, shrunk towards a square root where spend barely varies.
     """
-    earned = credited.select(
-        "channel", "campaign", week_of("time").alias("week"), F.col("linear_revenue").alias("revenue")
-    )
-    spent = ad_days.select(
-        "channel", default_campaign().alias("campaign"), week_of("spend_date").alias("week"), "spend"
-    )
+    earned = credited.withColumns({"week": week_of("time"), "revenue": F.col("linear_revenue")})
+    spent = ad_days.withColumns({"week": week_of("spend_date"), "campaign": default_campaign()})
     weeks = (
         stack([earned, spent])
         .where(F.isnotnull("channel"))
         .groupBy("channel", "campaign", "week")
         .agg(sum_or_zero("spend").alias("spend"), sum_or_zero("revenue").alias("revenue"))
     )
-    # The logarithm of an amount that isn't positive is null, which leaves its week out of the slope.
+    # An amount that isn't positive has a null logarithm, which leaves its week out of the slope.
     log_revenue, log_spend = F.log("revenue"), F.log("spend")
     campaigns = materialize(
         weeks.groupBy("channel", "campaign")
@@ -58,7 +54,8 @@ def response_curves(credited: DataFrame, ad_days: DataFrame) -> DataFrame:
     slope = (sum_or_zero("covariation") + _PRIOR_WEIGHT * _PRIOR_ELASTICITY) / (
         sum_or_zero("variation") + _PRIOR_WEIGHT
     )
-    channels = campaigns.groupBy("channel").agg(_clip(slope, *_ELASTICITY_RANGE).alias("elasticity"))
+    elasticity = _clip(slope, *_ELASTICITY_RANGE).alias("elasticity")
+    channels = campaigns.groupBy("channel").agg(elasticity)
     return campaigns.join(channels, "channel").drop("covariation", "variation")
 
 

@@ -1,4 +1,4 @@
-"""What each channel does to the chance of converting, learned from the sets of channels on paths."""
+"""What each channel does to the chance of converting, learned from the channel sets of paths."""
 
 from collections.abc import Sequence
 from math import comb
@@ -74,8 +74,8 @@ def _bounded_step(gradient: np.ndarray, hessian: np.ndarray, floor: np.ndarray)
     step = np.zeros_like(gradient)
     free = np.ones(len(step), dtype=bool)
     for _ in range(4 * len(step)):
-        move = np.zeros_like(step)
-        move[free] = -np.linalg.solve(hessian[np.ix_(free, free)], (gradient + hessian @ step)[free])
+        slope, move = gradient + hessian @ step, np.zeros_like(step)
+        move[free] = -np.linalg.solve(hessian[np.ix_(free, free)], slope[free])
         room = np.divide(floor - step, move, out=np.full_like(step, np.inf), where=move < 0)
         step += min(room.min(), 1) * move
         if room.min() < 1:
@@ -109,10 +109,11 @@ def data_driven_credit(log: DataFrame, conversions: DataFrame) -> DataFrame:
         F.posexplode("channels").alias("place", "channel"),
         "features",
     ).withColumn("rate", F.get(F.lit(rates), F.get("features", F.col("place") + 1)))
+    credit = F.col("converters") * ratio("rate", "total_rate")
     return members.groupBy("channel").agg(
         F.sum("users").alias("users"),
         F.max("rate").alias("rate"),
-        sum_or_zero(F.col("converters") * ratio("rate", "total_rate")).alias("attributed_conversions"),
+        sum_or_zero(credit).alias("attributed_conversions"),
     )
 
 

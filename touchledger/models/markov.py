@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.numbers import sum_or_zero
 from touchledger.models.newton import MAX_CHANNELS
 from touchledger.operators.frames import collect_summary, local_frame, stack, summary_limit
+from touchledger.operators.journeys import of_touch
 from touchledger.operators.paths import user_paths
 from touchledger.operators.timeline import NEAREST, later
 from touchledger.sources.storage import materialize
@@ -24,17 +25,22 @@ def step_counts(log: DataFrame, conversions: DataFrame, state: Sequence[str]) ->
 
     ``starts`` counts the steps that open a path, and ``wins`` those that end a converter's.
     """
-    touches = user_paths(log, conversions).scan(target=later(NEAREST, F.struct(*state))).rows
-    return touches.groupBy(F.struct(*state).alias("source"), "target").agg(
+    # A conversion enters as a struct with a null state, which ends the search for the next event.
+    event = F.struct(of_touch(*state).alias("state"))
+    touches = user_paths(log, conversions, next=later(NEAREST, event)).rows
+    target = F.col("next.state")
+    return touches.groupBy(F.struct(*state).alias("source"), target.alias("target")).agg(
         F.count("*").alias("steps"),
         F.count_if(F.col("step") == 1).alias("starts"),
-        F.count_if(F.isnull("target") & F.col("converted")).alias("wins"),
+        F.count_if(target.isNull() & F.col("converted")).alias("wins"),
     )
 
 
 def _states(steps: DataFrame) -> DataFrame:
     return steps.groupBy(F.col("source").alias("state")).agg(
-        F.sum("steps").alias("touches"), F.sum("starts").alias("starts"), F.sum("wins").alias("wins")
+        F.sum("steps").alias("touches"),
+        F.sum("starts").alias("starts"),
+        F.sum("wins").alias("wins"),
     )
 
 
@@ -51,9 +57,9 @@ def removal_effects(log: DataFrame, conversions: DataFrame) -> DataFrame:
 
     index = {channel: place for place, channel in enumerate(channels)}
     moves = np.zeros((len(channels), len(channels)))
-    between = steps.where(F.isnotnull("target")).select("source.channel", "target.channel", "steps")
-    for source, target, count in between.collect():
-        moves[index[source], index[target]] = count
+    between = steps.where(F.isnotnull("target")).select("source", "target", "steps")
+    for step in collect_summary(between, "kinds of step between channels").to_pylist():
+        moves[index[step["source"]["channel"]], index[step["target"]["channel"]]] = step["steps"]
 
     base = wins.sum() / max(starts.sum(), 1)
     effects = credits = [None] * len(channels)
@@ -76,7 +82,11 @@ def removal_effects(log: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def _gmres(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray | None:
-    """Solve ``apply(x) = wanted`` by restarted GMRES (Saad and Schultz, 1986); None if it stalls."""
+    """Solve ``apply(x) = wanted`` by restarted GMRES (Saad and Schultz, 1986).
+
+    It needs few steps even where a shared device keeps to a loop of its own, on which looking one
+    step ahead at a time would take as many steps as the device has touches. None if it stalls.
+    """
     solution = np.zeros_like(wanted)
     for _ in range(_MAX_RESTARTS):
         residual = wanted - apply(solution)

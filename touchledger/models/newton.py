@@ -105,7 +105,9 @@ class ChannelDesign:
         def objective(point: np.ndarray) -> _Quadratic:
             value, gradient, hessian = self._expand(loss, point)
             return _Quadratic(
-                value + penalty @ point**2 / 2, gradient + penalty * point, hessian + np.diag(penalty)
+                value + penalty @ point**2 / 2,
+                gradient + penalty * point,
+                hessian + np.diag(penalty),
             )
 
         point, here = start, objective(start)

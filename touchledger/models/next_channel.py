@@ -52,7 +52,8 @@ def predict_next_channel(log: DataFrame, cutoff: datetime) -> DataFrame:
 
     short = _frequencies(counts, _SHORT_CONTEXT)
     contexts = counts.groupBy(*_LONG_CONTEXT).agg(F.sum("count").alias("total"))
-    smoothed = (F.zeroifnull("count") + _SMOOTHING * F.col("chance")) / (F.col("total") + _SMOOTHING)
+    padded_count = F.zeroifnull("count") + _SMOOTHING * F.col("chance")
+    smoothed = padded_count / (F.col("total") + _SMOOTHING)
     long = null_safe_join(
         contexts.join(short, list(_SHORT_CONTEXT)), counts, [*_LONG_CONTEXT, "channel"], "left"
     ).withColumn("chance", smoothed)

@@ -30,7 +30,7 @@ _SCORE_DECIMALS = 6
 
 
 def user_snapshots(
-    log: DataFrame, conversions: DataFrame, moments: list[datetime], horizon_days: int = HORIZON_DAYS
+    log: DataFrame, conversions: DataFrame, moments: list[datetime], horizon_days: int
 ) -> DataFrame:
     """Features of each user known before each moment, and whether they ``converted`` after it."""
     age = F.col("age")
@@ -98,7 +98,7 @@ def score_propensity(
     cutoff: datetime,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Each user known before the cutoff, with their ``score`` and whether they then ``converted``."""
+    """Each user known before the cutoff, with a ``score`` and whether they ``converted``."""
     scored = model.transform(user_snapshots(log, conversions, [cutoff], horizon_days))
     margin = 10**-_SCORE_DECIMALS
     score = F.round(margin + (1 - 2 * margin) * F.col("prediction"), _SCORE_DECIMALS)

@@ -107,4 +107,6 @@ def segment_users(log: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     )
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     assigned = users.withColumns({"segment": segment, "shares": F.map_from_entries("parts")})
-    return assigned.select("user_id", "touches", "top_channel", "segment", distance.alias("distance"))
+    return assigned.select(
+        "user_id", "touches", "top_channel", "segment", distance.alias("distance")
+    )

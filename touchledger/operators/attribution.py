@@ -117,10 +117,13 @@ def credit_entries(
         .agg(F.max("conversion_timestamp").alias("converted"), F.sum("revenue").alias("revenue"))
     )
 
+    in_later_period = F.col("period") > F.col("own_period")
+    carries_booking = F.col("conversion_id").eqNullSafe(F.col("booked_on"))
+
     def amount(kind: str) -> Column:
         return (
-            F.when(F.col("period") > F.col("own_period"), F.col("revenue") * F.col(f"{kind}_weight"))
-            .when(F.col("conversion_id").eqNullSafe(F.col("booked_on")), F.col(f"{kind}_credit"))
+            F.when(in_later_period, F.col("revenue") * F.col(f"{kind}_weight"))
+            .when(carries_booking, F.col(f"{kind}_credit"))
             .alias(f"{kind}_revenue")
         )
 

@@ -41,7 +41,8 @@ def channel_transitions(log: DataFrame) -> DataFrame:
     gap = micros_between("previous.touch_timestamp", "touch_timestamp")
     counts = (
         steps.where(F.isnotnull("previous"))
-        .groupBy(F.col("previous.channel").alias("from_channel"), F.col("channel").alias("to_channel"))
+        .withColumns({"from_channel": F.col("previous.channel"), "to_channel": F.col("channel")})
+        .groupBy("from_channel", "to_channel")
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("user_id").alias("users"),
@@ -97,7 +98,7 @@ def audience_overlap(log: DataFrame) -> DataFrame:
 
 
 def funnel_progression(log: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Users who pass awareness, consideration, an offer and a purchase in order, by entry channel."""
+    """Per entry channel, users who reach awareness, consideration, an offer and a purchase."""
     time = F.col("time")
 
     def at_stage(stage: str, value: Column = time) -> Column:

@@ -10,6 +10,7 @@ from touchledger.functions.weights import linear_weight
 from touchledger.operators.attribution import credit_by, credit_entries
 from touchledger.operators.cleaning import dedupe_touches
 from touchledger.operators.frames import stack
+from touchledger.operators.journeys import skip_non_buyers
 from touchledger.operators.skew import lookup_join
 from touchledger.sources.storage import materialize
 
@@ -21,9 +22,11 @@ def revenue_cube(log: DataFrame, conversions: DataFrame) -> DataFrame:
     fact rows of a conversion hold the same whole-cent amount, so that is worked out once per
     conversion, and the cube matches the fact to the cent without building it.
     """
-    depths = dedupe_touches(log).groupBy("user_id").agg(F.count("*").alias("total_touches"))
+    touches = dedupe_touches(skip_non_buyers(log, conversions))
+    depths = touches.groupBy("user_id").agg(F.count("*").alias("total_touches"))
     per_touch = to_cents(F.col("revenue") * linear_weight("total_touches")).cast(MONEY)
-    shares = materialize(lookup_join(conversions, depths, "user_id").withColumn("revenue", per_touch))
+    with_depth = lookup_join(conversions, depths, "user_id")
+    shares = materialize(with_depth.withColumn("revenue", per_touch))
     dimensions = {
         "channel": F.col("channel"),
         "funnel_stage": funnel_stage(),
@@ -83,8 +86,7 @@ def top_campaigns(log: DataFrame, conversions: DataFrame, size: int = 10) -> Dat
     best_first = Window.partitionBy("month_start", "channel").orderBy(
         F.desc("linear_revenue"), "campaign"
     )
-    return (
-        monthly.withColumn("revenue_rank", F.row_number().over(best_first))
-        .where(F.col("revenue_rank") <= size)
-        .select("month_start", "channel", "revenue_rank", "campaign", "linear_revenue", "conversions")
+    ranked = monthly.withColumn("revenue_rank", F.row_number().over(best_first))
+    return ranked.where(F.col("revenue_rank") <= size).select(
+        "month_start", "channel", "revenue_rank", "campaign", "linear_revenue", "conversions"
     )

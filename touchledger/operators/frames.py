@@ -49,12 +49,19 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(twins), matches, how).drop(*twins.values())
 
 
+def _cell_bytes(field: T.StructField) -> Column:
+    match field.dataType:
+        case T.StringType() | T.BinaryType():
+            return _CELL_BYTES + F.zeroifnull(F.octet_length(field.name))
+        case T.StructType() | T.ArrayType() | T.MapType():
+            return _CELL_BYTES + F.zeroifnull(F.octet_length(F.to_json(field.name)))
+    return F.lit(_CELL_BYTES)
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a stored or checkpointed table of flat columns against the broadcast limit."""
+    """Measure a stored or checkpointed table against the broadcast limit."""
     limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    texts = (name for name, kind in stored.dtypes if kind in ("string", "binary"))
-    cells = F.count("*") * (_CELL_BYTES * len(stored.columns))
-    (size,) = stored.agg(sum((sum_or_zero(F.octet_length(name)) for name in texts), cells)).first()
+    (size,) = stored.agg(sum_or_zero(sum(map(_cell_bytes, stored.schema)))).first()
     return size <= limit
 
 

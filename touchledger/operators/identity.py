@@ -5,14 +5,21 @@ The connected components are found by randomized contraction (Bögeholz, Brand a
 whatever its shape, so long chains cost no more passes than stars do.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.cleaning import timed_touches
-from touchledger.operators.frames import local_frame, stack, summary_limit
+from touchledger.operators.frames import broadcast_if_small, local_frame, stack, summary_limit
 from touchledger.operators.journey_models import journey_credit
-from touchledger.operators.journeys import EVENT_ORDER, event_timeline, journey_timeline
+from touchledger.operators.journeys import (
+    EVENT_ORDER,
+    journey_events,
+    journey_timeline,
+    merge_events,
+)
 from touchledger.operators.skew import lookup_join, plan_slices
 from touchledger.operators.timeline import Timeline
 from touchledger.sources.storage import materialize
@@ -51,7 +58,8 @@ def _close_remainder(edges: DataFrame) -> DataFrame:
     ends = np.stack([table["a"].to_numpy(), table["b"].to_numpy()])
     nodes, ends = np.unique(ends, return_inverse=True)
     parent = np.arange(len(nodes))
-    while (np.diff(parent[ends], axis=0) != 0).any():
+    while (parent[ends[0]] != parent[ends[1]]).any():
+        # Hang each edge's higher root below its lower one, then flatten the trees.
         np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
         while (parent[parent] != parent).any():
             parent = parent[parent]
@@ -91,14 +99,17 @@ def resolve_persons(links: DataFrame) -> DataFrame:
 
 def cross_device_credit(log: DataFrame, conversions: DataFrame, persons: DataFrame) -> DataFrame:
     """Credit per channel when journeys follow a ``user`` id, and when they follow a ``person``."""
-    by_user = event_timeline(timed_touches(log), conversions)
-    owned = by_user.slicing.salted_join(
-        by_user.rows.drop("campaign", "conversion_id"), persons.select("user_id", "person_id"), "left"
-    )
+    touches = timed_touches(log)
+    owners = broadcast_if_small(materialize(persons.select("user_id", "person_id")))
+    owned = lookup_join(journey_events(touches, conversions), owners, "user_id", "left")
     events = materialize(owned.withColumn("person_id", F.coalesce("person_id", "user_id")))
+
+    def merge_per_id(rows: DataFrame, owner: Sequence[str]) -> DataFrame:
+        return merge_events(rows, [*owner, "user_id"])
+
     scopes = {
-        "user": journey_timeline(timed_touches(log), conversions),
-        "person": Timeline.of(events, "person_id", EVENT_ORDER),
+        "user": journey_timeline(touches, conversions),
+        "person": Timeline.of(events, "person_id", EVENT_ORDER, merge_per_id),
     }
     return stack(
         journey_credit(timeline).select(F.lit(scope).alias("scope"), "*").drop("linear_conversions")

@@ -5,29 +5,26 @@ journey and works out what it owes a touch. Going backward, a touch adds up what
 owe it. No touch is ever paired with a conversion.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import ratio, sum_or_zero
 from touchledger.functions.times import DAY, SECOND, epoch_micros, micros_between
 from touchledger.operators.attribution import per_model
-from touchledger.operators.cleaning import timed_conversions, timed_touches
-from touchledger.operators.frames import stack
-from touchledger.operators.journeys import (
-    is_touch,
-    journey_timeline,
-    of_touch,
-    skip_non_buyers,
-    touch_count,
+from touchledger.operators.cleaning import timed_touches
+from touchledger.operators.journeys import is_touch, journey_timeline, of_touch, touch_count
+from touchledger.operators.timeline import (
+    MAX,
+    NEAREST,
+    SUM,
+    Measure,
+    Timeline,
+    later,
+    overall,
+    running,
 )
-from touchledger.operators.skew import plan_slices
-from touchledger.operators.timeline import MAX, NEAREST, SUM, Timeline, later, overall, running
-from touchledger.sources.storage import materialize
 from touchledger.taxonomy import DIRECT_CHANNEL
 
-LOOKBACK_DAYS = (1, 7, 30, 90)
 HALF_LIFE_DAYS = 7.0
 END_SHARE = 0.4
 
@@ -37,8 +34,8 @@ _FRAME = 768
 _FRAME_OVERLAP = 100
 
 
-def _amount(revenue: str = "revenue") -> Column:
-    return F.coalesce(F.col(revenue).cast("double"), F.lit(0.0))
+def _amount() -> Column:
+    return F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
 
 
 def _on_conversion(value: Column) -> Column:
@@ -52,12 +49,13 @@ def _total_by_campaign(rows: DataFrame, conversions: Column, revenue: Column) ->
     )
 
 
-def _look_back(events: Timeline, *touch_columns: str) -> Timeline:
+def _look_back(events: Timeline, *touch_columns: str, **measures: Measure) -> Timeline:
     """The events in any journey, with the ``depth`` so far and columns of the ``latest`` touch."""
     scanned = events.scan(
         depth=running(SUM, touch_count()),
         latest=running(NEAREST, of_touch(*touch_columns)),
         last_converted=overall(MAX, _on_conversion(F.col("time"))),
+        **measures,
     )
     return scanned.where((F.col("depth") > 0) & (F.col("time") <= F.col("last_converted")))
 
@@ -73,14 +71,11 @@ def journey_credit(events: Timeline) -> DataFrame:
         owed_revenue=later(SUM, ratio("revenue", "depth")),
     )
     opens = is_touch() & (F.col("depth") == 1)
-    return (
-        journeys.rows.groupBy(F.col("latest.channel").alias("channel"))
-        .agg(
-            sum_or_zero(F.when(opens, F.col("later_revenue"))).alias("first_touch_revenue"),
-            sum_or_zero("revenue").alias("last_touch_revenue"),
-            sum_or_zero(F.when(is_touch(), F.col("owed_revenue"))).alias("linear_revenue"),
-            sum_or_zero(F.when(is_touch(), F.col("owed_conversions"))).alias("linear_conversions"),
-        )
+    return journeys.rows.groupBy(F.col("latest.channel").alias("channel")).agg(
+        sum_or_zero(F.when(opens, F.col("later_revenue"))).alias("first_touch_revenue"),
+        sum_or_zero("revenue").alias("last_touch_revenue"),
+        sum_or_zero(F.when(is_touch(), F.col("owed_revenue"))).alias("linear_revenue"),
+        sum_or_zero(F.when(is_touch(), F.col("owed_conversions"))).alias("linear_conversions"),
     )
 
 
@@ -164,7 +159,7 @@ def time_decay(
 
 
 def repeat_purchases(log: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Linear credit per channel for ``new`` and ``repeat`` purchases; each purchase ends a journey."""
+    """Linear credit per channel for ``new`` and ``repeat`` purchases, each ending a journey."""
     purchase = _on_conversion(F.struct("depth", "orders", _amount().alias("revenue")))
     rows = (
         journey_timeline(timed_touches(log), conversions)
@@ -185,9 +180,11 @@ def repeat_purchases(log: DataFrame, conversions: DataFrame) -> DataFrame:
 
 def assisted_conversions(log: DataFrame, conversions: DataFrame) -> DataFrame:
     """Per channel, the conversions that it closes and those in which it appears earlier."""
-    journeys = _look_back(journey_timeline(timed_touches(log), conversions), "channel")
-    rows = journeys.scan(later_orders=later(SUM, "orders"), later_revenue=later(SUM, "revenue")).rows
-    # A channel assists all that remains after its first touch and the conversions that touch closes.
+    events = journey_timeline(timed_touches(log), conversions)
+    rows = _look_back(
+        events, "channel", later_orders=later(SUM, "orders"), later_revenue=later(SUM, "revenue")
+    ).rows
+    # A channel assists what remains after its first touch and the conversions which that closes.
     remaining = F.min(F.struct("depth", "later_orders", "later_revenue"))
     users = rows.groupBy("user_id", F.col("latest.channel").alias("channel")).agg(
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), remaining.alias("rest")
@@ -235,78 +232,3 @@ def last_non_direct_touch(
         "touch.campaign",
         (micros_between("touch.time", "conversion_timestamp") / SECOND).alias("lag_seconds"),
     )
-
-
-def _window_edges(touches: DataFrame, conversions: DataFrame, days: Sequence[int]) -> DataFrame:
-    """For each conversion and channel of its user, a probe at every edge of its windows.
-
-    A probe sorts after the touches of its microsecond, so those that open a window sit one early.
-    """
-    conversions = timed_conversions(conversions)
-    purchases = conversions.groupBy(
-        "user_id", epoch_micros("conversion_timestamp").alias("converted")
-    ).agg(F.count("*").alias("orders"), sum_or_zero("revenue").alias("revenue"))
-    channels = touches.groupBy("user_id", "channel").agg(F.min("micros").alias("first_touched"))
-    reachable = (
-        plan_slices(conversions, "user_id")
-        .salted_join(purchases, channels)
-        .where(F.col("first_touched") <= F.col("converted"))
-        .drop("first_touched")
-    )
-    edge = F.col("edge")
-    return (
-        materialize(reachable)
-        .withColumn("edge", F.explode(F.lit([0, *days]).cast("array<bigint>")))
-        .withColumn("micros", F.col("converted") - F.when(edge > 0, edge * DAY + 1).otherwise(0))
-    )
-
-
-def lookback_windows(
-    log: DataFrame, conversions: DataFrame, days: Sequence[int] = LOOKBACK_DAYS
-) -> DataFrame:
-    """Credit per lookback and channel when only touches that recent count.
-
-    A channel's touches within a window are the difference of its running counts at the two edges.
-    """
-    touches = skip_non_buyers(timed_touches(log), conversions).select(
-        "user_id", epoch_micros("touch_timestamp").alias("micros"), "channel", "log_id"
-    )
-
-    def dedupe(events: DataFrame, owner: Sequence[str]) -> DataFrame:
-        kept = (F.min(name).alias(name) for name in ("log_id", "converted", "orders", "revenue"))
-        return events.groupBy(*owner, "micros", "channel", "edge").agg(*kept)
-
-    events = stack([touches, _window_edges(touches, conversions, days)])
-    place = F.when(F.isnull("edge"), F.struct("micros", "log_id", "channel"))
-    probes = (
-        Timeline.of(events, "user_id", ["micros", "log_id"], dedupe)
-        .scan(
-            ["channel"],
-            seen=running(SUM, F.isnull("edge").cast("int")),
-            preceding=running(NEAREST, place),
-            following=later(NEAREST, place),
-        )
-        .rows.where(F.isnotnull("edge"))
-    )
-
-    at_conversion = Window.partitionBy("user_id", "converted", "channel").orderBy("edge")
-    present = (
-        probes.repartition("user_id", "converted")
-        .withColumn("touches", F.first("seen").over(at_conversion) - F.col("seen"))
-        .withColumn("preceding", F.first("preceding").over(at_conversion))
-        .where(F.col("touches") > 0)
-    )
-    journey = Window.partitionBy("user_id", "converted", "edge")
-    shares = present.withColumns(
-        {
-            "opens": F.col("following") == F.min("following").over(journey),
-            "closes": F.col("preceding") == F.max("preceding").over(journey),
-            "share": ratio("touches", F.sum("touches").over(journey)),
-        }
-    )
-    return shares.groupBy(F.col("edge").alias("lookback_days"), "channel").agg(
-        F.sum("orders").alias("conversions"),
-        sum_or_zero(F.when(F.col("opens"), F.col("revenue"))).alias("first_touch_revenue"),
-        sum_or_zero(F.when(F.col("closes"), F.col("revenue"))).alias("last_touch_revenue"),
-        F.sum(_amount() * F.col("share")).alias("linear_revenue"),
-    )

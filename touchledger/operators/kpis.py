@@ -34,7 +34,7 @@ def spend_efficiency(spend: DataFrame) -> DataFrame:
 
 
 def linear_channel_revenue(channel_credit: DataFrame) -> DataFrame:
-    """Each channel's ``linear_attributed_revenue`` and the ``attributed_conversions`` it touched."""
+    """Each channel's ``linear_attributed_revenue`` and ``attributed_conversions``."""
     return channel_credit.select(
         "channel",
         to_cents("linear_revenue").alias("linear_attributed_revenue"),
@@ -105,7 +105,7 @@ def total_spend(spend: DataFrame) -> DataFrame:
 
 
 def overall_kpis(spend: DataFrame, conversions: DataFrame) -> DataFrame:
-    """The headline row. Its return counts all revenue, including what no channel is credited with."""
+    """The headline row. Its return counts all revenue, even what no channel is credited with."""
     headline = conversion_kpis(conversions).select(
         total_spend(spend).scalar().alias("total_spend"), "*"
     )

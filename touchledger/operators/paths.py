@@ -17,7 +17,16 @@ from touchledger.operators.journeys import (
     touch_count,
 )
 from touchledger.operators.skew import Slicing
-from touchledger.operators.timeline import NEAREST, SUM, XOR, Timeline, earlier, overall, running
+from touchledger.operators.timeline import (
+    NEAREST,
+    SUM,
+    XOR,
+    Measure,
+    Timeline,
+    earlier,
+    overall,
+    running,
+)
 from touchledger.sources.storage import materialize
 
 STEP_SEPARATOR = " > "
@@ -28,12 +37,16 @@ _MAX_PATTERN_LENGTH = 4
 _LONG_PATH = 256
 
 
-def user_paths(log: DataFrame, conversions: DataFrame) -> Timeline:
-    """The touches on paths, with their ``step`` from 1 and whether their user ``converted``."""
+def user_paths(log: DataFrame, conversions: DataFrame, **measures: Measure) -> Timeline:
+    """The touches on paths, with their ``step`` from 1 and whether their user ``converted``.
+
+    Further measures are taken in the same scan, over the user's whole timeline of events.
+    """
     events = event_timeline(timed_touches(log), conversions).scan(
         step=running(SUM, touch_count()),
         orders_so_far=running(SUM, "orders"),
         all_orders=overall(SUM, "orders"),
+        **measures,
     )
     return events.where(F.isnull("orders_so_far")).with_columns(converted=F.isnotnull("all_orders"))
 
@@ -45,7 +58,7 @@ def _count_paths(paths: DataFrame, by: Column | str) -> DataFrame:
 
 
 def channel_sets(log: DataFrame, conversions: DataFrame) -> DataFrame:
-    """The ``users`` and ``converters`` whose paths hold each sorted set of non-null ``channels``."""
+    """The ``users`` and ``converters`` per sorted set of non-null ``channels`` on a path."""
     firsts = (
         journey_events(timed_touches(log), conversions)
         .groupBy("user_id", "is_conversion", "channel")
@@ -151,8 +164,8 @@ def _decisive_touches(touches: DataFrame, slicing: Slicing) -> DataFrame:
     return (
         slicing.salted_join(touches, spans)
         .groupBy("user_id", "converted", "channel", "other")
-        .agg(extremes.alias("steps"))
-        .select("user_id", "converted", "channel", F.explode(F.array_compact("steps")).alias("step"))
+        .agg(F.array_compact(extremes).alias("steps"))
+        .select("user_id", "converted", "channel", F.explode("steps").alias("step"))
         .distinct()
     )
 
@@ -179,8 +192,8 @@ def _subsequences(paths: DataFrame) -> DataFrame:
 def frequent_sequences(
     log: DataFrame, conversions: DataFrame, min_support_pct: float = MIN_PATTERN_SUPPORT_PCT
 ) -> DataFrame:
-    """Ordered patterns of two to four channels, gaps allowed, that enough converters' paths hold."""
-    paths = user_paths(log, conversions).scan(length=overall(SUM, F.lit(1)))
+    """Ordered patterns of two to four channels, gaps allowed, that enough converters share."""
+    paths = user_paths(log, conversions, length=overall(SUM, touch_count()))
     touches = materialize(paths.rows.select("user_id", "converted", "channel", "step", "length"))
     converting = touches.where("converted")
     converters = converting.where(F.col("step") == 1).count()
@@ -188,7 +201,9 @@ def frequent_sequences(
 
     # A pattern is never more frequent than one of its channels.
     channels = converting.groupBy("channel").agg(F.count_distinct("user_id").alias("converters"))
-    touches = with_keys(touches, materialize(channels.where(is_frequent).select("channel").dropna()))
+    frequent_channels = materialize(channels.where(is_frequent).select("channel").dropna())
+    touches = with_keys(touches, frequent_channels)
+
     is_long = F.col("length") > _LONG_PATH
     bounded = stack(
         [touches.where(~is_long), _decisive_touches(touches.where(is_long), paths.slicing)]

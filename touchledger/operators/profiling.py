@@ -30,7 +30,8 @@ def _per_table(
     tables: Mapping[str, DataFrame], summarize: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     return stack(
-        summarize(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()
+        summarize(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in tables.items()
     )
 
 

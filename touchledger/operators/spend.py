@@ -49,7 +49,9 @@ def campaign_roas(log: DataFrame, conversions: DataFrame, ad_days: DataFrame) ->
     )
 
 
-def weekly_acquisition_cost(log: DataFrame, conversions: DataFrame, ad_days: DataFrame) -> DataFrame:
+def weekly_acquisition_cost(
+    log: DataFrame, conversions: DataFrame, ad_days: DataFrame
+) -> DataFrame:
     """Spend per newly won customer, by week and by the channel of the customer's first touch."""
     won = acquisitions(log, conversions).select(
         week_of("won_at").alias("week_start"), "channel", "user_id"

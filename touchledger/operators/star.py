@@ -30,7 +30,9 @@ def dim_channel(
     return local_frame(spark, columns, schemas.DIM_CHANNEL)
 
 
-def align_channels(per_channel: DataFrame, channels: DataFrame, fill: int | None = None) -> DataFrame:
+def align_channels(
+    per_channel: DataFrame, channels: DataFrame, fill: int | None = None
+) -> DataFrame:
     """Line a per-channel result up with the channel dimension, leaving other channels out.
 
     Listed channels without a result are dropped too, unless ``fill`` gives their numbers.
@@ -66,7 +68,8 @@ def fact_attribution(journeys: DataFrame, date_zone: str = "UTC") -> DataFrame:
     ``revenue`` repeats on every touch of a conversion, so only the three model columns add up.
     """
     credits = {
-        f"{model}_revenue": to_cents(F.col("revenue") * F.col(f"{model}_weight")) for model in MODELS
+        f"{model}_revenue": to_cents(F.col("revenue") * F.col(f"{model}_weight"))
+        for model in MODELS
     }
     dated = journeys.withColumns({"date_value": day_in_zone("touch_time", date_zone), **credits})
     return conform(dated, schemas.FACT_ATTRIBUTION)
@@ -80,6 +83,7 @@ def star_join(
     A dimension is broadcast while its measured size allows, so the fact isn't shuffled. Should the
     campaigns outgrow that, adaptive execution splits the fact's skewed partitions.
     """
-    for dimension, key in ((channels, ["channel"]), (dates, ["date_value"]), (campaigns, CAMPAIGN_KEY)):
+    dimensions = ((channels, ["channel"]), (dates, ["date_value"]), (campaigns, CAMPAIGN_KEY))
+    for dimension, key in dimensions:
         fact = null_safe_join(fact, broadcast_if_small(materialize(dimension)), key, "left")
     return fact

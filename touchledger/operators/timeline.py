@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchledger.functions.columns import ColumnOrName, as_column, nulls_last_key
-from touchledger.operators.frames import null_safe_join
+from touchledger.operators.frames import broadcast_if_small, null_safe_join
 from touchledger.operators.skew import SLICE, Slicing, plan_slices
 from touchledger.sources.storage import materialize
 
@@ -101,7 +101,9 @@ class Timeline:
     order: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], merge: Merge | None = None) -> Self:
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[str], merge: Merge | None = None
+    ) -> Self:
         """Group stored rows by ``key``, null included, and sort by ``order`` with nulls last.
 
         The first order column, a bigint or a timestamp, is the position along which hot keys are
@@ -149,7 +151,10 @@ class Timeline:
         )
         if not self.slicing.cuts:
             return replace(self, sliced=scanned)
-        carried = null_safe_join(scanned, F.broadcast(self._carry(within, measures)), group, "left")
+        carry = self._carry(within, measures)
+        # The number of slices bounds the carry, unless further grouping columns multiply it.
+        carry = broadcast_if_small(carry) if within else F.broadcast(carry)
+        carried = null_safe_join(scanned, carry, group, "left")
         combined = {}
         for name, (fold, _, span) in measures.items():
             # An overall carry covers the row's own slice too, so it replaces the local result.

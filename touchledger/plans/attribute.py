@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchledger import schemas
 from touchledger.operators.attribution import attribution_models, credit_by
@@ -40,6 +41,12 @@ def register_journey_view(journeys: DataFrame) -> DataFrame:
     return journeys.sparkSession.table(JOURNEY_VIEW)
 
 
+def write_models(channel_credit: DataFrame, location: str) -> None:
+    """Replace the CSV result of the three models, each with its best channel first."""
+    models = attribution_models(channel_credit)
+    write_csv(models.orderBy("model", F.desc("attributed_revenue"), "channel"), location)
+
+
 def read_models(spark: SparkSession, location: str) -> DataFrame:
     """The written result of the three models."""
     return read_csv(spark, location, schemas.ATTRIBUTION_MODELS)
@@ -60,5 +67,5 @@ def run_attribution(clean_dir: str, warehouse: Warehouse, models_dir: str) -> At
         conversions.withColumnRenamed("converted_at", "conversion_timestamp"),
         "channel",
     )
-    write_csv(attribution_models(credit), models_dir)
+    write_models(credit, models_dir)
     return report

@@ -12,7 +12,7 @@ from touchledger.operators.cleaning import clean_sources
 from touchledger.operators.profiling import missing_cells
 from touchledger.plans.concurrency import run_together
 from touchledger.sources.csv_files import ExportFormat, read_csv, read_export, write_csv
-from touchledger.sources.layouts import CRM_EXPORT, SPEND_EXPORT, TOUCH_EXPORT
+from touchledger.sources.layouts import EXPORTS
 from touchledger.taxonomy import LOCAL_ZONE
 
 logger = logging.getLogger(__name__)
@@ -74,16 +74,15 @@ def run_cleaning(
     zone: str = LOCAL_ZONE,
     style: ExportFormat = ExportFormat(),
 ) -> CleaningReport:
-    """Clean ``web_touch_logs.csv``, ``crm_conversions.csv`` and ``ad_spend_summary.csv``.
+    """Clean the three exports in ``raw_dir``, whose times are on the wall clock of ``zone``.
 
-    Each is a file or a folder of files in ``raw_dir``, with times on the wall clock of ``zone``.
     Earlier output stays untouched unless all three can be read.
     """
     raw = run_together(
         spark,
         {
-            layout.name: partial(read_export, spark, f"{raw_dir}/{layout.name}.csv", layout, style)
-            for layout in (TOUCH_EXPORT, CRM_EXPORT, SPEND_EXPORT)
+            layout.name: partial(read_export, spark, f"{raw_dir}/{file_name}", layout, style)
+            for layout, file_name in zip(EXPORTS, style.file_names, strict=True)
         },
     )
     return write_clean_data(*raw.values(), clean_dir, zone)

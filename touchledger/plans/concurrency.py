@@ -2,15 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Result = TypeVar("Result")
 
-
-def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+def run_together[T](spark: SparkSession, jobs: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run the jobs side by side. If one fails, its error is raised once all have ended."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:

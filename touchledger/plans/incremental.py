@@ -60,8 +60,8 @@ def order_table(spark: SparkSession, location: str) -> KeyedTable:
 
 def load_orders(table: KeyedTable, export: DataFrame) -> None:
     """Start the order table from a CRM export."""
-    unchanged = {"last_change_id": F.lit(None), "changed_at": F.lit(None), "is_deleted": F.lit(False)}
-    table.overwrite(export.withColumns(unchanged))
+    unchanged = export.withColumns({"last_change_id": F.lit(None), "changed_at": F.lit(None)})
+    table.overwrite(unchanged.withColumn("is_deleted", F.lit(False)))
 
 
 def live_orders(orders: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def live_orders(orders: DataFrame) -> DataFrame:
 
 
 def effective_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each order's latest change, as a row of the order table, if it is newer than what is stored."""
+    """Each order's latest change, as a row of the order table, unless the table is as new."""
     values = [name for name in schemas.CURRENT_ORDERS.names if name != "conversion_id"]
     recency = F.struct("changed_at", "last_change_id")
     latest = (
@@ -120,7 +120,7 @@ class FactStore:
         self.fact.overwrite(_fact_rows(self.touches.read(), self.orders.read()))
 
     def apply(self, delivery: DataFrame, changes: DataFrame) -> None:
-        """Recompute the fact for users with new touches and for past and new owners of changed orders.
+        """Recompute users with new touches, and both past and new owners of changed orders.
 
         The orders are committed last: until the fact is current, a rerun still finds the changes
         pending, and with them the former owners.
@@ -129,7 +129,8 @@ class FactStore:
         stored = self.orders.read()
         changed = materialize(effective_changes(stored, changes))
         changed_ids = broadcast_if_small(changed.select("conversion_id"))
-        former, unchanged = (stored.join(changed_ids, "conversion_id", how) for how in ("semi", "anti"))
+        former = stored.join(changed_ids, "conversion_id", "semi")
+        unchanged = stored.join(changed_ids, "conversion_id", "anti")
         owners = stack(rows.select("user_id") for rows in (delivery, former, changed))
         users = materialize(owners.dropna().distinct())
         touches = materialize(with_keys(self.touches.read(), users))

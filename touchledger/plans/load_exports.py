@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.attribution import attribution_models, credit_by
+from touchledger.operators.attribution import credit_by
 from touchledger.operators.cleaning import completed_conversions
 from touchledger.operators.frames import stack
 from touchledger.operators.profiling import row_counts
-from touchledger.plans.attribute import read_models
+from touchledger.plans.attribute import read_models, write_models
 from touchledger.plans.concurrency import run_together
 from touchledger.plans.publish import export_tables
-from touchledger.sources.csv_files import write_csv
 from touchledger.sources.csv_lines import parse_lines
 from touchledger.sources.layouts import CRM_EXPORT, TOUCH_EXPORT, ExportLayout
 from touchledger.sources.storage import materialize
@@ -60,5 +59,5 @@ def attribute_exports(touch_lines: DataFrame, order_lines: DataFrame, output_dir
         },
     ).values()
     credit = credit_by(touches.accepted, completed_conversions(orders.accepted), "channel")
-    write_csv(attribution_models(credit), f"{output_dir}/attribution_models")
+    write_models(credit, f"{output_dir}/attribution_models")
     return read_models(spark, f"{output_dir}/attribution_models")

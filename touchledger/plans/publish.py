@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from touchledger.operators import star
 from touchledger.operators.attribution import credit_from_journeys
@@ -29,11 +30,13 @@ class PublishingReport:
 
 
 def save_fact(warehouse: Warehouse, journeys: DataFrame) -> DataFrame:
-    """Create or replace ``fact_attribution``, partitioned by day so that date filters skip files."""
+    """Create or replace ``fact_attribution``, partitioned so that date filters skip files."""
     return warehouse.save("fact_attribution", star.fact_attribution(journeys), ["date_value"])
 
 
-def save_star(warehouse: Warehouse, touchpoints: DataFrame, journeys: DataFrame) -> dict[str, DataFrame]:
+def save_star(
+    warehouse: Warehouse, touchpoints: DataFrame, journeys: DataFrame
+) -> dict[str, DataFrame]:
     """Create or replace the fact and its three dimensions, and return what was stored."""
     spark = warehouse.spark
     return run_together(
@@ -64,11 +67,13 @@ def run_publishing(
     """Build the star from the stored clean tables, and export it together with ``kpi_master``."""
     touchpoints, conversions, spend = (warehouse.load(*table) for table in CLEAN_SCHEMAS.items())
     journeys = register_journey_view(user_journeys(touchpoints, conversions))
+    kpis = kpi_master(spend, credit_from_journeys(journeys, "channel"))
     tables = {
         **save_star(warehouse, touchpoints, journeys),
-        "kpi_master": kpi_master(spend, credit_from_journeys(journeys, "channel")),
+        "kpi_master": kpis.orderBy(F.desc("total_spend"), "channel"),
     }
     exported = export_tables(tables, export_dir, file_format)
-    report = PublishingReport(overall_kpis(spend, conversions).first().asDict(), row_counts(exported))
+    headline = overall_kpis(spend, conversions).first().asDict()
+    report = PublishingReport(headline, row_counts(exported))
     logger.info("published to %s: %s", export_dir, report)
     return report

@@ -98,7 +98,7 @@ class OutputLayout:
 
 
 def _can_resume(layout: OutputLayout, run: str, settings: str) -> bool:
-    """Whether the run stopped early under the same settings, and what it finished is still whole."""
+    """Whether the run stopped early under the same settings, and what it finished is whole."""
     spark, outputs = layout.spark, layout.stage_outputs()
     markers = storage.list_names(spark, run)
     finished = [stage for stage in outputs if f"{stage}.json" in markers]

@@ -43,7 +43,7 @@ def attribute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the clean tables, then get the three models from them through SQL, best channel first."""
+    """Store the clean tables, then ask for the three models in SQL, best channel first."""
     data = MarketingData(spark, data_dir)
     warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
     clean = {"touchpoints": clean_touches(data.log), "conversions": clean_conversions(data.orders)}
@@ -58,6 +58,6 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the late delivery of touches moves published revenue, per model, month and channel."""
+    """How far the late touches move published revenue, per model, month and channel."""
     data = MarketingData(spark, data_dir)
     return as_report(attribution.restatement(data.log, data.late_log, data.conversions))

@@ -111,7 +111,8 @@ members AS (
     FROM numbered WHERE touch_seq = 1 AND touch_timestamp IS NOT NULL
 ), months AS (
     SELECT cohort_month, channel,
-           date_diff('month', cohort_month, date_trunc('month', conversion_timestamp)) AS months_since,
+           date_diff('month', cohort_month, date_trunc('month', conversion_timestamp))
+               AS months_since,
            cohort_users, count(DISTINCT user_id) AS buyers, coalesce(sum(revenue), 0) AS amount
     FROM members JOIN conversions USING (user_id)
     WHERE conversion_timestamp >= touch_timestamp GROUP BY ALL

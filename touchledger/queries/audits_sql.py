@@ -5,10 +5,12 @@ from touchledger.queries.shared_sql import CHANNEL_DIMENSION, CONVERSIONS, PAIRS
 REVENUE_LEAKAGE = f"""
 WITH {PAIRS},
 depths AS (
-    SELECT row_id, count(*) AS m, max(total_touches) AS n, sum(linear_weight)::DECIMAL(8, 6) AS weight
+    SELECT row_id, count(*) AS m, max(total_touches) AS n,
+           sum(linear_weight)::DECIMAL(8, 6) AS weight
     FROM pairs GROUP BY row_id
 ), parts AS (
-    SELECT unnest(['First Touch', 'Last Touch', 'Linear']) AS model, r, if(m IS NULL, r, 0) AS alone,
+    SELECT unnest(['First Touch', 'Last Touch', 'Linear']) AS model, r,
+           if(m IS NULL, r, 0) AS alone,
            unnest([if(m > 0, r, 0), if(m = n AND n > 1, r, 0), r * weight]) AS kept,
            unnest([0, if(m < n, r, 0), (r * (n - m) / n)::DECIMAL(34, 10)]) AS diluted,
            unnest([0, if(m = n AND n = 1, r, 0), 0]) AS lone

@@ -28,7 +28,8 @@ WITH seen AS (
     UNION ALL
     (WITH {touches_of("late_touch_logs")} SELECT channel, campaign, true FROM touches)
 )
-SELECT row_number() OVER (ORDER BY bool_and(is_late), channel NULLS FIRST, campaign) AS campaign_key,
+SELECT row_number() OVER (ORDER BY bool_and(is_late), channel NULLS FIRST, campaign)
+           AS campaign_key,
        channel, campaign, {FUNNEL_STAGE} AS funnel_stage, bool_and(is_late) AS is_new
 FROM seen GROUP BY channel, campaign
 """

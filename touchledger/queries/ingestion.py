@@ -13,13 +13,13 @@ from touchledger.sources.warehouse import write_data_set
 
 
 def load_touch_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw touch exports; each line comes back typed, or with the reason it was set aside."""
+    """Load the raw touch exports; each line comes back typed, or with its reason for rejection."""
     lines = MarketingData(spark, data_dir).touch_lines
     return load_export(lines, TOUCH_EXPORT, work_folder(spark, "load")).outcomes()
 
 
 def load_conversion_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw CRM exports; each line comes back typed, or with the reason it was set aside."""
+    """Load the raw CRM exports; each line comes back typed, or with its reason for rejection."""
     lines = MarketingData(spark, data_dir).order_lines
     return as_report(load_export(lines, CRM_EXPORT, work_folder(spark, "load")).outcomes())
 

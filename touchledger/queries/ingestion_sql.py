@@ -11,7 +11,8 @@ FROM numbered
 
 CLEAN_CONVERSIONS = f"""
 SELECT conversion_id, user_id, {utc("conversion_timestamp")} AS converted_at,
-       revenue::DOUBLE AS revenue, status, 1::BIGINT AS converted, conversion_timestamp::DATE AS date
+       revenue::DOUBLE AS revenue, status, 1::BIGINT AS converted,
+       conversion_timestamp::DATE AS date
 FROM crm_conversions WHERE status = 'Completed'
 """
 

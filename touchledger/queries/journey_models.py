@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.operators import identity, journey_models
+from touchledger.operators import identity, journey_models, lookback
 from touchledger.operators.frames import as_report
 from touchledger.sources.tables import MarketingData
 
@@ -16,7 +16,7 @@ def conversion_scoped_attribution(spark: SparkSession, data_dir: str) -> DataFra
 def lookback_window_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel credit when only the last 1, 7, 30 or 90 days before a conversion count."""
     data = MarketingData(spark, data_dir)
-    return as_report(journey_models.lookback_windows(data.log, data.conversions))
+    return lookback.lookback_credit(data.log, data.conversions)
 
 
 def repeat_purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """DuckDB statements of the spend and return reports."""
 
-from touchledger.queries.shared_sql import AD_DAYS, CONVERSIONS, PAIRS, PATHS, TOUCHES, rounded_ratio
+from touchledger.queries.shared_sql import (
+    AD_DAYS,
+    CONVERSIONS,
+    PAIRS,
+    PATHS,
+    TOUCHES,
+    rounded_ratio,
+)
 
 SPEND_RATES = f"""
 SELECT channel, total_spend::DOUBLE AS total_spend, impressions, clicks, cpc,
@@ -53,9 +60,9 @@ FROM kpis WHERE earnings IS NOT NULL
 OVERALL_KPIS = f"""
 WITH {CONVERSIONS},
 totals AS (
-    SELECT (SELECT coalesce(sum(total_spend), 0) FROM ad_spend_summary) AS spent, count(*) AS orders,
-           count(revenue) AS priced, coalesce(sum(revenue), 0) AS earned, min(revenue) AS lowest,
-           max(revenue) AS highest
+    SELECT (SELECT coalesce(sum(total_spend), 0) FROM ad_spend_summary) AS spent,
+           count(*) AS orders, count(revenue) AS priced, coalesce(sum(revenue), 0) AS earned,
+           min(revenue) AS lowest, max(revenue) AS highest
     FROM conversions
 )
 SELECT spent::DOUBLE AS total_spend, orders AS total_conversions, earned::DOUBLE AS total_revenue,
@@ -94,7 +101,8 @@ customers AS (
     SELECT date_trunc('week', spend_date)::DATE AS week_start, channel, sum(spend) AS cost
     FROM ad_days GROUP BY ALL
 )
-SELECT week_start, channel, coalesce(cost, 0)::DOUBLE AS spend, coalesce(gained, 0) AS new_customers,
+SELECT week_start, channel, coalesce(cost, 0)::DOUBLE AS spend,
+       coalesce(gained, 0) AS new_customers,
        {rounded_ratio("coalesce(cost, 0)", "gained", 2)} AS cac
 FROM customers FULL JOIN spent USING (week_start, channel) WHERE channel IS NOT NULL
 """

@@ -36,7 +36,7 @@ def markov_removal_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def campaign_conversion_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that a user met by a campaign goes on to convert, and the touches still to come."""
+    """The chance that a user met by a campaign goes on to convert, and the touches to come."""
     data = MarketingData(spark, data_dir)
     return markov.conversion_outlook(data.log, data.conversions)
 
@@ -83,7 +83,7 @@ def next_channel_prediction(
 
 
 def media_mix_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per dollar of each paid channel from daily totals, as a check on touch-based credit."""
+    """Revenue per dollar of each paid channel from daily totals, to check touch-based credit."""
     data = MarketingData(spark, data_dir)
     return media_mix(data.conversions, data.ad_days)
 

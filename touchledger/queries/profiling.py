@@ -26,7 +26,7 @@ def clean_table_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def touch_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every spelling of a channel or a campaign among the clean touches, and how often it occurs."""
+    """Every spelling of a channel or a campaign among the clean touches, with its count."""
     return profiling.distinct_values(_touches(spark, data_dir), ["channel", "campaign"])
 
 
@@ -53,9 +53,10 @@ def touches_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journey_depth_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users counted by their number of touches."""
-    return profiling.journey_depth_histogram(_touches(spark, data_dir))
+    return profiling.journey_depth_histogram(_touches(spark, data_dir)).orderBy("total_touches")
 
 
 def daily_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions and revenue per local day."""
-    return as_report(profiling.daily_conversions(MarketingData(spark, data_dir).conversions))
+    days = profiling.daily_conversions(MarketingData(spark, data_dir).conversions)
+    return as_report(days).orderBy("date")

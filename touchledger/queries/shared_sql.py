@@ -71,7 +71,8 @@ BOTH_DELIVERIES = """(
 
 JOURNEYS = f"""{PAIRS},
 journeys AS (
-    SELECT * REPLACE (coalesce(revenue, 0) AS revenue), count(*) OVER (PARTITION BY row_id) AS length
+    SELECT * REPLACE (coalesce(revenue, 0) AS revenue),
+           count(*) OVER (PARTITION BY row_id) AS length
     FROM pairs
 )"""
 

@@ -20,7 +20,8 @@ def _new_warehouse(spark: SparkSession) -> Warehouse:
 def fact_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fact: each journey touch with what every model credits to it."""
     data = MarketingData(spark, data_dir)
-    return as_report(save_fact(_new_warehouse(spark), journeys_from_log(data.log, data.conversions)))
+    journeys = journeys_from_log(data.log, data.conversions)
+    return as_report(save_fact(_new_warehouse(spark), journeys))
 
 
 def dim_channel_touches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +48,8 @@ def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact widened with its dimensions, as a dashboard reads it."""
     data = MarketingData(spark, data_dir)
     touchpoints = materialize(cleaning.clean_touches(data.log))
-    fact = star.fact_attribution(user_journeys(touchpoints, cleaning.clean_conversions(data.orders)))
+    journeys = user_journeys(touchpoints, materialize(cleaning.clean_conversions(data.orders)))
+    fact = star.fact_attribution(journeys)
     wide = star.star_join(
         fact, star.dim_channel(spark), star.dim_campaign(touchpoints), star.dim_date(touchpoints)
     )

@@ -23,8 +23,8 @@ FROM channels LEFT JOIN touches USING (channel) GROUP BY ALL
 
 DIM_CAMPAIGN = f"""
 WITH {TOUCHES}
-SELECT row_number() OVER (ORDER BY channel NULLS FIRST, campaign) AS campaign_key, channel, campaign,
-       {FUNNEL_STAGE} AS funnel_stage
+SELECT row_number() OVER (ORDER BY channel NULLS FIRST, campaign) AS campaign_key,
+       channel, campaign, {FUNNEL_STAGE} AS funnel_stage
 FROM touches GROUP BY channel, campaign
 """
 
@@ -50,7 +50,8 @@ fact AS (
     SELECT *, {FUNNEL_STAGE} AS funnel_stage, date_trunc('month', {TOUCH_DAY})::DATE AS month_start
     FROM pairs
 )
-SELECT grouping(channel, funnel_stage, month_start) AS rolled_up, channel, funnel_stage, month_start,
+SELECT grouping(channel, funnel_stage, month_start) AS rolled_up,
+       channel, funnel_stage, month_start,
        coalesce(sum(round(revenue * linear_weight, 2)), 0)::DOUBLE AS linear_revenue,
        count(DISTINCT conversion_id) AS conversions
 FROM fact GROUP BY CUBE (channel, funnel_stage, month_start) HAVING count(*) > 0
@@ -66,7 +67,8 @@ daily AS (
 )
 SELECT channel, date,
        round(coalesce(sum(credit) FILTER (date = day), 0), 2)::DOUBLE AS linear_revenue,
-       round(coalesce(sum(credit) FILTER (date - day BETWEEN 0 AND 6), 0), 2)::DOUBLE AS last_7_days,
+       round(coalesce(sum(credit) FILTER (date - day BETWEEN 0 AND 6), 0), 2)::DOUBLE
+           AS last_7_days,
        round(coalesce(sum(credit) FILTER (date - day BETWEEN 7 AND 13), 0), 2)::DOUBLE
            AS previous_7_days
 FROM daily, calendar GROUP BY channel, date

@@ -12,8 +12,13 @@ from pyspark.sql import types as T
 from touchledger.errors import InputError
 from touchledger.functions.parsing import null_if_missing, parse_value
 from touchledger.functions.times import epoch_micros, from_epoch_micros
-from touchledger.sources.layouts import ExportLayout
-from touchledger.sources.storage import WRITE_OPTIONS, materialize, require_complete
+from touchledger.sources.layouts import EXPORTS, ExportLayout
+from touchledger.sources.storage import (
+    WRITE_OPTIONS,
+    materialize,
+    require_complete,
+    require_replaceable,
+)
 
 _DIALECT = {
     "header": True,
@@ -40,15 +45,17 @@ _PROBLEM = "_problem"
 
 @dataclass(frozen=True)
 class ExportFormat:
-    """How a source writes its exports.
+    """How a shop's exports are written.
 
     ``missing_tokens`` are texts that stand for null. Switch ``multiline`` off when no field holds
-    a line break, so that large files can be split between tasks.
+    a line break, so that large files can be split between tasks. ``file_names`` are the files or
+    folders with the touches, the orders and the spend.
     """
 
     missing_tokens: Sequence[str] = ()
     time_format: str | None = None
     multiline: bool = True
+    file_names: Sequence[str] = tuple(f"{layout.name}.csv" for layout in EXPORTS)
 
 
 def _time_columns(schema: T.StructType) -> list[str]:
@@ -60,9 +67,9 @@ def write_csv(rows: DataFrame, location: str, zone: str | None = None) -> None:
 
     With a ``zone``, times are taken as UTC and written as that zone's clock with its offset.
     """
-    if zone:
-        instants = {name: F.timestamp_micros(epoch_micros(name)) for name in _time_columns(rows.schema)}
-        rows = rows.withColumns(instants)
+    require_replaceable(rows.sparkSession, location)
+    instants = _time_columns(rows.schema) if zone else []
+    rows = rows.withColumns({name: F.timestamp_micros(epoch_micros(name)) for name in instants})
     rows.write.options(**_WRITING, timeZone=zone or "UTC").csv(location, mode="overwrite")
 
 

@@ -61,14 +61,17 @@ def parse_lines(
 ) -> DataFrame:
     """Each non-empty line below a header, with typed values or else a ``reject_reason``."""
     names = layout.schema.names
+    headers = broadcast_if_small(materialize(_usable_headers(lines, layout)))
+    fields = {name: unquote(F.get("fields", F.get("places", i))) for i, name in enumerate(names)}
+    texts = {f"{name}_text": null_if_missing(F.col(name), missing_tokens) for name in names}
+    typed = {f.name: parse_value(F.col(f"{f.name}_text"), f.dataType) for f in layout.schema}
     records = (
         lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-        .join(broadcast_if_small(materialize(_usable_headers(lines, layout))), "file_id", "left")
+        .join(headers, "file_id", "left")
         .withColumn("fields", split_record(F.col("line_text")))
-        .withColumns({name: F.get("fields", F.get("places", i)) for i, name in enumerate(names)})
-        .withColumns({name: unquote(F.col(name)) for name in names})
-        .withColumns({f"{n}_text": null_if_missing(F.col(n), missing_tokens) for n in names})
-        .withColumns({f.name: parse_value(F.col(f"{f.name}_text"), f.dataType) for f in layout.schema})
+        .withColumns(fields)
+        .withColumns(texts)
+        .withColumns(typed)
     )
     readable = all_of(F.isnull(f"{name}_text") | F.isnotnull(name) for name in names)
     reason = (

@@ -40,3 +40,4 @@ TOUCH_EXPORT = ExportLayout(
 )
 CRM_EXPORT = ExportLayout("crm_conversions", schemas.CRM_ORDERS, {"user_id": "User ID"})
 SPEND_EXPORT = ExportLayout("ad_spend_summary", schemas.SPEND_SUMMARY)
+EXPORTS = (TOUCH_EXPORT, CRM_EXPORT, SPEND_EXPORT)

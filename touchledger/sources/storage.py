@@ -1,5 +1,6 @@
 """Shared storage: working folders, checkpoints and small marker files on any Hadoop file system."""
 
+import re
 import tempfile
 import uuid
 
@@ -14,6 +15,7 @@ WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "static",
 }
+_SPARK_OUTPUT = re.compile(r"part-\d+|_SUCCESS$|_temporary$|\w+=")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -102,3 +104,11 @@ def require_complete(spark: SparkSession, location: str) -> None:
     if not is_complete(spark, location):
         state = "was only partly written" if exists(spark, location) else "is missing"
         raise InputError(f"{location} {state}; run the job that writes it first")
+
+
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Raise :class:`InputError` if writing to the location would wipe anything but Spark output."""
+    names = list_names(spark, location)
+    foreign = [name for name in names if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise InputError(f"{location} holds other files, such as {foreign[0]}; it is left as it is")

@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchledger.sources.csv_files import read_csv, write_csv
-from touchledger.sources.storage import WRITE_OPTIONS, absolute, is_complete, require_complete
+from touchledger.sources.storage import (
+    WRITE_OPTIONS,
+    absolute,
+    is_complete,
+    require_complete,
+    require_replaceable,
+)
 
 FILE_FORMATS = ("parquet", "csv")
 
@@ -24,6 +30,7 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Create or replace a table, and return what was stored."""
+        require_replaceable(self.spark, self._folder(name))
         if partition_by:
             # Few files per partition, while adaptive execution splits the partitions that are hot.
             rows = rows.hint("rebalance", *partition_by)
@@ -70,5 +77,6 @@ def write_data_set(rows: DataFrame, location: str, file_format: str = "parquet")
     if file_format == "csv":
         write_csv(rows, location)
     else:
+        require_replaceable(rows.sparkSession, location)
         rows.write.options(**WRITE_OPTIONS).parquet(location, mode="overwrite")
     return read_data_set(rows.sparkSession, location, rows.schema, file_format)

@@ -1,4 +1,4 @@
-"""Streaming jobs over CRM records: daily totals, journey pairs, channel return and status totals."""
+"""Streaming jobs over CRM records: daily totals, journey pairs, returns and status totals."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +81,8 @@ def _channel_returns(spend: DataFrame, credits: DataFrame) -> DataFrame:
     amounts = ("attributed_conversions", "attributed_revenue")
     totals = credits.groupBy("channel").agg(*(F.sum(name).alias(name) for name in amounts))
     channels = spend.select("channel", "total_spend").join(totals, "channel", "left")
-    return channels.fillna(0.0, amounts).withColumn("roas", ratio("attributed_revenue", "total_spend"))
+    credited = channels.fillna(0.0, amounts)
+    return credited.withColumn("roas", ratio("attributed_revenue", "total_spend"))
 
 
 def track_channel_roas(

@@ -27,8 +27,8 @@ def read_deliveries(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files in and below a folder as a stream, oldest first."""
-    reader = spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 @contextmanager
