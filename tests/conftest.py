@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
 from tests.tables import awkward_tables, write_tables
 from touchledger.operators.skew import MIN_SLICE_ROWS
-from touchledger.session import build_session
+from touchledger.session import build_session, settings
 
 
 @pytest.fixture(scope="session")

@@ -8,13 +8,14 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import as_utc, assert_same_rows, run_sql, settings, tuples
+from tests.support import as_utc, assert_same_rows, run_sql, tuples
 from tests.tables import write_tables
 from touchledger import schemas
 from touchledger.errors import InputError
 from touchledger.operators.cleaning import dedupe_touches, order_touches
 from touchledger.plans.load_exports import load_export
 from touchledger.queries import attribution_sql, ingestion
+from touchledger.session import settings
 from touchledger.sources.csv_files import ExportFormat, read_csv, read_export, write_csv
 from touchledger.sources.csv_lines import read_lines
 from touchledger.sources.layouts import CRM_EXPORT, TOUCH_EXPORT

@@ -4,12 +4,13 @@ from collections import Counter
 
 import pytest
 
-from tests.support import Stopped, assert_same_rows, run_sql, settings, stop, tuples
+from tests.support import Stopped, assert_same_rows, run_sql, stop, tuples
 from touchledger.errors import InputError
 from touchledger.operators.cleaning import current_spend
 from touchledger.operators.frames import as_report
 from touchledger.plans import incremental
 from touchledger.queries import incremental_sql
+from touchledger.session import settings
 from touchledger.sources import keyed_table
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.sources.storage import (
@@ -54,7 +55,8 @@ def test_a_keyed_table_replaces_rows_by_key_and_compacts_itself(spark, tmp_path)
 
 
 def test_working_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
-    with settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
+    changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with settings(spark, changeable), settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):
         assert str(tmp_path) in work_folder(spark, "test")
         materialize(spark.range(3))
     assert list(tmp_path.rglob("part-*"))

@@ -9,11 +9,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, keyed, run_sql, settings, tuples
+from tests.support import assert_same_rows, keyed, run_sql, tuples
 from tests.tables import NEW_YEAR, write_paths, write_tables
 from touchledger.errors import SummaryTooLargeError
 from touchledger.operators.frames import MAX_SUMMARY_ROWS
 from touchledger.queries import journey_models, journey_models_sql, models, shared_sql
+from touchledger.session import settings
 from touchledger.taxonomy import CHANNELS
 
 

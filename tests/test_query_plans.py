@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql, settings
+from tests.support import assert_same_rows, run_sql
 from touchledger.operators.cleaning import clean_touches
 from touchledger.operators.frames import MAX_BROADCAST_BYTES
 from touchledger.queries import (
@@ -15,6 +15,7 @@ from touchledger.queries import (
     kpis,
     profiling,
 )
+from touchledger.session import settings
 from touchledger.sources.tables import MarketingData
 
 

@@ -8,10 +8,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import keyed, settings, tuples
+from tests.support import keyed, tuples
 from touchledger.operators import timeline
 from touchledger.operators.ranking import number_rows
 from touchledger.operators.skew import SLICE, lookup_join, plan_slices
+from touchledger.session import settings
 
 FOLDS = {
     "sum": (timeline.SUM, sum),

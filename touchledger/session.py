@@ -1,6 +1,7 @@
 """Session defaults for the command line and for notebooks."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -23,3 +24,19 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     """
     builder = SparkSession.builder.appName("touchledger").config(map={**_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -4,14 +4,14 @@ No job here has a watermark, because a row counts however late it is. Their stat
 with the data, and is kept in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from touchledger.session import settings
 from touchledger.sources.keyed_table import KeyedTable
 
 _STATE_SETTINGS = {
@@ -31,33 +31,26 @@ def read_deliveries(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, just while a query starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 @dataclass(frozen=True)
 class StreamRun:
     """Where a job keeps its progress, and how often it looks for new data.
 
     Without an ``interval`` the job works off what has arrived and ends. Either way, starting it
-    again with the same checkpoint goes on where it stopped.
+    again with the same checkpoint goes on where it stopped. Spark fixes the number of state
+    ``partitions`` at the first start; by default it is the session's number of shuffle partitions.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(spark):
+        # A query keeps the settings that it starts with; those that the session has chosen win.
+        chosen = {name: spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        if self.partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(self.partitions)
+        with settings(spark, chosen):
             return writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def append(self, rows: DataFrame, location: str) -> StreamingQuery:
