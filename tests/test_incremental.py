@@ -8,6 +8,7 @@ from tests.support import Stopped, assert_same_rows, run_sql, stop, tuples
 from touchledger.errors import InputError
 from touchledger.operators.cleaning import current_spend
 from touchledger.operators.frames import as_report
+from touchledger.operators.orders import live_orders
 from touchledger.plans import incremental
 from touchledger.queries import incremental_sql
 from touchledger.session import settings
@@ -92,7 +93,7 @@ def test_order_changes_may_arrive_in_any_order_and_again(spark, data, tmp_path):
     incremental.load_orders(table, data.orders)
     for day in (3, 1, 2, 1):
         incremental.merge_order_changes(table, data.order_changes.where(f"day(changed_at) = {day}"))
-    orders = as_report(incremental.live_orders(table.read()))
+    orders = as_report(live_orders(table.read()))
     assert_same_rows(orders, run_sql(data.folder, incremental_sql.CHANGED_ORDERS))
 
 

@@ -31,6 +31,7 @@ STATEMENTS = {
     attribution.journey_preview: attribution_sql.JOURNEY_PREVIEW,
     attribution.compare_models: attribution_sql.MODEL_COMPARISON,
     attribution.attribution_restatement: attribution_sql.ATTRIBUTION_RESTATEMENT,
+    attribution.order_change_restatement: attribution_sql.ORDER_CHANGE_RESTATEMENT,
     attribution.attribution_models: attribution_sql.ATTRIBUTION_MODELS,
     audiences.touches_before_conversion: audiences_sql.TOUCHES_BEFORE_CONVERSION,
     audiences.time_to_conversion: audiences_sql.TIME_TO_CONVERSION,

@@ -133,9 +133,15 @@ def test_daily_conversions_equal_the_batch_report(spark, feed):
         assert row.avg_order_value == pytest.approx(exact[row.date], abs=0.00501)
 
 
+@pytest.mark.usefixtures("tiny_slices")
 def test_each_pair_is_appended_once_whichever_side_comes_first(spark, feed):
     log, orders = feed.stream("web_touch_logs"), feed.stream("crm_conversions")
-    feed.play(lambda: conversions.append_journey_pairs(log, orders, feed.location, feed.run))
+    # The restart is shown a history without hot users, and has to keep the lanes all the same.
+    stored = MarketingData(spark, feed.data_dir).log
+    shown = iter([stored, stored.limit(0)])
+    feed.play(
+        lambda: conversions.append_journey_pairs(log, orders, next(shown), feed.location, feed.run)
+    )
     statement = f"""
         WITH {shared_sql.PAIRS}
         SELECT DISTINCT conversion_id, user_id, conversion_timestamp, touch_timestamp, channel,

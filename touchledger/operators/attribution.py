@@ -193,19 +193,20 @@ def compare_models(credited: DataFrame) -> DataFrame:
     return channels.select("channel", *shares, equal_share.alias("equal_share_pct"))
 
 
-def restatement(log: DataFrame, delivery: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Revenue per model, month and channel before and after a further delivery of touches."""
-
-    def monthly(touches: DataFrame, name: str) -> DataFrame:
-        return credit_by(touches, conversions, "channel", period=month_of).select(
-            F.col("period").alias("month_start"),
-            "channel",
-            per_model(**{name: lambda model: F.col(f"{model}_revenue")}),
-        )
+def monthly_credit(log: DataFrame, conversions: DataFrame) -> DataFrame:
+    """Exact ``revenue`` per model, month of conversion and channel."""
+    return credit_by(log, conversions, "channel", period=month_of).select(
+        F.col("period").alias("month_start"),
+        "channel",
+        per_model(revenue=lambda model: F.col(f"{model}_revenue")),
+    )
+
 
-    runs = {"revenue_before": log, "revenue_after": log.unionByName(delivery)}
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of :func:`monthly_credit` side by side, with the change between them."""
+    runs = {"revenue_before": before, "revenue_after": after}
     return (
-        stack(monthly(touches, name) for name, touches in runs.items())
+        stack(credit.withColumnRenamed("revenue", name) for name, credit in runs.items())
         .groupBy("model", "month_start", "channel")
         .agg(*(to_cents(sum_or_zero(name)).alias(name) for name in runs))
         .withColumn("revenue_change", F.col("revenue_after") - F.col("revenue_before"))

@@ -12,8 +12,9 @@ from touchledger.functions.labels import default_campaign
 from touchledger.functions.numbers import percentage, ratio, sum_or_zero
 from touchledger.functions.times import day_of
 from touchledger.operators.cleaning import TOUCH_KEY
-from touchledger.operators.frames import stack
+from touchledger.operators.frames import stack, with_keys
 from touchledger.operators.ranking import number_rows
+from touchledger.sources.storage import materialize
 
 
 def missing_cells(schema: T.StructType) -> Column:
@@ -85,20 +86,22 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def duplicate_touches(log: DataFrame) -> DataFrame:
     """The touches logged more than once, with the row that cleaning keeps and how the rest differ.
 
-    Rows with one ``log_id`` are copies of each other, so ids can be counted campaign by campaign.
+    A narrow count finds the few repeated touches, and only their rows are looked at closely. Rows
+    with one ``log_id`` are copies of each other, so ids can be counted campaign by campaign.
     """
-    campaigns = log.groupBy(*TOUCH_KEY, default_campaign().alias("campaign")).agg(
+    repeated = log.groupBy(*TOUCH_KEY).count().where(F.col("count") > 1).drop("count")
+    rows = with_keys(log, materialize(repeated))
+    campaigns = rows.groupBy(*TOUCH_KEY, default_campaign().alias("campaign")).agg(
         F.min("log_id").alias("log_id"),
         F.count("*").alias("log_rows"),
         F.count_distinct("log_id").alias("log_ids"),
     )
-    touches = campaigns.groupBy(*TOUCH_KEY).agg(
+    return campaigns.groupBy(*TOUCH_KEY).agg(
         F.min("log_id").alias("kept_log_id"),
         (F.sum("log_rows") - 1).alias("removed_rows"),
         F.sum("log_ids").alias("distinct_log_ids"),
         F.count("*").alias("distinct_campaigns"),
     )
-    return touches.where(F.col("removed_rows") > 0)
 
 
 def touch_profile(log: DataFrame) -> DataFrame:

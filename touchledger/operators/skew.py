@@ -52,6 +52,13 @@ class Slicing:
         """Whether a row's key has several slices."""
         return self._key_hash.isin(list(self.cuts))
 
+    @cached_property
+    def slice_count(self) -> Column:
+        """The number of slices that a row's key has."""
+        if not self.cuts:
+            return F.lit(1)
+        return F.when(self.is_hot, F.size(self._own_cuts) + 1).otherwise(1)
+
     def is_crowded(self, position: str) -> Column:
         """Whether a row shares its key and position with more rows than a slice should hold."""
         listed = F.array_contains(F.expr(self._array_literal(self.crowds)), F.col(position))
@@ -88,9 +95,8 @@ class Slicing:
         keys = list(on or [self.key])
         if not self.cuts:
             return many.join(few, keys, how)
-        salts = F.when(self.is_hot, F.size(self._own_cuts) + 1).otherwise(1)
-        salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), salts)
-        repeated = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), self.slice_count)
+        repeated = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.slice_count - 1)))
         return many.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
 
     @cached_property

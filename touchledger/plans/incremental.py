@@ -19,8 +19,9 @@ from touchledger.operators.cleaning import (
     dedupe_touches,
     sequence_touches,
 )
-from touchledger.operators.frames import broadcast_if_small, null_safe_join, stack, with_keys
+from touchledger.operators.frames import null_safe_join, stack, with_keys
 from touchledger.operators.journeys import wall_clock_journeys
+from touchledger.operators.orders import exported_versions, live_orders, newer_versions, supersede
 from touchledger.operators.spend import spend_summary
 from touchledger.operators.timeline import Timeline
 from touchledger.plans.concurrency import run_together
@@ -54,41 +55,18 @@ def merge_touches(table: KeyedTable, delivery: DataFrame) -> None:
 
 
 def order_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The CRM orders. A deleted order stays as a marker, so that no older change revives it."""
+    """The current version of every CRM order."""
     return KeyedTable(spark, location, schemas.CURRENT_ORDERS, ["conversion_id"])
 
 
 def load_orders(table: KeyedTable, export: DataFrame) -> None:
     """Start the order table from a CRM export."""
-    unchanged = export.withColumns({"last_change_id": F.lit(None), "changed_at": F.lit(None)})
-    table.overwrite(unchanged.withColumn("is_deleted", F.lit(False)))
-
-
-def live_orders(orders: DataFrame) -> DataFrame:
-    """The rows of the order table that aren't deletion markers."""
-    return orders.where(~F.col("is_deleted")).drop("changed_at", "is_deleted")
-
-
-def effective_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each order's latest change, as a row of the order table, unless the table is as new."""
-    values = [name for name in schemas.CURRENT_ORDERS.names if name != "conversion_id"]
-    recency = F.struct("changed_at", "last_change_id")
-    latest = (
-        changes.withColumnRenamed("change_id", "last_change_id")
-        .groupBy("conversion_id")
-        .agg(F.max_by(F.struct(*values), recency).alias("latest"))
-        .select("conversion_id", "latest.*")
-    )
-    applied = stored.where(F.isnotnull("last_change_id")).select(
-        "conversion_id", recency.alias("applied")
-    )
-    is_newer = F.isnull("applied") | (recency > F.col("applied"))
-    return latest.join(applied, "conversion_id", "left").where(is_newer).drop("applied")
+    table.overwrite(exported_versions(export))
 
 
 def merge_order_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Apply inserts, updates and deletions, however repeated or out of order they arrive."""
-    table.upsert(effective_changes(table.read(), changes))
+    table.upsert(newer_versions(table.read(), changes))
 
 
 @dataclass(frozen=True)
@@ -127,14 +105,12 @@ class FactStore:
         """
         merge_touches(self.touches, delivery)
         stored = self.orders.read()
-        changed = materialize(effective_changes(stored, changes))
-        changed_ids = broadcast_if_small(changed.select("conversion_id"))
-        former = stored.join(changed_ids, "conversion_id", "semi")
-        unchanged = stored.join(changed_ids, "conversion_id", "anti")
+        changed = materialize(newer_versions(stored, changes))
+        former = with_keys(stored, changed.select("conversion_id"))
         owners = stack(rows.select("user_id") for rows in (delivery, former, changed))
         users = materialize(owners.dropna().distinct())
         touches = materialize(with_keys(self.touches.read(), users))
-        orders = materialize(with_keys(stack([unchanged, changed]), users))
+        orders = materialize(with_keys(supersede(stored, changed), users))
         self.fact.replace(users, _fact_rows(touches, orders))
         self.orders.upsert(changed)
 

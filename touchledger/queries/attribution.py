@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.operators import attribution, journeys
-from touchledger.operators.cleaning import clean_conversions, clean_touches
+from touchledger.operators import attribution, journeys, orders
+from touchledger.operators.cleaning import clean_conversions, clean_touches, completed_conversions
 from touchledger.operators.frames import as_report
 from touchledger.plans import attribute, sql_route
 from touchledger.plans.clean import write_clean_data
 from touchledger.plans.refresh import OutputLayout
-from touchledger.sources.storage import work_folder
+from touchledger.sources.storage import materialize, work_folder
 from touchledger.sources.tables import MarketingData
 from touchledger.sources.warehouse import Warehouse
 
@@ -60,4 +60,17 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the late touches move published revenue, per model, month and channel."""
     data = MarketingData(spark, data_dir)
-    return as_report(attribution.restatement(data.log, data.late_log, data.conversions))
+    before = attribution.monthly_credit(data.log, data.conversions)
+    after = attribution.monthly_credit(data.log.unionByName(data.late_log), data.conversions)
+    return as_report(attribution.restatement(before, after))
+
+
+def order_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far refunds, deletions and other order changes move published revenue."""
+    data = MarketingData(spark, data_dir)
+    exported = orders.exported_versions(data.orders)
+    changed = materialize(orders.newer_versions(exported, data.order_changes))
+    current = orders.live_orders(orders.supersede(exported, changed))
+    before = attribution.monthly_credit(data.log, data.conversions)
+    after = attribution.monthly_credit(data.log, materialize(completed_conversions(current)))
+    return as_report(attribution.restatement(before, after))

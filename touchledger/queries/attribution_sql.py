@@ -1,6 +1,13 @@
 """DuckDB statements of the journey and whole-history attribution reports."""
 
-from touchledger.queries.shared_sql import BOTH_DELIVERIES, MODEL_CREDIT, PAIRS, pairs_of, utc
+from touchledger.queries.shared_sql import (
+    BOTH_DELIVERIES,
+    CURRENT_ORDERS,
+    MODEL_CREDIT,
+    PAIRS,
+    pairs_of,
+    utc,
+)
 
 _WEIGHTED_REVENUE = """
 revenue::DOUBLE AS revenue, linear_weight::DOUBLE AS linear_weight,
@@ -39,12 +46,14 @@ SELECT channel,
 FROM ({ATTRIBUTION_MODELS}) GROUP BY channel
 """
 
-ATTRIBUTION_RESTATEMENT = f"""
+
+def _restatement(pairs_after: str) -> str:
+    return f"""
 WITH runs AS (
     (WITH {PAIRS}
      SELECT model, conversion_timestamp, channel, credit, false AS is_after FROM model_pairs)
     UNION ALL
-    (WITH {pairs_of(BOTH_DELIVERIES, "crm_conversions")}
+    (WITH {pairs_after}
      SELECT model, conversion_timestamp, channel, credit, true FROM model_pairs)
 ), months AS (
     SELECT model, date_trunc('month', conversion_timestamp)::DATE AS month_start, channel,
@@ -56,3 +65,10 @@ SELECT model, month_start, channel, earlier::DOUBLE AS revenue_before,
        later::DOUBLE AS revenue_after, (later - earlier)::DOUBLE AS revenue_change
 FROM months
 """
+
+
+ATTRIBUTION_RESTATEMENT = _restatement(pairs_of(BOTH_DELIVERIES, "crm_conversions"))
+
+ORDER_CHANGE_RESTATEMENT = _restatement(
+    f"{CURRENT_ORDERS}, {pairs_of('web_touch_logs', 'current_orders')}"
+)

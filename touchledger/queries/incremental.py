@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.operators.frames import as_report
+from touchledger.operators.orders import live_orders
 from touchledger.plans import incremental
 from touchledger.sources.storage import work_folder
 from touchledger.sources.tables import MarketingData
@@ -24,7 +25,7 @@ def apply_crm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.order_table(spark, work_folder(spark, "orders"))
     incremental.load_orders(table, data.orders)
     incremental.merge_order_changes(table, data.order_changes)
-    return as_report(incremental.live_orders(table.read()))
+    return as_report(live_orders(table.read()))
 
 
 def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 # Every data set gets a success marker and is replaced whole, whatever the cluster's defaults.
 WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "partitionOverwriteMode": "static",
+    "partitionOverwriteMode": "STATIC",
 }
 _SPARK_OUTPUT = re.compile(r"part-\d+|_SUCCESS$|_temporary$|\w+=")
 

@@ -1,6 +1,8 @@
 """Streaming jobs over CRM records: daily totals, journey pairs, returns and status totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,14 +19,16 @@ from touchledger.operators.cleaning import (
 from touchledger.operators.frames import conform, stack, with_keys
 from touchledger.operators.journey_models import journey_credit
 from touchledger.operators.journeys import event_timeline
+from touchledger.operators.orders import live_orders, newer_versions
 from touchledger.operators.profiling import daily_conversions
-from touchledger.plans.incremental import effective_changes, live_orders
+from touchledger.operators.skew import Slicing, plan_slices
 from touchledger.sources.keyed_table import KeyedTable
-from touchledger.sources.storage import materialize
+from touchledger.sources.storage import exists, materialize, publish_text, read_text
 from touchledger.streaming.runner import StreamRun
 
 PAIR_LOOKBACK_DAYS = 30
-PAIR_LANES = 8
+
+_MIN_LANES = 2
 
 
 def daily_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -38,30 +42,42 @@ def track_daily_conversions(orders: DataFrame, table: KeyedTable, run: StreamRun
     return run.upsert(daily_conversions(completed_conversions(orders), order_value), table)
 
 
+def _lanes(history: DataFrame, run: StreamRun) -> Column:
+    """A user's number of lanes. The state is laid out by it, so the first start fixes it."""
+    spark, location = history.sparkSession, f"{run.checkpoint}/hot_users.json"
+    if not exists(spark, location):
+        hot_users = plan_slices(timed_touches(history), "user_id").cuts
+        publish_text(spark, location, json.dumps(list(hot_users.items())))
+    cuts = dict(json.loads(read_text(spark, location)))
+    slicing = Slicing("user_id", history.schema["user_id"].dataType, cuts)
+    return slicing.slice_count * _MIN_LANES
+
+
 def append_journey_pairs(
     log: DataFrame,
     orders: DataFrame,
+    history: DataFrame,
     location: str,
     run: StreamRun,
     lookback_days: int = PAIR_LOOKBACK_DAYS,
-    lanes: int = PAIR_LANES,
 ) -> StreamingQuery:
     """Append each pair of a conversion and a recent touch once, whichever of the two arrives first.
 
-    A stream's partitioning can't adapt, so every user's touches are dealt into ``lanes`` and their
-    conversions visit each lane. More lanes spread a very active user further, for more state.
+    A stream's partitioning can't adapt, so each user's touches are dealt into lanes, all of which
+    their conversions visit. ``history``, a stored log like the one to come, shows who needs many.
     """
+    lanes = _lanes(history, run)
     touches = (
         timed_touches(log)
         .select(*TOUCH_KEY)
         .distinct()
-        .withColumn("lane", F.pmod(F.hash("touch_timestamp"), F.lit(lanes)))
+        .withColumn("lane", F.pmod(F.hash("touch_timestamp"), lanes))
     )
     conversions = (
         timed_conversions(completed_conversions(orders))
         .select("conversion_id", "user_id", "conversion_timestamp")
         .distinct()
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     )
     lag = micros_between("touch_timestamp", "conversion_timestamp")
     pairs = (
@@ -139,7 +155,7 @@ def track_status_totals(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         stored = orders.read()
-        added = materialize(effective_changes(stored, batch))
+        added = materialize(newer_versions(stored, batch))
         if not totals.has_batch(batch_id):
             removed = with_keys(stored, added.select("conversion_id"))
             moved = (totals.read(), _contributions(added, 1), _contributions(removed, -1))
