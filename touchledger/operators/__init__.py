@@ -1 +1,6 @@
-"""DataFrame-to-DataFrame building blocks, from cleaning to attribution and reporting."""
+"""DataFrame-to-DataFrame building blocks, from cleaning to attribution and reporting.
+
+Arguments are named for what they hold. ``log`` is the raw touch log, duplicates included, and
+``touches`` is deduplicated. ``orders`` are CRM rows of any status, and ``conversions`` are the
+completed ones. Unless a function says otherwise, their times are local wall clock.
+"""

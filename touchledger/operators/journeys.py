@@ -175,7 +175,11 @@ def journeys_from_log(log: DataFrame, conversions: DataFrame, zone: str = LOCAL_
 
 
 def journey_preview(log: DataFrame, conversions: DataFrame, size: int = 8) -> DataFrame:
-    """The first pairs by user, conversion and touch. Only the leading users' pairs are built."""
+    """The first pairs by user, conversion and touch.
+
+    Those can only come from as many leading users and from as many of their earliest touches, so
+    no other pairs are built.
+    """
     spans = (
         journey_events(log, conversions)
         .groupBy("user_id")
@@ -189,6 +193,7 @@ def journey_preview(log: DataFrame, conversions: DataFrame, size: int = 8) -> Da
     order = ("user_id", "conversion_id", "touch_seq", "revenue")
     return (
         journeys_from_log(log.where(leading), conversions.where(leading))
+        .where(F.col("touch_seq") <= size)
         .orderBy(*map(F.asc_nulls_last, order))
         .limit(size)
         .drop("log_id", "touch_time", "conversion_id", "converted_at")

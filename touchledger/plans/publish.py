@@ -67,13 +67,16 @@ def run_publishing(
     """Build the star from the stored clean tables, and export it together with ``kpi_master``."""
     touchpoints, conversions, spend = (warehouse.load(*table) for table in CLEAN_SCHEMAS.items())
     journeys = register_journey_view(user_journeys(touchpoints, conversions))
+    export = partial(export_tables, export_dir=export_dir, file_format=file_format)
     kpis = kpi_master(spend, credit_from_journeys(journeys, "channel"))
-    tables = {
-        **save_star(warehouse, touchpoints, journeys),
-        "kpi_master": kpis.orderBy(F.desc("total_spend"), "channel"),
-    }
-    exported = export_tables(tables, export_dir, file_format)
-    headline = overall_kpis(spend, conversions).first().asDict()
-    report = PublishingReport(headline, row_counts(exported))
+    done = run_together(
+        warehouse.spark,
+        {
+            "star": lambda: export(save_star(warehouse, touchpoints, journeys)),
+            "kpis": lambda: export({"kpi_master": kpis.orderBy(F.desc("total_spend"), "channel")}),
+            "headline": lambda: overall_kpis(spend, conversions).first().asDict(),
+        },
+    )
+    report = PublishingReport(done["headline"], row_counts(done["star"] | done["kpis"]))
     logger.info("published to %s: %s", export_dir, report)
     return report

@@ -15,6 +15,7 @@ from touchledger.functions.times import epoch_micros, from_epoch_micros
 from touchledger.sources.layouts import EXPORTS, ExportLayout
 from touchledger.sources.storage import (
     WRITE_OPTIONS,
+    exists,
     materialize,
     require_complete,
     require_replaceable,
@@ -88,11 +89,14 @@ def _read_as_text(
     spark: SparkSession, location: str, layout: ExportLayout, style: ExportFormat
 ) -> DataFrame:
     """The export's fields as text under their clean names, once its header has been checked."""
+    missing = InputError(f"the {layout.name} export is missing: no file at {location}")
+    if not exists(spark, location):
+        raise missing
     options = {**_READING, "multiLine": style.multiline, "columnNameOfCorruptRecord": _BROKEN}
     try:
         headers = spark.read.options(**options).csv(location).columns
     except AnalysisException as error:
-        raise InputError(f"the {layout.name} export is missing: no file at {location}") from error
+        raise missing from error
     absent = [header for header in layout.headers.values() if header not in headers]
     if absent:
         raise InputError(f"{location} lacks the column(s) {absent}; its header has {headers}")

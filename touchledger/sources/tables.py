@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchledger import schemas
+from touchledger.errors import InputError
 from touchledger.operators.cleaning import completed_conversions, current_spend
+from touchledger.sources.storage import exists
 
 
 @dataclass(frozen=True)
@@ -17,7 +19,10 @@ class MarketingData:
     folder: str
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        location = f"{self.folder}/{name}.parquet"
+        if not exists(self.spark, location):
+            raise InputError(f"the table {name} is missing: there is nothing at {location}")
+        return self.spark.read.schema(schema).parquet(location)
 
     @property
     def log(self) -> DataFrame:
