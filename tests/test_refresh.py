@@ -11,7 +11,8 @@ from tests import example
 from tests.support import Stopped, keyed, stop, tuples
 from touchledger.cli import main
 from touchledger.errors import InputError
-from touchledger.operators.attribution import credit_from_journeys, single_model
+from touchledger.operators.attribution import single_model
+from touchledger.operators.credit import credit_from_journeys
 from touchledger.operators.profiling import row_counts, touches_by_channel
 from touchledger.operators.star import align_channels
 from touchledger.plans import attribute, refresh

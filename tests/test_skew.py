@@ -9,7 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import keyed, tuples
+from touchledger.functions.numbers import MONEY
+from touchledger.functions.times import from_epoch_micros
 from touchledger.operators import timeline
+from touchledger.operators.credit import credit_by
 from touchledger.operators.ranking import number_rows
 from touchledger.operators.skew import SLICE, lookup_join, plan_slices
 from touchledger.session import settings
@@ -113,3 +116,22 @@ def test_rows_are_numbered_in_order_across_partitions(spark):
         rows = tuples(numbered.withColumn("task", F.spark_partition_id()))
     assert [row[:2] for row in rows] == [(11 + i, 4999 - i) for i in range(5000)]
     assert len({task for *_, task in rows}) > 1
+
+
+def test_a_user_with_billions_of_pairs_is_credited_in_linear_time(spark):
+    size, campaigns = 100_000, 5000
+    events = spark.range(size).withColumns(
+        {"user_id": F.lit(1).cast("bigint"), "time": from_epoch_micros("id")}
+    )
+    log = events.withColumnsRenamed({"id": "log_id", "time": "touch_timestamp"}).withColumns(
+        {"channel": F.lit("Email"), "campaign": (F.col("log_id") % campaigns).cast("string")}
+    )
+    conversions = events.withColumnsRenamed(
+        {"id": "conversion_id", "time": "conversion_timestamp"}
+    ).withColumn("revenue", F.lit(1).cast(MONEY))
+
+    found = keyed(credit_by(log, conversions, "campaign"), "campaign")
+    for campaign in range(campaigns):
+        pairs = sum(size - touch for touch in range(campaign, size, campaigns))
+        row = found[str(campaign)]
+        assert (row.conversions, row.linear_revenue * size) == (size - campaign, pairs)

@@ -6,28 +6,19 @@ and the models' totals differ; :mod:`touchledger.operators.journey_models` has t
 always credit all revenue.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger import schemas
-from touchledger.functions.numbers import MONEY_TOTAL, percentage, sum_or_zero, to_cents
+from touchledger.functions.numbers import percentage, sum_or_zero, to_cents
 from touchledger.functions.times import month_of
-from touchledger.functions.weights import model_weights, touch_position
-from touchledger.operators.cleaning import timed_conversions
+from touchledger.operators.credit import credit_by
 from touchledger.operators.frames import stack
-from touchledger.operators.journeys import is_touch, journey_timeline, touch_count
 from touchledger.operators.ranking import channel_rank, share_of_total
-from touchledger.operators.timeline import MIN, SUM, Timeline, later, overall
 from touchledger.taxonomy import MODELS
 
-# Maps a time to the day, week or month that holds it.
-Period = Callable[[str], Column]
-
-# One user's weights add up to at most 2, even when each of them was rounded up.
-_WEIGHT_TOTAL = "decimal(8,6)"
-
 
 def per_model(**values: Callable[[str], Column]) -> Column:
     """A generator of one row per model: its name, and each value built from its column prefix."""
@@ -41,123 +32,6 @@ def per_model(**values: Callable[[str], Column]) -> Column:
     return F.inline(F.array(*rows))
 
 
-def _weighted_touches(events: Timeline, period: Period | None) -> DataFrame:
-    """Touches with their weights and a summary of the conversions after them in their period."""
-    numbering = {
-        "later_touches": later(SUM, touch_count()),
-        "total_touches": overall(SUM, touch_count()),
-    }
-    following = {
-        "pairs": later(SUM, "orders"),
-        "later_revenue": later(SUM, "revenue"),
-        "later_conversion_id": later(MIN, "conversion_id"),
-    }
-    if period is None:
-        scanned = events.scan(**numbering, **following)
-    else:
-        scanned = events.with_columns(period=period("time")).scan(**numbering)
-        scanned = scanned.scan(["period"], **following)
-    touch_seq = F.col("total_touches") - F.coalesce("later_touches", F.lit(0))
-    return (
-        scanned.rows.where(is_touch())
-        .withColumn("touch_position", touch_position(touch_seq, "total_touches"))
-        .withColumns({**model_weights(), "later_revenue": F.col("later_revenue").cast(MONEY_TOTAL)})
-    )
-
-
-def _credit(model: str) -> Column:
-    return F.col("later_revenue") * F.col(f"{model}_weight")
-
-
-def credited_touches(log: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Each touch that precedes a conversion, with its ``pairs`` and ``<model>_revenue``.
-
-    A touch earns its weight times the revenue of all its user's later conversions, so a running
-    sum takes the place of the pairs. Revenue is exact, and null if no later conversion has any.
-    """
-    touches = _weighted_touches(journey_timeline(log, conversions), None)
-    credits = (_credit(model).alias(f"{model}_revenue") for model in MODELS)
-    return touches.where(F.col("pairs") > 0).select(
-        "user_id", "time", "channel", "campaign", "pairs", *credits
-    )
-
-
-def credit_entries(
-    log: DataFrame,
-    conversions: DataFrame,
-    groups: Mapping[str, Column],
-    period: Period | None = None,
-) -> DataFrame:
-    """Rows that aggregate like the journey pairs, per group of touches and period of conversion.
-
-    For any grouping by ``groups`` and ``period``, summing ``<model>_revenue`` or the unweighted
-    ``paired_revenue`` and counting distinct ``conversion_id`` gives what the pairs would give.
-
-    A user's touches of one group and period form a bundle, which meets each conversion after its
-    first touch once. A conversion in a later period follows the whole bundle and is credited by the
-    bundle's summed weight. Credit within the bundle's own period comes from running sums and is
-    booked on one of those conversions.
-    """
-    events = journey_timeline(log, conversions)
-    touches = _weighted_touches(events, period).withColumns(dict(groups))
-    if period is None:
-        touches = touches.where(F.col("pairs") > 0)
-    period_of = period or (lambda time: F.lit(0))
-    bundles = touches.groupBy("user_id", *groups, period_of("time").alias("own_period")).agg(
-        F.min("time").alias("first_touched"),
-        F.min("later_conversion_id").alias("booked_on"),
-        F.count("*").alias("paired_weight"),
-        F.sum("later_revenue").alias("paired_credit"),
-        *(F.sum(f"{m}_weight").cast(_WEIGHT_TOTAL).alias(f"{m}_weight") for m in MODELS),
-        *(F.sum(_credit(m)).alias(f"{m}_credit") for m in MODELS),
-    )
-    orders = (
-        timed_conversions(conversions)
-        .groupBy("user_id", "conversion_id", period_of("conversion_timestamp").alias("period"))
-        .agg(F.max("conversion_timestamp").alias("converted"), F.sum("revenue").alias("revenue"))
-    )
-
-    in_later_period = F.col("period") > F.col("own_period")
-    carries_booking = F.col("conversion_id").eqNullSafe(F.col("booked_on"))
-
-    def amount(kind: str) -> Column:
-        return (
-            F.when(in_later_period, F.col("revenue") * F.col(f"{kind}_weight"))
-            .when(carries_booking, F.col(f"{kind}_credit"))
-            .alias(f"{kind}_revenue")
-        )
-
-    return (
-        events.slicing.salted_join(orders, bundles)
-        .where(F.col("first_touched") <= F.col("converted"))
-        .select(*groups, "period", "conversion_id", *map(amount, ["paired", *MODELS]))
-    )
-
-
-def _total_credit(entries: DataFrame, *by: str) -> DataFrame:
-    return entries.groupBy(*by).agg(
-        *(F.sum(f"{model}_revenue").alias(f"{model}_revenue") for model in MODELS),
-        F.count_distinct("conversion_id").alias("conversions"),
-    )
-
-
-def credit_by(
-    log: DataFrame, conversions: DataFrame, *by: str, period: Period | None = None
-) -> DataFrame:
-    """Exact ``<model>_revenue`` and distinct ``conversions`` per value of touch columns.
-
-    With a ``period``, the rows are also split by the period of the conversion.
-    """
-    entries = credit_entries(log, conversions, {name: F.col(name) for name in by}, period)
-    return _total_credit(entries, *by, *(["period"] if period else []))
-
-
-def credit_from_journeys(journeys: DataFrame, *by: str) -> DataFrame:
-    """:func:`credit_by` for journey pairs that exist already."""
-    credits = {f"{model}_revenue": F.col("revenue") * F.col(f"{model}_weight") for model in MODELS}
-    return _total_credit(journeys.withColumns(credits), *by)
-
-
 def attribution_models(channel_credit: DataFrame) -> DataFrame:
     """One row per model and channel: revenue, conversions touched and percent of the credit."""
     stacked = channel_credit.select(

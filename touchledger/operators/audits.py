@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from touchledger.functions.numbers import MONEY_TOTAL, sum_or_zero, to_cents
 from touchledger.functions.times import day_of
 from touchledger.functions.weights import linear_weight
-from touchledger.operators.attribution import credited_touches, per_model
+from touchledger.operators.attribution import per_model
 from touchledger.operators.cleaning import dedupe_touches, touch_histories
+from touchledger.operators.credit import credited_touches
 from touchledger.operators.frames import stack
 from touchledger.operators.journeys import journey_timeline, touch_count
 from touchledger.operators.skew import lookup_join

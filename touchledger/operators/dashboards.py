@@ -4,16 +4,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.labels import funnel_stage
-from touchledger.functions.numbers import MONEY, sum_or_zero, to_cents
+from touchledger.functions.numbers import MONEY, to_cents
 from touchledger.functions.times import day_of, localize_time, month_of
 from touchledger.functions.weights import linear_weight
-from touchledger.operators.attribution import credit_by, credit_entries
 from touchledger.operators.cleaning import dedupe_touches
+from touchledger.operators.credit import credit_by
 from touchledger.operators.frames import stack
 from touchledger.operators.journeys import skip_non_buyers
 from touchledger.operators.skew import lookup_join
 from touchledger.sources.storage import materialize
 
+# What each dimension adds to ``rolled_up`` in the rows that sum over it.
+_CUBE_CODES = {"channel": 4, "funnel_stage": 2, "month_start": 1}
+
+
+def _cube_cells(touches: DataFrame) -> DataFrame:
+    """Each touch once per subset of the cube's dimensions, with the other dimensions null."""
+    cells = touches.withColumns(
+        {"funnel_stage": funnel_stage(), "month_start": month_of(localize_time("time"))}
+    ).withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_CODES.values())))))
+    return cells.withColumns(
+        {
+            name: F.when(F.col("rolled_up").bitwiseAND(code) == 0, F.col(name))
+            for name, code in _CUBE_CODES.items()
+        }
+    )
+
 
 def revenue_cube(log: DataFrame, conversions: DataFrame) -> DataFrame:
     """The fact's linear revenue and conversions by channel, funnel stage and month, with subtotals.
@@ -27,20 +43,9 @@ def revenue_cube(log: DataFrame, conversions: DataFrame) -> DataFrame:
     per_touch = to_cents(F.col("revenue") * linear_weight("total_touches")).cast(MONEY)
     with_depth = lookup_join(conversions, depths, "user_id")
     shares = materialize(with_depth.withColumn("revenue", per_touch))
-    dimensions = {
-        "channel": F.col("channel"),
-        "funnel_stage": funnel_stage(),
-        "month_start": month_of(localize_time("time")),
-    }
-    return (
-        credit_entries(log, shares, dimensions)
-        .cube(*dimensions)
-        .agg(
-            F.grouping_id().alias("rolled_up"),
-            sum_or_zero("paired_revenue").alias("linear_revenue"),
-            F.count_distinct("conversion_id").alias("conversions"),
-        )
-        .select("rolled_up", *dimensions, "linear_revenue", "conversions")
+    cell = ("rolled_up", *_CUBE_CODES)
+    return credit_by(log, shares, *cell, derive=_cube_cells).select(
+        *cell, F.zeroifnull("paired_revenue").alias("linear_revenue"), "conversions"
     )
 
 

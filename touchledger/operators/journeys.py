@@ -76,26 +76,22 @@ def journey_events(log: DataFrame, conversions: DataFrame) -> DataFrame:
         F.lit(True).alias("is_conversion"),
         F.lit(1).alias("orders"),
         "revenue",
-        "conversion_id",
     )
     return stack([touches, purchases])
 
 
 def merge_events(events: DataFrame, owner: Sequence[str] = ("user_id",)) -> DataFrame:
     """Deduplicate touches, and add up conversions at one instant, which share their journey."""
-    return events.groupBy(*owner, "time", "is_conversion", "channel").agg(
-        *surviving_values(),
-        F.sum("orders").alias("orders"),
-        F.sum("revenue").alias("revenue"),
-        F.min("conversion_id").alias("conversion_id"),
-    )
+    key = (*owner, "time", "is_conversion", "channel")
+    amounts = (name for name in events.columns if name not in (*key, "log_id", "campaign"))
+    return events.groupBy(*key).agg(*surviving_values(), *(F.sum(a).alias(a) for a in amounts))
 
 
 def event_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
     """Each user's touches and conversions in time order, untimed touches last.
 
-    Touch events have ``channel``, ``log_id`` and ``campaign``. Conversion events have ``orders``,
-    their summed ``revenue`` and their lowest ``conversion_id``. The other columns are null.
+    Touch events have ``channel``, ``log_id`` and ``campaign``. Conversion events have ``orders``
+    and their summed ``revenue``. The other columns are null.
     """
     events = journey_events(log, conversions)
     return Timeline.of(events, "user_id", EVENT_ORDER, merge_events)
@@ -110,11 +106,15 @@ def skip_non_buyers(log: DataFrame, conversions: DataFrame) -> DataFrame:
     return log.join(F.broadcast(buyers), "user_id", "semi") if fits_broadcast(buyers) else log
 
 
-def journey_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
-    """:func:`event_timeline` for work to which users without a conversion add nothing."""
+def journey_timeline(log: DataFrame, conversions: DataFrame, *tallies: DataFrame) -> Timeline:
+    """:func:`event_timeline` for work to which users without a conversion add nothing.
+
+    ``tallies`` add further amounts to conversion events, given by ``user_id`` and ``time``.
+    """
     slicing = plan_slices(journey_events(log, conversions), "user_id", "time")
     events = journey_events(skip_non_buyers(log, conversions), conversions)
-    return Timeline.cut(events, slicing, EVENT_ORDER, merge_events)
+    amounts = (tally.withColumn("is_conversion", F.lit(True)) for tally in tallies)
+    return Timeline.cut(stack([events, *amounts]), slicing, EVENT_ORDER, merge_events)
 
 
 def first_touches(log: DataFrame) -> DataFrame:

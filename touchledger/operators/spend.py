@@ -11,8 +11,8 @@ from touchledger.functions.kpis import cac, roas
 from touchledger.functions.labels import default_campaign
 from touchledger.functions.numbers import ratio, sum_or_zero, to_cents
 from touchledger.functions.times import day_of, week_of
-from touchledger.operators.attribution import credit_by
 from touchledger.operators.cleaning import dedupe_touches, spend_rates
+from touchledger.operators.credit import credit_by
 from touchledger.operators.frames import broadcast_if_small, stack
 from touchledger.operators.journeys import acquisitions
 from touchledger.sources.storage import materialize

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger import schemas
-from touchledger.operators.attribution import attribution_models, credit_by
+from touchledger.operators.attribution import attribution_models
+from touchledger.operators.credit import credit_by
 from touchledger.operators.journeys import user_journeys
 from touchledger.operators.profiling import row_counts
 from touchledger.plans.clean import CLEAN_SCHEMAS, read_clean

@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.attribution import credit_by
 from touchledger.operators.cleaning import completed_conversions
+from touchledger.operators.credit import credit_by
 from touchledger.operators.frames import stack
 from touchledger.operators.profiling import row_counts
 from touchledger.plans.attribute import read_models, write_models

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators import star
-from touchledger.operators.attribution import credit_from_journeys
+from touchledger.operators.credit import credit_from_journeys
 from touchledger.operators.journeys import user_journeys
 from touchledger.operators.kpis import kpi_master, overall_kpis
 from touchledger.operators.profiling import row_counts

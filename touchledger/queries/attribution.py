@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.operators import attribution, journeys, orders
 from touchledger.operators.cleaning import clean_conversions, clean_touches, completed_conversions
+from touchledger.operators.credit import credit_by, credited_touches
 from touchledger.operators.frames import as_report
 from touchledger.plans import attribute, sql_route
 from touchledger.plans.clean import write_clean_data
@@ -29,7 +30,7 @@ def journey_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per channel under first touch, last touch and linear, without storing anything."""
     data = MarketingData(spark, data_dir)
-    credit = attribution.credit_by(data.log, data.conversions, "channel")
+    credit = credit_by(data.log, data.conversions, "channel")
     return as_report(attribution.attribution_models(credit))
 
 
@@ -54,7 +55,7 @@ def attribution_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's share of credit under the three models, side by side."""
     data = MarketingData(spark, data_dir)
-    return attribution.compare_models(attribution.credited_touches(data.log, data.conversions))
+    return attribution.compare_models(credited_touches(data.log, data.conversions))
 
 
 def attribution_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.operators import cleaning, kpis, spend
-from touchledger.operators.attribution import credit_by
+from touchledger.operators.credit import credit_by
 from touchledger.operators.frames import as_report
 from touchledger.plans.attribute import save_tables
 from touchledger.plans.publish import run_publishing

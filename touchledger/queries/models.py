@@ -12,7 +12,7 @@ from touchledger.models.lift import incremental_lift
 from touchledger.models.media_mix import media_mix
 from touchledger.models.next_channel import predict_next_channel
 from touchledger.models.segments import segment_users
-from touchledger.operators.attribution import credited_touches
+from touchledger.operators.credit import credited_touches
 from touchledger.operators.frames import as_report
 from touchledger.operators.journey_models import closing_channels
 from touchledger.sources.storage import work_folder
