@@ -1,8 +1,11 @@
 """Every report that SQL can state gives the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_rows, run_sql
+from touchledger.operators.skew import MIN_SLICE_ROWS
 from touchledger.queries import (
     attribution,
     attribution_sql,
@@ -23,6 +26,7 @@ from touchledger.queries import (
     star,
     star_sql,
 )
+from touchledger.session import settings
 
 STATEMENTS = {
     attribution.attribute_revenue: attribution_sql.ATTRIBUTION_MODELS,
@@ -87,17 +91,34 @@ STATEMENTS = {
     star.top_campaigns_per_channel: star_sql.TOP_CAMPAIGNS_PER_CHANNEL,
 }
 
-pytestmark = pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
+# The awkward tables run with slices so small that their busy users count as hot.
+SETTINGS_BY_DATA = {"small_dir": {}, "awkward_dir": {MIN_SLICE_ROWS: "8"}, "empty_dir": {}}
 
 
-def test_on_the_shop_sample(spark, small_dir, report):
-    assert_same_rows(report(spark, small_dir), run_sql(small_dir, STATEMENTS[report]))
+def compare(spark, report, data, data_dir):
+    """Run one report in a session and a database of its own, and hold it against its SQL."""
+    session, database = spark.newSession(), f"{report.__name__}_{data}"
+    session.sql(f"CREATE DATABASE {database}")
+    session.catalog.setCurrentDatabase(database)
+    with settings(session, SETTINGS_BY_DATA[data]):
+        assert_same_rows(report(session, data_dir), run_sql(data_dir, STATEMENTS[report]))
 
 
-@pytest.mark.usefixtures("tiny_slices")
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, report):
-    assert_same_rows(report(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[report]))
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running several at a time since each leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["report"], case["data"]): pool.submit(
+            compare, spark, **case, data_dir=request.getfixturevalue(case["data"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, report):
-    assert_same_rows(report(spark, empty_dir), run_sql(empty_dir, STATEMENTS[report]))
+@pytest.mark.parametrize("data", SETTINGS_BY_DATA)
+@pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
+def test_a_report_matches_its_sql(comparisons, report, data):
+    comparisons[report, data].result()

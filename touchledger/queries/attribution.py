@@ -1,5 +1,7 @@
 """Journeys, and channel credit under the three whole-history models."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.operators import attribution, journeys, orders
@@ -8,6 +10,7 @@ from touchledger.operators.credit import credit_by, credited_touches
 from touchledger.operators.frames import as_report
 from touchledger.plans import attribute, sql_route
 from touchledger.plans.clean import write_clean_data
+from touchledger.plans.concurrency import run_together
 from touchledger.plans.refresh import OutputLayout
 from touchledger.sources.storage import materialize, work_folder
 from touchledger.sources.tables import MarketingData
@@ -58,12 +61,19 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.compare_models(credited_touches(data.log, data.conversions))
 
 
+def _restated(data: MarketingData, log: DataFrame, conversions: DataFrame) -> DataFrame:
+    """The monthly credit of the first deliveries beside that of the given inputs."""
+    runs = {
+        "before": partial(attribution.monthly_credit, data.log, data.conversions),
+        "after": partial(attribution.monthly_credit, log, conversions),
+    }
+    return as_report(attribution.restatement(**run_together(data.spark, runs)))
+
+
 def attribution_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the late touches move published revenue, per model, month and channel."""
     data = MarketingData(spark, data_dir)
-    before = attribution.monthly_credit(data.log, data.conversions)
-    after = attribution.monthly_credit(data.log.unionByName(data.late_log), data.conversions)
-    return as_report(attribution.restatement(before, after))
+    return _restated(data, data.log.unionByName(data.late_log), data.conversions)
 
 
 def order_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +82,4 @@ def order_change_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     exported = orders.exported_versions(data.orders)
     changed = materialize(orders.newer_versions(exported, data.order_changes))
     current = orders.live_orders(orders.supersede(exported, changed))
-    before = attribution.monthly_credit(data.log, data.conversions)
-    after = attribution.monthly_credit(data.log, materialize(completed_conversions(current)))
-    return as_report(attribution.restatement(before, after))
+    return _restated(data, data.log, materialize(completed_conversions(current)))
