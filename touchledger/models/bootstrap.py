@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import ratio, sum_or_zero
+from touchledger.operators.frames import spread_by
 from touchledger.sources.storage import materialize
 
 _BUCKETS = 8192
@@ -30,9 +31,8 @@ def _replicate_totals(cells: DataFrame, replicates: int, seed: int) -> DataFrame
         totals = pd.DataFrame({"credit": [credit.sum(), *resampled]})
         return totals.assign(channel=channel["channel"].iloc[0], replicate=totals.index)
 
-    return cells.groupBy("channel").applyInPandas(
-        resample, "channel string, replicate int, credit double"
-    )
+    channels = spread_by(cells, "channel").groupBy("channel")
+    return channels.applyInPandas(resample, "channel string, replicate int, credit double")
 
 
 def credit_intervals(

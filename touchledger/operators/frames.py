@@ -42,6 +42,11 @@ def as_report(rows: DataFrame) -> DataFrame:
     )
 
 
+def spread_by(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by a key without coalescing, for rows that are small but costly to work on."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner, left, semi or anti join on like-named columns, in which null matches null."""
     twins = {name: f"_right_{name}" for name in on}

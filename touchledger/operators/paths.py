@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import ratio, sum_or_zero
 from touchledger.operators.cleaning import timed_touches
-from touchledger.operators.frames import stack, with_keys
+from touchledger.operators.frames import spread_by, stack, with_keys
 from touchledger.operators.journeys import (
     event_timeline,
     is_touch,
@@ -209,9 +209,7 @@ def frequent_sequences(
         [touches.where(~is_long), _decisive_touches(touches.where(is_long), paths.slicing)]
     )
     sequences = bounded.groupBy("user_id", "converted").agg(_in_step_order("channel").alias("rest"))
-    partitions = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Few bytes hold many patterns, so the partitions must not be coalesced by size.
-    distinct_paths = _count_paths(sequences, "rest").repartition(partitions, "rest")
+    distinct_paths = spread_by(_count_paths(sequences, "rest"), "rest")
     return (
         _subsequences(distinct_paths)
         .groupBy("pattern")
