@@ -15,7 +15,8 @@ WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "partitionOverwriteMode": "STATIC",
 }
-_SPARK_OUTPUT = re.compile(r"part-\d+|_SUCCESS$|_temporary$|\w+=")
+# How the names of data files, committer files and partition folders begin.
+_SPARK_OUTPUT = re.compile(r"part-\d|_|\w+=")
 
 
 def shared_folder(spark: SparkSession) -> str:
