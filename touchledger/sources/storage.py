@@ -1,12 +1,14 @@
 """Shared storage: working folders, checkpoints and small marker files on any Hadoop file system."""
 
 import re
-import tempfile
 import uuid
+from typing import Self
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.errors import InputError
+from touchledger.session import settings
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -17,12 +19,18 @@ WRITE_OPTIONS = {
 }
 # How the names of data files, committer files and partition folders begin.
 _SPARK_OUTPUT = re.compile(r"part-\d|_|\w+=")
+# A step whose result is stored has no more use for its shuffle files, and needs no large batches.
+_LEAN_STEP = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session, where everything runs on one machine, may leave the setting unset.
+    Only a local session, where everything runs on one machine, may leave the setting unset. It
+    then works among the session's own files, which Spark removes when the session ends.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
@@ -32,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
     elif not in_use:
         if not context.master.startswith("local"):
             raise InputError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="touchledger-"))
+        context.setCheckpointDir(f"{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -47,6 +55,38 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, so that later scans read only what they need."""
+    location = location or work_folder(rows.sparkSession, "staged")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+
+
+class Scratch:
+    """A new folder in shared storage for the steps of one job, removed when the block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self._folder = work_folder(spark, f"{purpose}-steps")
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute rows that are needed until the end of the block."""
+        with settings(self._spark, _LEAN_STEP):
+            return stage(rows, f"{self._folder}/{uuid.uuid4().hex[:12]}")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute rows that are still needed after the block."""
+        with settings(self._spark, _LEAN_STEP):
+            return stage(rows, work_folder(self._spark, self._purpose))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_failure) -> None:
+        system, path = _resolve(self._spark, self._folder)
+        system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -83,12 +123,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def publish_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small UTF-8 file with :func:`publish_bytes`."""
+    publish_bytes(spark, location, text.encode())
+
+
+def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, path = _resolve(spark, location)
     _, draft = _resolve(spark, f"{location.rpartition('/')[0]}/.{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
