@@ -1,17 +1,47 @@
 """The corpus operators with production settings, as reports over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import os
+from itertools import pairwise
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.llm import simhash, substrings, suffixes, warc
+from touchledger.errors import InputError
+from touchledger.llm import (
+    decontamination,
+    lines,
+    main_text,
+    quality,
+    simhash,
+    substrings,
+    suffixes,
+    toxicity,
+    warc,
+)
+from touchledger.llm.arrays import offsets_of
+from touchledger.llm.bpe import BpeCodec
+from touchledger.llm.documents import chunked_udf
 from touchledger.sources.storage import work_folder
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+TOXIC_FROM = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``pages``, ``benchmark`` and ``labels``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def default_tokenizer() -> str:
+    """The byte-level vocabulary in the local folder that ``TOKENIZER_DIR`` names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise InputError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return f"file://{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_FILE).absolute()}"
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and its group when 2 bits may differ."""
     groups = simhash.near_duplicate_groups(
@@ -35,6 +65,60 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def _id_digests(ids: pa.Array) -> pa.Array:
+    flat = ids.flatten().to_numpy().astype("<u4")
+    spans = pairwise(offsets_of(ids.value_lengths().to_numpy()))
+    return pa.array([hashlib.sha256(flat[low:high]).hexdigest() for low, high in spans])
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    codec = BpeCodec.for_corpus(docs, tokenizer_file or default_tokenizer())
+    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        chunked_udf(_id_digests, "string")("ids").alias("ids_sha256"),
+        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within three edits of an earlier line."""
+    cut = lines.remove_repeated_lines(read_table(spark, data_dir, "documents"), max_edits=3)
+    return cut.select("doc_id", "n_lines", "n_removed", "kept_text")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts, and whether it passes the base rules and resembles its cohort."""
+    return quality.assess_quality(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        *("base_failed", "kept", "distance"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it holds with up to a tenth of the words edited."""
+    marked = decontamination.mark_contaminated(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+    return marked.select("doc_id", "contaminated", "item_ids", "fewest_edits")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of a held-out quarter."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels.where(~_held_out())))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     cut = suffixes.remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=400)
@@ -45,3 +129,12 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, adverts, comments and markup."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = main_text.extract_main_text(pages, main_text.fit_extractor(pages))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
