@@ -4,29 +4,25 @@ from collections.abc import Sequence
 from math import comb
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import ratio, sum_or_zero
-from touchledger.models.newton import ChannelDesign, Loss
+from touchledger.models.newton import ChannelDesign, Loss, SetBatch
 from touchledger.operators.frames import local_frame, stack
 from touchledger.operators.paths import channel_sets
 from touchledger.taxonomy import CHANNELS
 
 OTHER_CHANNELS = "Other"
 
-# One step takes a rate at most this share of the way to zero, where the likelihood has a pole.
-_MAX_SHRINK = 0.99
 
-
-def _log_loss(score: Column) -> Loss:
-    users, converters = F.col("users"), F.col("converters")
-    chance = 1 / (1 + F.exp(-score))
-    softplus = F.greatest(score, F.lit(0.0)) + F.log1p(F.exp(-F.abs(score)))
+def _log_loss(score: np.ndarray, sets: SetBatch) -> Loss:
+    softplus = np.logaddexp(0, score)
+    chance = np.exp(score - softplus)
     return Loss(
-        users * softplus - converters * score,
-        users * chance - converters,
-        users * chance * (1 - chance),
+        sets.users * softplus - sets.converters * score,
+        sets.users * chance - sets.converters,
+        sets.users * chance * (1 - chance),
     )
 
 
@@ -37,84 +33,36 @@ def conversion_odds(log: DataFrame, conversions: DataFrame) -> DataFrame:
     """
     design = ChannelDesign.of(channel_sets(log, conversions))
     users, converters = design.sets.agg(sum_or_zero("users"), sum_or_zero("converters")).first()
-    odds = [None] * (len(design.channels) + 1)
+    odds = np.full(design.size, None)
     if 0 < converters < users:
-        start = np.r_[np.log(converters / (users - converters)), np.zeros(len(design.channels))]
-        fitted = design.minimize(
-            _log_loss, start, 1.0, lambda _, gradient, hessian: -np.linalg.solve(hessian, gradient)
-        )
-        odds = np.exp(fitted).tolist()
-    return local_frame(
-        log.sparkSession,
-        {
-            "channel": design.channels,
-            "users": design.users,
-            "converters": design.converters,
-            "odds_ratio": odds[1:],
-            "baseline_odds": odds[:1] * len(design.channels),
-        },
-        "channel string, users bigint, converters bigint, odds_ratio double, baseline_odds double",
-    )
+        start = np.r_[np.log(converters / (users - converters)), np.zeros(design.size - 1)]
+        odds = np.exp(design.minimize(_log_loss, start, ridge=1.0))
+    return design.with_values(odds_ratio=odds, baseline_odds=np.full(design.size, odds[0]))
 
 
-def _rate_loss(score: Column) -> Loss:
-    converters = F.col("converters")
-    others = F.col("users") - converters
-    chance = -F.expm1(-F.greatest(score, F.lit(1e-100)))
+def _rate_loss(score: np.ndarray, sets: SetBatch) -> Loss:
+    others = sets.users - sets.converters
+    chance = -np.expm1(-np.maximum(score, 1e-100))
     odds_against = (1 - chance) / chance
     return Loss(
-        others * score - converters * F.log(chance),
-        others - converters * odds_against,
-        converters * odds_against / chance,
+        others * score - sets.converters * np.log(chance),
+        others - sets.converters * odds_against,
+        sets.converters * odds_against / chance,
     )
 
 
-def _bounded_step(gradient: np.ndarray, hessian: np.ndarray, floor: np.ndarray) -> np.ndarray:
-    """The Newton step that stays at or above a non-positive floor, by the active-set method."""
-    step = np.zeros_like(gradient)
-    free = np.ones(len(step), dtype=bool)
-    for _ in range(4 * len(step)):
-        slope, move = gradient + hessian @ step, np.zeros_like(step)
-        move[free] = -np.linalg.solve(hessian[np.ix_(free, free)], slope[free])
-        room = np.divide(floor - step, move, out=np.full_like(step, np.inf), where=move < 0)
-        step += min(room.min(), 1) * move
-        if room.min() < 1:
-            free[room.argmin()] = False
-            continue
-        pressure = np.where(free, 0, gradient + hessian @ step)
-        if pressure.min() >= 0:
-            break
-        free[pressure.argmin()] = True
-    return step
-
-
-def _rate_step(rates: np.ndarray, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
-    """Keep the intercept at zero and every rate positive."""
-    return np.r_[0.0, _bounded_step(gradient[1:], hessian[1:, 1:], -_MAX_SHRINK * rates[1:])]
-
-
 def data_driven_credit(log: DataFrame, conversions: DataFrame) -> DataFrame:
     """Each channel's learned ``rate``, and the conversions it earns in proportion to that rate.
 
     A path converts with probability ``1 - exp(-s)``, where ``s`` adds the rates of its channels.
     """
     design = ChannelDesign.of(channel_sets(log.where(F.isnotnull("channel")), conversions))
-    start = np.r_[0.0, (design.converters + 0.5) / (design.users + 1) / 3]
-    rates = design.minimize(_rate_loss, start, 2.0, _rate_step)
-
-    members = design.sets.select(
-        "users",
-        "converters",
-        design.score(rates).alias("total_rate"),
-        F.posexplode("channels").alias("place", "channel"),
-        "features",
-    ).withColumn("rate", F.get(F.lit(rates), F.get("features", F.col("place") + 1)))
-    credit = F.col("converters") * ratio("rate", "total_rate")
-    return members.groupBy("channel").agg(
-        F.sum("users").alias("users"),
-        F.max("rate").alias("rate"),
-        sum_or_zero(credit).alias("attributed_conversions"),
-    )
+    users = design.total(lambda sets: sets.per_feature(sets.users))
+    converters = design.total(lambda sets: sets.per_feature(sets.converters))
+    start = np.r_[0.0, ((converters + 0.5) / (users + 1) / 3)[1:]]
+    rates = design.minimize(_rate_loss, start, ridge=2.0, positive=True)
+    credit = design.total(lambda sets: sets.per_feature(sets.converters / sets.per_set(rates)))
+    return design.with_values(rate=rates, attributed_conversions=rates * credit).drop("converters")
 
 
 def shapley_values(

@@ -1,23 +1,19 @@
 """First-order Markov chains over user paths, each of which ends as won or lost."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.numbers import sum_or_zero
-from touchledger.models.newton import MAX_CHANNELS
-from touchledger.operators.frames import collect_summary, local_frame, stack, summary_limit
+from touchledger.functions.numbers import ratio, sum_or_zero
+from touchledger.models.absorption import BLOCK_STATES, expected_totals
 from touchledger.operators.journeys import of_touch
 from touchledger.operators.paths import user_paths
+from touchledger.operators.ranking import number_rows
 from touchledger.operators.timeline import NEAREST, later
 from touchledger.sources.storage import materialize
 
-_TOLERANCE = 1e-13
-_KRYLOV_SIZE = 60
-_MAX_RESTARTS = 200
-_SWEEPS_PER_CHECKPOINT = 6
+_PANEL_COLUMNS = 256
 
 
 def step_counts(log: DataFrame, conversions: DataFrame, state: Sequence[str]) -> DataFrame:
@@ -36,156 +32,75 @@ def step_counts(log: DataFrame, conversions: DataFrame, state: Sequence[str]) ->
     )
 
 
-def _states(steps: DataFrame) -> DataFrame:
-    return steps.groupBy(F.col("source").alias("state")).agg(
+def _chain(
+    log: DataFrame, conversions: DataFrame, state: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The states, with an ``id`` from 0 for the busiest, and the moves between those ids."""
+    steps = materialize(step_counts(log, conversions, state))
+    totals = steps.groupBy(F.col("source").alias("state")).agg(
         F.sum("steps").alias("touches"),
         F.sum("starts").alias("starts"),
         F.sum("wins").alias("wins"),
     )
+    states = materialize(number_rows(totals, "id", [F.desc("touches"), "state"], start=0))
+    moves = (
+        steps.join(states.select("state", "id", "touches").toDF("source", "a", "touches"), "source")
+        .join(states.select("state", "id").toDF("target", "b"), "target")
+        .select("a", "b", F.col("steps") / F.col("touches"))
+    )
+    return states, materialize(moves.toDF("source", "target", "share"))
 
 
-def removal_effects(log: DataFrame, conversions: DataFrame) -> DataFrame:
-    """The share of the chance to convert that is lost without each channel, and its credit.
-
-    Removing a channel loses exactly the wins that pass through it: the chance of ever visiting it
-    times the chance of winning from there. One inverse of the chain gives both for every channel.
-    """
-    steps = materialize(step_counts(log, conversions, ["channel"]))
-    states = collect_summary(_states(steps), "channels", MAX_CHANNELS)
-    channels = [state["channel"] for state in states["state"].to_pylist()]
-    touches, starts, wins = (states[name].to_numpy() for name in ("touches", "starts", "wins"))
-
-    index = {channel: place for place, channel in enumerate(channels)}
-    moves = np.zeros((len(channels), len(channels)))
-    between = steps.where(F.isnotnull("target")).select("source", "target", "steps")
-    for step in collect_summary(between, "kinds of step between channels").to_pylist():
-        moves[index[step["source"]["channel"]], index[step["target"]["channel"]]] = step["steps"]
-
-    base = wins.sum() / max(starts.sum(), 1)
-    effects = credits = [None] * len(channels)
-    if base > 0:
-        visits = np.linalg.inv(np.eye(len(channels)) - moves / touches[:, None])
-        ever_visited = (starts / starts.sum()) @ visits / visits.diagonal()
-        effects = ever_visited * (visits @ (wins / touches)) / base
-        credits = wins.sum() * effects / effects.sum()
-    return local_frame(
-        log.sparkSession,
-        {
-            "channel": channels,
-            "base_probability": np.full(len(channels), base),
-            "removal_effect": effects,
-            "attributed_conversions": credits,
-        },
-        "channel string, base_probability double, removal_effect double, "
-        "attributed_conversions double",
-    )
+def _wins_and_touches(states: DataFrame) -> DataFrame:
+    """Rewards that add up to the chance of winning and to the length of a path, as panel 0."""
+    values = F.array(F.col("wins") / F.col("touches"), F.lit(1.0))
+    return states.select("id", F.lit(0).cast("bigint").alias("panel"), values.alias("values"))
 
 
-def _gmres(apply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray) -> np.ndarray | None:
-    """Solve ``apply(x) = wanted`` by restarted GMRES (Saad and Schultz, 1986).
+def removal_effects(
+    log: DataFrame, conversions: DataFrame, block_states: int = BLOCK_STATES
+) -> DataFrame:
+    """The share of the chance to convert that is lost without each channel, and its credit.
 
-    It needs few steps even where a shared device keeps to a loop of its own, on which looking one
-    step ahead at a time would take as many steps as the device has touches. None if it stalls.
+    Removing a channel loses exactly the wins that pass through it: the paths that ever reach it
+    times the chance of winning from there. Those paths are its touches divided by the visits that a
+    path from the channel pays to it, which takes one column of rewards per channel.
     """
-    solution = np.zeros_like(wanted)
-    for _ in range(_MAX_RESTARTS):
-        residual = wanted - apply(solution)
-        if np.abs(residual).max(initial=0) <= _TOLERANCE * np.abs(solution).max(initial=1):
-            return solution
-        size = min(_KRYLOV_SIZE, len(wanted))
-        basis = np.zeros((size + 1, len(wanted)))
-        projected = np.zeros((size + 1, size))
-        basis[0] = residual / np.linalg.norm(residual)
-        for column in range(size):
-            image = apply(basis[column])
-            for row in range(column + 1):
-                projected[row, column] = basis[row] @ image
-                image -= projected[row, column] * basis[row]
-            length = projected[column + 1, column] = np.linalg.norm(image)
-            if length < _TOLERANCE:
-                break
-            basis[column + 1] = image / length
-        target = np.r_[np.linalg.norm(residual), np.zeros(size)]
-        solution += np.linalg.lstsq(projected, target)[0] @ basis[:size]
-    return None
-
-
-def _absorb_in_memory(states: DataFrame, moves: DataFrame) -> DataFrame | None:
-    """Solve a chain whose number of moves was checked against the summary limit."""
-    known = states.select("id", "touches", "wins").toArrow().sort_by("id")
-    ids, touches, wins = (column.to_numpy() for column in known.columns)
-    source, target, steps = (column.to_numpy() for column in moves.toArrow().columns)
-    source, target = np.searchsorted(ids, source), np.searchsorted(ids, target)
-    exits = touches - np.bincount(source, steps, len(ids))
-
-    def apply(values: np.ndarray) -> np.ndarray:
-        # Differences keep their precision in chains that are seldom left.
-        drift = np.bincount(source, steps * (values[source] - values[target]), len(ids))
-        return (exits * values + drift) / touches
-
-    chance, length = _gmres(apply, wins / touches), _gmres(apply, np.ones(len(ids)))
-    if chance is None or length is None:
-        return None
-    columns = {"id": ids, "chance": chance.clip(0, 1), "length": length}
-    return local_frame(states.sparkSession, columns, "id bigint, chance double, length double")
-
-
-def _absorb_by_sweeps(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Solve a chain of any size by looking one step further ahead with each join.
-
-    Self-steps are summed in closed form. ``unsettled``, the chance that a path outlasts the steps
-    looked at, bounds the error that remains.
-    """
-    is_loop = F.col("id") == F.col("target")
-    loops = moves.where(is_loop).select("id", F.col("steps").alias("loops"))
-    leaving = states.join(loops, "id", "left").withColumn(
-        "leaving", F.col("touches") - F.zeroifnull("loops")
-    )
-    own = materialize(
-        leaving.select(
-            "id",
-            (F.col("wins") / F.col("leaving")).alias("chance"),
-            (F.col("touches") / F.col("leaving")).alias("length"),
-        )
+    states, moves = _chain(log, conversions, ["channel"])
+    channels, paths, wins = states.agg(F.count("*"), F.sum("starts"), sum_or_zero("wins")).first()
+    width = min(channels + 1, _PANEL_COLUMNS)
+    own_column = F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)), lambda n: (n == F.col("id") % width).cast("double")
     )
-    onward = materialize(
-        moves.where(~is_loop)
-        .join(leaving.select("id", "leaving"), "id")
-        .select("id", "target", (F.col("steps") / F.col("leaving")).alias("share"))
+    visits = states.select("id", F.floor(F.col("id") / width) + 1, own_column)
+    rewards, panels = _wins_and_touches(states).union(visits), channels // width + 2
+    solved = expected_totals(moves, rewards, panels, block_states)
+
+    is_chance, values = F.col("panel") == 0, F.col("values")
+    chance = F.max(F.when(is_chance, values[0]))
+    returns = F.max(F.when(~is_chance, values[(F.col("id") % width).cast("int")]))
+    per_touch = solved.groupBy("id").agg((chance / returns).alias("lost"))
+    lost = states.join(per_touch, "id").withColumn("lost", F.col("lost") * F.col("touches"))
+    return lost.select(
+        "state.channel",
+        F.lit(wins / (paths or 1)).alias("base_probability"),
+        ratio("lost", F.lit(wins)).alias("removal_effect"),
+        (wins * ratio("lost", lost.agg(F.sum("lost")).scalar())).alias("attributed_conversions"),
     )
-    names = ("chance", "length", "unsettled")
-    values = own.withColumn("unsettled", F.lit(1.0))
-    while values.agg(F.zeroifnull(F.max("unsettled") * F.max("length"))).first()[0] > 1e-11:
-        for _ in range(_SWEEPS_PER_CHECKPOINT):
-            ahead = onward.join(values.withColumnRenamed("id", "target"), "target").select(
-                "id", *((F.col("share") * F.col(name)).alias(name) for name in names)
-            )
-            sums = (sum_or_zero(name).alias(name) for name in names)
-            values = stack([ahead, own]).groupBy("id").agg(*sums)
-        values = materialize(values)
-    return values
 
 
 def conversion_outlook(
-    log: DataFrame, conversions: DataFrame, state: Sequence[str] = ("channel", "campaign")
+    log: DataFrame,
+    conversions: DataFrame,
+    state: Sequence[str] = ("channel", "campaign"),
+    block_states: int = BLOCK_STATES,
 ) -> DataFrame:
     """For each state, the chance of going on to convert and the touches expected until the end."""
-    steps = materialize(step_counts(log, conversions, state))
-    states = materialize(_states(steps).withColumn("id", F.monotonically_increasing_id()))
-    ids = states.select("state", "id")
-    moves = (
-        steps.join(ids.toDF("source", "id"), "source")
-        .join(ids.toDF("target", "target_id"), "target")
-        .select("id", F.col("target_id").alias("target"), "steps")
-    )
-    solved = None
-    if steps.count() <= summary_limit(log.sparkSession):
-        solved = _absorb_in_memory(states, moves)
-    if solved is None:
-        solved = _absorb_by_sweeps(states, materialize(moves))
+    states, moves = _chain(log, conversions, state)
+    solved = expected_totals(moves, _wins_and_touches(states), block_states=block_states)
     return states.join(solved, "id").select(
         "state.*",
         "touches",
-        F.col("chance").alias("conversion_probability"),
-        F.col("length").alias("expected_touches"),
+        F.least(F.abs(F.col("values")[0]), F.lit(1.0)).alias("conversion_probability"),
+        F.col("values")[1].alias("expected_touches"),
     )

@@ -1,70 +1,93 @@
-"""Media-mix regression: daily revenue explained by daily spend, without any touch data."""
+"""Media-mix regression: daily revenue explained by daily spend, without any touch data.
+
+Each channel's daily stock stays on the cluster as one row. The ridge regression is solved in its
+dual form, for one residual per day, so the calendar bounds what is fetched however many channels
+there are.
+"""
+
+from collections.abc import Iterator
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import sum_or_zero
-from touchledger.operators.frames import collect_summary, local_frame
+from touchledger.models.algebra import conjugate_gradient, sum_vectors
 from touchledger.operators.profiling import daily_conversions
+from touchledger.sources.storage import materialize
+from touchledger.workers import Batches, Columns, map_batches
 
 CARRY_OVER = 0.5
 
-_SCHEMA = "channel string, total_spend double, revenue_per_dollar double, r_squared double"
+_TOLERANCE = 1e-14
+_STOCKS = "channel string, total_spend double, spread double, stock array<double>"
+
+
+def _without_weekday_means(series: np.ndarray) -> np.ndarray:
+    """Taking out these means is the same as fitting one intercept per weekday."""
+    weekdays = np.arange(len(series)) % 7
+    return series - (np.bincount(weekdays, series) / np.bincount(weekdays))[weekdays]
+
 
+def _stocks(batches: Batches, days: int, carry_over: float) -> Iterator[Columns]:
+    """Each channel's ``stock`` divided by its ``spread``; all zero if it is constant."""
+    for batch in batches:
+        spreads, stocks = [], []
+        for spent in batch["spent"]:
+            on, amounts = (field.to_numpy() for field in spent.values.flatten())
+            daily = np.bincount(on, amounts, days)
+            stock = np.array([*accumulate(daily, lambda kept, new: carry_over * kept + new)])
+            spreads.append(stock.std() if np.ptp(stock) else np.inf)
+            stocks.append(_without_weekday_means(stock) / spreads[-1])
+        totals = {name: batch[name] for name in ("channel", "total_spend")}
+        yield totals | {"spread": spreads, "stock": stocks}
 
-def _stocks(spend: pd.DataFrame, carry_over: float) -> pd.DataFrame:
-    """Each day's spend plus the share of the previous day's stock that carries over."""
-    stocks = spend.to_numpy(copy=True)
-    for day in range(1, len(stocks)):
-        stocks[day] += carry_over * stocks[day - 1]
-    return pd.DataFrame(stocks, spend.index, spend.columns)
 
+def _daily_revenue(conversions: DataFrame, first: int, days: int) -> np.ndarray:
+    day = F.unix_date("date") - first
+    earned = daily_conversions(conversions).where(day.between(0, days - 1))
+    on, amounts = earned.select(day, F.col("revenue").cast("double")).toArrow().columns
+    return np.bincount(on.to_numpy(), amounts.to_numpy(), days).astype(float)
 
-def _fit(stocks: pd.DataFrame, revenue: pd.Series) -> tuple[pd.Series, float | None]:
-    """Ridge coefficients on standardized stocks with free weekday intercepts, and R squared."""
-    varying = stocks.loc[:, stocks.max() > stocks.min()]
-    spread = varying.std(ddof=0)
-    weekday = stocks.index % 7
-    # Taking out the weekday means is the same as fitting one intercept per weekday.
-    x = ((varying - varying.groupby(weekday).transform("mean")) / spread).to_numpy(dtype=float)
-    y = (revenue - revenue.groupby(weekday).transform("mean")).to_numpy()
-    weights = np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ y)
-    r_squared = None
-    if revenue.max() > revenue.min():
-        r_squared = 1 - ((y - x @ weights) ** 2).sum() / ((revenue - revenue.mean()) ** 2).sum()
-    return (weights / spread).reindex(stocks.columns, fill_value=0.0), r_squared
+
+def _fitted(batch: pa.RecordBatch, residuals: np.ndarray) -> np.ndarray:
+    stocks = batch["stock"].flatten().to_numpy().reshape(-1, len(residuals))
+    return stocks @ residuals @ stocks
 
 
 def media_mix(
     conversions: DataFrame, ad_days: DataFrame, carry_over: float = CARRY_OVER
 ) -> DataFrame:
-    """Each paid channel's long-run ``revenue_per_dollar``, carry-over included.
-
-    Spark reduces both inputs to daily totals; the regression sees one row per day.
-    """
-    daily_spend = (
-        ad_days.groupBy(F.unix_date("spend_date").alias("day"), "channel")
-        .agg(sum_or_zero("spend").cast("double").alias("spend"))
+    """Each paid channel's long-run ``revenue_per_dollar``, carry-over included."""
+    spent = materialize(
+        ad_days.groupBy(F.unix_date("spend_date").alias("day"), "channel").agg(
+            sum_or_zero("spend").alias("spend")
+        )
+    )
+    first, last = spent.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
+    days = last - first + 1
+    entry = F.struct(F.col("day") - first, F.col("spend").cast("double"))
+    channels = spent.dropna().groupBy("channel")
+    channels = channels.agg(
+        F.sum("spend").cast("double").alias("total_spend"), F.collect_list(entry).alias("spent")
     )
-    daily_revenue = daily_conversions(conversions).select(
-        F.unix_date("date").alias("day"), F.col("revenue").cast("double")
+    standardize = partial(_stocks, days=days, carry_over=carry_over)
+    stocks = materialize(map_batches(channels, standardize, _STOCKS))
+
+    def explained(residuals: np.ndarray) -> np.ndarray:
+        return residuals + sum_vectors(stocks, partial(_fitted, residuals=residuals), days)
+
+    revenue = _daily_revenue(conversions, first, days)
+    residuals = conjugate_gradient(explained, _without_weekday_means(revenue), _TOLERANCE)
+    r_squared = float(1 - np.mean(residuals**2) / revenue.var()) if np.ptp(revenue) else None
+    products = F.zip_with("stock", F.lit(residuals), lambda stock, residual: stock * residual)
+    weight = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return stocks.select(
+        "channel",
+        "total_spend",
+        (weight / F.col("spread") / (1 - carry_over)).alias("revenue_per_dollar"),
+        F.lit(r_squared).cast("double").alias("r_squared"),
     )
-    spent = collect_summary(daily_spend, "days of channel spend").to_pandas()
-    if spent["channel"].isna().all():
-        return conversions.sparkSession.createDataFrame([], _SCHEMA)
-    earned = collect_summary(daily_revenue, "days of revenue").to_pandas()
-
-    days = pd.RangeIndex(spent["day"].min(), spent["day"].max() + 1)
-    spend = spent.dropna().pivot(index="day", columns="channel", values="spend")
-    spend = spend.reindex(days).fillna(0.0)
-    revenue = earned.set_index("day")["revenue"].reindex(days, fill_value=0.0)
-    coefficients, r_squared = _fit(_stocks(spend, carry_over), revenue)
-    columns = {
-        "channel": spend.columns.to_list(),
-        "total_spend": spend.sum().round(2).to_numpy(),
-        "revenue_per_dollar": coefficients.to_numpy(dtype=float) / (1 - carry_over),
-        "r_squared": [r_squared] * len(coefficients),
-    }
-    return local_frame(conversions.sparkSession, columns, _SCHEMA)

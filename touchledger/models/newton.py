@@ -1,124 +1,176 @@
 """Newton's method for models in which a path's score is the sum of its channels' coefficients.
 
-Spark aggregates the loss, gradient and Hessian over the distinct channel sets; only those sums, one
-per pair of channels, leave the cluster.
+Channels are free text, so there can be any number of them and the Hessian is never formed. Each
+step is solved by conjugate gradients, with Spark summing Hessian-vector products over the distinct
+channel sets. The Hessian's corner for the commonest channels serves as preconditioner, which leaves
+only the rare ones to iterate on.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.operators.frames import collect_summary
+from touchledger.models.algebra import conjugate_gradient, sum_vectors
+from touchledger.operators.frames import local_frame
+from touchledger.operators.ranking import number_rows
+from touchledger.operators.skew import lookup_join
 from touchledger.sources.storage import materialize
 
-# Models with one coefficient per channel solve a dense system of this many unknowns at most.
-MAX_CHANNELS = 2000
-
+_CORNER = 128
 _TOLERANCE = 1e-7
+_STEP_TOLERANCE = 1e-3
 _MAX_STEPS = 200
+# One step takes a positive coefficient at most this share of the way to zero.
+_MAX_SHRINK = 0.99
 
 
 class Loss(NamedTuple):
-    """A channel set's loss and its first two derivatives by the score."""
+    """Each channel set's loss and its first two derivatives by the score."""
+
+    value: np.ndarray
+    slope: np.ndarray
+    curvature: np.ndarray
+
+
+class SetBatch:
+    """Some channel sets as a sparse 0/1 matrix, with their ``users`` and ``converters``."""
+
+    def __init__(self, batch: pa.RecordBatch, size: int):
+        self.users, self.converters = batch["users"].to_numpy(), batch["converters"].to_numpy()
+        self._sets = batch["features"].value_parent_indices().to_numpy()
+        self._features, self._size = batch["features"].flatten().to_numpy(), size
+
+    def per_set(self, coefficients: np.ndarray) -> np.ndarray:
+        """The sum of each set's coefficients."""
+        return np.bincount(self._sets, coefficients[self._features], len(self.users))
 
-    value: Column
-    slope: Column
-    curvature: Column
+    def per_feature(self, amounts: np.ndarray) -> np.ndarray:
+        """For each feature, the sum of the amounts of the sets that hold it."""
+        return np.bincount(self._features, amounts[self._sets], self._size)
 
+    def corner(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """For each pair of the first features, the sum of the weights of the sets that hold both."""
+        held, common = np.zeros((len(weights), width)), self._features < width
+        held[self._sets[common], self._features[common]] = 1
+        return held.T * weights @ held
+
+
+LossFunction = Callable[[np.ndarray, SetBatch], Loss]
+
+
+class _Expansion(NamedTuple):
+    """The objective and its gradient, with the diagonal and the leading corner of its Hessian."""
 
-class _Quadratic(NamedTuple):
     value: float
     gradient: np.ndarray
-    hessian: np.ndarray
+    diagonal: np.ndarray
+    corner: np.ndarray
+
+    def solve_roughly(self, wanted: np.ndarray, free: np.ndarray) -> np.ndarray:
+        guess, common = wanted / np.where(free, self.diagonal, 1), np.flatnonzero(free[:_CORNER])
+        guess[common] = np.linalg.solve(self.corner[np.ix_(common, common)], wanted[common])
+        return guess
 
 
 @dataclass(frozen=True)
 class ChannelDesign:
-    """Channel sets as ``features``: 0 for the intercept, then 1 and up for ``channels``."""
+    """Channel sets as ``features``: 0 for the intercept, then the ``channels``, commonest first."""
 
     sets: DataFrame
-    channels: list[str]
-    users: np.ndarray
-    converters: np.ndarray
+    channels: DataFrame
+    size: int
 
     @classmethod
     def of(cls, channel_sets: DataFrame) -> Self:
         """Index the result of :func:`touchledger.operators.paths.channel_sets`."""
-        sets = materialize(channel_sets)
-        audiences = (
-            sets.select(F.explode("channels").alias("channel"), "users", "converters")
-            .groupBy("channel")
-            .agg(F.sum("users").alias("users"), F.sum("converters").alias("converters"))
-        )
-        known = collect_summary(audiences, "channels", MAX_CHANNELS).sort_by("channel")
-        channels = known["channel"].to_pylist()
-        names = F.lit(channels).cast("array<string>")
-        indexes = F.transform("channels", lambda name: F.array_position(names, name).cast("int"))
-        return cls(
-            sets.withColumn("features", F.array_prepend(indexes, 0)),
-            channels,
-            known["users"].to_numpy(),
-            known["converters"].to_numpy(),
-        )
-
-    @staticmethod
-    def score(coefficients: np.ndarray) -> Column:
-        """The sum of the coefficients of a set's features."""
-        values = F.lit(coefficients)
-        return F.aggregate("features", F.lit(0.0), lambda total, i: total + F.get(values, i))
-
-    def _expand(self, loss: Callable[[Column], Loss], coefficients: np.ndarray) -> _Quadratic:
-        terms = loss(F.col("score"))._asdict()
-        cells = (
-            self.sets.withColumn("score", self.score(coefficients))
-            .select("features", *(term.alias(name) for name, term in terms.items()))
-            .withColumn("row", F.explode("features"))
-            .withColumn("column", F.explode("features"))
-            .groupBy("row", "column")
-            .agg(*(F.sum(name).alias(name) for name in Loss._fields))
-            .toArrow()
-        )
-        sums = {name: np.zeros((len(coefficients),) * 2) for name in Loss._fields}
-        for name, matrix in sums.items():
-            matrix[cells["row"].to_numpy(), cells["column"].to_numpy()] = cells[name].to_numpy()
-        # Every set holds feature 0, so its row has the sums over all sets.
-        return _Quadratic(sums["value"][0, 0], sums["slope"][0], sums["curvature"])
+        sets = materialize(channel_sets.withColumn("set", F.monotonically_increasing_id()))
+        members = sets.withColumn("channel", F.explode_outer("channels")).drop("channels")
+        audiences = members.dropna().groupBy("channel")
+        audiences = audiences.agg(*(F.sum(name).alias(name) for name in ("users", "converters")))
+        channels = materialize(number_rows(audiences, "feature", [F.desc("users"), "channel"]))
+        indexed = lookup_join(members, channels.select("channel", "feature"), "channel", "left")
+        features = F.array_prepend(F.collect_list("feature"), 0).alias("features")
+        sets = indexed.groupBy("set", "users", "converters").agg(features)
+        return cls(materialize(sets), channels, channels.count() + 1)
+
+    def total(self, vector_of: Callable[[SetBatch], np.ndarray], length: int = 0) -> np.ndarray:
+        """The sum over all sets of a vector, by default of one number per feature."""
+        size = self.size
+        return sum_vectors(self.sets, lambda batch: vector_of(SetBatch(batch, size)), length or size)
+
+    def with_values(self, **values: np.ndarray) -> DataFrame:
+        """Each channel's ``users`` and ``converters``, and its entry in each vector of values."""
+        columns = {"feature": np.arange(self.size), **values}
+        schema = ", ".join(["feature bigint", *(f"{name} double" for name in values)])
+        per_feature = local_frame(self.sets.sparkSession, columns, schema)
+        return self.channels.join(per_feature, "feature").drop("feature")
 
     def minimize(
-        self,
-        loss: Callable[[Column], Loss],
-        start: np.ndarray,
-        ridge: float,
-        choose_step: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
+        self, loss: LossFunction, start: np.ndarray, ridge: float, positive: bool = False
     ) -> np.ndarray:
         """Minimize the summed loss plus ``ridge / 2`` times the squared channel coefficients.
 
-        ``choose_step`` maps the coefficients, gradient and Hessian to a step, which is halved
-        until it lowers the objective.
+        With ``positive``, the intercept stays as it is and the coefficients stay above zero. A step
+        is halved until it lowers the objective.
         """
-        penalty = np.r_[0.0, np.full(len(self.channels), ridge)]
-
-        def objective(point: np.ndarray) -> _Quadratic:
-            value, gradient, hessian = self._expand(loss, point)
-            return _Quadratic(
-                value + penalty @ point**2 / 2,
-                gradient + penalty * point,
-                hessian + np.diag(penalty),
-            )
-
-        point, here = start, objective(start)
-        step = choose_step(point, here.gradient, here.hessian)
+        penalty = np.r_[0.0, np.full(self.size - 1, ridge)]
+        point, here, step = start, self._expand(loss, start, penalty), None
         for _ in range(_MAX_STEPS):
-            if np.abs(step).max() < _TOLERANCE:
-                return point + step
-            there = objective(point + step)
+            if step is None:
+                step = self._newton_step(loss, point, penalty, here, positive)
+            moved = point + (np.maximum(step, -_MAX_SHRINK * point) if positive else step)
+            if np.abs(moved - point).max() < _TOLERANCE:
+                return moved
+            there = self._expand(loss, moved, penalty)
             if there.value <= here.value + 1e-12 * abs(here.value):
-                point, here = point + step, there
-                step = choose_step(point, here.gradient, here.hessian)
+                point, here, step = moved, there, None
             else:
                 step = step / 2
         raise ArithmeticError(f"the fit did not converge in {_MAX_STEPS} steps")
+
+    def _expand(self, loss: LossFunction, point: np.ndarray, penalty: np.ndarray) -> _Expansion:
+        size, width = self.size, min(self.size, _CORNER)
+
+        def sums(sets: SetBatch) -> np.ndarray:
+            value, slope, curvature = loss(sets.per_set(point), sets)
+            corner = sets.corner(curvature, width).ravel()
+            return np.r_[value.sum(), sets.per_feature(slope), sets.per_feature(curvature), corner]
+
+        totals = self.total(sums, 1 + 2 * size + width**2)
+        (value,), gradient, diagonal, corner = np.split(totals, [1, 1 + size, 1 + 2 * size])
+        return _Expansion(
+            value + penalty @ point**2 / 2,
+            gradient + penalty * point,
+            diagonal + penalty,
+            corner.reshape(width, width) + np.diag(penalty[:width]),
+        )
+
+    def _newton_step(
+        self,
+        loss: LossFunction,
+        point: np.ndarray,
+        penalty: np.ndarray,
+        here: _Expansion,
+        positive: bool,
+    ) -> np.ndarray:
+        """Coefficients that their own slope would take to zero head there; the rest are solved for."""
+        is_channel = np.arange(self.size) > 0
+        falling = positive & is_channel & (here.gradient >= point * here.diagonal)
+        free = ~falling & (is_channel | (not positive))
+
+        def hessian_times(vector: np.ndarray) -> np.ndarray:
+            def product(sets: SetBatch) -> np.ndarray:
+                curvature = loss(sets.per_set(point), sets).curvature
+                return sets.per_feature(curvature * sets.per_set(vector))
+
+            return (self.total(product) + penalty * vector) * free
+
+        guess = partial(here.solve_roughly, free=free)
+        step = conjugate_gradient(hessian_times, -here.gradient * free, _STEP_TOLERANCE, guess)
+        return step - point * falling

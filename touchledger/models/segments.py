@@ -5,20 +5,21 @@ layout of the input. This one starts from the obvious segmentation, by top chann
 repeatable and never worse than that segmentation.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.models.newton import MAX_CHANNELS
 from touchledger.operators.cleaning import touch_histories
-from touchledger.operators.frames import collect_summary
+from touchledger.operators.ranking import number_rows
+from touchledger.operators.skew import lookup_join
 from touchledger.sources.storage import materialize
+from touchledger.workers import ship_library
 
 SEGMENTS = 5
 
-_MAX_ITERATIONS = 20
-_MIN_MOVE = 0.01
-
 
 def channel_mixes(log: DataFrame) -> DataFrame:
     """Each user's ``touches``, ``top_channel`` and ``mix``, a sorted array of channel and share."""
@@ -41,26 +42,47 @@ def channel_mixes(log: DataFrame) -> DataFrame:
     return users.withColumn("mix", F.transform("mix", as_share))
 
 
-def _assign(centers: np.ndarray) -> Column:
-    """The number of the center nearest to a mix; the lowest of several."""
+@dataclass(frozen=True)
+class _Centers:
+    """Each segment's mean share of each channel, by the channel's ``place``."""
 
-    def remoteness(center: Column, norm: Column) -> Column:
-        return F.aggregate(
-            "parts", norm, lambda sum_, part: sum_ - 2 * part["share"] * center[part["place"]]
-        )
+    means: np.ndarray
+
+    def _squared_distances(self, parts: pa.Array) -> np.ndarray:
+        """From each mix (columns) to each center (rows), looking at the mix's own channels only."""
+        mixes = parts.value_parent_indices().to_numpy()
+        places, shares = (field.to_numpy() for field in parts.flatten().flatten())
+        distances = []
+        for center in self.means:
+            terms = (shares - center[places]) ** 2, center[places] ** 2, center[places] > 0
+            within, met, count = (np.bincount(mixes, term, len(parts)) for term in terms)
+            beyond = np.maximum(center @ center - met, 0) * (count < np.count_nonzero(center))
+            distances.append(within + beyond)
+        return np.array(distances)
+
+    def nearest(self) -> Column:
+        """The segment whose center is nearest to a mix's ``parts``; the lowest of several."""
+
+        def choose(parts: pa.Array) -> pa.Array:
+            return pa.array(self._squared_distances(parts).argmin(axis=0))
+
+        return F.arrow_udf(choose, "bigint")("parts")
+
+    def distance(self) -> Column:
+        """The distance from a mix's ``parts`` to the center of its ``segment``."""
 
-    table = F.array(*map(F.lit, centers))
-    scores = F.zip_with(table, F.lit((centers**2).sum(axis=1)), remoteness)
-    ranked = F.transform(scores, lambda score, place: F.struct(score, place.alias("segment")))
-    return F.array_min(ranked)["segment"]
+        def measure(parts: pa.Array, segments: pa.Array) -> pa.Array:
+            squares = self._squared_distances(parts)[segments.to_numpy(), np.arange(len(parts))]
+            return pa.array(np.sqrt(squares))
 
+        return F.arrow_udf(measure, "double")("parts", "segment")
 
-def _segment_means(mixes: DataFrame, segment: Column, shape: tuple[int, int]) -> np.ndarray:
+
+def _segment_means(assigned: DataFrame, shape: tuple[int, int]) -> _Centers:
     """Each segment's mean mix, zero if it is empty. Decimal sums don't depend on row order."""
     weighted = (F.col("share") * F.col("users")).cast("decimal(28,12)")
     cells = (
-        mixes.select(segment.alias("segment"), "users", "parts")
-        .select("segment", "users", F.inline("parts"))
+        assigned.select("segment", "users", F.inline("parts"))
         .groupBy("segment", "place")
         .agg(F.sum(weighted).cast("double"))
         .toArrow()
@@ -68,45 +90,44 @@ def _segment_means(mixes: DataFrame, segment: Column, shape: tuple[int, int]) ->
     segments, places, totals = (column.to_numpy() for column in cells.columns)
     sums = np.zeros(shape)
     sums[segments, places] = totals
-    return sums / np.maximum(sums.sum(axis=1, keepdims=True).round(), 1)
-
-
-def segment_users(log: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each user's ``segment`` from 0 and the ``distance`` from their mix to its mean mix."""
-    users = materialize(channel_mixes(log))
-    leads = (
-        users.select("top_channel", F.inline("mix"))
-        .groupBy("channel")
-        .agg(F.count_if(F.col("channel") == F.col("top_channel")).alias("led"))
+    return _Centers(sums / np.maximum(sums.sum(axis=1, keepdims=True).round(), 1))
+
+
+def _distinct_mixes(users: DataFrame) -> tuple[DataFrame, int]:
+    """Each ``mix`` with its ``users``, its ``parts`` by place and its ``lead``; and the channels.
+
+    Channels are placed by the number of users whose top channel they are.
+    """
+    mixes = users.groupBy("mix", "top_channel").agg(F.count("*").alias("users"))
+    mixes = materialize(mixes.withColumn("id", F.monotonically_increasing_id()))
+    parts = mixes.select("id", "top_channel", "users", F.inline("mix"))
+    leads = F.col("channel") == F.col("top_channel")
+    led = parts.groupBy("channel").agg(F.sum(F.when(leads, F.col("users"))).alias("led"))
+    places = materialize(number_rows(led, "place", [F.desc("led"), "channel"], start=0))
+    placed = lookup_join(parts, places, "channel").groupBy("id")
+    placed = placed.agg(
+        F.sort_array(F.collect_list(F.struct("place", "share"))).alias("parts"),
+        F.min(F.when(leads, F.col("place"))).alias("lead"),
     )
-    by_lead = [("led", "descending"), ("channel", "ascending")]
-    channels = collect_summary(leads, "channels", MAX_CHANNELS).sort_by(by_lead)["channel"]
-    names = F.lit(channels.to_pylist()).cast("array<string>")
+    return materialize(mixes.join(placed, "id")), places.count()
 
-    def place(channel: Column) -> Column:
-        return (F.array_position(names, channel) - 1).cast("int").alias("place")
 
-    users = users.withColumn(
-        "parts",
-        F.transform("mix", lambda p: F.struct(place(p["channel"]), p["share"].alias("share"))),
-    )
-    mixes = materialize(users.groupBy("parts", "top_channel").agg(F.count("*").alias("users")))
-
-    shape = (segments, max(len(channels), 1))
-    segment = F.least(place(F.col("top_channel")), F.lit(segments - 1))
-    centers = _segment_means(mixes, segment, shape)
-    for _ in range(_MAX_ITERATIONS):
-        segment, previous = _assign(centers), centers
-        centers = _segment_means(mixes, segment, shape)
-        if np.abs(centers - previous).max() < _MIN_MOVE:
-            break
-
-    center = F.array(*map(F.lit, centers))[F.col("segment")]
-    squares = F.transform(
-        center, lambda mean, at: F.pow(mean - F.zeroifnull(F.try_element_at("shares", at)), 2)
-    )
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    assigned = users.withColumns({"segment": segment, "shares": F.map_from_entries("parts")})
-    return assigned.select(
-        "user_id", "touches", "top_channel", "segment", distance.alias("distance")
+def segment_users(log: DataFrame, segments: int = SEGMENTS, tolerance: float = 1e-6) -> DataFrame:
+    """Each user's ``segment`` from 0 and the ``distance`` from their mix to its mean mix.
+
+    Users are reassigned until no share of any center moves by more than ``tolerance``.
+    """
+    ship_library(log.sparkSession)
+    users = materialize(channel_mixes(log))
+    mixes, channels = _distinct_mixes(users)
+    shape = (segments, max(channels, 1))
+    assigned = mixes.withColumn("segment", F.least("lead", F.lit(segments - 1)))
+    centers, moved = _segment_means(assigned, shape), np.inf
+    while moved > tolerance:
+        assigned, previous = mixes.withColumn("segment", centers.nearest()), centers
+        centers = _segment_means(assigned, shape)
+        moved = np.abs(centers.means - previous.means).max()
+    outcomes = assigned.select("mix", "segment", centers.distance().alias("distance"))
+    return lookup_join(users, outcomes, "mix").select(
+        "user_id", "touches", "top_channel", "segment", "distance"
     )
