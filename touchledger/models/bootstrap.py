@@ -1,9 +1,9 @@
 """Bootstrap intervals for the channels' shares of linear credit.
 
-Resampling single users costs users times replicates. Users are instead dealt whole into buckets by
-a hash of their id, and the buckets are resampled (Chamandy and others, "Estimating uncertainty for
-massive data streams", 2012). With few users each has a bucket alone, which is the plain bootstrap;
-with many, a bucket's total varies as its users' do. Either way a channel is a group of fixed size.
+Each replicate draws as many users as there are, whole and with replacement. Users are numbered and
+cut into blocks. A block learns how many of a replicate's draws fall on it by halving the range of
+blocks with seeded binomials, which every task works out alike, and deals them to its own users.
+Together that is one exact multinomial draw, with nothing exchanged but the blocks' totals.
 """
 
 import numpy as np
@@ -13,26 +13,54 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import ratio, sum_or_zero
 from touchledger.operators.frames import spread_by
+from touchledger.operators.ranking import number_rows
 from touchledger.sources.storage import materialize
+from touchledger.workers import ship_library
 
-_BUCKETS = 8192
+_BLOCK_USERS = 2048
 _OBSERVED = 0
 
 
+def block_draws(block: int, users: int, replicates: int, seed: int) -> np.ndarray:
+    """How often each replicate (rows) draws each user of a block (columns)."""
+    low, high, draws = 0, -(-users // _BLOCK_USERS), np.full(replicates, users)
+    while True:
+        random = np.random.default_rng([seed, low, high])
+        size = min(users, high * _BLOCK_USERS) - low * _BLOCK_USERS
+        if high - low == 1:
+            return random.multinomial(draws, np.full(size, 1 / size))
+        middle = (low + high) // 2
+        below = random.binomial(draws, (middle - low) * _BLOCK_USERS / size)
+        low, high, draws = (low, middle, below) if block < middle else (middle, high, draws - below)
+
+
 def _replicate_totals(cells: DataFrame, replicates: int, seed: int) -> DataFrame:
     """Each channel's ``credit`` as observed and in every ``replicate``."""
-    occupied = np.sort(cells.select("bucket").distinct().toArrow()["bucket"].to_numpy())
+    ship_library(cells.sparkSession)
+    credits = F.collect_list(F.struct("channel", "credit")).alias("credits")
+    per_user = materialize(cells.groupBy("user_id").agg(credits))
+    users = per_user.count()
 
-    def resample(channel: pd.DataFrame) -> pd.DataFrame:
-        credit = np.bincount(channel["bucket"], channel["credit"], _BUCKETS)[occupied]
-        # The shared seed makes every channel's task draw the same buckets.
-        random = np.random.default_rng(seed)
-        resampled = [random.choice(credit, len(credit)).sum() for _ in range(replicates)]
-        totals = pd.DataFrame({"credit": [credit.sum(), *resampled]})
-        return totals.assign(channel=channel["channel"].iloc[0], replicate=totals.index)
+    def resample(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        draws = np.insert(block_draws(int(key[0]), users, replicates, seed), _OBSERVED, 1, axis=0)
+        channels = block.sort_values("place").groupby("channel", dropna=False)
+        return pd.concat(
+            pd.DataFrame({"credit": draws[:, own["place"]] @ own["credit"].to_numpy()}).assign(
+                channel=own["channel"].iloc[0], replicate=range(len(draws))
+            )
+            for _, own in channels
+        )
 
-    channels = spread_by(cells, "channel").groupBy("channel")
-    return channels.applyInPandas(resample, "channel string, replicate int, credit double")
+    placed = number_rows(per_user, "number", ["user_id"], start=0).select(
+        F.floor(F.col("number") / _BLOCK_USERS).alias("block"),
+        (F.col("number") % _BLOCK_USERS).alias("place"),
+        F.inline("credits"),
+    )
+    blocks = spread_by(placed, "block").groupBy("block")
+    totals = blocks.applyInPandas(resample, "channel string, replicate int, credit double")
+    # Credit has eight decimals, so the cast undoes floating-point noise and zero is exactly zero.
+    exact = F.sum(F.col("credit").cast("decimal(28,8)")).cast("decimal(28,8)")
+    return totals.groupBy("channel", "replicate").agg(exact.alias("credit"))
 
 
 def credit_intervals(
@@ -42,15 +70,10 @@ def credit_intervals(
 
     Replicates whose total is zero are ignored; if the observed total is, all three are null.
     """
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(_BUCKETS))
-    cells = materialize(
-        credited.groupBy("channel", bucket.alias("bucket")).agg(
-            sum_or_zero("linear_revenue").cast("double").alias("credit")
-        )
+    cells = credited.groupBy("user_id", "channel").agg(
+        sum_or_zero("linear_revenue").cast("double").alias("credit")
     )
-    replicate = Window.partitionBy("replicate")
-    # Credit has eight decimals, so the cast undoes floating-point noise and zero is exactly zero.
-    total = F.sum(F.col("credit").cast("decimal(28,8)")).over(replicate)
+    total = F.sum("credit").over(Window.partitionBy("replicate"))
     credits = _replicate_totals(cells, replicates, seed)
     shares = credits.withColumn("pct", 100 * ratio("credit", total))
 

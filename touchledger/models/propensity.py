@@ -22,8 +22,8 @@ from touchledger.sources.storage import materialize
 from touchledger.taxonomy import CHANNELS
 
 HORIZON_DAYS = 30
+SNAPSHOTS = 2
 
-_SNAPSHOTS = 2
 _RECENT_DAYS = 7
 _PRIOR_STRENGTH = 20.0
 _SCORE_DECIMALS = 6
@@ -69,10 +69,17 @@ def user_snapshots(
 
 
 def fit_propensity(
-    log: DataFrame, conversions: DataFrame, cutoff: datetime, horizon_days: int = HORIZON_DAYS
+    log: DataFrame,
+    conversions: DataFrame,
+    cutoff: datetime,
+    horizon_days: int = HORIZON_DAYS,
+    max_snapshots: int = SNAPSHOTS,
 ) -> PipelineModel:
-    """Fit a ridge logistic regression to the snapshots whose outcome is known by the cutoff."""
-    moments = [cutoff - timedelta(days=horizon_days * back) for back in range(1, _SNAPSHOTS + 1)]
+    """Fit a ridge logistic regression to the snapshots whose outcome is known by the cutoff.
+
+    ``max_snapshots`` bounds the labelled rows per user; they lie one horizon apart.
+    """
+    moments = [cutoff - timedelta(days=horizon_days * (back + 1)) for back in range(max_snapshots)]
     snapshots = user_snapshots(log, conversions, moments, horizon_days).drop("user_id")
     features = snapshots.drop("converted").columns
     # Pseudo-users of either outcome keep the fit finite when history is short or one-sided.
