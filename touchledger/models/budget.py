@@ -26,18 +26,22 @@ _REFINEMENTS = 3
 
 
 def response_curves(credited: DataFrame, ad_days: DataFrame) -> DataFrame:
-    """``spend``, ``revenue`` and ``elasticity`` of each campaign with positive spend.
+    """``spend``, ``revenue`` and ``elasticity`` of each campaign in the spend reports.
 
     A channel's elasticity is the slope of log revenue on log spend from week to week within its
-    campaigns, shrunk towards a square root where spend barely varies.
+    campaigns, shrunk towards a square root where spend barely varies. It is null for spend without
+    a channel and for campaigns whose net spend isn't positive, which have no curve to move along.
     """
     earned = credited.withColumns({"week": week_of("time"), "revenue": F.col("linear_revenue")})
     spent = ad_days.withColumns({"week": week_of("spend_date"), "campaign": default_campaign()})
     weeks = (
         stack([earned, spent])
-        .where(F.isnotnull("channel"))
         .groupBy("channel", "campaign", "week")
-        .agg(sum_or_zero("spend").alias("spend"), sum_or_zero("revenue").alias("revenue"))
+        .agg(
+            sum_or_zero("spend").alias("spend"),
+            sum_or_zero("revenue").alias("revenue"),
+            F.count("spend_date").alias("reports"),
+        )
     )
     # An amount that isn't positive has a null logarithm, which leaves its week out of the slope.
     log_revenue, log_spend = F.log("revenue"), F.log("spend")
@@ -48,15 +52,18 @@ def response_curves(credited: DataFrame, ad_days: DataFrame) -> DataFrame:
             F.sum("revenue").cast("double").alias("revenue"),
             F.regr_sxy(log_revenue, log_spend).alias("covariation"),
             F.regr_sxx(log_revenue, log_spend).alias("variation"),
+            F.sum("reports").alias("reports"),
         )
-        .where(F.col("spend") > 0)
+        .where(F.col("reports") > 0)
     )
     slope = (sum_or_zero("covariation") + _PRIOR_WEIGHT * _PRIOR_ELASTICITY) / (
         sum_or_zero("variation") + _PRIOR_WEIGHT
     )
     elasticity = _clip(slope, *_ELASTICITY_RANGE).alias("elasticity")
-    channels = campaigns.groupBy("channel").agg(elasticity)
-    return campaigns.join(channels, "channel").drop("covariation", "variation")
+    is_paid = F.col("spend") > 0
+    channels = campaigns.where(is_paid).groupBy("channel").agg(elasticity)
+    curves = campaigns.join(channels, "channel", "left").drop("covariation", "variation", "reports")
+    return curves.withColumn("elasticity", F.when(is_paid, F.col("elasticity")))
 
 
 def _clip(value: Column, low: float, high: float) -> Column:
@@ -66,7 +73,10 @@ def _clip(value: Column, low: float, high: float) -> Column:
 def reallocate_budget(
     curves: DataFrame, min_factor: float = MIN_FACTOR, max_factor: float = MAX_FACTOR
 ) -> DataFrame:
-    """The spend per campaign that earns the most from the same total, and its expected revenue."""
+    """The spend per campaign that earns the most from the same total, and its expected revenue.
+
+    Campaigns without an elasticity keep their spend.
+    """
     curves = materialize(curves)
     spend, revenue, elasticity = F.col("spend"), F.col("revenue"), F.col("elasticity")
 
@@ -74,7 +84,8 @@ def reallocate_budget(
         """The factor at which a campaign's marginal return is ``exp(log_return)``."""
         # Campaigns without revenue rank below all others, and take only what those cannot.
         current = F.coalesce(F.log(elasticity * revenue / spend), F.lit(_LOG_RETURN_RANGE[0] + 5))
-        return _clip(F.exp((current - log_return) / (1 - elasticity)), min_factor, max_factor)
+        wanted = _clip(F.exp((current - log_return) / (1 - elasticity)), min_factor, max_factor)
+        return F.when(elasticity.isNull(), 1.0).otherwise(wanted)
 
     # Total spend falls as the required return rises; narrow down where it meets the budget.
     (low, high), blend = _LOG_RETURN_RANGE, 0.0
@@ -93,7 +104,7 @@ def reallocate_budget(
         blend = excess[low] / (excess[low] - excess[high])
 
     factor = (1 - blend) * factor_at(F.lit(low)) + blend * factor_at(F.lit(high))
-    expected = revenue * F.pow("factor", elasticity)
+    expected = revenue * F.pow("factor", F.zeroifnull(elasticity))
     return curves.withColumn("factor", factor).select(
         "channel",
         "campaign",

@@ -3,6 +3,8 @@
 Counting every touch would favour channels that people meet because they are about to buy, and
 cutting paths at the purchase would give buyers less time to be exposed. So exposure is what a user
 met in a fixed window after their first touch, and the outcome is a purchase in a later window.
+Users who entered shortly before the data ends have had less time for either, so they are compared
+only with users who were followed for equally many days.
 Matching removes only the differences that it sees: the result is no substitute for an experiment.
 """
 
@@ -10,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.numbers import ratio, sum_or_zero
-from touchledger.functions.times import DAY, micros_between, month_of
+from touchledger.functions.times import DAY, epoch_micros, micros_between, month_of
 from touchledger.operators.cleaning import timed_touches
-from touchledger.operators.journeys import event_timeline, is_touch
+from touchledger.operators.journeys import event_timeline, is_touch, journey_events
 from touchledger.operators.timeline import MIN, overall
 from touchledger.sources.storage import materialize
 
@@ -20,16 +22,19 @@ EXPOSURE_DAYS = 7
 OUTCOME_DAYS = 28
 
 # A touch without a channel is still an exposure, so its user is no match for one without it.
-_STRATUM = ("month", "channels", "met_unnamed")
+_STRATUM = ("month", "days_followed", "channels", "met_unnamed")
 
 
 def _strata(
     log: DataFrame, conversions: DataFrame, exposure_days: int, outcome_days: int
 ) -> DataFrame:
-    """Users and buyers per entry month and set of channels met.
+    """Users and buyers per entry month, whole days of follow-up and set of channels met.
 
-    Users who buy before their exposure window ends have no outcome to compare.
+    Users who buy before their exposure window ends have no outcome to compare. The data is taken to
+    end with its latest touch or conversion.
     """
+    (end,) = journey_events(log, conversions).agg(F.max(epoch_micros("time"))).first()
+    days_left = F.floor((F.lit(end or 0) - epoch_micros("entered")) / DAY)
     events = event_timeline(timed_touches(log), conversions).scan(
         entered=overall(MIN, F.when(is_touch(), F.col("time"))),
         won_at=overall(MIN, F.when(F.col("is_conversion"), F.col("time"))),
@@ -44,6 +49,7 @@ def _strata(
         .groupBy(
             "user_id",
             month_of("entered").alias("month"),
+            F.least(days_left, F.lit(exposure_days + outcome_days)).alias("days_followed"),
             within("won_at", exposure_days + outcome_days).alias("bought"),
         )
         .agg(
@@ -64,14 +70,20 @@ def incremental_lift(
 ) -> DataFrame:
     """Per channel, how much more often its users buy than their matches, with a standard error.
 
-    A user's matches entered in the same month and met the same other channels, but not this one.
-    Exposed users without a match are counted in ``exposed_users`` only.
+    A user's matches entered in the same month, were followed equally long, and met the same other
+    channels, but not this one. Rates, lift and ``incremental_matched_conversions`` cover the
+    ``matched_users`` only. A user who met nothing else has no match, since people who meet nothing
+    are in no log, and neither has one whose exposure window is still open. ``incomplete_users`` are
+    the exposed users whose two windows reach past the end of the data.
     """
     strata = materialize(_strata(log, conversions, exposure_days, outcome_days))
     exposed = strata.withColumn("channel", F.explode("channels")).withColumn(
         "channels", F.array_remove("channels", F.col("channel"))
     )
-    controls = strata.toDF(*_STRATUM, "control_users", "control_buyers")
+    followed = F.col("days_followed")
+    controls = strata.where(followed >= exposure_days)
+    controls = controls.toDF(*_STRATUM, "control_users", "control_buyers")
+    is_incomplete = followed < exposure_days + outcome_days
     users, control_users = F.col("users"), F.col("control_users")
     is_matched = control_users.isNotNull()
     pooled = (F.col("buyers") + F.col("control_buyers")) / (users + control_users)
@@ -80,6 +92,7 @@ def incremental_lift(
         .groupBy("channel")
         .agg(
             F.sum(users).alias("exposed_users"),
+            sum_or_zero(F.when(is_incomplete, users)).alias("incomplete_users"),
             sum_or_zero(F.when(is_matched, users)).alias("matched_users"),
             F.sum(F.when(is_matched, F.col("buyers"))).alias("observed"),
             F.sum(users * ratio("control_buyers", control_users)).alias("expected"),
@@ -90,10 +103,11 @@ def incremental_lift(
     return channels.select(
         "channel",
         "exposed_users",
+        "incomplete_users",
         "matched_users",
         ratio("observed", "matched_users").alias("exposed_rate"),
         ratio("expected", "matched_users").alias("control_rate"),
         ratio(gained, "matched_users").alias("lift"),
         ratio(F.sqrt("variance"), "matched_users").alias("lift_standard_error"),
-        gained.alias("incremental_conversions"),
+        gained.alias("incremental_matched_conversions"),
     )
