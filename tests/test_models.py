@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from decimal import Decimal
 from functools import cache
 from itertools import permutations
 
@@ -11,10 +12,13 @@ import pytest
 
 from tests.support import assert_same_rows, keyed, run_sql, tuples
 from tests.tables import NEW_YEAR, write_paths, write_tables
-from touchledger.errors import SummaryTooLargeError
-from touchledger.operators.frames import MAX_SUMMARY_ROWS
-from touchledger.queries import journey_models, journey_models_sql, models, shared_sql
+from touchledger.models.absorption import expected_totals
+from touchledger.models.bootstrap import block_draws
+from touchledger.models.markov import conversion_outlook
+from touchledger.operators.identity import resolve_persons
+from touchledger.queries import journey_models_sql, models, shared_sql
 from touchledger.session import settings
+from touchledger.sources.tables import MarketingData
 from touchledger.taxonomy import CHANNELS
 
 
@@ -95,9 +99,9 @@ def test_removal_effects_equal_solving_the_chain_without_each_channel(spark, dat
         assert found[channel][1:] == pytest.approx((base, effect, effect * per_effect), abs=1e-9)
 
 
-def assert_outlook_solves_the_chain(spark, data_dir):
-    expected = solve_chain(read_paths(data_dir))
-    found = keyed(models.campaign_conversion_probability(spark, data_dir), "channel", "campaign")
+def assert_outlook_solves_the_chain(spark, data_dir, **options):
+    data, expected = MarketingData(spark, data_dir), solve_chain(read_paths(data_dir))
+    found = keyed(conversion_outlook(data.log, data.conversions, **options), "channel", "campaign")
     assert found.keys() == expected.keys()
     for state, row in found.items():
         assert row[2:] == pytest.approx(expected[state], rel=1e-10, abs=1e-10)
@@ -113,25 +117,23 @@ def test_the_outlook_copes_with_long_loops_and_long_corridors(spark, tmp_path):
     assert_outlook_solves_the_chain(spark, write_paths(tmp_path, paths))
 
 
-def test_a_chain_over_the_summary_limit_is_solved_on_the_cluster(spark, tmp_path):
-    short_paths = [(["a"], False), (["b"], True), ([None], False)] * 9
-    paths = [(["a", "a", "b", None, "a"], True), *short_paths]
-    with settings(spark, {MAX_SUMMARY_ROWS: "1"}):
-        assert_outlook_solves_the_chain(spark, write_paths(tmp_path, paths))
+def test_a_chain_of_several_blocks_matches_the_dense_solution(spark, medium_dir):
+    assert_outlook_solves_the_chain(spark, medium_dir, block_states=400)
 
 
-def test_a_graph_over_the_summary_limit_is_contracted_on_the_cluster(spark, awkward_dir):
-    with settings(spark, {MAX_SUMMARY_ROWS: "0"}):
-        persons = journey_models.identity_clusters(spark, awkward_dir)
-    assert_same_rows(persons, run_sql(awkward_dir, journey_models_sql.IDENTITY_CLUSTERS))
+def test_a_chain_that_does_not_settle_says_so(spark):
+    moves = spark.createDataFrame([(0, 1, 1.0), (1, 0, 0.999)], ["source", "target", "share"])
+    rewards = spark.createDataFrame([(0, 0, [1.0]), (1, 0, [1.0])], ["id", "panel", "values"])
+    with pytest.raises(ArithmeticError, match="not settled"):
+        expected_totals(moves, rewards, block_states=1, max_sweeps=2)
 
 
-def test_an_oversized_summary_is_refused_rather_than_cut(spark, awkward_dir):
-    with settings(spark, {MAX_SUMMARY_ROWS: "5"}), pytest.raises(SummaryTooLargeError):
-        models.media_mix_regression(spark, awkward_dir)
+def test_persons_are_the_same_when_the_graph_takes_many_blocks(spark, awkward_dir):
+    persons = resolve_persons(MarketingData(spark, awkward_dir).identity_links, block_edges=8)
+    assert_same_rows(persons, run_sql(awkward_dir, journey_models_sql.IDENTITY_CLUSTERS))
 
 
-def test_the_odds_leave_no_gradient_in_the_penalized_log_loss(spark, data_dir):
+def assert_odds_are_optimal(spark, data_dir):
     fit = models.channel_conversion_odds(spark, data_dir).toArrow().to_pandas()
     paths = read_paths(data_dir)
     assert set(fit.channel) == {channel for steps, _ in paths for channel, _ in steps} - {None}
@@ -142,6 +144,10 @@ def test_the_odds_leave_no_gradient_in_the_penalized_log_loss(spark, data_dir):
     assert np.r_[errors.sum(), errors @ x + weights] == pytest.approx(0, abs=1e-8)
 
 
+def test_the_odds_leave_no_gradient_in_the_penalized_log_loss(spark, data_dir):
+    assert_odds_are_optimal(spark, data_dir)
+
+
 def assert_rates_are_optimal(spark, data_dir):
     fit = models.data_driven_attribution(spark, data_dir).toArrow().to_pandas()
     x, y = design_matrix(read_paths(data_dir), fit.channel)
@@ -157,6 +163,21 @@ def test_the_learned_rates_cannot_be_improved(spark, data_dir):
     assert_rates_are_optimal(spark, data_dir)
 
 
+def test_thousands_of_channel_spellings_stop_no_model(spark, tmp_path):
+    paths = [([f"typo {n}", "Email", f"typo {n}"][: 1 + n % 3], n % 7 < 2) for n in range(2500)]
+    data_dir = write_paths(tmp_path, paths)
+    assert_odds_are_optimal(spark, data_dir)
+    assert_rates_are_optimal(spark, data_dir)
+    assert models.channel_mix_segments(spark, data_dir).count() == len(paths)
+
+    found = keyed(models.markov_removal_attribution(spark, data_dir), "channel")
+    started = [(["start", *steps], won) for steps, won in paths]
+    assert len(found) == len(paths) + 1
+    for row in (found["Email"], found["typo 2"], found["typo 2494"]):
+        remaining = solve_chain(started, [row.channel])["start"][1]
+        assert row.removal_effect == pytest.approx(1 - remaining / row.base_probability, abs=1e-9)
+
+
 @pytest.mark.parametrize("buys", [True, False])
 def test_models_cope_when_every_path_ends_alike(spark, tmp_path, buys):
     data_dir = write_paths(tmp_path, [(["a", "b"], buys), (["a", "b", "c"], buys), ([None], buys)])
@@ -186,6 +207,13 @@ def test_the_intervals_agree_with_resampling_single_users(spark, data_dir):
         assert keyed(models.attribution_confidence_intervals(spark, data_dir), "channel") == found
 
 
+def test_every_replicate_draws_as_many_users_as_there_are():
+    draws = np.hstack([block_draws(block, users=9000, replicates=200, seed=1) for block in range(5)])
+    assert draws.shape == (200, 9000) and (draws.sum(axis=1) == 9000).all()
+    assert draws[:, -800:].mean() == pytest.approx(1, abs=0.02)
+    assert draws.var() == pytest.approx(1, abs=0.02)
+
+
 def area_under_curve(scores, outcomes):
     hits = outcomes.sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (~outcomes).sum())
@@ -239,6 +267,9 @@ def test_segments_are_tighter_than_grouping_by_top_channel(spark, data_dir):
     )
     assert set(found.segment) == set(range(5))
     assert found.distance.to_numpy() == pytest.approx(distances(found.segment), abs=1e-9)
+    centers = mixes.groupby(found.segment.to_numpy()).mean().to_numpy()
+    nearest = np.linalg.norm(mixes.to_numpy()[:, None] - centers, axis=2).min(axis=1)
+    assert found.distance.to_numpy() == pytest.approx(nearest, abs=1e-9)
     baseline = top.where(top.isin(top.value_counts().sort_index().nlargest(4).index), "others")
     assert (found.distance**2).sum() <= (distances(baseline) ** 2).sum()
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
@@ -333,15 +364,53 @@ def test_lift_tells_a_cause_from_a_fellow_traveller(spark, tmp_path):
     found = keyed(models.channel_incremental_lift(spark, data_dir), "channel")
     assert found["Display"].lift == pytest.approx(0)
     assert found["Search"].lift == pytest.approx(0.4)
-    assert found["Search"].incremental_conversions == pytest.approx(44)
+    assert found["Search"].incremental_matched_conversions == pytest.approx(44)
     assert 0 < found["Search"].lift_standard_error < 0.2
     assert (found["Email"].exposed_users, found["Email"].matched_users) == (220, 0)
 
 
+def test_late_entrants_are_no_controls_for_users_who_had_time_to_buy(spark, tmp_path):
+    # Half meet Display on day 3 and half buy on day 10 regardless; the data ends on 31 March.
+    touches, orders = [], []
+    for user in range(800):
+        entered = datetime(2025, 3, 1 if user < 400 else 30)
+        touches.append((2 * user, user, entered, "Email", None))
+        if user < 400 and user % 2:
+            touches.append((2 * user + 1, user, entered + timedelta(3), "Display", None))
+        if user < 400 and user % 4 < 2:
+            orders.append((user, user, entered + timedelta(10), Decimal(1), "Completed"))
+    data_dir = write_tables(tmp_path, web_touch_logs=touches, crm_conversions=orders)
+    display = keyed(models.channel_incremental_lift(spark, data_dir), "channel")["Display"]
+    assert (display.lift, display.incremental_matched_conversions) == (0, 0)
+    assert (display.matched_users, display.incomplete_users) == (200, 200)
+
+
+def test_a_planted_elasticity_is_recovered(spark, tmp_path):
+    touches, orders, reports = [], [], []
+    for n in range(400):
+        channel, elasticity = (("Email", 0.25), ("Search", 0.75))[n % 2]
+        time, spend = NEW_YEAR + timedelta(weeks=n // 2), 10 ** (1 + n // 2 % 4)
+        touches.append((n, n, time, channel, "Sale"))
+        orders.append((n, n, time, round(Decimal(50 * spend**elasticity), 2), "Completed"))
+        reports.append((n, n, time.date(), channel, "Sale", Decimal(spend), 1, 1))
+    tables = {"web_touch_logs": touches, "crm_conversions": orders, "ad_spend_daily": reports}
+    plan = keyed(models.budget_reallocation(spark, write_tables(tmp_path, **tables)), "channel")
+    assert plan["Email"].elasticity == pytest.approx(0.25, abs=0.01)
+    assert plan["Search"].elasticity == pytest.approx(0.75, abs=0.01)
+    assert plan["Search"].proposed_spend > plan["Search"].current_spend
+
+
 def test_the_proposed_budget_keeps_its_total_and_leaves_no_better_move(spark, data_dir):
     plan = models.budget_reallocation(spark, data_dir).toArrow().to_pandas()
+    booked = f"WITH {shared_sql.AD_DAYS} SELECT sum(spend)::DOUBLE FROM ad_days"
+    ((budget,),) = tuples(run_sql(data_dir, booked))
+    assert plan.current_spend.sum() == pytest.approx(budget, abs=1e-6)
+    assert plan.proposed_spend.sum() == pytest.approx(budget, abs=1e-6)
+    is_fixed = plan.channel.isna() | (plan.current_spend <= 0)
+    assert plan.proposed_spend[is_fixed].equals(plan.current_spend[is_fixed])
+
+    plan = plan[~is_fixed]
     factor = plan.proposed_spend / plan.current_spend
-    assert plan.proposed_spend.sum() == pytest.approx(plan.current_spend.sum(), abs=1e-6)
     assert factor.between(0.5 - 1e-9, 2 + 1e-9).all()
     assert plan.expected_revenue.sum() > plan.current_revenue.sum()
     best_gain = plan.marginal_roas[factor < 1.99].max()

@@ -3,7 +3,3 @@
 
 class InputError(ValueError):
     """An input is missing, unfinished or unreadable."""
-
-
-class SummaryTooLargeError(RuntimeError):
-    """A summary that a model needs in memory has outgrown its limit."""

@@ -8,14 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchledger.errors import SummaryTooLargeError
 from touchledger.functions.columns import all_of
 from touchledger.functions.numbers import sum_or_zero
 
-MAX_SUMMARY_ROWS = "spark.touchledger.maxSummaryRows"
 MAX_BROADCAST_BYTES = "spark.touchledger.maxBroadcastBytes"
 
-_DEFAULT_SUMMARY_ROWS = 1_000_000
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _CELL_BYTES = 8
 
@@ -63,11 +60,15 @@ def _cell_bytes(field: T.StructField) -> Column:
     return F.lit(_CELL_BYTES)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes of a table that are sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a stored or checkpointed table against the broadcast limit."""
-    limit = int(stored.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
     (size,) = stored.agg(sum_or_zero(sum(map(_cell_bytes, stored.schema)))).first()
-    return size <= limit
+    return size <= broadcast_limit(stored.sparkSession)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -88,17 +89,3 @@ def local_frame(
 ) -> DataFrame:
     """A DataFrame of in-memory columns. Arrow gives it an exact size and needs no Python worker."""
     return spark.createDataFrame(pa.table(dict(columns)), schema)
-
-
-def summary_limit(spark: SparkSession) -> int:
-    """The most rows of an aggregate that are ever held in one process."""
-    return int(spark.conf.get(MAX_SUMMARY_ROWS, str(_DEFAULT_SUMMARY_ROWS)))
-
-
-def collect_summary(summary: DataFrame, what: str, limit: int | None = None) -> pa.Table:
-    """Fetch an aggregate whole, or raise :class:`SummaryTooLargeError` if it is over the limit."""
-    limit = summary_limit(summary.sparkSession) if limit is None else limit
-    fetched = summary.limit(limit + 1).toArrow()
-    if fetched.num_rows > limit:
-        raise SummaryTooLargeError(f"there are more than {limit:,} {what}")
-    return fetched

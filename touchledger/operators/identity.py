@@ -1,18 +1,13 @@
-"""Identity resolution: user ids joined by sign-ins become persons.
-
-The connected components are found by randomized contraction (Bögeholz, Brand and Todor,
-"In-database connected component analysis", 2020). Each pass shrinks the graph by a constant factor,
-whatever its shape, so long chains cost no more passes than stars do.
-"""
+"""Identity resolution: user ids joined by sign-ins become persons."""
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.operators.cleaning import timed_touches
-from touchledger.operators.frames import broadcast_if_small, local_frame, stack, summary_limit
+from touchledger.operators.components import BLOCK_EDGES, connected_components
+from touchledger.operators.frames import broadcast_if_small, stack
 from touchledger.operators.journey_models import journey_credit
 from touchledger.operators.journeys import (
     EVENT_ORDER,
@@ -20,72 +15,14 @@ from touchledger.operators.journeys import (
     journey_timeline,
     merge_events,
 )
-from touchledger.operators.skew import lookup_join, plan_slices
+from touchledger.operators.skew import lookup_join
 from touchledger.operators.timeline import Timeline
 from touchledger.sources.storage import materialize
 
 
-def _shrink(edges: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Merge each node into the neighbour, or itself, that hashes lowest.
-
-    Returns each ``node`` with its ``root``, and the edges that remain between different roots.
-    """
-
-    def priority(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
-
-    lower = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    roots = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("root"))
-        .groupBy("node")
-        .agg(F.min_by("root", priority("root")).alias("root"))
-    )
-    moved = edges
-    for end in ("a", "b"):
-        moved = plan_slices(edges, end).salted_join(moved, roots.toDF(end, f"root_{end}"))
-    return roots, _simple_edges(moved, "root_a", "root_b")
-
-
-def _simple_edges(links: DataFrame, one: str, other: str) -> DataFrame:
-    """The distinct links between different nodes, each from its lower end ``a`` to ``b``."""
-    ends = (F.least(one, other).alias("a"), F.greatest(one, other).alias("b"))
-    return materialize(links.where(F.col(one) != F.col(other)).select(*ends).distinct())
-
-
-def _close_remainder(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of a graph that is known to be small, with its component's ``root``."""
-    table = edges.toArrow()
-    ends = np.stack([table["a"].to_numpy(), table["b"].to_numpy()])
-    nodes, ends = np.unique(ends, return_inverse=True)
-    parent = np.arange(len(nodes))
-    while (parent[ends[0]] != parent[ends[1]]).any():
-        # Hang each edge's higher root below its lower one, then flatten the trees.
-        np.minimum.at(parent, parent[ends].max(axis=0), parent[ends].min(axis=0))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-    columns = {"node": nodes, "root": nodes[parent]}
-    return local_frame(edges.sparkSession, columns, edges.toDF("node", "root").schema)
-
-
-def _follow(roots: DataFrame, next_roots: DataFrame) -> DataFrame:
-    """Replace each ``root`` by its own root in the next pass, if it took part in that."""
-    joined = lookup_join(roots, next_roots.toDF("root", "next_root"), "root", "left")
-    return joined.select("node", F.coalesce("next_root", "root").alias("root"))
-
-
-def resolve_persons(links: DataFrame) -> DataFrame:
-    """Each linked ``user_id`` with the lowest id of its person and the person's number of ids.
-
-    Contraction goes on until the edges left fit the summary limit; only those are closed in memory.
-    """
-    levels, edges = [], _simple_edges(links, "user_id", "linked_user_id")
-    while not levels or edges.count() > summary_limit(links.sparkSession):
-        roots, edges = _shrink(edges, seed=len(levels))
-        levels.append(roots)
-
-    linked = _close_remainder(edges)
-    for roots in reversed(levels):
-        linked = _follow(roots, linked)
+def resolve_persons(links: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """Each linked ``user_id`` with the lowest id of its person and the person's number of ids."""
+    linked = connected_components(links.select("user_id", "linked_user_id"), block_edges)
     ids = links.select(F.explode(F.array("user_id", "linked_user_id")).alias("node")).dropna()
     members = materialize(
         ids.distinct().join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
