@@ -5,7 +5,7 @@ sample only steers how work is spread: any cuts give the same results. The cuts
 literals, so a task that is run again routes each row as it did before.
 """
 
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,8 +21,8 @@ SLICE = "_slice"
 
 _SALT = "_salt"
 _DEFAULT_MIN_SLICE_ROWS = 32_000
+_MAX_SLICE_ROWS = 16_000_000
 _SLICES_PER_PARTITION = 8
-_MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 64
 _SAMPLE_SEED = 17
 
@@ -116,32 +116,29 @@ class Slicing:
 def plan_slices(rows: DataFrame, key: str, position: str | None = None) -> Slicing:
     """Sample the rows and cut each hot key along the ``position`` column. Salting needs none.
 
-    This counts the rows and reads two columns, so pass a stored table or a checkpoint. The sample
-    has some 64 rows per slice and there are at most 8,192 slices, however large the input.
+    This counts the rows and reads two columns, so pass a stored table or a checkpoint. A slice
+    holds about 16 million rows at most. Only the hot keys' sample, some 64 rows a slice, is fetched.
     """
     conf = rows.sparkSession.conf
     key_type = rows.schema[key].dataType
-    slices = min(_MAX_SLICES, _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
+    slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
     total = rows.count()
-    slice_rows = max(int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))), total // slices)
+    least_rows = int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+    slice_rows = max(least_rows, min(total // slices, _MAX_SLICE_ROWS))
     if total < 2 * slice_rows:
         return Slicing(key, key_type, {})
 
     by_time = position is not None and rows.schema[position].dataType == TimestampNTZType()
     as_number = epoch_micros(position) if by_time else F.col(position) if position else F.lit(0)
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(per_slice / slice_rows, _SAMPLE_SEED).select(F.xxhash64(key), as_number)
-    positions = defaultdict(list)
-    for key_hash, place in sample.collect():
-        positions[key_hash].append(place)
+    sample = rows.sample(per_slice / slice_rows, _SAMPLE_SEED)
+    keys = sample.groupBy(F.xxhash64(key)).agg(F.count("*").alias("rows"), F.collect_list(as_number))
 
     cuts, crowds = {}, set()
-    for key_hash, places in positions.items():
-        pieces = len(places) // per_slice
-        if pieces > 1:
-            places.sort(key=lambda place: (place is None, place))
-            cuts[key_hash] = [places[len(places) * piece // pieces] for piece in range(1, pieces)]
-            crowds.update(place for place, seen in Counter(places).items() if seen > per_slice)
+    for key_hash, sampled, known in keys.where(F.col("rows") >= 2 * per_slice).collect():
+        places, pieces = sorted(known) + [None] * (sampled - len(known)), sampled // per_slice
+        cuts[key_hash] = [places[sampled * piece // pieces] for piece in range(1, pieces)]
+        crowds.update(place for place, seen in Counter(places).items() if seen > per_slice)
     return Slicing(key, key_type, cuts, list(crowds), by_time)
 
 

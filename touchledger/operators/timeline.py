@@ -3,7 +3,8 @@
 A plain ``Window.partitionBy("user_id")`` sends all rows of a shared device or a bot to one task,
 and adaptive execution cannot split it. A :class:`Timeline` runs the window per slice of a key
 instead, and adds what the key's other slices contribute. That carry has one row per slice of a
-hot key, which bounds it, so it is broadcast. Without hot keys the plan is the plain window.
+hot key, which bounds it, so it is broadcast. The hot keys' rows are stored at the first scan, and
+all carries are taken from them. Without hot keys the plan is the plain window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -99,6 +100,7 @@ class Timeline:
     sliced: DataFrame
     slicing: Slicing
     order: Sequence[str]
+    hot: DataFrame | None = None
 
     @classmethod
     def of(
@@ -133,34 +135,44 @@ class Timeline:
 
     def where(self, condition: Column) -> Self:
         """Keep the rows that meet the condition."""
-        return replace(self, sliced=self.sliced.where(condition))
+        return self._apply(lambda rows: rows.where(condition))
 
     def with_columns(self, **columns: Column) -> Self:
         """Add or replace columns other than the key and the first order column."""
-        return replace(self, sliced=self.sliced.withColumns(columns))
+        return self._apply(lambda rows: rows.withColumns(columns))
 
     def scan(self, within: Sequence[str] = (), **measures: Measure) -> Self:
         """Add one column per measure, restarting for each value of the ``within`` columns."""
         group = [*self.slicing.columns, *within]
         windows = _windows(group, self.order, {measure.span for measure in measures.values()})
-        scanned = self.sliced.withColumns(
-            {
-                name: fold.aggregate(value).over(windows[span])
-                for name, (fold, value, span) in measures.items()
-            }
-        )
+        local = {
+            name: fold.aggregate(value).over(windows[span])
+            for name, (fold, value, span) in measures.items()
+        }
         if not self.slicing.cuts:
-            return replace(self, sliced=scanned)
+            return self.with_columns(**local)
+        if self.hot is None:
+            stored = replace(self, hot=materialize(self.sliced.where(self.slicing.is_hot)))
+            return stored.scan(within, **measures)
+
         carry = self._carry(within, measures)
         # The number of slices bounds the carry, unless further grouping columns multiply it.
         carry = broadcast_if_small(carry) if within else F.broadcast(carry)
-        carried = null_safe_join(scanned, carry, group, "left")
         combined = {}
         for name, (fold, _, span) in measures.items():
             # An overall carry covers the row's own slice too, so it replaces the local result.
             combine = F.coalesce if span is _Span.OVERALL else fold.combine
             combined[name] = combine(F.col(f"_carried_{name}"), F.col(name))
-        return replace(self, sliced=carried.withColumns(combined).select(*scanned.columns))
+
+        def with_carry(rows: DataFrame) -> DataFrame:
+            carried = null_safe_join(rows, carry, group, "left")
+            return carried.withColumns(combined).select(*rows.columns)
+
+        return self.with_columns(**local)._apply(with_carry)
+
+    def _apply(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        hot = None if self.hot is None else change(self.hot)
+        return replace(self, sliced=change(self.sliced), hot=hot)
 
     def _carry(self, within: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
         """What the other slices contribute to each slice of a hot key.
@@ -168,10 +180,8 @@ class Timeline:
         It is checkpointed, or every further scan would double the plan.
         """
         group = [*self.slicing.columns, *within]
-        totals = (
-            self.sliced.where(self.slicing.is_hot)
-            .groupBy(*group)
-            .agg(*(self._slice_total(measure).alias(name) for name, measure in measures.items()))
+        totals = self.hot.groupBy(*group).agg(
+            *(self._slice_total(measure).alias(name) for name, measure in measures.items())
         )
         spans = {
             name: _Span.EARLIER if measure.span is _Span.RUNNING else measure.span
