@@ -1,12 +1,16 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, tuples
+from tests.tables import NEW_YEAR, write_tables
+from touchledger.operators import timeline
 from touchledger.operators.cleaning import clean_touches
 from touchledger.operators.frames import MAX_BROADCAST_BYTES
+from touchledger.operators.journeys import skip_non_buyers
 from touchledger.queries import (
     attribution,
     attribution_sql,
@@ -16,6 +20,7 @@ from touchledger.queries import (
     profiling,
 )
 from touchledger.session import settings
+from touchledger.sources.storage import materialize
 from touchledger.sources.tables import MarketingData
 
 
@@ -40,11 +45,40 @@ def test_cleaning_shuffles_the_log_once(spark, small_dir, plan_of):
 
 
 @pytest.mark.usefixtures("tiny_slices")
-def test_journeys_shuffle_each_input_once_and_by_slice(spark, small_dir, plan_of):
-    plan = plan_of(attribution.user_journeys(spark, small_dir))
-    shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
-    assert len(shuffles) == 2
-    assert all("_slice" in keys for keys in shuffles)
+def test_journeys_shuffle_each_input_once_and_by_slice(spark, small_dir, tmp_path, plan_of):
+    orders = [(n, n if n < 50 else None, NEW_YEAR, Decimal(1), "Completed") for n in range(500)]
+    log = tuples(run_sql(small_dir, "FROM web_touch_logs"))
+    mostly_anonymous = write_tables(tmp_path, web_touch_logs=log, crm_conversions=orders)
+    for data_dir in (small_dir, mostly_anonymous):
+        plan = plan_of(attribution.user_journeys(spark, data_dir))
+        shuffles = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)
+        assert len(shuffles) == 2
+        assert all("_slice" in keys for keys in shuffles)
+
+
+@pytest.mark.parametrize(("limit", "most_others"), [(16, 1), (2**20, 0.01)])
+def test_the_buyer_filter_keeps_all_buyers_however_small_it_is(spark, small_dir, limit, most_others):
+    data = MarketingData(spark, small_dir)
+    with settings(spark, {MAX_BROADCAST_BYTES: str(limit)}):
+        passed = skip_non_buyers(data.log, data.conversions)
+    kept, users, buyers = (
+        {row.user_id for row in rows.collect()} for rows in (passed, data.log, data.conversions)
+    )
+    assert users & buyers <= kept
+    assert len(kept - buyers) <= most_others * len(users - buyers)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_only_the_first_scan_of_a_timeline_reads_its_source(spark, small_dir, monkeypatch):
+    read_files = []
+
+    def noting(rows):
+        read_files.append(bool(rows.inputFiles()))
+        return materialize(rows)
+
+    monkeypatch.setattr(timeline, "materialize", noting)
+    journey_models.time_decay_attribution(spark, small_dir)
+    assert read_files == [True, False, False, False]
 
 
 @pytest.mark.parametrize(

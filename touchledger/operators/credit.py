@@ -4,13 +4,13 @@ A touch has the same weights in every journey it belongs to. It therefore earns
 revenue of all its user's later conversions, which is a running sum along the timeline.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.numbers import MONEY_TOTAL, sum_or_zero
-from touchledger.functions.weights import model_weights, touch_position
+from touchledger.functions.numbers import MONEY, MONEY_TOTAL, sum_or_zero, to_cents
+from touchledger.functions.weights import linear_weight, model_weights, touch_position
 from touchledger.operators.cleaning import timed_conversions
 from touchledger.operators.frames import stack
 from touchledger.operators.journeys import is_touch, journey_timeline, touch_count
@@ -22,8 +22,6 @@ from touchledger.taxonomy import MODELS
 # Maps a time to the day, week or month that holds it.
 Period = Callable[[str], Column]
 
-# The three models, and "paired", which gives every pair the weight 1.
-_WEIGHTINGS = ("paired", *MODELS)
 # One user's weights under a model add up to at most 2, even when each of them was rounded up.
 _WEIGHT_TOTAL = "decimal(8,6)"
 
@@ -63,14 +61,28 @@ def credited_touches(log: DataFrame, conversions: DataFrame) -> DataFrame:
     return touches.select("user_id", "time", "channel", "campaign", "pairs", *credits)
 
 
-def _id_owners(orders: DataFrame) -> DataFrame:
-    """Each conversion id per period at its latest time; ``user_id`` is null if it has several."""
+def _orders(conversions: DataFrame, period: Period) -> DataFrame:
+    return (
+        timed_conversions(conversions)
+        .withColumnRenamed("conversion_timestamp", "time")
+        .select("user_id", period("time").alias("period"), "time", "revenue", "conversion_id")
+    )
+
+
+def _all_time(_time: str) -> Column:
+    return F.lit(0)
+
+
+def _id_owners(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each conversion id per period at its latest time: those with one owner, and those shared."""
     sole_owner = F.when(F.min("user_id") == F.max("user_id"), F.min("user_id"))
-    return materialize(
+    ids = materialize(
         orders.where(F.isnotnull("conversion_id"))
         .groupBy("conversion_id", "period")
         .agg(sole_owner.alias("user_id"), F.max("time").alias("time"))
     )
+    sole = ids.where(F.isnotnull("user_id")).withColumn("ids", F.lit(1))
+    return sole, ids.where(F.isnull("user_id"))
 
 
 def _bundle(touches: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -78,8 +90,6 @@ def _bundle(touches: DataFrame, group: Sequence[str]) -> DataFrame:
     return touches.groupBy(*group, "own_period").agg(
         F.min("time").alias("first_touched"),
         F.max("later_ids").alias("sole_ids"),
-        F.count("*").alias("paired_weight"),
-        F.sum("later_revenue").alias("paired_revenue"),
         *(F.sum(f"{m}_weight").cast(_WEIGHT_TOTAL).alias(f"{m}_weight") for m in MODELS),
         *(F.sum(_credit(m)).alias(f"{m}_revenue") for m in MODELS),
     )
@@ -110,7 +120,7 @@ def _meet_periods(bundles: DataFrame, user_periods: DataFrame, slicing: Slicing)
 
     later_amounts = {
         "sole_ids": F.col("period_ids"),
-        **{f"{w}_revenue": F.col("period_revenue") * F.col(f"{w}_weight") for w in _WEIGHTINGS},
+        **{f"{m}_revenue": F.col("period_revenue") * F.col(f"{m}_weight") for m in MODELS},
     }
     return (
         bundles.join(slicing.label_up_to(user_periods, "last_converted"), slicing.columns)
@@ -119,8 +129,8 @@ def _meet_periods(bundles: DataFrame, user_periods: DataFrame, slicing: Slicing)
     )
 
 
-def _total(bundles: DataFrame, group: Sequence[str]) -> DataFrame:
-    revenues = [F.sum(f"{kind}_revenue").alias(f"{kind}_revenue") for kind in _WEIGHTINGS]
+def _total(bundles: DataFrame, group: Sequence[str], models: Iterable[str] = MODELS) -> DataFrame:
+    revenues = [F.sum(f"{model}_revenue").alias(f"{model}_revenue") for model in models]
     # A user's earliest bundle in a group reaches every conversion that their later ones do.
     users = bundles.groupBy("user_id", *group, "shared_id").agg(
         *revenues, F.max("sole_ids").alias("sole_ids")
@@ -134,32 +144,26 @@ def credit_by(
     conversions: DataFrame,
     *by: str,
     period: Period | None = None,
-    derive: Callable[[DataFrame], DataFrame] = lambda touches: touches,
+    slicing: Slicing | None = None,
 ) -> DataFrame:
     """What grouping the journey pairs by columns of the touch would give.
 
-    Each group has its exact ``<model>_revenue``, its unweighted ``paired_revenue`` and its distinct
-    ``conversions``. With a ``period``, groups are split by the period of the conversion. ``derive``
-    can add grouping columns to the touches.
+    Each group has its exact ``<model>_revenue`` and its distinct ``conversions``. With a
+    ``period``, groups are split by the period of the conversion. A ``slicing`` that was planned on
+    the same touches saves sampling them again.
 
     A user's touches of one group and period form a bundle. Running sums give its credit within that
     period, and each later period adds its revenue times the bundle's summed weight. Conversion ids
     with one owner are counted the same way. Only ids that several users share can repeat across
     users, so only those are carried one by one.
     """
-    period_of = period or (lambda time: F.lit(0))
-    orders = (
-        timed_conversions(conversions)
-        .withColumnRenamed("conversion_timestamp", "time")
-        .select("user_id", period_of("time").alias("period"), "time", "revenue", "conversion_id")
-    )
-    ids = _id_owners(orders)
-    sole = ids.where(F.isnotnull("user_id")).withColumn("ids", F.lit(1))
-    shared = ids.where(F.isnull("user_id"))
-
-    events = journey_timeline(log, conversions, sole.select("user_id", "time", "ids"))
+    period_of = period or _all_time
+    orders = _orders(conversions, period_of)
+    sole, shared = _id_owners(orders)
+    tally = sole.select("user_id", "time", "ids")
+    events = journey_timeline(log, conversions, tally, slicing=slicing)
     touches = _weighted_touches(events, period, later_ids=later(SUM, "ids")).sliced
-    grouped = derive(touches).withColumn("own_period", period_of("time"))
+    grouped = touches.withColumn("own_period", period_of("time"))
     bundles = _bundle(grouped, [*events.slicing.columns, *by])
     if period is None and shared.count() == 0:
         return _total(bundles.withColumn("shared_id", F.lit(None)), by)
@@ -167,6 +171,52 @@ def credit_by(
     return _total(met, [*by, "period"] if period else by)
 
 
+def fact_revenue_by(
+    log: DataFrame,
+    conversions: DataFrame,
+    cell: Mapping[str, Column],
+    roll_up: Callable[[DataFrame], DataFrame],
+    by: Sequence[str],
+) -> DataFrame:
+    """The fact's ``linear_revenue``, rounded pair by pair, and its distinct ``conversions``.
+
+    All fact rows of a conversion hold the same whole-cent amount, which is worked out once, on the
+    timeline. Touches are added up per user and finest ``cell``; only then does ``roll_up`` copy those
+    sums into the groups that the columns ``by`` name.
+    """
+    orders = _orders(conversions, _all_time)
+    sole, shared = _id_owners(orders)
+    events = journey_timeline(log, conversions, sole.select("user_id", "time", "ids"), by_price=True)
+    per_pair = to_cents(F.col("price") * linear_weight("total_touches")).cast(MONEY)
+    touches = (
+        events.scan(total_touches=overall(SUM, touch_count()))
+        .where(F.col("total_touches") > 0)
+        .scan(
+            pairs=later(SUM, "orders"),
+            earned=later(SUM, (per_pair * F.col("orders")).cast(MONEY_TOTAL)),
+            later_ids=later(SUM, "ids"),
+        )
+        .where(is_touch() & (F.col("pairs") > 0))
+    )
+    bundles = (
+        touches.sliced.withColumns(cell)
+        .groupBy(*events.slicing.columns, *cell)
+        .agg(
+            F.min("time").alias("first_touched"),
+            F.max("later_ids").alias("sole_ids"),
+            F.sum("earned").alias("earned"),
+        )
+    )
+    reaching = events.slicing.label_up_to(_user_periods(orders, sole, shared), "last_converted")
+    met = (
+        bundles.join(reaching, events.slicing.columns)
+        .where(F.col("first_touched") <= F.col("last_converted"))
+        .withColumn("linear_revenue", F.when(F.isnull("shared_id"), F.col("earned")))
+        .withColumn("sole_ids", F.when(F.isnull("shared_id"), F.col("sole_ids")))
+    )
+    return _total(roll_up(met), by, ["linear"])
+
+
 def credit_from_journeys(journeys: DataFrame, *by: str) -> DataFrame:
     """``<model>_revenue`` and distinct ``conversions`` from journey pairs that exist already."""
     return journeys.groupBy(*by).agg(

@@ -4,26 +4,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.labels import funnel_stage
-from touchledger.functions.numbers import MONEY, to_cents
+from touchledger.functions.numbers import to_cents
 from touchledger.functions.times import day_of, localize_time, month_of
-from touchledger.functions.weights import linear_weight
-from touchledger.operators.cleaning import dedupe_touches
-from touchledger.operators.credit import credit_by
+from touchledger.operators.credit import credit_by, fact_revenue_by
 from touchledger.operators.frames import stack
-from touchledger.operators.journeys import skip_non_buyers
-from touchledger.operators.skew import lookup_join
 from touchledger.sources.storage import materialize
 
 # What each dimension adds to ``rolled_up`` in the rows that sum over it.
 _CUBE_CODES = {"channel": 4, "funnel_stage": 2, "month_start": 1}
 
 
-def _cube_cells(touches: DataFrame) -> DataFrame:
-    """Each touch once per subset of the cube's dimensions, with the other dimensions null."""
-    cells = touches.withColumns(
-        {"funnel_stage": funnel_stage(), "month_start": month_of(localize_time("time"))}
-    ).withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_CODES.values())))))
-    return cells.withColumns(
+def _roll_up(cells: DataFrame) -> DataFrame:
+    """Each row once per subset of the cube's dimensions, with the other dimensions null."""
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(sum(_CUBE_CODES.values()))))
+    return cells.withColumn("rolled_up", subsets).withColumns(
         {
             name: F.when(F.col("rolled_up").bitwiseAND(code) == 0, F.col(name))
             for name, code in _CUBE_CODES.items()
@@ -34,19 +28,16 @@ def _cube_cells(touches: DataFrame) -> DataFrame:
 def revenue_cube(log: DataFrame, conversions: DataFrame) -> DataFrame:
     """The fact's linear revenue and conversions by channel, funnel stage and month, with subtotals.
 
-    ``rolled_up`` adds 4 where the channel is summed over, 2 for the stage and 1 for the month. All
-    fact rows of a conversion hold the same whole-cent amount, so that is worked out once per
-    conversion, and the cube matches the fact to the cent without building it.
+    ``rolled_up`` adds 4 where the channel is summed over, 2 for the stage and 1 for the month. The
+    cube matches the fact to the cent without building it.
     """
-    touches = dedupe_touches(skip_non_buyers(log, conversions))
-    depths = touches.groupBy("user_id").agg(F.count("*").alias("total_touches"))
-    per_touch = to_cents(F.col("revenue") * linear_weight("total_touches")).cast(MONEY)
-    with_depth = lookup_join(conversions, depths, "user_id")
-    shares = materialize(with_depth.withColumn("revenue", per_touch))
-    cell = ("rolled_up", *_CUBE_CODES)
-    return credit_by(log, shares, *cell, derive=_cube_cells).select(
-        *cell, F.zeroifnull("paired_revenue").alias("linear_revenue"), "conversions"
-    )
+    cell = {
+        "channel": F.col("channel"),
+        "funnel_stage": funnel_stage(),
+        "month_start": month_of(localize_time("time")),
+    }
+    cube = fact_revenue_by(log, conversions, cell, _roll_up, ["rolled_up", *cell])
+    return cube.withColumn("linear_revenue", F.zeroifnull("linear_revenue"))
 
 
 def daily_revenue_trend(log: DataFrame, conversions: DataFrame) -> DataFrame:

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from touchledger.functions.times import localize_time
 from touchledger.functions.weights import model_weights
 from touchledger.operators.cleaning import (
+    TOUCH_ORDER,
+    dedupe_touches,
     number_histories,
     surviving_values,
     timed_conversions,
     timed_touches,
-    touch_histories,
 )
-from touchledger.operators.frames import fits_broadcast, stack
-from touchledger.operators.skew import plan_slices
+from touchledger.operators.frames import broadcast_limit, stack
+from touchledger.operators.skew import Slicing, plan_slices
 from touchledger.operators.timeline import Timeline
 from touchledger.taxonomy import LOCAL_ZONE
 
@@ -44,6 +45,8 @@ JOURNEY_COLUMNS = (
 # At one instant touches come first, so they belong to the journey of a conversion at that instant.
 EVENT_ORDER = ("time", "is_conversion", "log_id", "channel")
 
+_FILTER_WORD_BYTES = 16
+
 
 def is_touch() -> Column:
     """Whether a timeline event is a touch."""
@@ -81,8 +84,11 @@ def journey_events(log: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def merge_events(events: DataFrame, owner: Sequence[str] = ("user_id",)) -> DataFrame:
-    """Deduplicate touches, and add up conversions at one instant, which share their journey."""
-    key = (*owner, "time", "is_conversion", "channel")
+    """Deduplicate touches, and add up conversions at one instant, which share their journey.
+
+    If the events have a ``price``, only conversions with the same one are added up.
+    """
+    key = (*owner, "time", "is_conversion", "channel", *{"price"}.intersection(events.columns))
     amounts = (name for name in events.columns if name not in (*key, "log_id", "campaign"))
     return events.groupBy(*key).agg(*surviving_values(), *(F.sum(a).alias(a) for a in amounts))
 
@@ -98,21 +104,37 @@ def event_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
 
 
 def skip_non_buyers(log: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Drop users without a conversion ahead of the shuffle, if the buyers are few enough to send.
+    """Drop most users without a conversion ahead of the shuffle; the rest drop out after it.
 
-    Beyond that the log is returned whole, and such users drop out after the shuffle instead.
+    The buyers are sent as a Bloom filter, in 64-bit words, that the broadcast limit bounds.
     """
-    buyers = conversions.select("user_id")
-    return log.join(F.broadcast(buyers), "user_id", "semi") if fits_broadcast(buyers) else log
-
-
-def journey_timeline(log: DataFrame, conversions: DataFrame, *tallies: DataFrame) -> Timeline:
+    words = broadcast_limit(log.sparkSession) // _FILTER_WORD_BYTES
+    if words < 1:
+        return log
+    word = F.pmod(F.shiftright(F.xxhash64("user_id"), 12), F.lit(words))
+    bits = F.expr("shiftleft(1L, xxhash64(user_id) & 63) | shiftleft(1L, xxhash64(user_id) >> 6 & 63)")
+    buyers = conversions.select(F.col("user_id").cast(log.schema["user_id"].dataType))
+    bloom = buyers.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return log.join(F.broadcast(bloom), is_listed, "semi")
+
+
+def journey_timeline(
+    log: DataFrame,
+    conversions: DataFrame,
+    *tallies: DataFrame,
+    slicing: Slicing | None = None,
+    by_price: bool = False,
+) -> Timeline:
     """:func:`event_timeline` for work to which users without a conversion add nothing.
 
-    ``tallies`` add further amounts to conversion events, given by ``user_id`` and ``time``.
+    ``tallies`` add further amounts to conversion events, given by ``user_id`` and ``time``. With
+    ``by_price``, the orders of a conversion event all have the revenue in its ``price``.
     """
-    slicing = plan_slices(journey_events(log, conversions), "user_id", "time")
+    slicing = slicing or plan_slices(journey_events(log, conversions), "user_id", "time")
     events = journey_events(skip_non_buyers(log, conversions), conversions)
+    if by_price:
+        events = events.withColumn("price", F.col("revenue"))
     amounts = (tally.withColumn("is_conversion", F.lit(True)) for tally in tallies)
     return Timeline.cut(stack([events, *amounts]), slicing, EVENT_ORDER, merge_events)
 
@@ -147,6 +169,7 @@ def _pair(touches: Timeline, conversions: DataFrame, converted: str) -> DataFram
 
     A conversion visits only the slices of its user that begin at or before it.
     """
+    conversions = conversions.dropna(subset=["user_id", converted])
     reaching_back = touches.slicing.label_up_to(conversions, converted)
     weighted = touches.sliced.withColumns(model_weights())
     buyers = plan_slices(conversions, "user_id")
@@ -154,9 +177,16 @@ def _pair(touches: Timeline, conversions: DataFrame, converted: str) -> DataFram
     return pairs.where(F.col(touches.order[0]) <= F.col(converted)).select(*JOURNEY_COLUMNS)
 
 
-def user_journeys(touchpoints: DataFrame, conversions: DataFrame) -> DataFrame:
+def touchpoint_slices(touchpoints: DataFrame) -> Slicing:
+    """Where to cut the known users' stored clean touches."""
+    return plan_slices(touchpoints.where(F.isnotnull("user_id")), "user_id", "touch_time")
+
+
+def user_journeys(
+    touchpoints: DataFrame, conversions: DataFrame, slicing: Slicing | None = None
+) -> DataFrame:
     """Pair stored clean touches with the clean conversions at or after them, with model weights."""
-    touches = Timeline.of(touchpoints, "user_id", ["touch_time"])
+    touches = Timeline.cut(touchpoints, slicing or touchpoint_slices(touchpoints), ["touch_time"])
     return _pair(touches, conversions, "converted_at")
 
 
@@ -170,8 +200,11 @@ def wall_clock_journeys(
 
 
 def journeys_from_log(log: DataFrame, conversions: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """:func:`user_journeys` from the raw log, which is shuffled once to clean, number and join."""
-    return wall_clock_journeys(number_histories(touch_histories(log)), conversions, zone)
+    """:func:`user_journeys` from the raw log, whose buyers' rows are shuffled just once."""
+    known = log.where(F.isnotnull("user_id"))
+    slicing = plan_slices(known, "user_id", "touch_timestamp")
+    buyers = Timeline.cut(skip_non_buyers(known, conversions), slicing, TOUCH_ORDER, dedupe_touches)
+    return wall_clock_journeys(number_histories(buyers), conversions, zone)
 
 
 def journey_preview(log: DataFrame, conversions: DataFrame, size: int = 8) -> DataFrame:

@@ -1,6 +1,7 @@
 """Estimates from summaries of bounded size, for questions that don't need an exact count."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 from touchledger.functions.labels import default_campaign
 from touchledger.functions.times import day_of
 from touchledger.operators.cleaning import timed_conversions, timed_touches
-from touchledger.operators.frames import local_frame, stack
+from touchledger.operators.frames import stack
 from touchledger.operators.journeys import first_touches
 from touchledger.operators.skew import lookup_join
+from touchledger.workers import Batches, Columns, map_batches
 
 REACH_WINDOWS = (1, 7, 28)
 ORDER_VALUE_PERCENTILES = (25, 50, 75, 90, 99)
@@ -82,19 +84,31 @@ def order_value_quantiles(
     )
 
 
+def _locally_frequent(batches: Batches, share: float) -> Iterator[Columns]:
+    for batch in batches:
+        values, rows = batch["value"].drop_null().value_counts().flatten()
+        is_frequent = rows.to_numpy() >= share * batch.num_rows
+        yield {"value": values.filter(is_frequent), "rows": rows.filter(is_frequent)}
+
+
 def heavy_hitters(log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The users and campaigns that hold at least ``share`` of the raw log.
 
-    A frequent-items pass with ``2 / share`` counters per column names every candidate, and a second
-    pass counts only those. That number of counters also bounds what is broadcast.
+    Each batch of rows reports only the values that hold half that share of it. A heavy value loses
+    less than half the share that way, so those whose reports reach the other half are the candidates,
+    and a second pass counts them. There are at most ``2 / share``, which bounds the broadcast.
     """
     values = log.select("user_id", default_campaign().alias("campaign"))
     total = log.count()
-    found = values.freqItems(values.columns, share / 2).first()
 
     def confirmed(dimension: str, name: str) -> DataFrame:
-        suspects = {name: found[f"{name}_freqItems"]}
-        candidates = local_frame(log.sparkSession, suspects, values.select(name).schema)
+        reported = map_batches(
+            values.select(F.col(name).alias("value")),
+            partial(_locally_frequent, share=share / 2),
+            f"value {dict(values.dtypes)[name]}, rows bigint",
+        )
+        sums = reported.groupBy(F.col("value").alias(name)).agg(F.sum("rows").alias("rows"))
+        candidates = sums.where(F.col("rows") >= total * share / 2)
         return (
             values.join(F.broadcast(candidates), name, "semi")
             .groupBy(F.lit(dimension).alias("dimension"), name)
