@@ -1,10 +1,12 @@
 """The three stages end to end on the hand-worked example, with stops and reruns."""
 
 import json
+import re
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from tests import example
@@ -128,6 +130,34 @@ def test_a_stopped_run_resumes_and_a_finished_one_starts_afresh(spark, tmp_path,
     assert row_counts(layout.stored_outputs()) == STORED_ROWS | smaller | {"attribution_models": 3}
 
 
+def test_changed_exports_make_a_stopped_run_start_afresh(spark, tmp_path, monkeypatch):
+    layout = OutputLayout(spark, str(tmp_path / "out"))
+    monkeypatch.setattr(refresh, "run_attribution", stop)
+    for lines, clean_rows in ((12, 10), (3, 2)):
+        touches = "\n".join(example.TOUCHES.splitlines()[:lines])
+        with pytest.raises(Stopped):
+            run_refresh(spark, example.write_exports(tmp_path / "raw", touches), layout.root)
+        assert read_clean(spark, layout.clean_dir, "touchpoints").count() == clean_rows
+
+
+def test_text_ids_float_numbers_and_extra_columns_go_through(spark, finished, tmp_path):
+    def loosened(export):
+        header, *records = export.splitlines()
+        records = (re.sub(r"(\d+),(\d+),(.*)", r"X-\1,U\2,\3,phone \1", line) for line in records)
+        return "\n".join([f"{header},Device (v1.2)", *records])
+
+    orders = loosened(example.ORDERS).replace("300.00", "299.999")
+    raw, out = example.write_exports(tmp_path, loosened(example.TOUCHES), orders), tmp_path / "out"
+    (tmp_path / "ad_spend_summary.csv").write_text(example.SPEND.replace(",4000,", ",4000.0,"))
+    main(["refresh", raw, str(out), "--text-ids", "--float-numbers", "--extra-columns"])
+
+    stored, usual = OutputLayout(spark, str(out)).stored_outputs(), finished[0].stored_outputs()
+    for name in ("attribution_models", "kpi_master"):
+        assert set(tuples(stored[name])) == set(tuples(usual[name]))
+    assert keyed(stored["touchpoints"], "log_id")["X-1"].extra_device_v1_2_ == "phone 1"
+    assert stored["fact_attribution"].where("conversion_id = 'X-102'").first().user_id == "U2"
+
+
 def test_half_written_output_is_never_taken_for_finished(spark, tmp_path, monkeypatch):
     raw = example.write_exports(tmp_path / "raw")
     layout = OutputLayout(spark, str(tmp_path / "out"))
@@ -188,3 +218,12 @@ def test_a_report_is_saved_to_a_new_folder_only(spark, small_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "kpis")).count() == 1
     with pytest.raises(SystemExit, match="exists already"):
         main(command)
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_report_stores_its_files_where_it_is_told_to(small_dir, tmp_path):
+    main(["report", "ordered_touch_export", small_dir, "--store-in", str(tmp_path)])
+    parts = [pd.read_csv(part) for part in sorted(tmp_path.glob("range=000000/*.csv"))]
+    assert pd.concat(parts).export_position.is_monotonic_increasing
+    with pytest.raises(SystemExit, match="stores no tables"):
+        main(["report", "overall_kpis", small_dir, "--store-in", str(tmp_path)])

@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,7 +59,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 def _export_format(args: argparse.Namespace) -> ExportFormat:
     tokens = () if args.keep_missing_tokens else MISSING_TOKENS
-    return ExportFormat(tokens, args.time_format, not args.single_line, args.file_names)
+    leniency = args.text_ids, args.float_numbers, args.extra_columns
+    return ExportFormat(tokens, args.time_format, not args.single_line, args.file_names, *leniency)
 
 
 def _print_report(report: dict) -> None:
@@ -108,7 +110,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(REPORTS[args.name](spark, args.data_dir), args)
+    report = REPORTS[args.name]
+    if args.store_in:
+        if "output_dir" not in inspect.signature(report).parameters:
+            raise InputError(f"{args.name} stores no tables; use --save-to for its result")
+        report = partial(report, output_dir=args.store_in)
+    _deliver(report(spark, args.data_dir), args)
 
 
 def _build_parser() -> argparse.ArgumentParser:
@@ -125,6 +132,9 @@ def _build_parser() -> argparse.ArgumentParser:
     raw.add_argument("--time-format", help="a Spark datetime pattern, for times that aren't ISO")
     raw.add_argument("--keep-missing-tokens", action="store_true", help="read NA and null as text")
     raw.add_argument("--single-line", action="store_true", help="no field holds a line break")
+    raw.add_argument("--text-ids", action="store_true", help="ids are text, not whole numbers")
+    raw.add_argument("--float-numbers", action="store_true", help="accept 19.999 and 450000.0")
+    raw.add_argument("--extra-columns", action="store_true", help="keep further columns")
     output.add_argument("output_dir", help="the folder that holds the results of all stages")
     file_format.add_argument("--format", choices=FILE_FORMATS, default="parquet")
     result.add_argument("--save-to", help="a new folder for the whole result")
@@ -150,6 +160,7 @@ def _build_parser() -> argparse.ArgumentParser:
     report = command("report", _report, "run a report on Parquet tables", result, file_format)
     report.add_argument("name", choices=REPORTS, metavar="name")
     report.add_argument("data_dir", help="the folder with the Parquet tables")
+    report.add_argument("--store-in", help="a lasting folder for the tables that the report stores")
     report.epilog = "\n".join(f"{name}: {inspect.getdoc(run)}" for name, run in REPORTS.items())
     return parser
 

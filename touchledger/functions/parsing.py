@@ -13,6 +13,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 _DIGITS = r"[0-9]+"
 _AMOUNT = r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?"
+_FLOAT = r"[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]{1,3})?"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",]*+)'
@@ -37,6 +38,14 @@ def parse_amount(text: Column) -> Column:
     return F.when(_matches(text, _AMOUNT), text.try_cast(MONEY))
 
 
+def parse_float_text(text: Column, kind: T.LongType | T.DecimalType) -> Column:
+    """A number as spreadsheets write it: amounts are rounded to cents, counts must be whole."""
+    number = F.when(_matches(text, _FLOAT), text.try_cast("decimal(38,18)"))
+    if isinstance(kind, T.DecimalType):
+        return number.try_cast(MONEY)
+    return F.when(number % 1 == 0, number.try_cast(kind))
+
+
 def parse_event_time(text: Column, time_format: str | None = None) -> Column:
     """A wall-clock time in ``time_format``, by default ISO with up to six fraction digits."""
     if time_format is None:

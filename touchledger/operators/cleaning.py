@@ -79,10 +79,11 @@ def sequence_touches(log: DataFrame, tie_break: Sequence[str] = ()) -> DataFrame
 
 def clean_touches(log: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The deduplicated and numbered touches, with ``touch_time`` in UTC."""
-    localized = sequence_touches(log).withColumn(
+    extras = schemas.extra_columns(log.schema)
+    localized = sequence_touches(log, tie_break=extras).withColumn(
         "touch_time", localize_time("touch_timestamp", zone)
     )
-    return localized.select(*schemas.TOUCHPOINTS.names)
+    return localized.select(*schemas.TOUCHPOINTS.names, *extras)
 
 
 def order_touches(touches: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def clean_conversions(orders: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
         .withColumn("converted_at", localize_time("conversion_timestamp", zone))
         .withColumn("converted", F.lit(1).cast("bigint"))
         .withColumn("date", F.when(F.isnotnull("converted_at"), day_of("conversion_timestamp")))
-        .select(*schemas.CONVERSIONS.names)
+        .select(*schemas.CONVERSIONS.names, *schemas.extra_columns(orders.schema))
     )
 
 

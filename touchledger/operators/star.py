@@ -11,7 +11,6 @@ from touchledger.functions.numbers import to_cents
 from touchledger.functions.times import day_in_zone
 from touchledger.operators.frames import broadcast_if_small, conform, local_frame, null_safe_join
 from touchledger.operators.ranking import number_rows
-from touchledger.sources.storage import materialize
 from touchledger.taxonomy import CHANNELS, FUNNEL_STAGES, MODELS
 
 CAMPAIGN_KEY = ("channel", "campaign")
@@ -72,18 +71,19 @@ def fact_attribution(journeys: DataFrame, date_zone: str = "UTC") -> DataFrame:
         for model in MODELS
     }
     dated = journeys.withColumns({"date_value": day_in_zone("touch_time", date_zone), **credits})
-    return conform(dated, schemas.FACT_ATTRIBUTION)
+    id_type = journeys.schema["user_id"].dataType
+    return conform(dated, schemas.with_ids(schemas.FACT_ATTRIBUTION, id_type))
 
 
 def star_join(
     fact: DataFrame, channels: DataFrame, campaigns: DataFrame, dates: DataFrame
 ) -> DataFrame:
-    """Every fact row once, with the attributes of its three dimensions.
+    """Every fact row once, with the attributes of its three stored dimensions.
 
     A dimension is broadcast while its measured size allows, so the fact isn't shuffled. Should the
     campaigns outgrow that, adaptive execution splits the fact's skewed partitions.
     """
     dimensions = ((channels, ["channel"]), (dates, ["date_value"]), (campaigns, CAMPAIGN_KEY))
     for dimension, key in dimensions:
-        fact = null_safe_join(fact, broadcast_if_small(materialize(dimension)), key, "left")
+        fact = null_safe_join(fact, broadcast_if_small(dimension), key, "left")
     return fact

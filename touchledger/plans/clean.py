@@ -13,6 +13,7 @@ from touchledger.operators.profiling import missing_cells
 from touchledger.plans.concurrency import run_together
 from touchledger.sources.csv_files import ExportFormat, read_csv, read_export, write_csv
 from touchledger.sources.layouts import EXPORTS
+from touchledger.sources.storage import record_schema, recorded_schema
 from touchledger.taxonomy import LOCAL_ZONE
 
 logger = logging.getLogger(__name__)
@@ -46,6 +47,7 @@ def _write_counted(raw: DataFrame, clean: DataFrame, location: str, zone: str) -
     seen = Observation()
     counts = (F.count("*").alias("rows"), missing_cells(clean.schema).alias("missing"))
     write_csv(clean.observe(seen, *counts), location, zone)
+    record_schema(clean.sparkSession, location, clean.schema)
     return CleaningCounts(raw.count(), seen.get["rows"], seen.get["missing"])
 
 
@@ -90,4 +92,6 @@ def run_cleaning(
 
 def read_clean(spark: SparkSession, clean_dir: str, name: str) -> DataFrame:
     """One of the clean data sets, its times as UTC."""
-    return read_csv(spark, f"{clean_dir}/{name}", CLEAN_SCHEMAS[name], with_offsets=True)
+    location = f"{clean_dir}/{name}"
+    schema = recorded_schema(spark, location, CLEAN_SCHEMAS[name])
+    return read_csv(spark, location, schema, with_offsets=True)

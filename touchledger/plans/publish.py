@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.functions.weights import model_weights
 from touchledger.operators import star
 from touchledger.operators.credit import credit_from_journeys
 from touchledger.operators.journeys import user_journeys
@@ -20,6 +21,8 @@ from touchledger.sources.warehouse import Warehouse, write_data_set
 
 logger = logging.getLogger(__name__)
 
+_PARTITIONS = {"fact_attribution": ["date_value"]}
+
 
 @dataclass(frozen=True)
 class PublishingReport:
@@ -31,7 +34,8 @@ class PublishingReport:
 
 def save_fact(warehouse: Warehouse, journeys: DataFrame) -> DataFrame:
     """Create or replace ``fact_attribution``, partitioned so that date filters skip files."""
-    return warehouse.save("fact_attribution", star.fact_attribution(journeys), ["date_value"])
+    fact = star.fact_attribution(journeys)
+    return warehouse.save("fact_attribution", fact, _PARTITIONS["fact_attribution"])
 
 
 def save_star(
@@ -53,9 +57,13 @@ def save_star(
 def export_tables(
     tables: Mapping[str, DataFrame], export_dir: str, file_format: str = "parquet"
 ) -> dict[str, DataFrame]:
-    """Write one data set per table into ``export_dir``, and return what was written."""
+    """Write one data set per table into ``export_dir``, and return what was written.
+
+    A Parquet fact keeps its date folders. CSV files stay self-contained, with every column.
+    """
+    folders = _PARTITIONS if file_format == "parquet" else {}
     writes = {
-        name: partial(write_data_set, rows, f"{export_dir}/{name}", file_format)
+        name: partial(write_data_set, rows, f"{export_dir}/{name}", file_format, folders.get(name, ()))
         for name, rows in tables.items()
     }
     return run_together(next(iter(tables.values())).sparkSession, writes)
@@ -64,19 +72,23 @@ def export_tables(
 def run_publishing(
     warehouse: Warehouse, export_dir: str, file_format: str = "parquet"
 ) -> PublishingReport:
-    """Build the star from the stored clean tables, and export it together with ``kpi_master``."""
+    """Build the star from the stored clean tables, and export it together with ``kpi_master``.
+
+    Touches and conversions are paired once, for the fact; the KPIs are summed from what was stored.
+    """
     touchpoints, conversions, spend = (warehouse.load(*table) for table in CLEAN_SCHEMAS.items())
     journeys = register_journey_view(user_journeys(touchpoints, conversions))
-    export = partial(export_tables, export_dir=export_dir, file_format=file_format)
-    kpis = kpi_master(spend, credit_from_journeys(journeys, "channel"))
     done = run_together(
         warehouse.spark,
         {
-            "star": lambda: export(save_star(warehouse, touchpoints, journeys)),
-            "kpis": lambda: export({"kpi_master": kpis.orderBy(F.desc("total_spend"), "channel")}),
+            "star": lambda: save_star(warehouse, touchpoints, journeys),
             "headline": lambda: overall_kpis(spend, conversions).first().asDict(),
         },
     )
-    report = PublishingReport(done["headline"], row_counts(done["star"] | done["kpis"]))
+    pairs = done["star"]["fact_attribution"].withColumns(model_weights())
+    kpis = kpi_master(spend, credit_from_journeys(pairs, "channel"))
+    tables = done["star"] | {"kpi_master": kpis.orderBy(F.desc("total_spend"), "channel")}
+    exported = export_tables(tables, export_dir, file_format)
+    report = PublishingReport(done["headline"], row_counts(exported))
     logger.info("published to %s: %s", export_dir, report)
     return report

@@ -133,8 +133,9 @@ def run_refresh(
     """Run the three stages, each on what the one before wrote, and return their reports.
 
     A stage counts as finished once its report is stored, which happens after its last write. A run
-    that stopped early is taken up at its first unfinished stage, unless ``resume`` is off or the
-    finished stages' output is damaged. After a finished run, the next one replaces everything.
+    that stopped early is taken up at its first unfinished stage, unless ``resume`` is off, the
+    exports have changed since, or the finished stages' output is damaged. After a finished run, the
+    next one replaces everything.
     """
     layout = OutputLayout(spark, output_dir, export_format)
     stages = {
@@ -142,7 +143,9 @@ def run_refresh(
         "attribute": lambda: run_attribution(layout.clean_dir, layout.warehouse, layout.models_dir),
         "publish": lambda: run_publishing(layout.warehouse, layout.export_dir, export_format),
     }
-    run = _open_run(layout, json.dumps({"input": raw_dir, "zone": zone, **asdict(style)}), resume)
+    exports = [storage.files_digest(spark, f"{raw_dir}/{name}") for name in style.file_names]
+    settings = {"input": raw_dir, "exports": exports, "zone": zone, **asdict(style)}
+    run = _open_run(layout, json.dumps(settings), resume)
     reports = {}
     for name, stage in stages.items():
         marker = f"{run}/{name}.json"

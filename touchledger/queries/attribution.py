@@ -37,19 +37,23 @@ def attribution_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_report(attribution.attribution_models(credit))
 
 
-def attribute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_revenue(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Clean the tables, run the attribution stage on the clean files, and return what it wrote."""
     data = MarketingData(spark, data_dir)
-    output = OutputLayout(spark, work_folder(spark, "attribution"))
+    output = OutputLayout(spark, output_dir or work_folder(spark, "attribution"))
     write_clean_data(data.log, data.orders, data.spend, output.clean_dir)
     attribute.run_attribution(output.clean_dir, output.warehouse, output.models_dir)
     return as_report(attribute.read_models(spark, output.models_dir))
 
 
-def attribution_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_by_sql(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the clean tables, then ask for the three models in SQL, best channel first."""
     data = MarketingData(spark, data_dir)
-    warehouse = Warehouse(spark, work_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, output_dir or work_folder(spark, "warehouse"))
     clean = {"touchpoints": clean_touches(data.log), "conversions": clean_conversions(data.orders)}
     attribute.save_tables(warehouse, clean)
     return as_report(sql_route.ranked_models(warehouse))

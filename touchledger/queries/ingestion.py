@@ -9,25 +9,32 @@ from touchledger.plans.load_exports import attribute_exports, load_export
 from touchledger.sources.layouts import CRM_EXPORT, TOUCH_EXPORT
 from touchledger.sources.storage import work_folder
 from touchledger.sources.tables import MarketingData
-from touchledger.sources.warehouse import write_data_set
+from touchledger.sources.warehouse import write_in_order
 
 
-def load_touch_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_touch_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the raw touch exports; each line comes back typed, or with its reason for rejection."""
     lines = MarketingData(spark, data_dir).touch_lines
-    return load_export(lines, TOUCH_EXPORT, work_folder(spark, "load")).outcomes()
+    return load_export(lines, TOUCH_EXPORT, output_dir or work_folder(spark, "load")).outcomes()
 
 
-def load_conversion_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_conversion_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the raw CRM exports; each line comes back typed, or with its reason for rejection."""
     lines = MarketingData(spark, data_dir).order_lines
-    return as_report(load_export(lines, CRM_EXPORT, work_folder(spark, "load")).outcomes())
+    loaded = load_export(lines, CRM_EXPORT, output_dir or work_folder(spark, "load"))
+    return as_report(loaded.outcomes())
 
 
-def attribute_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribute_raw_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Channel credit under the three models, straight from the readable lines of dirty exports."""
     data = MarketingData(spark, data_dir)
-    output_dir = work_folder(spark, "attribution")
+    output_dir = output_dir or work_folder(spark, "attribution")
     return as_report(attribute_exports(data.touch_lines, data.order_lines, output_dir))
 
 
@@ -47,7 +54,10 @@ def localize_touch_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ordered_touch_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def ordered_touch_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the touches as CSV files that read by user and time in name order, and return them."""
     touches = cleaning.dedupe_touches(MarketingData(spark, data_dir).log)
-    return write_data_set(cleaning.order_touches(touches), work_folder(spark, "export"), "csv")
+    output_dir = output_dir or work_folder(spark, "export")
+    return write_in_order(cleaning.order_touches(touches), output_dir, "export_position")

@@ -16,10 +16,12 @@ def _kpi_master(data: MarketingData) -> DataFrame:
     return kpis.kpi_master(data.spend, credit_by(data.log, data.conversions, "channel"))
 
 
-def publish_kpis_and_star(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_kpis_and_star(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the clean tables, run the publishing stage on them, and return the exported KPIs."""
     data = MarketingData(spark, data_dir)
-    output = OutputLayout(spark, work_folder(spark, "publishing"))
+    output = OutputLayout(spark, output_dir or work_folder(spark, "publishing"))
     save_tables(output.warehouse, cleaning.clean_sources(data.log, data.orders, data.spend))
     run_publishing(output.warehouse, output.export_dir)
     return as_report(output.kpi_master())

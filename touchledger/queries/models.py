@@ -60,11 +60,14 @@ def attribution_confidence_intervals(spark: SparkSession, data_dir: str) -> Data
 
 
 def conversion_propensity(
-    spark: SparkSession, data_dir: str, cutoff: datetime = HOLDOUT_START
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = HOLDOUT_START,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Fit and store a model of buying within 30 days, and score every known user with it."""
     data = MarketingData(spark, data_dir)
-    location = work_folder(spark, "propensity-model")
+    location = output_dir or work_folder(spark, "propensity-model")
     propensity.fit_propensity(data.log, data.conversions, cutoff).save(location)
     stored = PipelineModel.load(location)
     return propensity.score_propensity(stored, data.log, data.conversions, cutoff)

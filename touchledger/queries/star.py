@@ -5,54 +5,61 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.functions.times import localize_time
 from touchledger.operators import cleaning, dashboards, star
 from touchledger.operators.frames import as_report
-from touchledger.operators.journeys import journeys_from_log, user_journeys
+from touchledger.operators.journeys import journeys_from_log
 from touchledger.operators.profiling import touches_by_channel
+from touchledger.plans.concurrency import run_together
 from touchledger.plans.publish import save_fact
 from touchledger.sources.storage import materialize, work_folder
 from touchledger.sources.tables import MarketingData
 from touchledger.sources.warehouse import Warehouse
 
 
-def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, work_folder(spark, "warehouse"))
+def _warehouse(spark: SparkSession, output_dir: str | None) -> Warehouse:
+    return Warehouse(spark, output_dir or work_folder(spark, "warehouse"))
 
 
-def fact_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_attribution(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store and return the fact: each journey touch with what every model credits to it."""
     data = MarketingData(spark, data_dir)
     journeys = journeys_from_log(data.log, data.conversions)
-    return as_report(save_fact(_new_warehouse(spark), journeys))
+    return as_report(save_fact(_warehouse(spark, output_dir), journeys))
 
 
-def dim_channel_touches(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_channel_touches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the channel dimension, and return it with each channel's number of touches."""
-    channels = _new_warehouse(spark).save("dim_channel", star.dim_channel(spark))
+    channels = _warehouse(spark, output_dir).save("dim_channel", star.dim_channel(spark))
     touches = cleaning.dedupe_touches(MarketingData(spark, data_dir).log)
     return star.align_channels(touches_by_channel(touches), channels, fill=0)
 
 
-def dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_campaign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the campaign dimension."""
     touches = cleaning.dedupe_touches(MarketingData(spark, data_dir).log)
-    return _new_warehouse(spark).save("dim_campaign", star.dim_campaign(touches))
+    return _warehouse(spark, output_dir).save("dim_campaign", star.dim_campaign(touches))
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return the date dimension: the UTC days on which there were touches."""
     log = MarketingData(spark, data_dir).log
     days = star.dim_date(log.withColumn("touch_time", localize_time("touch_timestamp")))
-    return _new_warehouse(spark).save("dim_date", days)
+    return _warehouse(spark, output_dir).save("dim_date", days)
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact widened with its dimensions, as a dashboard reads it."""
     data = MarketingData(spark, data_dir)
-    touchpoints = materialize(cleaning.clean_touches(data.log))
-    journeys = user_journeys(touchpoints, materialize(cleaning.clean_conversions(data.orders)))
-    fact = star.fact_attribution(journeys)
-    wide = star.star_join(
-        fact, star.dim_channel(spark), star.dim_campaign(touchpoints), star.dim_date(touchpoints)
-    )
+    dated = data.log.withColumn("touch_time", localize_time("touch_timestamp"))
+    tables = {
+        "fact": lambda: star.fact_attribution(journeys_from_log(data.log, data.conversions)),
+        "channels": lambda: star.dim_channel(spark),
+        "campaigns": lambda: materialize(star.dim_campaign(cleaning.dedupe_touches(data.log))),
+        "dates": lambda: materialize(star.dim_date(dated)),
+    }
+    wide = star.star_join(**run_together(spark, tables))
     return as_report(wide).select(
         "log_id",
         "conversion_id",

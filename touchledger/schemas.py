@@ -2,6 +2,10 @@
 
 from pyspark.sql import types as T
 
+# How the names of columns begin that an export has beyond the declared ones.
+EXTRA_PREFIX = "extra_"
+
+_IDS = ("log_id", "user_id", "conversion_id")
 _LONG = T.LongType()
 _TEXT = T.StringType()
 _TIME = T.TimestampNTZType()
@@ -17,6 +21,16 @@ def _schema(base: T.StructType | None = None, /, **columns: T.DataType) -> T.Str
     return T.StructType([*(base or []), *added])
 
 
+def with_ids(schema: T.StructType, kind: T.DataType) -> T.StructType:
+    """The schema with its touch, user and order ids in another type."""
+    return _schema(**{f.name: kind if f.name in _IDS else f.dataType for f in schema})
+
+
+def extra_columns(schema: T.StructType) -> list[str]:
+    """The names of the columns that are only carried along."""
+    return [name for name in schema.names if name.startswith(EXTRA_PREFIX)]
+
+
 # Inputs. Their times are local wall clock.
 TOUCH_LOG = _schema(
     log_id=_LONG, user_id=_LONG, touch_timestamp=_TIME, channel=_TEXT, campaign=_TEXT
@@ -100,7 +114,8 @@ FACT_ATTRIBUTION = _schema(
 )
 
 # Tables that are kept current by merges and streams.
-NUMBERED_TOUCHES = _schema(TOUCH_LOG, touch_seq=_LONG, total_touches=_LONG, touch_position=_TEXT)
+SEQUENCED_TOUCHES = _schema(TOUCH_LOG, touch_seq=_LONG)
+NUMBERED_TOUCHES = _schema(SEQUENCED_TOUCHES, total_touches=_LONG, touch_position=_TEXT)
 CURRENT_ORDERS = _schema(CRM_ORDERS, last_change_id=_LONG, changed_at=_TIME, is_deleted=_FLAG)
 CURRENT_SPEND = _schema(SPEND_REPORTS, first_report_id=_LONG)
 STREAMED_TOUCHES = _schema(
@@ -126,7 +141,7 @@ JOURNEY_PAIRS = _schema(
 )
 _TOUCH_MARK = _schema(time=_TIME, log_id=_LONG, channel=_TEXT)
 USER_STATE = _schema(
-    user_id=_LONG, touches=_LONG, first=_TOUCH_MARK, latest=T.ArrayType(_TOUCH_MARK)
+    user_id=_LONG, channel=_TEXT, touches=_LONG, first=_TOUCH_MARK, latest=_TOUCH_MARK
 )
 SESSIONS = _schema(
     user_id=_LONG,

@@ -1,24 +1,26 @@
 """Headered CSV that loses nothing: blanks, line breaks, empty text and nulls all come back."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchledger import schemas
 from touchledger.errors import InputError
-from touchledger.functions.parsing import null_if_missing, parse_value
+from touchledger.functions.parsing import null_if_missing, parse_float_text, parse_value
 from touchledger.functions.times import epoch_micros, from_epoch_micros
 from touchledger.sources.layouts import EXPORTS, ExportLayout
 from touchledger.sources.storage import (
     WRITE_OPTIONS,
     exists,
-    materialize,
     require_complete,
     require_replaceable,
+    stage,
 )
 
 _DIALECT = {
@@ -51,19 +53,28 @@ class ExportFormat:
     ``missing_tokens`` are texts that stand for null. Switch ``multiline`` off when no field holds
     a line break, so that large files can be split between tasks. ``file_names`` are the files or
     folders with the touches, the orders and the spend.
+
+    ``text_ids`` reads ids such as ``U123`` as text, which then also orders them. ``float_numbers``
+    accepts ``19.999`` as an amount and ``450000.0`` as a count. ``extra_columns`` carries further
+    columns into the clean data, as text named ``extra_<header>``.
     """
 
     missing_tokens: Sequence[str] = ()
     time_format: str | None = None
     multiline: bool = True
     file_names: Sequence[str] = tuple(f"{layout.name}.csv" for layout in EXPORTS)
+    text_ids: bool = False
+    float_numbers: bool = False
+    extra_columns: bool = False
 
 
 def _time_columns(schema: T.StructType) -> list[str]:
     return [field.name for field in schema if isinstance(field.dataType, T.TimestampNTZType)]
 
 
-def write_csv(rows: DataFrame, location: str, zone: str | None = None) -> None:
+def write_csv(
+    rows: DataFrame, location: str, zone: str | None = None, partition_by: Sequence[str] = ()
+) -> None:
     """Replace the data set at the location.
 
     With a ``zone``, times are taken as UTC and written as that zone's clock with its offset.
@@ -71,7 +82,8 @@ def write_csv(rows: DataFrame, location: str, zone: str | None = None) -> None:
     require_replaceable(rows.sparkSession, location)
     instants = _time_columns(rows.schema) if zone else []
     rows = rows.withColumns({name: F.timestamp_micros(epoch_micros(name)) for name in instants})
-    rows.write.options(**_WRITING, timeZone=zone or "UTC").csv(location, mode="overwrite")
+    writer = rows.write.options(**_WRITING, timeZone=zone or "UTC").partitionBy(list(partition_by))
+    writer.csv(location, mode="overwrite")
 
 
 def read_csv(
@@ -104,15 +116,30 @@ def _read_as_text(
     return layout.to_clean_names(spark.read.options(**options).csv(location, as_text))
 
 
+def _extra_columns(further: DataFrame) -> list[Column]:
+    """The columns under distinct names that SQL needn't quote."""
+    names = {}
+    for header in further.columns:
+        name = schemas.EXTRA_PREFIX + re.sub(r"[^a-z0-9]+", "_", header.lower())
+        while name in names:
+            name += "_"
+        names[name] = F.col(f"`{header.replace('`', '``')}`").alias(name)
+    return list(names.values())
+
+
 def _typed(records: DataFrame, layout: ExportLayout, style: ExportFormat) -> DataFrame:
     """The records in their declared types, each with the first thing that is wrong with it."""
     values, problems = [], [F.concat(F.lit("broken record "), _BROKEN)]
-    for field in layout.schema:
+    for field in schemas.with_ids(layout.schema, T.StringType() if style.text_ids else T.LongType()):
         text = null_if_missing(F.col(field.name), style.missing_tokens)
         value = parse_value(text, field.dataType, signed=True, time_format=style.time_format)
+        if style.float_numbers and isinstance(field.dataType, T.NumericType):
+            value = parse_float_text(text, field.dataType)
         complaint = F.format_string(f"unreadable {layout.headers[field.name]} '%s'", text)
         values.append(value.alias(field.name))
         problems.append(F.when((text != "") & value.isNull(), complaint))
+    if style.extra_columns:
+        values += _extra_columns(records.drop(*layout.schema.names, _BROKEN))
     return records.select(*values, F.coalesce(*problems).alias(_PROBLEM))
 
 
@@ -122,17 +149,19 @@ def read_export(
     """Read a raw export strictly, into its layout's clean names and declared types.
 
     Columns are found by their headers and may come in any order, but all files must agree. The
-    files are parsed once, into a checkpoint, and a missing column, a broken record or an unreadable
+    files are parsed once, into Parquet, and a missing column, a broken record or an unreadable
     value raises :class:`InputError` before the caller has replaced anything.
     """
+    seen = Observation()
+    problems = F.count(_PROBLEM).alias("bad_rows"), F.min(_PROBLEM).alias("example")
     try:
-        records = _read_as_text(spark, location, layout, style)
-        rows = materialize(_typed(records, layout, style))
+        typed = _typed(_read_as_text(spark, location, layout, style), layout, style)
+        rows = stage(typed.observe(seen, *problems))
     except Py4JJavaError as error:
         if "CSV header" not in str(error):
             raise
         raise InputError(f"the files in {location} have different headers") from error
-    bad_rows, example = rows.where(F.isnotnull(_PROBLEM)).agg(F.count("*"), F.min(_PROBLEM)).first()
+    bad_rows, example = seen.get["bad_rows"], seen.get["example"]
     if bad_rows:
         raise InputError(f"{location} has {bad_rows:,} bad row(s), such as: {example}")
     return rows.drop(_PROBLEM)

@@ -1,11 +1,14 @@
 """Shared storage: working folders, checkpoints and small marker files on any Hadoop file system."""
 
+import hashlib
+import json
 import re
 import uuid
 from typing import Self
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from touchledger.errors import InputError
 from touchledger.session import settings
@@ -19,6 +22,7 @@ WRITE_OPTIONS = {
 }
 # How the names of data files, committer files and partition folders begin.
 _SPARK_OUTPUT = re.compile(r"part-\d|_|\w+=")
+_SCHEMA_FILE = "_schema.json"
 # A step whose result is stored has no more use for its shuffle files, and needs no large batches.
 _LEAN_STEP = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -112,6 +116,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def files_digest(spark: SparkSession, location: str) -> str:
+    """A hash of the names, sizes and times of the files at or below a location."""
+    system, path = _resolve(spark, location)
+    files = system.listFiles(path, True) if system.exists(path) else None
+    described = []
+    while files is not None and files.hasNext():
+        file = files.next()
+        described.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha256(json.dumps(sorted(described)).encode()).hexdigest()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file."""
     system, path = _resolve(spark, location)
@@ -140,6 +155,17 @@ def publish_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         raise FileExistsError(f"{location} was written by another job")
 
 
+def record_schema(spark: SparkSession, location: str, schema: StructType) -> None:
+    """Note the columns of a data set that was just written, which CSV and empty sets can't tell."""
+    publish_text(spark, f"{location}/{_SCHEMA_FILE}", schema.json())
+
+
+def recorded_schema(spark: SparkSession, location: str, default: StructType) -> StructType:
+    """What :func:`record_schema` noted, or the default if nothing was."""
+    note = f"{location}/{_SCHEMA_FILE}"
+    return StructType.fromJson(json.loads(read_text(spark, note))) if exists(spark, note) else default
+
+
 def is_complete(spark: SparkSession, location: str) -> bool:
     """Whether a Spark job finished writing the data set at the location."""
     return exists(spark, f"{location}/_SUCCESS")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from touchledger.sources.csv_files import read_csv, write_csv
@@ -11,12 +12,16 @@ from touchledger.sources.storage import (
     WRITE_OPTIONS,
     absolute,
     is_complete,
+    record_schema,
+    recorded_schema,
     require_complete,
     require_replaceable,
 )
 
 FILE_FORMATS = ("parquet", "csv")
 
+_FILES_PER_FOLDER = 10_000
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -37,7 +42,8 @@ class Warehouse:
         self.spark.catalog.dropTempView(name)
         writer = rows.write.options(**WRITE_OPTIONS, path=self._folder(name))
         writer.saveAsTable(name, "parquet", "overwrite", list(partition_by))
-        return self.load(name, rows.schema)
+        record_schema(self.spark, self._folder(name), rows.schema)
+        return read_data_set(self.spark, self._folder(name), rows.schema)
 
     def holds(self, name: str) -> bool:
         """Whether the table's files were written to their end."""
@@ -45,7 +51,8 @@ class Warehouse:
 
     def load(self, name: str, schema: StructType) -> DataFrame:
         """Read a table's files; raise ``InputError`` if they are missing or unfinished."""
-        return read_data_set(self.spark, self._folder(name), schema)
+        folder = self._folder(name)
+        return read_data_set(self.spark, folder, recorded_schema(self.spark, folder, schema))
 
     def attach(self, name: str, schema: StructType) -> None:
         """Make a table that another session saved available to SQL, until it is saved again."""
@@ -65,18 +72,30 @@ def read_data_set(
 ) -> DataFrame:
     """Read a finished Parquet or CSV data set, columns in the schema's order."""
     if file_format == "csv":
-        return read_csv(spark, location, schema)
+        return read_csv(spark, location, schema).select(*schema.names)
     require_complete(spark, location)
     return spark.read.schema(schema).parquet(location).select(*schema.names)
 
 
-def write_data_set(rows: DataFrame, location: str, file_format: str = "parquet") -> DataFrame:
+def write_data_set(
+    rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Replace a Parquet or CSV data set, and return what was written."""
     if file_format not in FILE_FORMATS:
         raise ValueError(f"the format must be one of {FILE_FORMATS}, not {file_format!r}")
     if file_format == "csv":
-        write_csv(rows, location)
+        write_csv(rows, location, partition_by=partition_by)
     else:
         require_replaceable(rows.sparkSession, location)
-        rows.write.options(**WRITE_OPTIONS).parquet(location, mode="overwrite")
+        rows.write.options(**WRITE_OPTIONS).parquet(location, "overwrite", list(partition_by))
     return read_data_set(rows.sparkSession, location, rows.schema, file_format)
+
+
+def write_in_order(rows: DataFrame, location: str, position: str) -> DataFrame:
+    """Write rows that are sorted by ``position`` as CSV files that hold them in path order.
+
+    Part numbers are padded to five digits only, so the files go into zero-padded range folders.
+    """
+    folder = F.format_string("%06d", F.floor(F.spark_partition_id() / _FILES_PER_FOLDER))
+    ranged = rows.withColumn("range", folder).sortWithinPartitions("range", position)
+    return write_data_set(ranged, location, "csv", ["range"]).drop("range")
