@@ -1,10 +1,15 @@
 """Merges into stored tables: repeated, out of order, and stopped half-way."""
 
 from collections import Counter
+from datetime import timedelta
+from itertools import product
+from pathlib import Path
 
 import pytest
 
 from tests.support import Stopped, assert_same_rows, run_sql, stop, tuples
+from tests.tables import KIOSK, NEW_YEAR
+from touchledger import schemas
 from touchledger.errors import InputError
 from touchledger.operators.cleaning import current_spend
 from touchledger.operators.frames import as_report
@@ -33,6 +38,10 @@ def content(table):
     return Counter(tuples(table.read()))
 
 
+def last_written(table):
+    return table.spark.read.parquet(str(max(Path(table.location, "data").iterdir())))
+
+
 def test_a_keyed_table_replaces_rows_by_key_and_compacts_itself(spark, tmp_path):
     def rows(*values):
         return spark.createDataFrame(values, "key string, value int")
@@ -81,11 +90,35 @@ def test_a_touch_merge_is_all_or_nothing_and_can_be_repeated(spark, data, tmp_pa
 
     (abandoned,) = table.unused_folders()
     rewritten = set(tuples(spark.read.parquet(abandoned).select("user_id")))
-    assert rewritten == set(tuples(data.late_log.select("user_id")))
+    assert set() < rewritten <= set(tuples(data.late_log.select("user_id")))
 
     for _ in range(2):
         incremental.merge_touches(table, data.late_log)
-        assert_same_rows(table.read(), run_sql(data.folder, incremental_sql.MERGED_TOUCHES))
+        merged = incremental.numbered_touches(table.read())
+        assert_same_rows(merged, run_sql(data.folder, incremental_sql.MERGED_TOUCHES))
+    assert not last_written(table).count()
+
+
+def test_a_touch_merge_writes_only_from_the_earliest_change_on(spark, tmp_path):
+    def log(*touches):
+        rows = [(n, user, NEW_YEAR + timedelta(hours=n), "Email", "Sale") for user, n in touches]
+        return spark.createDataFrame(rows, schemas.TOUCH_LOG)
+
+    table = incremental.touch_table(spark, str(tmp_path))
+    incremental.merge_touches(table, log(*product([KIOSK, None], range(0, 200, 2))))
+    incremental.merge_touches(table, log((KIOSK, 0), (KIOSK, 197), (None, 5)))
+    written = tuples(last_written(table).select("log_id", "user_id", "touch_seq"))
+    assert sorted(written) == [(5, None, None), (197, KIOSK, 100), (198, KIOSK, 101)]
+
+
+def test_a_clustered_table_is_read_only_where_a_change_falls(spark, data, tmp_path, capsys):
+    table = incremental.spend_table(spark, str(tmp_path))
+    incremental.merge_spend_reports(table, data.spend_reports)
+    day = data.spend_reports.first().spend_date
+    nearby = table.read_near(data.spend_reports.where(f"spend_date = '{day}'"))
+    assert {row.spend_date for row in nearby.collect()} == {day}
+    nearby.explain("formatted")
+    assert "In(_cluster" in capsys.readouterr().out
 
 
 def test_order_changes_may_arrive_in_any_order_and_again(spark, data, tmp_path):
@@ -107,7 +140,7 @@ def test_the_fact_reaches_the_full_rebuild_despite_stops(spark, data, tmp_path,
 
         return publish
 
-    for table in (store.fact, store.orders):
+    for table in (store.fact, store.touches, store.orders):
         with monkeypatch.context() as patch, pytest.raises(Stopped):
             patch.setattr(keyed_table, "publish_text", stop_before(table))
             store.apply(data.late_log, data.order_changes)

@@ -11,19 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger import schemas
+from touchledger.functions.weights import touch_position
 from touchledger.operators import star
 from touchledger.operators.cleaning import (
+    TOUCH_KEY,
     TOUCH_ORDER,
     completed_conversions,
     current_spend,
     dedupe_touches,
+    number_histories,
     sequence_touches,
+    touch_histories,
+)
+from touchledger.operators.frames import (
+    broadcast_if_small,
+    conform,
+    null_safe_join,
+    stack,
+    with_keys,
 )
-from touchledger.operators.frames import null_safe_join, stack, with_keys
 from touchledger.operators.journeys import wall_clock_journeys
 from touchledger.operators.orders import exported_versions, live_orders, newer_versions, supersede
+from touchledger.operators.skew import lookup_join
 from touchledger.operators.spend import spend_summary
-from touchledger.operators.timeline import Timeline
+from touchledger.operators.timeline import SUM, Timeline, running
 from touchledger.plans.concurrency import run_together
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.sources.storage import materialize
@@ -31,32 +42,59 @@ from touchledger.sources.warehouse import write_data_set
 
 
 def touch_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The clean, numbered touches, replaced a user at a time."""
-    return KeyedTable(spark, location, schemas.NUMBERED_TOUCHES, ["user_id"])
+    """The clean touches with their ``touch_seq``; :func:`numbered_touches` completes them."""
+    return KeyedTable(spark, location, schemas.SEQUENCED_TOUCHES, TOUCH_KEY)
+
+
+def numbered_touches(stored: DataFrame) -> DataFrame:
+    """Whole stored histories with their ``total_touches`` and ``touch_position``.
+
+    A total is its user's highest ``touch_seq``. Stored on every row, it would make each new touch
+    rewrite its user's whole history.
+    """
+    totals = stored.groupBy("user_id").agg(F.max("touch_seq").alias("total_touches"))
+    position = touch_position("touch_seq", "total_touches")
+    completed = lookup_join(stored, totals, "user_id", "left").withColumn("touch_position", position)
+    return completed.select(*schemas.NUMBERED_TOUCHES.names)
+
+
+def _touches_to_write(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The touches that a delivery adds or changes, and those of their users that follow them."""
+    arrived = materialize(dedupe_touches(delivery))
+    held = with_keys(stored, arrived.select(*TOUCH_KEY))
+    held = held.select(*TOUCH_KEY, F.col("log_id").alias("held_id"))
+    is_news = F.coalesce(F.col("log_id") < F.col("held_id"), F.lit(True))
+    changes = materialize(null_safe_join(arrived, held, TOUCH_KEY, "left").where(is_news))
+    known, anonymous = changes.where(F.isnotnull("user_id")), changes.where(F.isnull("user_id"))
+
+    starts = known.groupBy("user_id").agg(F.min("touch_timestamp").alias("changed_from"))
+    own = stored.join(broadcast_if_small(starts), "user_id")
+    follows = F.isnull("touch_timestamp") | (F.col("touch_timestamp") >= F.col("changed_from"))
+    follows = F.coalesce(follows, F.lit(False))
+    before = own.where(~follows).groupBy("user_id").agg(F.max("touch_seq").alias("before"))
+    tails = materialize(stack([own.where(follows), known]).select(*schemas.TOUCH_LOG.names))
+    histories = touch_histories(tails).scan(touch_seq=running(SUM, F.lit(1)))
+    renumbered = histories.slicing.salted_join(histories.rows, before, "left")
+    touch_seq = F.col("touch_seq") + F.zeroifnull("before")
+    rows = stack([renumbered.withColumn("touch_seq", touch_seq), anonymous])
+    return conform(rows, schemas.SEQUENCED_TOUCHES)
 
 
 def merge_touches(table: KeyedTable, delivery: DataFrame) -> None:
-    """Merge raw log rows into the touch table, renumbering only the users they belong to.
+    """Merge raw log rows into the touch table, renumbering users from their earliest change on.
 
     The table then equals all deliveries cleaned together; of equal ids the stored row wins.
     """
-    if not table.exists():
+    if table.exists():
+        table.upsert(_touches_to_write(table.read(), delivery))
+    else:
         table.overwrite(sequence_touches(delivery))
-        return
-    users = materialize(delivery.select("user_id").distinct())
-    stored = with_keys(table.read(), users)
-    histories = materialize(
-        stack(
-            rows.select(*schemas.TOUCH_LOG.names, F.lit(arrival).alias("arrival"))
-            for arrival, rows in enumerate([stored, delivery])
-        )
-    )
-    table.replace(users, sequence_touches(histories, tie_break=["arrival"]))
 
 
 def order_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The current version of every CRM order."""
-    return KeyedTable(spark, location, schemas.CURRENT_ORDERS, ["conversion_id"])
+    """The current version of every CRM order, clustered by runs of ids, which age together."""
+    runs = "shiftright(conversion_id, 16)"
+    return KeyedTable(spark, location, schemas.CURRENT_ORDERS, ["conversion_id"], cluster=runs)
 
 
 def load_orders(table: KeyedTable, export: DataFrame) -> None:
@@ -66,7 +104,7 @@ def load_orders(table: KeyedTable, export: DataFrame) -> None:
 
 def merge_order_changes(table: KeyedTable, changes: DataFrame) -> None:
     """Apply inserts, updates and deletions, however repeated or out of order they arrive."""
-    table.upsert(newer_versions(table.read(), changes))
+    table.upsert(newer_versions(table.read_near(changes), changes))
 
 
 @dataclass(frozen=True)
@@ -100,23 +138,28 @@ class FactStore:
     def apply(self, delivery: DataFrame, changes: DataFrame) -> None:
         """Recompute users with new touches, and both past and new owners of changed orders.
 
-        The orders are committed last: until the fact is current, a rerun still finds the changes
-        pending, and with them the former owners.
+        The fact is committed first: until it is current, a rerun still finds the touches and the
+        changes pending, and with them the former owners.
         """
-        merge_touches(self.touches, delivery)
-        stored = self.orders.read()
-        changed = materialize(newer_versions(stored, changes))
-        former = with_keys(stored, changed.select("conversion_id"))
-        owners = stack(rows.select("user_id") for rows in (delivery, former, changed))
+        stored_touches, stored = self.touches.read(), self.orders.read()
+        written = materialize(_touches_to_write(stored_touches, delivery))
+        nearby = self.orders.read_near(changes)
+        changed = materialize(newer_versions(nearby, changes))
+        former = with_keys(nearby, changed.select("conversion_id"))
+        owners = stack(rows.select("user_id") for rows in (written, former, changed))
         users = materialize(owners.dropna().distinct())
-        touches = materialize(with_keys(self.touches.read(), users))
+
+        replaced = broadcast_if_small(written.select(*TOUCH_KEY))
+        unchanged = null_safe_join(stored_touches, replaced, TOUCH_KEY, "anti")
+        histories = materialize(with_keys(stack([unchanged, written]), users))
         orders = materialize(with_keys(supersede(stored, changed), users))
-        self.fact.replace(users, _fact_rows(touches, orders))
+        self.fact.replace(users, _fact_rows(histories, orders))
+        self.touches.upsert(written)
         self.orders.upsert(changed)
 
 
 def _fact_rows(touches: DataFrame, orders: DataFrame) -> DataFrame:
-    histories = Timeline.of(touches, "user_id", TOUCH_ORDER)
+    histories = number_histories(Timeline.of(touches, "user_id", TOUCH_ORDER))
     conversions = completed_conversions(live_orders(orders))
     return star.fact_attribution(wall_clock_journeys(histories, conversions))
 
@@ -137,15 +180,16 @@ def extend_campaigns(table: KeyedTable, delivery: DataFrame) -> int:
 
 
 def spend_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The current platform report on each ad and day."""
-    return KeyedTable(spark, location, schemas.CURRENT_SPEND, ["ad_id", "spend_date"])
+    """The current platform report on each ad and day, clustered by day."""
+    key = ["ad_id", "spend_date"]
+    return KeyedTable(spark, location, schemas.CURRENT_SPEND, key, cluster="unix_date(spend_date)")
 
 
 def merge_spend_reports(table: KeyedTable, delivery: DataFrame) -> None:
     """Upsert platform reports. The highest ``report_id`` wins, whichever delivery brought it."""
     first_seen = F.min("first_report_id").alias("first_report_id")
     arrived = materialize(current_spend(delivery, F.min("report_id").alias("first_report_id")))
-    stored = with_keys(table.read(), arrived.select(*table.key))
+    stored = with_keys(table.read_near(arrived), arrived.select(*table.key))
     table.upsert(current_spend(stack([stored, arrived]), first_seen))
 
 

@@ -10,38 +10,46 @@ from touchledger.sources.storage import work_folder
 from touchledger.sources.tables import MarketingData
 
 
-def merge_late_touches(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_touches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the clean touches, merge the late delivery into them, and return the table."""
     data = MarketingData(spark, data_dir)
-    table = incremental.touch_table(spark, work_folder(spark, "touches"))
+    table = incremental.touch_table(spark, output_dir or work_folder(spark, "touches"))
     incremental.merge_touches(table, data.log)
     incremental.merge_touches(table, data.late_log)
-    return table.read()
+    return incremental.numbered_touches(table.read())
 
 
-def apply_crm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_crm_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the CRM export, apply the later changes to it, and return the orders that remain."""
     data = MarketingData(spark, data_dir)
-    table = incremental.order_table(spark, work_folder(spark, "orders"))
+    table = incremental.order_table(spark, output_dir or work_folder(spark, "orders"))
     incremental.load_orders(table, data.orders)
     incremental.merge_order_changes(table, data.order_changes)
     return as_report(live_orders(table.read()))
 
 
-def refresh_fact_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_fact_incrementally(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the fact, update it for late touches and changed orders, and return its credit."""
     data = MarketingData(spark, data_dir)
-    store = incremental.FactStore.at(spark, work_folder(spark, "fact-store"))
+    store = incremental.FactStore.at(spark, output_dir or work_folder(spark, "fact-store"))
     store.build(data.log, data.orders)
     store.apply(data.late_log, data.order_changes)
     details = ("campaign", "touch_seq", "total_touches", "touch_position", "revenue")
     return as_report(store.fact.read().drop(*details))
 
 
-def extend_dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+def extend_dim_campaign(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the campaign dimension, add the late delivery's campaigns, and mark those as new."""
     data = MarketingData(spark, data_dir)
-    table = incremental.campaign_table(spark, work_folder(spark, "campaigns"))
+    table = incremental.campaign_table(spark, output_dir or work_folder(spark, "campaigns"))
     incremental.extend_campaigns(table, data.log)
     last_old_key = incremental.extend_campaigns(table, data.late_log)
     return table.read().withColumn("is_new", F.col("campaign_key") > last_old_key)
