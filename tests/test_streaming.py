@@ -133,15 +133,9 @@ def test_daily_conversions_equal_the_batch_report(spark, feed):
         assert row.avg_order_value == pytest.approx(exact[row.date], abs=0.00501)
 
 
-@pytest.mark.usefixtures("tiny_slices")
 def test_each_pair_is_appended_once_whichever_side_comes_first(spark, feed):
     log, orders = feed.stream("web_touch_logs"), feed.stream("crm_conversions")
-    # The restart is shown a history without hot users, and has to keep the lanes all the same.
-    stored = MarketingData(spark, feed.data_dir).log
-    shown = iter([stored, stored.limit(0)])
-    feed.play(
-        lambda: conversions.append_journey_pairs(log, orders, next(shown), feed.location, feed.run)
-    )
+    feed.play(lambda: conversions.append_journey_pairs(log, orders, feed.location, feed.run))
     statement = f"""
         WITH {shared_sql.PAIRS}
         SELECT DISTINCT conversion_id, user_id, conversion_timestamp, touch_timestamp, channel,
@@ -156,10 +150,13 @@ def test_streamed_credit_equals_the_linear_model(spark, feed):
     feed.play(lambda: conversions.track_channel_roas(orders, data.log, data.spend, table, feed.run))
     models = tuples(run_sql(feed.data_dir, journey_models_sql.CONVERSION_SCOPED_ATTRIBUTION))
     linear = {channel: revenue for model, channel, revenue, _ in models if model == "Linear"}
+    fractions = f"WITH {shared_sql.JOURNEYS} SELECT channel, sum(1 / length) FROM journeys GROUP BY 1"
+    shares = dict(tuples(run_sql(feed.data_dir, fractions)))
     found = keyed(as_report(table.read()), "channel")
     assert found.keys() == keyed(data.spend, "channel").keys()
     for channel, row in found.items():
         revenue = linear.get(channel, 0)
+        assert row.attributed_conversions == pytest.approx(shares.get(channel, 0))
         assert row.attributed_revenue == pytest.approx(revenue)
         assert row.roas == pytest.approx(revenue / row.total_spend if row.total_spend else None)
 

@@ -1,7 +1,5 @@
 """Streaming jobs over CRM records: daily totals, journey pairs, returns and status totals."""
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +11,7 @@ from touchledger.functions.times import DAY, SECOND, day_of, micros_between
 from touchledger.operators.cleaning import (
     TOUCH_KEY,
     completed_conversions,
+    dedupe_touches,
     timed_conversions,
     timed_touches,
 )
@@ -21,14 +20,13 @@ from touchledger.operators.journey_models import journey_credit
 from touchledger.operators.journeys import event_timeline
 from touchledger.operators.orders import live_orders, newer_versions
 from touchledger.operators.profiling import daily_conversions
-from touchledger.operators.skew import Slicing, plan_slices
 from touchledger.sources.keyed_table import KeyedTable
-from touchledger.sources.storage import exists, materialize, publish_text, read_text
+from touchledger.sources.storage import materialize
 from touchledger.streaming.runner import StreamRun
 
 PAIR_LOOKBACK_DAYS = 30
 
-_MIN_LANES = 2
+_LANES = 2
 
 
 def daily_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -42,46 +40,40 @@ def track_daily_conversions(orders: DataFrame, table: KeyedTable, run: StreamRun
     return run.upsert(daily_conversions(completed_conversions(orders), order_value), table)
 
 
-def _lanes(history: DataFrame, run: StreamRun) -> Column:
-    """A user's number of lanes. The state is laid out by it, so the first start fixes it."""
-    spark, location = history.sparkSession, f"{run.checkpoint}/hot_users.json"
-    if not exists(spark, location):
-        hot_users = plan_slices(timed_touches(history), "user_id").cuts
-        publish_text(spark, location, json.dumps(list(hot_users.items())))
-    cuts = dict(json.loads(read_text(spark, location)))
-    slicing = Slicing("user_id", history.schema["user_id"].dataType, cuts)
-    return slicing.slice_count * _MIN_LANES
-
-
 def append_journey_pairs(
     log: DataFrame,
     orders: DataFrame,
-    history: DataFrame,
     location: str,
     run: StreamRun,
     lookback_days: int = PAIR_LOOKBACK_DAYS,
 ) -> StreamingQuery:
     """Append each pair of a conversion and a recent touch once, whichever of the two arrives first.
 
-    A stream's partitioning can't adapt, so each user's touches are dealt into lanes, all of which
-    their conversions visit. ``history``, a stored log like the one to come, shows who needs many.
+    The join's state is kept by user, week and lane, and a conversion visits only the weeks of its
+    lookback. That also spreads any user who turns hot, which a stream's partitioning can't adapt to.
     """
-    lanes = _lanes(history, run)
+
+    def week(time: str, days_back: int = 0) -> Column:
+        return F.floor((F.unix_date(day_of(time)) - days_back) / 7)
+
     touches = (
         timed_touches(log)
         .select(*TOUCH_KEY)
         .distinct()
-        .withColumn("lane", F.pmod(F.hash("touch_timestamp"), lanes))
+        .withColumn("week", week("touch_timestamp"))
+        .withColumn("lane", F.pmod(F.hash("touch_timestamp"), F.lit(_LANES)))
     )
+    weeks = F.sequence(week("conversion_timestamp", lookback_days), week("conversion_timestamp"))
     conversions = (
         timed_conversions(completed_conversions(orders))
         .select("conversion_id", "user_id", "conversion_timestamp")
         .distinct()
-        .withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumn("week", F.explode(weeks))
+        .withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
     )
     lag = micros_between("touch_timestamp", "conversion_timestamp")
     pairs = (
-        conversions.join(touches, ["user_id", "lane"])
+        conversions.join(touches, ["user_id", "week", "lane"])
         .where(lag.between(0, lookback_days * DAY))
         .withColumn("lag_seconds", lag / SECOND)
     )
@@ -104,11 +96,19 @@ def _channel_returns(spend: DataFrame, credits: DataFrame) -> DataFrame:
 def track_channel_roas(
     orders: DataFrame, log: DataFrame, spend: DataFrame, table: KeyedTable, run: StreamRun
 ) -> StreamingQuery:
-    """Split each arriving conversion over its journey in the stored log, and add up the credit."""
+    """Split each arriving conversion over its journey in the stored log, and add up the credit.
+
+    The log is read once per start, into a deduplicated history beside the checkpoint that is
+    bucketed by user. A batch reads only its buyers' buckets of that.
+    """
+    touches = dedupe_touches(timed_touches(log).withColumn("campaign", F.lit("")))
+    location, buckets = f"{run.checkpoint}/history", "xxhash64(user_id)"
+    history = KeyedTable(table.spark, location, schemas.TOUCH_LOG, TOUCH_KEY, cluster=buckets)
+    history.overwrite(touches)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         buyers = materialize(batch.select("user_id").distinct())
-        events = event_timeline(materialize(with_keys(timed_touches(log), buyers)), batch)
+        events = event_timeline(materialize(with_keys(history.read_near(buyers), buyers)), batch)
         credit = journey_credit(events).select(
             "channel",
             F.col("linear_conversions").alias("attributed_conversions"),
@@ -154,7 +154,7 @@ def track_status_totals(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        stored = orders.read()
+        stored = orders.read_near(batch)
         added = materialize(newer_versions(stored, batch))
         if not totals.has_batch(batch_id):
             removed = with_keys(stored, added.select("conversion_id"))
