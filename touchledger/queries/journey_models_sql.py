@@ -118,13 +118,19 @@ owners AS (
            unnest([user_id, coalesce(person_id, user_id)]) AS owner
     FROM (SELECT user_id FROM touches UNION SELECT user_id FROM conversions)
     LEFT JOIN ({IDENTITY_CLUSTERS}) USING (user_id)
+), histories AS MATERIALIZED (
+    SELECT scope, owner, channel, touch_timestamp,
+           row_number() OVER (PARTITION BY scope, owner ORDER BY touch_timestamp, log_id) AS place,
+           count(*) OVER (PARTITION BY scope, owner ORDER BY touch_timestamp) AS reached
+    FROM touches JOIN owners USING (user_id) WHERE touch_timestamp IS NOT NULL
+), purchases AS MATERIALIZED (
+    SELECT c.scope, c.owner, reached AS length, sum(coalesce(revenue, 0)) AS revenue
+    FROM (SELECT * FROM conversions JOIN owners USING (user_id)) c
+    ASOF JOIN histories h
+      ON c.scope = h.scope AND c.owner = h.owner AND conversion_timestamp >= touch_timestamp
+    GROUP BY ALL
 ), journeys AS (
-    SELECT scope, channel, coalesce(revenue, 0) AS revenue,
-           row_number() OVER (PARTITION BY scope, row_id ORDER BY touch_timestamp, log_id) AS place,
-           count(*) OVER (PARTITION BY scope, row_id) AS length
-    FROM (SELECT * FROM touches JOIN owners USING (user_id))
-    JOIN (SELECT * FROM conversions JOIN owners USING (user_id)) USING (scope, owner)
-    WHERE touch_timestamp <= conversion_timestamp
+    FROM histories JOIN purchases USING (scope, owner) WHERE place <= length
 )
 SELECT scope, channel, {_THREE_CREDITS} FROM journeys GROUP BY ALL
 """
