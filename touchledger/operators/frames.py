@@ -84,6 +84,22 @@ def with_keys(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return null_safe_join(rows, broadcast_if_small(stored_keys), stored_keys.columns, "semi")
 
 
+def probably_among(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is among the listed ones, and few others, without shuffling the rows.
+
+    The keys are sent as a Bloom filter, in 64-bit words, whose size the broadcast limit bounds.
+    """
+    words = broadcast_limit(rows.sparkSession) // (2 * _CELL_BYTES)
+    if words < 1:
+        return rows
+    word = F.pmod(F.shiftright(F.xxhash64(key), 12), F.lit(words))
+    bits = F.expr(f"shiftleft(1L, xxhash64({key}) & 63) | shiftleft(1L, xxhash64({key}) >> 6 & 63)")
+    keys = listed.select(F.col(key).cast(rows.schema[key].dataType))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_listed, "semi")
+
+
 def local_frame(
     spark: SparkSession, columns: Mapping[str, Sequence], schema: T.StructType | str
 ) -> DataFrame:

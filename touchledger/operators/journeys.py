@@ -20,7 +20,7 @@ from touchledger.operators.cleaning import (
     timed_conversions,
     timed_touches,
 )
-from touchledger.operators.frames import broadcast_limit, stack
+from touchledger.operators.frames import probably_among, stack
 from touchledger.operators.skew import Slicing, plan_slices
 from touchledger.operators.timeline import Timeline
 from touchledger.taxonomy import LOCAL_ZONE
@@ -45,8 +45,6 @@ JOURNEY_COLUMNS = (
 # At one instant touches come first, so they belong to the journey of a conversion at that instant.
 EVENT_ORDER = ("time", "is_conversion", "log_id", "channel")
 
-_FILTER_WORD_BYTES = 16
-
 
 def is_touch() -> Column:
     """Whether a timeline event is a touch."""
@@ -104,19 +102,8 @@ def event_timeline(log: DataFrame, conversions: DataFrame) -> Timeline:
 
 
 def skip_non_buyers(log: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Drop most users without a conversion ahead of the shuffle; the rest drop out after it.
-
-    The buyers are sent as a Bloom filter, in 64-bit words, that the broadcast limit bounds.
-    """
-    words = broadcast_limit(log.sparkSession) // _FILTER_WORD_BYTES
-    if words < 1:
-        return log
-    word = F.pmod(F.shiftright(F.xxhash64("user_id"), 12), F.lit(words))
-    bits = F.expr("shiftleft(1L, xxhash64(user_id) & 63) | shiftleft(1L, xxhash64(user_id) >> 6 & 63)")
-    buyers = conversions.select(F.col("user_id").cast(log.schema["user_id"].dataType))
-    bloom = buyers.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    is_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return log.join(F.broadcast(bloom), is_listed, "semi")
+    """Drop most users without a conversion ahead of the shuffle; the rest drop out after it."""
+    return probably_among(log, conversions, "user_id")
 
 
 def journey_timeline(
