@@ -99,6 +99,15 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataF
     return docs.join(findings.select(F.struct("*").alias(name)), matches, how), name
 
 
+def sample_by_hash(rows: DataFrame, size: int, population: int) -> DataFrame:
+    """At most ``size`` distinct rows, the same ones every time, from a ``population`` of rows.
+
+    Only rows with a low enough hash leave their task, however many tasks there are.
+    """
+    chance = F.xxhash64(*rows.columns) / 2.0**64 + 0.5
+    return rows.where(chance * population <= 2 * size).distinct().orderBy(chance).limit(size)
+
+
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose :data:`KEY` is not among the rejected ones."""
     return join_findings(docs, rejected.select(*KEY).distinct(), "anti")[0]

@@ -8,8 +8,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.documents import KEY, chunked_udf, key_columns, text_of
+from touchledger.llm.documents import KEY, chunked_udf, key_columns, sample_by_hash, text_of
 from touchledger.llm.window_classifier import WindowClassifier
+from touchledger.sources.storage import Scratch
 from touchledger.workers import ship_library
 
 
@@ -25,8 +26,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
         .agg(F.max("toxic").alias("toxic"))
     )
     texts = docs.select(*key_columns(), text_of().alias("text"))
-    sizes = texts.select(*KEY, F.octet_length("text").alias("size")).distinct()
-    drawn = sizes.join(verdicts, "doc").orderBy(F.xxhash64(*KEY)).limit(max_docs).toArrow()
+    sizes = texts.select(*KEY, F.octet_length("text").alias("size"))
+    with Scratch(docs.sparkSession, "labelled") as scratch:
+        labelled = scratch.store(sizes.distinct().join(verdicts, "doc"))
+        drawn = sample_by_hash(labelled, max_docs, labelled.count()).toArrow()
 
     fitting, room = [], max_bytes
     for size in drawn["size"].to_pylist():
@@ -42,7 +45,7 @@ def fit_toxicity(
     labels: DataFrame,
     max_docs: int = 20_000,
     max_bytes: int = 16 << 20,
-    steps: int = 300,
+    steps: int = 240,
 ) -> WindowClassifier | None:
     """Train on at most ``max_docs`` documents and ``max_bytes`` of text; None if none is labelled.
 

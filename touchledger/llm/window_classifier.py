@@ -2,9 +2,11 @@
 
 A word enters the recurrent network as two embeddings: one of the word itself and one summed over
 its stems and short runs of characters, which carries over to forms that were never seen. Only texts
-have labels, so each step learns from the highest-scoring of a few windows per text.
+have labels, so each step learns from the highest-scoring of a few windows per text. For a clean text,
+one of them is the window that scored highest when all were last searched.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -26,15 +28,16 @@ from touchledger.llm.arrays import (
 )
 from touchledger.llm.gru import Adam, AttentiveGru, sigmoid
 
-WINDOW_WORDS = 48
-STRIDE_WORDS = 32
+WINDOW_WORDS = 128
+STRIDE_WORDS = 96
 
 _RUN_BYTES, _SHORTEST_STEM, _LONGEST_STEM = 5, 3, 9
 _EMBEDDING, _HIDDEN = 6, 12
 _MIN_TEXTS_PER_UNIT = 3
-_TEXTS_PER_STEP, _WINDOWS_PER_TEXT = 64, 4
-_NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.5
-_WINDOWS_AT_ONCE = 1024
+_TEXTS_PER_STEP, _WINDOWS_PER_TEXT = 64, 2
+_NETWORK_RATE, _EMBEDDING_RATE = 0.015, 0.5
+_WINDOWS_AT_ONCE, _WORDS_AT_ONCE = 512, 30_000
+_STEPS_PER_SEARCH = 80
 
 Units = tuple[np.ndarray, np.ndarray]
 
@@ -54,6 +57,16 @@ def _units(words: pa.Array) -> tuple[Units, Units]:
     return whole, (keys[len(first) :] + (stem < 0), offsets_of(counts))
 
 
+def _all_units(words: pa.Array) -> tuple[Units, ...]:
+    """:func:`_units` for a whole vocabulary, worked out a part at a time."""
+    starts = range(0, len(words) + 1, _WORDS_AT_ONCE)
+    parts = [_units(words.slice(start, _WORDS_AT_ONCE)) for start in starts]
+    return tuple(
+        (np.concatenate(keys), offsets_of(np.concatenate(list(map(np.diff, offsets)))))
+        for keys, offsets in (zip(*kind) for kind in zip(*parts))
+    )
+
+
 def _selected(units: Units, words: np.ndarray) -> Units:
     keys, offsets = units
     counts = offsets[words + 1] - offsets[words]
@@ -75,6 +88,11 @@ def _word_grid(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return grid
 
 
+def _grids(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+    for rows in chunks(np.arange(len(starts) + 1), _WINDOWS_AT_ONCE):
+        yield _word_grid(words, starts[rows], ends[rows])
+
+
 @dataclass(frozen=True)
 class _Embedding:
     """A vector for each known key, as a column; the last column, for all others, stays zero."""
@@ -85,10 +103,10 @@ class _Embedding:
     @classmethod
     def initial(cls, texts: list[np.ndarray], labels: np.ndarray, units: Units) -> Self:
         """Start the first dimension at the key's log odds, as far as they are beyond chance."""
-        held = [np.unique(_selected(units, words)[0]) for words in texts]
-        positive = np.repeat(labels, list(map(len, held)))
-        codes, keys = pd.factorize(np.concatenate(held))
-        counts = np.stack([np.bincount(codes[positive == y], minlength=len(keys)) for y in (0, 1)])
+        codes, keys = pd.factorize(units[0])
+        counts = np.zeros((2, len(keys)), np.int32)
+        for words, label in zip(texts, labels):
+            counts[label, _selected((codes, units[1]), words)[0]] += 1
         common = counts.sum(axis=0) >= _MIN_TEXTS_PER_UNIT
         keys, counts = keys[common], counts[:, common]
 
@@ -138,7 +156,7 @@ class WindowClassifier:
         encoded = pa.concat_arrays([binary_array(part.data, part.starts) for part in parts])
         del parts
         encoded = encoded.dictionary_encode()
-        words, units = encoded.indices.to_numpy(), _units(encoded.dictionary)
+        words, units = encoded.indices.to_numpy(), _all_units(encoded.dictionary)
 
         examples = _distinct_texts(words, bounds)
         held = [np.unique(words[bounds[text] : bounds[text + 1]]) for text in examples]
@@ -146,11 +164,18 @@ class WindowClassifier:
         model = cls(embeddings, AttentiveGru.initial(rng, 2 * _EMBEDDING, _HIDDEN))
 
         (starts, ends, offsets), optimizer = _windows(bounds), Adam(model.network.weights)
+        hardest = offsets[:-1].copy()
         for step in range(steps):
+            if step and step % _STEPS_PER_SEARCH == 0:
+                embedded = (model._embed(grid, units) for grid in _grids(words, starts, ends))
+                logits = np.concatenate([model._logits(*inputs) for _, *inputs in embedded])
+                hardest = np.lexsort((-logits, owners_of(offsets)))[offsets[:-1]]
             batch = rng.choice(examples, _TEXTS_PER_STEP)
             drawn = rng.integers(offsets[batch], offsets[batch + 1], (_WINDOWS_PER_TEXT, len(batch)))
+            drawn[0] = np.where(labels[batch], drawn[0], hardest[batch])
             grid = _word_grid(words, starts[drawn.ravel()], ends[drawn.ravel()])
-            model._learn(grid, labels[batch], units, optimizer, pace=1 - step / steps)
+            best = model._learn(grid, labels[batch], units, optimizer, pace=1 - step / steps)
+            hardest[batch] = drawn.ravel()[best]
         return model
 
     def scores(self, texts: pa.Array) -> pa.Array:
@@ -158,10 +183,7 @@ class WindowClassifier:
         words = Words.plain(texts)
         numbers, distinct = words.dictionary()
         vectors, (starts, ends, offsets) = self._vectors(_units(distinct)), _windows(words.bounds)
-        logits = [
-            self._logits(vectors, _word_grid(numbers, starts[rows], ends[rows]))
-            for rows in chunks(np.arange(len(starts) + 1), _WINDOWS_AT_ONCE)
-        ]
+        logits = [self._logits(vectors, grid) for grid in _grids(numbers, starts, ends)]
         worst = np.maximum.reduceat(np.concatenate(logits), offsets[:-1])
         return pa.array(sigmoid(worst.astype(np.float64)))
 
@@ -171,23 +193,29 @@ class WindowClassifier:
     def _logits(self, vectors: np.ndarray, grid: np.ndarray) -> np.ndarray:
         return self.network.logits(vectors.take(grid, axis=1).swapaxes(0, 1), grid >= 0)
 
+    def _embed(self, grid: np.ndarray, units: tuple) -> tuple[tuple, np.ndarray, np.ndarray]:
+        """The units and vectors of just the grid's words, and the grid renumbered to match."""
+        local, present = grid.copy(), grid >= 0
+        local[present], used = pd.factorize(grid[present])
+        units = tuple(_selected(kind, used) for kind in units)
+        return units, self._vectors(units), local
+
     def _learn(
         self, grid: np.ndarray, labels: np.ndarray, units: tuple, optimizer: Adam, pace: float
-    ) -> None:
-        """One step on the highest-scoring of each text's windows in the grid."""
-        present = grid >= 0
-        grid[present], used = pd.factorize(grid[present])
-        units = tuple(_selected(kind, used) for kind in units)
-        vectors = self._vectors(units)
+    ) -> np.ndarray:
+        """One step on the highest-scoring of each text's windows, whose columns are returned."""
+        units, vectors, grid = self._embed(grid, units)
         best = self._logits(vectors, grid).reshape(-1, len(labels)).argmax(axis=0)
-        grid = grid[:, best * len(labels) + np.arange(len(labels))]
+        best = best * len(labels) + np.arange(len(labels))
+        grid = grid[:, best]
 
         present = grid >= 0
         inputs = vectors.take(grid, axis=1).swapaxes(0, 1)
         gradients, to_inputs = self.network.gradients(inputs, present, labels)
         optimizer.step(gradients, _NETWORK_RATE * pace)
         to_words = np.stack(
-            [np.bincount(grid[present], row[present], len(used)) for row in to_inputs.swapaxes(0, 1)]
+            [np.bincount(grid[present], row[present], vectors.shape[1]) for row in to_inputs.swapaxes(0, 1)]
         )
         for embedding, kind, part in zip(self.embeddings, units, np.split(to_words, len(units))):
             embedding.descend(kind, part, _EMBEDDING_RATE * pace)
+        return best
