@@ -59,8 +59,9 @@ def _cohorts(
     large = shares.groupBy("cohort").agg(F.sum("count").alias("size"))
     usable = lookup_join(shares, large.where(F.col("size") >= min_cohort), "cohort")
     chosen = usable.groupBy("origin").agg(F.min_by("cohort", "width").alias("cohort"))
-    chosen = broadcast_if_small(scratch.store(chosen))
-    return chosen, points.select("cohort", *FEATURES).join(chosen, "cohort", "semi")
+    chosen = scratch.store(chosen)
+    needed = broadcast_if_small(scratch.store(chosen.select("cohort").distinct()))
+    return chosen, lookup_join(points.select("cohort", *FEATURES), needed, "cohort")
 
 
 def _assess(docs: DataFrame, false_alarms: float, support: float, min_cohort: int) -> DataFrame:
