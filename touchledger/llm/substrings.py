@@ -15,6 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,15 +71,21 @@ def _pack(batches: Batches) -> Iterator[Columns]:
         yield fields | spans | {"packed": pa.array(packed, pa.binary())}
 
 
+def _window_ranks(words: Words, first: np.ndarray, window: int) -> np.ndarray:
+    """Sort windows, as rows of word numbers, and give equal ones the same rank from 1."""
+    numbers = sliding_window_view(words.dictionary()[0].astype(np.int32), window)[first]
+    offsets = np.arange(len(first) + 1) * window * numbers.itemsize
+    windows = binary_array(numbers.view(np.uint8).ravel(), offsets)
+    return pc.rank(windows, tiebreaker="dense").to_numpy()
+
+
 def _count_windows(batches: Batches, window: int) -> Iterator[Columns]:
     """Spans that an earlier document has too, and a ``digest`` for windows still to be compared."""
     for block in whole_buckets(batches, "minimiser", _BLOCK_ROWS, divisible="split"):
         words = Words.of(block["packed"])
         counts = np.diff(words.bounds) - window + 1
         rows, first = np.repeat(np.arange(len(counts)), counts), ranges(words.bounds[:-1], counts)
-        places = map(slice, words.starts[first].tolist(), words.starts[first + window].tolist())
-        windows = pa.array(map(words.data.tobytes().__getitem__, places), pa.large_binary())
-        ranks = pc.rank(windows, tiebreaker="dense").to_numpy()
+        ranks = _window_ranks(words, first, window)
 
         docs = block["doc"].to_numpy()[rows]
         order = np.lexsort((docs, ranks))
@@ -90,7 +97,7 @@ def _count_windows(batches: Batches, window: int) -> Iterator[Columns]:
         yield stretches.spans_of(block, *settled) | {"digest": pa.nulls(len(settled[0]))}
 
         unsure = ~repeated & block["split"].to_numpy(zero_copy_only=False)[rows]
-        digests = [hashlib.sha256(text).digest() for text in windows.filter(unsure).to_pylist()]
+        digests = [hashlib.sha256(words.phrase(i, i + window)).digest() for i in first[unsure]]
         spans = stretches.spans_of(block, rows[unsure], starts[unsure], starts[unsure] + window)
         yield spans | {"digest": digests}
 
