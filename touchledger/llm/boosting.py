@@ -8,7 +8,7 @@ import numpy as np
 from touchledger.llm.gru import sigmoid
 
 _BINS = 32
-_RIDGE = 2.0
+_RIDGE = 10.0
 _LEAST_DRAW_CHANCE = 0.04
 
 
@@ -50,7 +50,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, count: int = 60, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        count: int = 80,
+        depth: int = 6,
+        rate: float = 0.25,
     ) -> Self:
         """Take ``count`` Newton steps on the logistic loss, each on rows drawn by their error."""
         rng, model, logits = np.random.default_rng(0), cls([]), np.zeros(len(rows))

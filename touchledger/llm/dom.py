@@ -17,8 +17,8 @@ import numpy as np
 CUE_WORDS = {
     "content": "article main content post entry story text prose",
     "menu": "nav navigation navbar menu breadcrumb breadcrumbs pagination pager toc links",
-    "header": "header masthead banner topbar top logo",
-    "footer": "footer foot contentinfo copyright legal bottom",
+    "header": "header masthead banner topbar logo",
+    "footer": "footer foot contentinfo copyright legal",
     "sidebar": "aside sidebar side widget complementary related recommended popular trending rail",
     "notice": "dialog notice cookie cookies consent gdpr alert modal popup overlay disclaimer",
     "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo",
@@ -63,8 +63,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_FIELDS = ("parent", "kind", "depth", "cues", "inherited", "nearest", "mark")
+_FIELDS = ("parent", "kind", "depth", "cues", "inherited", "suspect", "mark")
 _COUNTS = ("chars", "link_chars", "tags", "stops")
+_ONE_TAG = (0, 0, 1, 0)
 
 
 @lru_cache(maxsize=4096)
@@ -90,10 +91,10 @@ class _PageReader:
         self._rows, self._ends, self._texts = rows, ends, texts
         self._open, self._open_tags = [("", len(rows))], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        self._add((-1, KINDS["page"], 0, 0, 0, 0, 0, 0, 0, 1, 0))
+        self._add((-1, KINDS["page"], 0, 0, 0, len(rows), 0, *_ONE_TAG))
 
     def read(self, html: str) -> None:
-        parts = _MARKUP.split(html.removeprefix("﻿"))
+        parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._pieces.append(parts[0])
         for closing, tag, attributes, text in zip(*(parts[field::5] for field in range(2, 6))):
             if closing:
@@ -124,11 +125,12 @@ class _PageReader:
         # The classes of a whole page describe its layout, not a part of it.
         cues *= kind != KINDS["page"]
         parent = self._open[-1][1]
-        _, _, depth, above, inherited, nearest, outer_mark = self._rows[parent][: len(_FIELDS)]
+        _, _, depth, above, inherited, suspect, outer_mark = self._rows[parent][: len(_FIELDS)]
+        suspect = len(self._rows) if cues > CUES["content"] else suspect
         self._open.append((tag, len(self._rows)))
         self._open_tags[tag] += 1
         mark = outer_mark if mark is None else mark
-        self._add((parent, kind, depth + 1, cues, inherited | above, cues or nearest, mark, 0, 0, 1, 0))
+        self._add((parent, kind, depth + 1, cues, inherited | above, suspect, mark, *_ONE_TAG))
 
     def _end(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -146,10 +148,10 @@ class _PageReader:
             return
         if text := " ".join("".join(map(unescape, self._pieces)).split()):
             parent = self._open[-1][1]
-            _, _, depth, cues, inherited, nearest, mark = self._rows[parent][: len(_FIELDS)]
+            _, _, *context = self._rows[parent][: len(_FIELDS)]
             linked = min(self._link_chars, len(text))
             counts = len(text), linked, len(self._pieces) - 1, text.count(".")
-            self._add((parent, KINDS["text"], depth, cues, inherited, nearest, mark, *counts), text)
+            self._add((parent, KINDS["text"], *context, *counts), text)
         self._pieces, self._link_chars = [], 0
 
     def _add(self, row: tuple, text: str = "") -> None:
@@ -165,11 +167,12 @@ class _PageReader:
 
 
 class Forest:
-    """The nodes of several pages in page order; the subtree of node ``i`` is ``i`` up to ``ends[i]``.
+    """The nodes of several pages in page order; node ``i``'s subtree runs up to ``ends[i]``.
 
     ``forest[name]`` is a column: the ``parent`` (-1 for a root), ``kind`` and ``depth``; the bits
-    of the node's own ``cues``, those ``inherited`` from above and the ``nearest`` ones; its ``mark``;
-    and its own ``chars``, ``link_chars``, ``tags`` and full ``stops``.
+    of the node's own ``cues`` and those ``inherited`` from above; the nearest ``suspect`` around it
+    that has a cue for anything but content, else the root; its ``mark``; and its own ``chars``,
+    ``link_chars``, ``tags`` and full ``stops``.
     """
 
     def __init__(self, pages: Iterable[str]):

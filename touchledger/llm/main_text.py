@@ -54,21 +54,24 @@ def node_features(forest: Forest) -> np.ndarray:
     chars, links = total(forest["chars"]), total(forest["link_chars"])
     prose, blocks = chars - links, total(kinds == KINDS["text"])
     titles, landmarks = total(kinds == KINDS["title"]), total(forest["cues"] == CUES["content"])
-    uncued = (forest["cues"] | forest["inherited"]) <= CUES["content"]
-    plain = total((forest["chars"] - forest["link_chars"]) * uncued)
+    # A cue says less on an element that holds a title and much of the page, such as a wrapper.
+    suspects = forest["suspect"]
+    trusted = (suspects == roots) | (titles[suspects] > 0) & (3 * prose[suspects] > prose[roots])
+    plain = total((forest["chars"] - forest["link_chars"]) * trusted)
 
     def before(values: np.ndarray) -> np.ndarray:
         running = np.cumsum(values) - values
         return running - running[roots]
 
     start = before(forest["chars"]) / (chars[roots] + 1)
+    in_own_paragraphs = np.bincount(parents, prose * (kinds == KINDS["paragraph"]), len(nodes))
     shape = [
         links / (chars + 1),
         chars / (total(forest["tags"]) + 1),
         chars / (blocks + 1),
         prose / (prose[roots] + 1e-9),
         plain / (plain[roots] + 1e-9),
-        np.bincount(parents, prose * (kinds == KINDS["paragraph"]), len(nodes)) / (prose[roots] + 1),
+        in_own_paragraphs / (prose[roots] + 1),
         titles,
         landmarks > 0,
         kinds,
@@ -82,16 +85,18 @@ def node_features(forest: Forest) -> np.ndarray:
         *(column[parents[elements]] for column in shape),
         *(column[parents[parents[elements]]] for column in shape[3:]),
         *(column[elements] for column in siblings),
-        *(forest[name] > CUES["content"] for name in ("cues", "inherited", "nearest")),
+        *(column[suspects] for column in shape[3:]),
+        *(forest[name] * ~trusted > CUES["content"] for name in ("cues", "inherited")),
         *(forest[name] & CUES["content"] for name in ("cues", "inherited")),
-        *(forest["nearest"] & bit for bit in CUES.values()),
+        *(forest["cues"][suspects] * ~trusted & bit for bit in CUES.values()),
         forest["inherited"] & CUES["comments"],
+        trusted,
     ]
     return np.stack(columns, axis=1, dtype=np.float32)
 
 
 def decode(parents: np.ndarray, logits: np.ndarray) -> np.ndarray:
-    """The set of nodes with the highest sum of logits in which no node is kept without its parent."""
+    """The nodes with the highest sum of logits among which none is kept without its parent."""
     above, gains = parents.tolist(), [*logits.tolist(), 0.0]
     for node in reversed(range(len(above))):
         if gains[node] > 0:
@@ -139,9 +144,9 @@ def train_extractor(marked: Sequence[str], crawled: Sequence[str] = ()) -> Boost
 
 
 def fit_extractor(
-    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 100_000, layouts: int = 1200
+    pages: DataFrame, max_pages: int = 200, max_page_bytes: int = 100_000, layouts: int = 2000
 ) -> BoostedTrees:
-    """Train on generated ``layouts`` and at most ``max_pages`` pages of bounded size from a crawl."""
+    """Train on generated ``layouts`` and on at most ``max_pages`` crawled pages of bounded size."""
     texts = pages.select(text_of("html").alias("html"))
     sample = texts.where(F.octet_length("html") <= max_page_bytes).orderBy(F.xxhash64("html"))
     crawled = sorted({row.html for row in sample.limit(max_pages).collect()})
@@ -162,8 +167,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     """The rows with the article of their whole ``html`` as ``text``, replacing any such column.
 
     Character references are decoded, white space becomes single spaces, and the kept blocks are
-    joined by a space in page order. A null or empty page, or one without an article, gives the empty
-    text. Only the html matters, so repeated rows give the same text and other columns may be null.
+    joined by a space in page order. A null or empty page, or one without an article, gives the
+    empty text. Only the html matters, so repeated rows give equal texts and the rest may be null.
     """
     ship_library(pages.sparkSession)
     extract = chunked_udf(partial(main_texts, model=model), "string")

@@ -11,8 +11,7 @@ from touchledger.llm.dom import CUE_WORDS, MARK
 
 _SEMANTIC_TAGS = {"content": "article", "menu": "nav", "header": "header", "footer": "footer"}
 _SEMANTIC_TAGS |= {"sidebar": "aside", "form": "form"}
-# Classes of wrappers around a whole page, some of which name parts that they merely contain.
-_WRAPPERS = ("page", "container", "row", "site-content", "main", "has-sidebar", "content-sidebar")
+_WRAPPERS = ("page", "container", "row", "site-content", "main", "content-sidebar")
 
 
 class _Page:
@@ -21,6 +20,7 @@ class _Page:
     def __init__(self, rng: random.Random):
         self.rng = rng
         self.named, self.semantic = rng.choice((0, 0.6, 1, 1)), rng.choice((0, 0.5, 1))
+        self.plain_tags = ("td",) if self.chance(0.08) else ("div", "div", "section")
         self.paragraph_words = rng.choice((8, 25, 45, 45, 80))
 
     def chance(self, probability: float) -> bool:
@@ -49,14 +49,18 @@ class _Page:
         return f"<h3>{self.words(3)}</h3>" * self.chance(probability)
 
     def box(self, part: str, inner: str, named: bool = False) -> str:
-        tag, name = self.rng.choice(("div", "div", "section")), "c7"
+        tag, name = self.rng.choice(self.plain_tags), "c7"
         if named or self.chance(self.named):
             name = self.rng.choice(CUE_WORDS[part].split())
             if part in _SEMANTIC_TAGS and self.chance(self.semantic):
                 tag, name = _SEMANTIC_TAGS[part], name * self.chance(0.3)
             elif self.chance(0.2):
                 name = f"{self.rng.choice(('post', 'main', 'site', 'top'))}-{name}"
-        return f'<{tag} class="{name}" {MARK}={"yes" if part == "content" else "no"}>{inner}</{tag}>'
+        mark = "yes" if part == "content" else "no"
+        if part == "content" and "<h1>" in inner:
+            name = f"{name} {self.misleading()}"
+        element = f'<{tag} class="{name}" {MARK}={mark}>{inner}</{tag}>'
+        return f"<table><tr>{element}</table>" if tag == "td" else element
 
     def comment(self) -> str:
         tag = self.rng.choice(("div", "div", "li", "article"))
@@ -73,8 +77,8 @@ class _Page:
             case "header":
                 inner = self.line(4, ("div", "p", "h1", "a")) + self.part("menu") * self.chance(0.6)
             case "sidebar":
-                teasers = self.links(5) if self.chance(0.6) else self.some(lambda: self.line(25), 1, 3)
-                inner = self.heading(0.7) + teasers
+                teasers = self.some(lambda: self.line(25), 1, 3)
+                inner = self.heading(0.7) + (self.links(5) if self.chance(0.6) else teasers)
             case "form":
                 inner = f"{self.line(10)}<form><input><button>{self.words(2)}</button></form>"
             case "comments":
@@ -112,16 +116,29 @@ class _Page:
             title = f"<header class={self.rng.choice(('c1', 'entry-header'))}>{title}</header>"
         tag = self.rng.choice(("p", "p", "p", "p", "div", "span"))
         body = self.some(lambda: self.passage(tag), 1, self.rng.choice((1, 3, 6, 10, 30)))
+        if self.chance(0.2):
+            rest = self.some(lambda: self.passage(tag), 1, 5)
+            body = f"<div>{body}</div>{self.parts(True, advert=0.7)}<div>{rest}</div>"
         body = self.box("content", body) if self.chance(0.25) else body
         before = self.parts(True, menu=0.07, social=0.1)
         after = self.parts(True, social=0.15, footer=0.1, sidebar=0.1, comments=0.1)
+        if self.chance(0.15):
+            rest = self.some(lambda: self.passage(tag), 1, 6)
+            rest = self.parts(True, advert=0.7) + self.box("content", rest, named=True)
+            first = self.box("content", before + body + after)
+            return title.replace(">", f" {MARK}>", 1) + first + rest * self.chance(0.5)
         return self.box("content", title + before + body + after)
 
+    def misleading(self) -> str:
+        """Now and then a class word that names something else, as in ``has-comments``."""
+        return self.rng.choice(" ".join(CUE_WORDS.values()).split()) * self.chance(0.15)
+
     def wrapped(self, inner: str) -> str:
         while self.chance(0.35):
             name = self.rng.choice(_WRAPPERS) if self.chance(self.named) else "c3"
-            tag = "main" if name == "main" and self.semantic else self.rng.choice(("div",) * 7 + ("td",))
-            inner = f"<{tag} class={name}>{inner}</{tag}>"
+            tags = ("main",) if name == "main" and self.semantic else ("div",) * 7 + ("td", "form")
+            tag = self.rng.choice(tags)
+            inner = f'<{tag} class="{name} {self.misleading()}">{inner}</{tag}>'
         return inner
 
     def html(self) -> str:
