@@ -18,9 +18,9 @@ from touchledger.llm.bpe_vocabulary import Vocabulary
 from touchledger.llm.transducer import Transducer
 
 FRAGMENTS = [
-    *(" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", "　", "​", "\0"),
+    *(" ", "  ", "\n", "\t", "\r\n", "\xa0", "\x85", "\x1c", "\u3000", "\u200b", "\0"),
     *("'", "'s", "'t", "'re", "'ve", "'m", "'ll", "'d", "'S", "l", "e", "the", "aaa", "Ünï", "字"),
-    *("1", "2024", "½", "Ⅷ", "!", "...", "́", "\U0001f600", "<|endoftext|>", "<|endof", "|>"),
+    *("1", "2024", "½", "Ⅷ", "!", "...", "\u0301", "\U0001f600", "<|endoftext|>", "<|endof", "|>"),
 ]
 
 
@@ -48,7 +48,8 @@ def test_awkward_texts_get_the_library_ids_whatever_the_lexicon(library, vocabul
     texts += [f"a{chr(point)}1{chr(point)}\t{chr(point)}" for point in range(0x3100)]
     words = vocabulary.split(pa.array(texts[:500]))[0].unique()[:lexicon_words]
     ids = encode_texts(pa.array(texts), vocabulary, compile_lexicon(words, vocabulary))
-    assert ids.to_pylist() == [one.ids for one in library.encode_batch(texts, add_special_tokens=False)]
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    assert ids.to_pylist() == [encoding.ids for encoding in expected]
     assert vocabulary.decode(ids).to_pylist() == texts
 
 
@@ -98,7 +99,8 @@ def test_the_report_matches_the_library(spark, library, small_dir):
 
 def test_no_documents_give_no_tokens(spark):
     docs = frame(spark, [])
-    assert not docs.select(BpeCodec.for_corpus(docs, queries.default_tokenizer()).encode()).collect()
+    codec = BpeCodec.for_corpus(docs, queries.default_tokenizer())
+    assert not docs.select(codec.encode()).collect()
 
 
 def test_other_kinds_of_tokenizer_are_refused(tokenizer_file):

@@ -31,7 +31,8 @@ def test_recall_holds_at_the_most_edits_allowed():
     block, sources = BenchmarkBlock(enumerate(items), LeakRule()), [*range(200)] * 4
 
     def share_found(change) -> float:
-        texts = [f"{prose(rng, rng.randrange(40))} {change(items[i])} {prose(rng, 9)}" for i in sources]
+        copies = (change(items[source]) for source in sources)
+        texts = [f"{prose(rng, rng.randrange(40))} {copy} {prose(rng, 9)}" for copy in copies]
         leaks = block.search(pa.array(texts))
         assert all(sources[row] == item for row, item, _ in leaks)
         return len(leaks) / len(texts)
@@ -73,8 +74,9 @@ def test_the_report_finds_every_verbatim_item_and_only_real_overlaps(spark, medi
         words = text.split()
         return {tuple(words[i : i + 6]) for i in range(len(words) - 5)}
 
-    items = {i: plain(text) for i, text in queries.read_table(spark, medium_dir, "benchmark").collect()}
-    found = {row.doc_id: row.item_ids for row in queries.benchmark_leaks(spark, medium_dir).collect()}
+    benchmark = queries.read_table(spark, medium_dir, "benchmark").collect()
+    items = {item_id: plain(text) for item_id, text in benchmark}
+    found = dict(queries.benchmark_leaks(spark, medium_dir).select("doc_id", "item_ids").collect())
     assert any(found.values())
     for doc_id, text in stored_documents(medium_dir):
         text = plain(text)

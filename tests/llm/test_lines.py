@@ -41,10 +41,11 @@ def expected_cuts(documents, max_edits: int, min_chars: int) -> list[tuple]:
         first.setdefault(line, place)
     long = [line for line in first if len(line) >= min_chars and not is_blank(line)]
     near = {a for i, a in enumerate(long) if any(within_edits(a, b, max_edits) for b in long[:i])}
+    originals = {line: place for line, place in first.items() if line not in near}
     rows = []
     for doc_id, text in documents:
         own = places(doc_id, text)
-        kept = [line for at, line in own if is_blank(line) or first[line] == at and line not in near]
+        kept = [line for at, line in own if is_blank(line) or originals.get(line) == at]
         rows.append((doc_id, len(own), len(own) - len(kept), "\n".join(kept)))
     return rows
 
@@ -79,7 +80,8 @@ def test_rewriting_keeps_rows_and_columns(spark):
     docs = frame(spark, [(1, "a\nb\na"), (2, "b")])
     rewritten = without_repeated_lines(docs)
     assert rewritten.columns == docs.columns
-    assert set(bag(rewritten, "doc_id", "text", "n_removed")) == {(1, "a\nb", "extra"), (2, "", "extra")}
+    expected = {(1, "a\nb", "extra"): 1, (2, "", "extra"): 1}
+    assert bag(rewritten, "doc_id", "text", "n_removed") == expected
 
 
 def test_the_report_matches_brute_force(spark, small_dir):

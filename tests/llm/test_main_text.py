@@ -23,7 +23,7 @@ from touchledger.llm.page_layouts import labelled_pages
 PAGES = "page_id bigint, url string, html string"
 # The story, the site and its readers are made up.
 TITLE = "The ferry returns"
-FIRST = "After two winters in the yard, the old ferry crossed the sound again on Monday. Crowds met it."
+FIRST = "After two winters in the yard, the old ferry crossed the sound on Monday. Crowds met it."
 SECOND = "The harbour board expects four sailings a day by June, and promises that fares will stay."
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><h2>Timetable</h2><p>{SECOND}</p><p>Ahoy.</p>"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/s>Sport</a></ul>"

@@ -40,7 +40,8 @@ def test_each_stage_removes_its_cases_and_clean_documents_pass(spark, tmp_path):
         (105, f"{prose(rng, 50)} {item}"),
     ]
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [*clean.items(), *planted], [item]))
-    rows, library = result.collect(), Tokenizer.from_file(default_tokenizer().removeprefix("file://"))
+    rows = result.collect()
+    library = Tokenizer.from_file(default_tokenizer().removeprefix("file://"))
     assert {row.doc_id: library.decode(row.ids) for row in rows} == clean | {103: own_part}
     assert len(rows) == len(clean) + 1
     assert all(row.round_trips and row.n_tokens == len(row.ids) for row in rows)

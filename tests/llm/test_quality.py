@@ -51,7 +51,8 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
     rng, covariance = np.random.default_rng(1), np.array([[1.0, 0.8], [0.8, 1.0]])
     clean = rng.multivariate_normal([5, -2], covariance, 6000)
     spoilt = np.vstack([clean[:4000], rng.normal([12, -9], 0.5, (2000, 2))])
-    rows = {"cohort": np.repeat(["clean", "spoilt"], 6000)} | dict(zip("xy", np.vstack([clean, spoilt]).T))
+    x, y = np.vstack([clean, spoilt]).T
+    rows = {"cohort": np.repeat(["clean", "spoilt"], 6000), "x": x, "y": y}
     with Scratch(spark, "test") as scratch:
         points = scratch.store(spark.createDataFrame(pa.table(rows)))
         fitted = RobustCovariance({"x": 0.01, "y": 0.01}, tolerance=0.002).fit(points, scratch)
@@ -67,7 +68,7 @@ def test_junk_is_judged_against_its_own_source(spark, tiny_slices):
     plain = [prose(rng, rng.randint(30, 300)) for _ in range(80)] + [prose(rng, 100_000)]
     tables = [prose(rng, rng.randint(30, 300)).replace(" ", " | ") for _ in range(80)]
     shouted = prose(rng, 100).upper()
-    # Copies of one junk text outnumber the blog's prose; the last two rows have no source of their own.
+    # Copies of one junk text outnumber the blog's prose; the last two rows have no source.
     texts = [*plain, *tables[:60], *tables[60:], *[shouted] * 150, plain[0], shouted]
     sources = ["blog"] * 81 + ["tables"] * 60 + ["blog"] * 170 + [None] * 2
     docs = frame(spark, list(enumerate(texts)), source=sources, lang=["xx"] * len(texts))
@@ -86,9 +87,10 @@ def test_odd_rows_in_a_tiny_corpus_get_the_base_verdict(spark):
 
 def test_the_report_counts_exactly_and_agrees_with_the_labels(spark, medium_dir):
     report = queries.quality_verdicts(spark, medium_dir)
-    assert bag(report, "doc_id", *COUNTS, "base_failed") == base_verdicts(stored_documents(medium_dir))
-    labelled = report.where("NOT base_failed").join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
-    outcomes = bag(labelled, "quality", "kept")
+    expected = base_verdicts(stored_documents(medium_dir))
+    assert bag(report, "doc_id", *COUNTS, "base_failed") == expected
+    labelled = report.join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    outcomes = bag(labelled.where("NOT base_failed"), "quality", "kept")
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
     assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 

@@ -35,8 +35,9 @@ def _count_words(batches: Batches, vocabulary: Vocabulary) -> Iterator[Columns]:
 
 def frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> pa.Array:
     """The short words above the lowest count that leaves at most ``most`` of them."""
+    texts = docs.select(text_of().alias("text"))
     count = partial(_count_words, vocabulary=vocabulary)
-    partial_counts = map_batches(docs.select(text_of().alias("text")), count, "word binary, uses long")
+    partial_counts = map_batches(texts, count, "word binary, uses bigint")
     short = partial_counts.where(F.length("word") <= _LEXICON_WORD_BYTES)
     with Scratch(docs.sparkSession, "word-counts") as scratch:
         counts = short.groupBy("word").agg(F.sum("uses").alias("uses"))

@@ -65,7 +65,7 @@ def _is_plain_byte_level(spec: dict) -> bool:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes of each id, the mergeable ``pairs`` of ids by rank, and the id that each becomes."""
+    """The bytes of each id, the mergeable ``pairs`` of ids by rank, and what each becomes."""
 
     tokens: pa.Array
     byte_ids: np.ndarray

@@ -36,7 +36,7 @@ class Walk:
 
     @classmethod
     def draw(cls, rng: np.random.Generator, width: int, coordinates: int) -> Self:
-        """A walk of twice the window's width; each sampling has one step from every stretch of it."""
+        """A walk of twice the window's width; a sampling has one step from each part of it."""
         shape = _SAMPLINGS_PER_WALK, coordinates
         steps = (np.arange(coordinates) + rng.random(shape)) * 2 * width / coordinates
         coins = rng.integers(2**32, size=2 * width, dtype=np.uint32) | 1

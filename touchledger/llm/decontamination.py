@@ -82,7 +82,7 @@ class BenchmarkBlock:
         self.indexes = build_indexes(symbols, self._budgets, rule.recall)
 
     def search(self, texts: pa.Array) -> list[tuple[int, int | None, int]]:
-        """The row, the item and the number of edits for each passage that a text is found to have."""
+        """The row, the item and the number of edits for each passage found in a text."""
         words, fewest = Words.plain(texts), {}
         symbols, bounds = _symbols(words), words.bounds
         for index in self.indexes:

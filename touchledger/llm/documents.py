@@ -58,7 +58,7 @@ def text_chunks(batches: Batches, name: str = "text") -> Batches:
 def chunked_udf(
     step: Callable[..., pa.Array | dict], result: str, size: int = CHUNK_BYTES
 ) -> Callable[..., Column]:
-    """A column function that hands ``step`` Arrow arrays, about ``size`` bytes of the first at once.
+    """A column function that hands ``step`` Arrow arrays, about ``size`` bytes at a time.
 
     The step returns one value per row: an array, or a dict of arrays for the fields of a struct.
     """

@@ -19,7 +19,8 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     down = (1 << limit) - 1
     up, rows = band ^ down, [None] * limit + list(one)
     for column, symbol in enumerate(other):
-        equal = sum(1 << bit for bit, own in enumerate(rows[column : column + width]) if own == symbol)
+        nearby = rows[column : column + width]
+        equal = sum(1 << bit for bit, own in enumerate(nearby) if own == symbol)
         level = ((((equal & up) + up) ^ up) | equal | down) & band
         distance += not level & goal
         if distance > limit:

@@ -86,7 +86,7 @@ def _assess(docs: DataFrame, false_alarms: float, support: float, min_cohort: in
         judged = lookup_join(placed, models, "origin", "left")
 
         squared = estimator.squared_distance() * n_words / (n_words + _NOISY_WORDS)
-        outlying = F.coalesce(squared, F.lit(0)) > chi_square_quantile(1 - false_alarms, len(FEATURES))
+        outlying = F.zeroifnull(squared) > chi_square_quantile(1 - false_alarms, len(FEATURES))
         verdict = (~F.col("base_failed") & ~outlying).alias("kept")
         distance = F.round(F.sqrt(squared), 4).alias("distance")
         return scratch.keep(judged.select(*reported, "base_failed", verdict, distance, "cohort"))
@@ -98,9 +98,9 @@ def assess_quality(
     """Each row's ``doc_id``, statistics, ``base_failed``, ``kept``, ``distance`` and ``cohort``.
 
     A document fails the base rules with fewer than 10 words, as null and empty texts do, or with
-    over 20% of its words in repeated five-word windows. The others are kept unless their Mahalanobis
-    distance is one that a normal cohort exceeds with probability ``false_alarms``. Length itself is
-    no reason to reject, and short texts are allowed more noise.
+    over 20% of its words in repeated five-word windows. The others are kept unless their
+    Mahalanobis distance is one that a normal cohort exceeds with probability ``false_alarms``.
+    Length itself is no reason to reject, and short texts are allowed more noise.
 
     The cohort is the document's ``lang`` and ``source``, null being a value like any other. With
     fewer than ``min_cohort`` distinct documents it widens to the language, then to the corpus; if

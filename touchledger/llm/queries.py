@@ -100,7 +100,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the benchmark items that it holds with up to a tenth of the words edited."""
+    """The benchmark items that each document holds with up to a tenth of the words edited."""
     marked = decontamination.mark_contaminated(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )

@@ -267,7 +267,8 @@ def _repeated_spans(docs: DataFrame, grid: _Grid, lane_rows: int) -> DataFrame:
         if not hot.isEmpty():
             spans = spans.unionByName(_hot_spans(hot, grid, scratch))
         periodic = located.where(F.isnull("minimiser")).drop("minimiser", "phase")
-        return scratch.keep(stretches.spans_per_document(periodic.unionByName(spans.drop("window"))))
+        spans = periodic.unionByName(spans.drop("window"))
+        return scratch.keep(stretches.spans_per_document(spans))
 
 
 def _cut_bytes(texts: pa.Array, spans: pa.Array) -> dict:
@@ -291,8 +292,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, lane_rows: int
     inside a character. Strings never cross documents and are always judged on the input.
 
     Every occurrence goes, also those that overlap or lie in one document. Ids play no part, so they
-    may be null, and repeated rows are copies of each other. A null text is empty, and a text shorter
-    than ``min_bytes`` stays whole. ``lane_rows`` only decides how the work is split.
+    may be null, and repeated rows are copies of each other. A null text is empty, and a text
+    shorter than ``min_bytes`` stays whole. ``lane_rows`` only decides how the work is split.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

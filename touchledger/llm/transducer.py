@@ -22,7 +22,7 @@ _LABELS = 257
 
 
 class Transducer:
-    """Reads the ``table``: the root, the number of arcs, then the arcs' keys, targets and outputs."""
+    """Reads a ``table``: the root, the number of arcs, then their keys, targets and outputs."""
 
     def __init__(self, table: np.ndarray):
         self.table = table

@@ -106,8 +106,8 @@ def write_archives(
     Of the pages with the same payload of at least ``min_revisit_bytes``, that with the largest
     ``page_id`` is stored as a response and the others as revisits of it. Rows that tie for the
     largest id, as repeated rows do, are all responses; a null id is below any other. A null html is
-    an empty payload, a null URL leaves its header out, and other columns are ignored. An empty table
-    gives an empty index. A folder that already has an index is refused.
+    an empty payload, a null URL leaves its header out, and other columns are ignored. An empty
+    table gives an empty index. A folder that already has an index is refused.
     """
     spark = pages.sparkSession
     page_id = F.col("page_id").cast("bigint")
@@ -141,7 +141,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 def coalesce_ranges(
     places: Iterable[tuple[str, int, int]], max_gap: int, max_read: int
 ) -> Iterator[tuple[str, list[tuple[int, int]]]]:
-    """Group sorted places into reads: an archive and the offsets and lengths that one read covers."""
+    """Group sorted places into reads: an archive, and the offsets and lengths covered."""
     current, members = None, []
     for archive, offset, length in places:
         if members and (
@@ -180,8 +180,8 @@ def read_records(
     """The records that some rows of the index point at, parsed from the archives.
 
     A response has its ``payload``, checked against its digest. A revisit has none, but the size and
-    digest of the payload and the page that it ``refers_to``. Records at most ``max_gap`` bytes apart
-    are fetched together, up to ``max_read`` bytes at a time.
+    digest of the payload and the page that it ``refers_to``. Records at most ``max_gap`` bytes
+    apart are fetched together, up to ``max_read`` bytes at a time.
     """
     archives = absolute(selection.sparkSession, f"{folder}/archives")
     # Index rows are tiny next to their records, so adaptive coalescing must not size these tasks.

@@ -2,8 +2,8 @@
 
 A word enters the recurrent network as two embeddings: one of the word itself and one summed over
 its stems and short runs of characters, which carries over to forms that were never seen. Only texts
-have labels, so each step learns from the highest-scoring of a few windows per text. For a clean text,
-one of them is the window that scored highest when all were last searched.
+have labels, so each step learns from the highest-scoring of a few windows per text. For a clean
+text, one of them is the window that scored highest when all were last searched.
 """
 
 from collections.abc import Iterator
@@ -171,7 +171,8 @@ class WindowClassifier:
                 logits = np.concatenate([model._logits(*inputs) for _, *inputs in embedded])
                 hardest = np.lexsort((-logits, owners_of(offsets)))[offsets[:-1]]
             batch = rng.choice(examples, _TEXTS_PER_STEP)
-            drawn = rng.integers(offsets[batch], offsets[batch + 1], (_WINDOWS_PER_TEXT, len(batch)))
+            shape = _WINDOWS_PER_TEXT, len(batch)
+            drawn = rng.integers(offsets[batch], offsets[batch + 1], shape)
             drawn[0] = np.where(labels[batch], drawn[0], hardest[batch])
             grid = _word_grid(words, starts[drawn.ravel()], ends[drawn.ravel()])
             best = model._learn(grid, labels[batch], units, optimizer, pace=1 - step / steps)
@@ -213,9 +214,8 @@ class WindowClassifier:
         inputs = vectors.take(grid, axis=1).swapaxes(0, 1)
         gradients, to_inputs = self.network.gradients(inputs, present, labels)
         optimizer.step(gradients, _NETWORK_RATE * pace)
-        to_words = np.stack(
-            [np.bincount(grid[present], row[present], vectors.shape[1]) for row in to_inputs.swapaxes(0, 1)]
-        )
+        features = to_inputs.swapaxes(0, 1)[:, present]
+        to_words = np.stack([np.bincount(grid[present], row, vectors.shape[1]) for row in features])
         for embedding, kind, part in zip(self.embeddings, units, np.split(to_words, len(units))):
             embedding.descend(kind, part, _EMBEDDING_RATE * pace)
         return best
