@@ -22,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that repeat an earlier one. Texts left empty form one group in the next stage."""
+    """Remove lines that repeat an earlier one. Texts left empty are one group to the next stage."""
     return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
