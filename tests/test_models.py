@@ -208,7 +208,7 @@ def test_the_intervals_agree_with_resampling_single_users(spark, data_dir):
 
 
 def test_every_replicate_draws_as_many_users_as_there_are():
-    draws = np.hstack([block_draws(block, users=9000, replicates=200, seed=1) for block in range(5)])
+    draws = np.hstack([block_draws(n, users=9000, replicates=200, seed=1) for n in range(5)])
     assert draws.shape == (200, 9000) and (draws.sum(axis=1) == 9000).all()
     assert draws[:, -800:].mean() == pytest.approx(1, abs=0.02)
     assert draws.var() == pytest.approx(1, abs=0.02)

@@ -57,7 +57,7 @@ def test_journeys_shuffle_each_input_once_and_by_slice(spark, small_dir, tmp_pat
 
 
 @pytest.mark.parametrize(("limit", "most_others"), [(16, 1), (2**20, 0.01)])
-def test_the_buyer_filter_keeps_all_buyers_however_small_it_is(spark, small_dir, limit, most_others):
+def test_the_buyer_filter_keeps_all_buyers_at_any_size(spark, small_dir, limit, most_others):
     data = MarketingData(spark, small_dir)
     with settings(spark, {MAX_BROADCAST_BYTES: str(limit)}):
         passed = skip_non_buyers(data.log, data.conversions)

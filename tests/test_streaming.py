@@ -150,7 +150,8 @@ def test_streamed_credit_equals_the_linear_model(spark, feed):
     feed.play(lambda: conversions.track_channel_roas(orders, data.log, data.spend, table, feed.run))
     models = tuples(run_sql(feed.data_dir, journey_models_sql.CONVERSION_SCOPED_ATTRIBUTION))
     linear = {channel: revenue for model, channel, revenue, _ in models if model == "Linear"}
-    fractions = f"WITH {shared_sql.JOURNEYS} SELECT channel, sum(1 / length) FROM journeys GROUP BY 1"
+    fractions = f"""WITH {shared_sql.JOURNEYS}
+                    SELECT channel, sum(1 / length) FROM journeys GROUP BY channel"""
     shares = dict(tuples(run_sql(feed.data_dir, fractions)))
     found = keyed(as_report(table.read()), "channel")
     assert found.keys() == keyed(data.spend, "channel").keys()

@@ -46,7 +46,8 @@ def test_the_second_order_is_split_and_the_first_goes_to_email(spark, data_dir,
 
 
 def test_a_lookback_includes_its_last_day(spark, data_dir):
-    found = keyed(journey_models.lookback_window_attribution(spark, data_dir), "lookback_days", "channel")
+    report = journey_models.lookback_window_attribution(spark, data_dir)
+    found = keyed(report, "lookback_days", "channel")
     assert {key: row[2:] for key, row in found.items() if key[0] <= 7} == {
         (1, "Email"): (1, 10, 10, 10),
         (1, "Search Ads"): pytest.approx((1, 150.02, 150.02, 150.02)),
@@ -60,7 +61,8 @@ def test_a_lookback_includes_its_last_day(spark, data_dir):
 def test_the_cube_rounds_each_pair_and_counts_orders_once(spark, data_dir):
     # A quarter of the first order is 2.50; a quarter of the second, 37.505, becomes 37.51.
     cell = ("rolled_up", "channel", "funnel_stage", "month_start")
-    found = {key: row[4:] for key, row in keyed(star.star_revenue_cube(spark, data_dir), *cell).items()}
+    cube = keyed(star.star_revenue_cube(spark, data_dir), *cell)
+    found = {key: row[4:] for key, row in cube.items()}
     assert found[7, None, None, None] == (152.54, 2)
     assert found[3, "Email", None, None] == (40.01, 2)
     assert found[5, None, "Conversion", None] == (112.53, 1)

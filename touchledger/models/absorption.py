@@ -71,10 +71,10 @@ def expected_totals(
 ) -> DataFrame:
     """For each row of ``rewards``, the ``values`` that a path from its state collects on average.
 
-    ``moves`` is stored and has ``source``, ``target`` and ``share``. ``rewards`` has the ``values``,
-    from 0 to 1, that a visit to state ``id`` earns in a ``panel``. One column has to be 1 for every
-    state: what is pending of it, times its largest total, bounds every error. A chain that hasn't
-    settled after ``max_sweeps`` raises :class:`ArithmeticError`.
+    ``moves`` is stored and has ``source``, ``target`` and ``share``. ``rewards`` has the
+    ``values``, from 0 to 1, that a visit to state ``id`` earns in a ``panel``. One column has to be
+    1 for every state: what is pending of it, times its largest total, bounds every error. A chain
+    that hasn't settled after ``max_sweeps`` raises :class:`ArithmeticError`.
     """
     ship_library(moves.sparkSession)
 

@@ -55,7 +55,7 @@ class SetBatch:
         return np.bincount(self._features, amounts[self._sets], self._size)
 
     def corner(self, weights: np.ndarray, width: int) -> np.ndarray:
-        """For each pair of the first features, the sum of the weights of the sets that hold both."""
+        """For each pair of the first features, the total weight of the sets that hold both."""
         held, common = np.zeros((len(weights), width)), self._features < width
         held[self._sets[common], self._features[common]] = 1
         return held.T * weights @ held
@@ -102,7 +102,7 @@ class ChannelDesign:
     def total(self, vector_of: Callable[[SetBatch], np.ndarray], length: int = 0) -> np.ndarray:
         """The sum over all sets of a vector, by default of one number per feature."""
         size = self.size
-        return sum_vectors(self.sets, lambda batch: vector_of(SetBatch(batch, size)), length or size)
+        return sum_vectors(self.sets, lambda rows: vector_of(SetBatch(rows, size)), length or size)
 
     def with_values(self, **values: np.ndarray) -> DataFrame:
         """Each channel's ``users`` and ``converters``, and its entry in each vector of values."""
@@ -159,7 +159,7 @@ class ChannelDesign:
         here: _Expansion,
         positive: bool,
     ) -> np.ndarray:
-        """Coefficients that their own slope would take to zero head there; the rest are solved for."""
+        """Coefficients that their own slope takes to zero head there; the rest are solved for."""
         is_channel = np.arange(self.size) > 0
         falling = positive & is_channel & (here.gradient >= point * here.diagonal)
         free = ~falling & (is_channel | (not positive))

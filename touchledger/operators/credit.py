@@ -181,12 +181,13 @@ def fact_revenue_by(
     """The fact's ``linear_revenue``, rounded pair by pair, and its distinct ``conversions``.
 
     All fact rows of a conversion hold the same whole-cent amount, which is worked out once, on the
-    timeline. Touches are added up per user and finest ``cell``; only then does ``roll_up`` copy those
-    sums into the groups that the columns ``by`` name.
+    timeline. Touches are added up per user and finest ``cell``; only then does ``roll_up`` copy
+    those sums into the groups that the columns ``by`` name.
     """
     orders = _orders(conversions, _all_time)
     sole, shared = _id_owners(orders)
-    events = journey_timeline(log, conversions, sole.select("user_id", "time", "ids"), by_price=True)
+    tally = sole.select("user_id", "time", "ids")
+    events = journey_timeline(log, conversions, tally, by_price=True)
     per_pair = to_cents(F.col("price") * linear_weight("total_touches")).cast(MONEY)
     touches = (
         events.scan(total_touches=overall(SUM, touch_count()))

@@ -95,8 +95,8 @@ def heavy_hitters(log: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The users and campaigns that hold at least ``share`` of the raw log.
 
     Each batch of rows reports only the values that hold half that share of it. A heavy value loses
-    less than half the share that way, so those whose reports reach the other half are the candidates,
-    and a second pass counts them. There are at most ``2 / share``, which bounds the broadcast.
+    less than half the share that way, so those whose reports reach the other half are the
+    candidates that a second pass counts. There are at most ``2 / share``, which are broadcast.
     """
     values = log.select("user_id", default_campaign().alias("campaign"))
     total = log.count()

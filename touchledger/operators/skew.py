@@ -117,7 +117,7 @@ def plan_slices(rows: DataFrame, key: str, position: str | None = None) -> Slici
     """Sample the rows and cut each hot key along the ``position`` column. Salting needs none.
 
     This counts the rows and reads two columns, so pass a stored table or a checkpoint. A slice
-    holds about 16 million rows at most. Only the hot keys' sample, some 64 rows a slice, is fetched.
+    holds about 16 million rows at most. Only hot keys' samples, 64 rows a slice, are fetched.
     """
     conf = rows.sparkSession.conf
     key_type = rows.schema[key].dataType
@@ -132,7 +132,8 @@ def plan_slices(rows: DataFrame, key: str, position: str | None = None) -> Slici
     as_number = epoch_micros(position) if by_time else F.col(position) if position else F.lit(0)
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
     sample = rows.sample(per_slice / slice_rows, _SAMPLE_SEED)
-    keys = sample.groupBy(F.xxhash64(key)).agg(F.count("*").alias("rows"), F.collect_list(as_number))
+    keys = sample.groupBy(F.xxhash64(key))
+    keys = keys.agg(F.count("*").alias("rows"), F.collect_list(as_number))
 
     cuts, crowds = {}, set()
     for key_hash, sampled, known in keys.where(F.col("rows") >= 2 * per_slice).collect():

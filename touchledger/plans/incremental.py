@@ -54,8 +54,8 @@ def numbered_touches(stored: DataFrame) -> DataFrame:
     """
     totals = stored.groupBy("user_id").agg(F.max("touch_seq").alias("total_touches"))
     position = touch_position("touch_seq", "total_touches")
-    completed = lookup_join(stored, totals, "user_id", "left").withColumn("touch_position", position)
-    return completed.select(*schemas.NUMBERED_TOUCHES.names)
+    completed = lookup_join(stored, totals, "user_id", "left")
+    return completed.withColumn("touch_position", position).select(*schemas.NUMBERED_TOUCHES.names)
 
 
 def _touches_to_write(stored: DataFrame, delivery: DataFrame) -> DataFrame:

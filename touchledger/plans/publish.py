@@ -63,7 +63,9 @@ def export_tables(
     """
     folders = _PARTITIONS if file_format == "parquet" else {}
     writes = {
-        name: partial(write_data_set, rows, f"{export_dir}/{name}", file_format, folders.get(name, ()))
+        name: partial(
+            write_data_set, rows, f"{export_dir}/{name}", file_format, folders.get(name, ())
+        )
         for name, rows in tables.items()
     }
     return run_together(next(iter(tables.values())).sparkSession, writes)

@@ -130,7 +130,8 @@ def _extra_columns(further: DataFrame) -> list[Column]:
 def _typed(records: DataFrame, layout: ExportLayout, style: ExportFormat) -> DataFrame:
     """The records in their declared types, each with the first thing that is wrong with it."""
     values, problems = [], [F.concat(F.lit("broken record "), _BROKEN)]
-    for field in schemas.with_ids(layout.schema, T.StringType() if style.text_ids else T.LongType()):
+    id_type = T.StringType() if style.text_ids else T.LongType()
+    for field in schemas.with_ids(layout.schema, id_type):
         text = null_if_missing(F.col(field.name), style.missing_tokens)
         value = parse_value(text, field.dataType, signed=True, time_format=style.time_format)
         if style.float_numbers and isinstance(field.dataType, T.NumericType):

@@ -163,7 +163,9 @@ def record_schema(spark: SparkSession, location: str, schema: StructType) -> Non
 def recorded_schema(spark: SparkSession, location: str, default: StructType) -> StructType:
     """What :func:`record_schema` noted, or the default if nothing was."""
     note = f"{location}/{_SCHEMA_FILE}"
-    return StructType.fromJson(json.loads(read_text(spark, note))) if exists(spark, note) else default
+    if not exists(spark, note):
+        return default
+    return StructType.fromJson(json.loads(read_text(spark, note)))
 
 
 def is_complete(spark: SparkSession, location: str) -> bool:

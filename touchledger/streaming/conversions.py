@@ -50,7 +50,7 @@ def append_journey_pairs(
     """Append each pair of a conversion and a recent touch once, whichever of the two arrives first.
 
     The join's state is kept by user, week and lane, and a conversion visits only the weeks of its
-    lookback. That also spreads any user who turns hot, which a stream's partitioning can't adapt to.
+    lookback. That also spreads any user who turns hot, as a stream's partitioning can't adapt.
     """
 
     def week(time: str, days_back: int = 0) -> Column:
