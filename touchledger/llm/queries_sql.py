@@ -30,7 +30,8 @@ WITH texts AS MATERIALIZED (
     WINDOW ahead AS (PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
 ), judged AS (
     SELECT *,
-           run IS NOT NULL AND min(doc_id) OVER (PARTITION BY run) IS DISTINCT FROM doc_id AS repeats
+           run IS NOT NULL
+           AND min(doc_id) OVER (PARTITION BY run) IS DISTINCT FROM doc_id AS repeats
     FROM windows
 ), kept AS (
     SELECT row_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text

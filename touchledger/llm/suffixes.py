@@ -29,7 +29,6 @@ from touchledger.llm.arrays import (
     byte_view,
     merge_spans,
     offsets_of,
-    run_offsets,
     sliding_min,
 )
 from touchledger.llm.buckets import whole_buckets
