@@ -54,6 +54,15 @@ def test_cuts_match_brute_force(spark, size, lane_rows):
     assert bag(found) == Counter(expected_cuts(documents, size))
 
 
+def test_a_split_bucket_tells_the_shifts_of_one_core_apart(spark):
+    # The shared parts are too short to go, and every shift finds the same bytes around them.
+    rng = random.Random(1)
+    cores = ["".join(rng.choices("abcdefgh", k=71)) for _ in range(60)]
+    texts = [f"{flank * 20}{core}{flank * 20}" for core in cores for flank in "xy"]
+    docs = frame(spark, list(enumerate(texts)))
+    assert set(bag(remove_repeated_bytes(docs, min_bytes=80, lane_rows=1), "n_removed")) == {(0,)}
+
+
 def test_a_very_long_run_of_one_character_goes_as_one_span(spark):
     row = remove_repeated_bytes(frame(spark, [(1, f"<{'-' * 700_000}>")])).first()
     assert [tuple(span) for span in row.removed_spans] == [(1, 700_001)]

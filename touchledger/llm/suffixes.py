@@ -203,7 +203,7 @@ class _FlankOrder:
 def _extend(batches: Batches, grid: _Grid) -> Iterator[Columns]:
     """The last round: rank each window by its two flanks, and report those that tie.
 
-    A split bucket also passes on each distinct ``window``, named by core and flanks.
+    A split bucket also passes on each distinct ``window``, named by core, shift and flanks.
     """
     for block in whole_buckets(batches, "minimiser", _BLOCK_ROWS, divisible="split"):
         names = np.stack([block["minimiser"].to_numpy(), block["rank"].to_numpy()], axis=1)
@@ -221,11 +221,12 @@ def _extend(batches: Batches, grid: _Grid) -> Iterator[Columns]:
             tied[rows, before] = distinct.counts[distinct.inverse_indices] > 1
 
             rows = rows[distinct.indices][split[rows[distinct.indices]]]
-            parts = names[rows].view(np.uint8), left.bytes[rows, :before], right.bytes[rows, :after]
-            offsets = np.arange(len(rows) + 1) * (names[0].nbytes + grid.flanks)
+            shifted = np.insert(names[rows], 0, before, axis=1).view(np.uint8)
+            windows = np.hstack([shifted, left.bytes[rows, :before], right.bytes[rows, :after]])
+            offsets = np.arange(len(rows) + 1) * windows.shape[1]
             starts = positions[rows] - before
             spans = stretches.spans_of(block, rows, starts, starts + grid.window)
-            yield spans | {"window": binary_array(np.hstack(parts).ravel(), offsets)}
+            yield spans | {"window": binary_array(windows.ravel(), offsets)}
 
         rows = np.flatnonzero(tied.any(axis=1))
         starts = positions[rows] - (grid.block - 1 - tied[rows, ::-1].argmax(axis=1))
