@@ -92,7 +92,7 @@ def _tallies(lines: pa.Array) -> np.ndarray:
 
 
 def _verify_tiles(batches: Batches, max_edits: int) -> Iterator[Columns]:
-    """For rows sorted by tile and place, the lines with a similar line before them in their tile."""
+    """For rows sorted by tile and place, the lines with a similar line earlier in their tile."""
     for block in whole_buckets(batches, "tile", _BLOCK_ROWS):
         lines, lengths = block["line"].to_pylist(), pc.utf8_length(block["line"]).to_numpy()
         tallies = np.vstack([_tallies(chunk["line"]) for chunk in text_chunks([block], "line")])
@@ -183,9 +183,9 @@ def remove_repeated_lines(
     """Remove each line that equals an earlier line or is within ``max_edits`` characters of one.
 
     Adds ``n_lines``, ``n_removed`` and ``kept_text``; columns of those names are replaced. Lines
-    end at a line feed and are ordered by ``doc_id``, null last, and then by their place in the text.
-    They are judged on the input, so the earlier line needn't stay itself. Edits count only between
-    lines of at least ``min_chars``; shorter ones have to be equal. Blank lines always stay.
+    end at a line feed and are ordered by ``doc_id``, null last, and then by their place in the
+    text. They are judged on the input, so the earlier line needn't stay itself. Edits count only
+    between lines of at least ``min_chars``; shorter ones have to be equal. Blank lines always stay.
 
     A null or empty text has no lines, and a document that loses all its lines stays as an empty
     one. Repeated rows get the same result; different texts with one id are ordered by their hash.
