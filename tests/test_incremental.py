@@ -12,7 +12,7 @@ from tests.tables import KIOSK, NEW_YEAR
 from touchledger import schemas
 from touchledger.errors import InputError
 from touchledger.operators.cleaning import current_spend
-from touchledger.operators.frames import as_report
+from touchledger.operators.frames import MAX_BROADCAST_BYTES, as_report, with_keys
 from touchledger.operators.orders import live_orders
 from touchledger.plans import incremental
 from touchledger.queries import incremental_sql
@@ -64,6 +64,17 @@ def test_a_keyed_table_replaces_rows_by_key_and_compacts_itself(spark, tmp_path)
     assert sorted(value for _, value in tuples(first_version)) == [1, 2, 3, 4]
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_hot_key_is_salted_when_the_changed_keys_are_too_many_to_broadcast(spark, tmp_path):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id AS value")
+    table, changed = KeyedTable(spark, str(tmp_path), rows.schema, ["key"]), rows.where("value < 2")
+    table.overwrite(rows)
+    with settings(spark, {MAX_BROADCAST_BYTES: "-1"}):
+        assert with_keys(table.read(), changed.select("key")).count() == 301
+        table.upsert(changed)
+        assert table.read().count() == 601
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, changeable), settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):

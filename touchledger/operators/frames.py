@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from touchledger.functions.columns import all_of
 from touchledger.functions.numbers import sum_or_zero
+from touchledger.operators.skew import plan_slices
 
 MAX_BROADCAST_BYTES = "spark.touchledger.maxBroadcastBytes"
 
@@ -79,9 +80,19 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if fits_broadcast(stored) else stored
 
 
+def broadcast_or_salt(
+    rows: DataFrame, stored_keys: DataFrame, key: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a lookup, ready for a ``key`` that may be hot, and any salt to join on too."""
+    if fits_broadcast(stored_keys):
+        return rows, F.broadcast(stored_keys), []
+    return plan_slices(rows, key).salted(rows, stored_keys)
+
+
 def with_keys(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """The rows that match one of the keys in all its columns, null matching null."""
-    return null_safe_join(rows, broadcast_if_small(stored_keys), stored_keys.columns, "semi")
+    rows, keys, salt = broadcast_or_salt(rows, stored_keys, stored_keys.columns[0])
+    return null_safe_join(rows, keys, keys.columns, "semi").drop(*salt)
 
 
 def probably_among(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:

@@ -85,19 +85,23 @@ class Slicing:
             return rows
         return self.label(rows, position).withColumn(SLICE, F.explode(F.sequence(F.lit(0), SLICE)))
 
-    def salted_join(
-        self, many: DataFrame, few: DataFrame, how: str = "inner", on: Sequence[str] = ()
-    ) -> DataFrame:
-        """Inner or left join that deals out a hot key's ``many`` rows and repeats its ``few``.
+    def salted(self, many: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Deal out a hot key's ``many`` rows and repeat its ``few``; also name what to join on.
 
         The salt includes the source partition, so exact copies are dealt out as well.
         """
-        keys = list(on or [self.key])
         if not self.cuts:
-            return many.join(few, keys, how)
+            return many, few, []
         salt = F.pmod(F.hash(*many.columns, F.spark_partition_id()), self.slice_count)
         repeated = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self.slice_count - 1)))
-        return many.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+        return many.withColumn(_SALT, salt), repeated, [_SALT]
+
+    def salted_join(
+        self, many: DataFrame, few: DataFrame, how: str = "inner", on: Sequence[str] = ()
+    ) -> DataFrame:
+        """An inner or left join of :meth:`salted` sides."""
+        many, few, salt = self.salted(many, few)
+        return many.join(few, [*(on or [self.key]), *salt], how).drop(*salt)
 
     @cached_property
     def _key_hash(self) -> Column:
