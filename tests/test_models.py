@@ -12,7 +12,7 @@ import pytest
 
 from tests.support import assert_same_rows, keyed, run_sql, tuples
 from tests.tables import NEW_YEAR, write_paths, write_tables
-from touchledger.models.absorption import expected_totals
+from touchledger.models import absorption
 from touchledger.models.bootstrap import block_draws
 from touchledger.models.markov import conversion_outlook
 from touchledger.operators.identity import resolve_persons
@@ -117,7 +117,8 @@ def test_the_outlook_copes_with_long_loops_and_long_corridors(spark, tmp_path):
     assert_outlook_solves_the_chain(spark, write_paths(tmp_path, paths))
 
 
-def test_a_chain_of_several_blocks_matches_the_dense_solution(spark, medium_dir):
+def test_a_chain_in_several_blocks_and_lanes_matches_a_dense_solve(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(absorption, "_LANE_MOVES", 4000)
     assert_outlook_solves_the_chain(spark, medium_dir, block_states=400)
 
 
@@ -125,7 +126,7 @@ def test_a_chain_that_does_not_settle_says_so(spark):
     moves = spark.createDataFrame([(0, 1, 1.0), (1, 0, 0.999)], ["source", "target", "share"])
     rewards = spark.createDataFrame([(0, 0, [1.0]), (1, 0, [1.0])], ["id", "panel", "values"])
     with pytest.raises(ArithmeticError, match="not settled"):
-        expected_totals(moves, rewards, block_states=1, max_sweeps=2)
+        absorption.expected_totals(moves, rewards, block_states=1, max_sweeps=2)
 
 
 def test_persons_are_the_same_when_the_graph_takes_many_blocks(spark, awkward_dir):
