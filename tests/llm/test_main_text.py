@@ -66,7 +66,9 @@ def test_held_out_layouts_are_extracted_accurately(model):
         ('<title>t</title><script>x="</p>"</script><STYLE a>p{}</STYLE><!-- <p>c -->x', ["x"]),
         ("<div title='a>b'>1 < 2</span></div></div>tail<p class='open", ["1 < 2", "tail"]),
         ("<ul><li>a<li>b</ul><svg/>c<script>never closed", ["a", "b", "c"]),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", ["A \ufffd"]),
     ],
+    ids=["references", "invisible", "stray tags", "unclosed", "endless numbers"],
 )
 def test_broken_and_invisible_markup(markup, blocks):
     assert [text for text in Forest([markup]).texts if text] == blocks

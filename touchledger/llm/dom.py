@@ -62,6 +62,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits are out of range already, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _FIELDS = ("parent", "kind", "depth", "cues", "inherited", "suspect", "mark")
 _COUNTS = ("chars", "link_chars", "tags", "stops")
@@ -94,7 +96,7 @@ class _PageReader:
         self._add((-1, KINDS["page"], 0, 0, 0, len(rows), 0, *_ONE_TAG))
 
     def read(self, html: str) -> None:
-        parts = _MARKUP.split(html.removeprefix("\ufeff"))
+        parts = _MARKUP.split(_DECIMAL_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
         self._pieces.append(parts[0])
         for closing, tag, attributes, text in zip(*(parts[field::5] for field in range(2, 6))):
             if closing:
