@@ -27,6 +27,7 @@ _SCHEMA_FILE = "_schema.json"
 _LEAN_STEP = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
