@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.boosting import BoostedTrees
-from touchledger.llm.documents import chunked_udf, text_of
+from touchledger.llm.documents import chunked_udf, sample_by_hash, text_of
 from touchledger.llm.dom import CUES, KINDS, Forest
 from touchledger.llm.page_layouts import labelled_pages
 from touchledger.workers import ship_library
@@ -148,8 +148,8 @@ def fit_extractor(
 ) -> BoostedTrees:
     """Train on generated ``layouts`` and on at most ``max_pages`` crawled pages of bounded size."""
     texts = pages.select(text_of("html").alias("html"))
-    sample = texts.where(F.octet_length("html") <= max_page_bytes).orderBy(F.xxhash64("html"))
-    crawled = sorted({row.html for row in sample.limit(max_pages).collect()})
+    small = texts.where(F.octet_length("html") <= max_page_bytes)
+    crawled = [row.html for row in sample_by_hash(small, max_pages, pages.count()).collect()]
     return train_extractor(labelled_pages(layouts), crawled)
 
 
