@@ -5,8 +5,10 @@ ids, into a minimal transducer that executors memory-map. Encoding looks each di
 runs the exact merges only for the rest, so the lexicon changes the speed and never the ids.
 """
 
+import hashlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import offsets_of, ranges
+from touchledger.llm.arrays import byte_view, offsets_of, ranges
 from touchledger.llm.bpe_vocabulary import Vocabulary
 from touchledger.llm.documents import chunked_udf, text_chunks, text_of
 from touchledger.llm.transducer import Transducer
@@ -85,6 +87,19 @@ def _decode(ids: pa.Array, vocabulary: Broadcast) -> pa.Array:
     return vocabulary.value.decode(ids)
 
 
+def _digests(data: np.ndarray, offsets: np.ndarray) -> list[str]:
+    return [hashlib.sha256(data[low:high]).hexdigest() for low, high in pairwise(offsets)]
+
+
+def _with_digests(ids: pa.Array, vocabulary: Broadcast) -> dict:
+    numbers, offsets = ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())
+    return {
+        "ids": ids,
+        "ids_sha256": _digests(numbers.astype("<u4"), offsets),
+        "decoded_sha256": _digests(*byte_view(_decode(ids, vocabulary))),
+    }
+
+
 class BpeCodec:
     """Column functions between texts and token ids, equal to those of the ``tokenizers`` library.
 
@@ -117,3 +132,13 @@ class BpeCodec:
         """The text of a column of token ids."""
         step = partial(_decode, vocabulary=self._vocabulary)
         return chunked_udf(step, "string")(F.coalesce(ids, F.array()))
+
+    def round_trip(self, text: str = "text") -> Column:
+        """A struct of a text's ``ids``, their ``ids_sha256`` and the ``decoded_sha256``.
+
+        Ids are hashed as little-endian 32-bit numbers. The text is encoded once, whereas Spark
+        repeats :meth:`encode` for each Python function that uses its result in the same query.
+        """
+        step = partial(_with_digests, vocabulary=self._vocabulary)
+        fields = "ids array<int>, ids_sha256 string, decoded_sha256 string"
+        return chunked_udf(step, fields)(self.encode(text))

@@ -1,11 +1,8 @@
 """The corpus operators with production settings, as reports over a folder of Parquet tables."""
 
-import hashlib
 import os
-from itertools import pairwise
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +18,8 @@ from touchledger.llm import (
     toxicity,
     warc,
 )
-from touchledger.llm.arrays import offsets_of
 from touchledger.llm.bpe import BpeCodec
-from touchledger.llm.documents import chunked_udf
+from touchledger.llm.documents import with_fields
 from touchledger.sources.storage import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -65,24 +61,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
-def _id_digests(ids: pa.Array) -> pa.Array:
-    flat = ids.flatten().to_numpy().astype("<u4")
-    spans = pairwise(offsets_of(ids.value_lengths().to_numpy()))
-    return pa.array([hashlib.sha256(flat[low:high]).hexdigest() for low, high in spans])
-
-
 def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     docs = read_table(spark, data_dir, "documents")
     codec = BpeCodec.for_corpus(docs, tokenizer_file or default_tokenizer())
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        chunked_udf(_id_digests, "string")("ids").alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-    )
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    coded = with_fields(docs, codec.round_trip("text"))
+    return coded.select("doc_id", n_tokens, "ids_sha256", "decoded_sha256")
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
