@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.bpe import BpeCodec
 from touchledger.llm.decontamination import drop_contaminated
+from touchledger.llm.documents import text_of, with_fields
 from touchledger.llm.lines import without_repeated_lines
 from touchledger.llm.quality import drop_low_quality
 from touchledger.llm.queries import default_tokenizer, read_table
@@ -39,16 +40,11 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, their number, and whether they decode to its text again."""
     codec = BpeCodec.for_corpus(docs, default_tokenizer())
-    encoded = docs.select(
-        "doc_id",
-        F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
-        codec.encode("text").alias("ids"),
-    )
-    return encoded.select(
+    return with_fields(docs, codec.round_trip("text")).select(
         "doc_id",
         "ids",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        (F.sha2(codec.decode("ids"), 256) == F.col("text_sha256")).alias("round_trips"),
+        (F.col("decoded_sha256") == F.sha2(text_of(), 256)).alias("round_trips"),
     )
 
 
