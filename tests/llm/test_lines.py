@@ -4,12 +4,16 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, frame, odd_documents, prose, stored_documents
 from touchledger.llm import queries
 from touchledger.llm.edit_distance import fewest_edits, within_edits
 from touchledger.llm.lines import remove_repeated_lines, without_repeated_lines
+from touchledger.llm.rare_segments import LineGrid, rare_segment_members
+from touchledger.sources.storage import Scratch
 
 
 def last_row(pattern: str, text: str, anywhere: bool) -> list[int]:
@@ -76,6 +80,38 @@ def test_cuts_match_brute_force(spark, tiny_slices, max_edits, min_chars, lane_r
     assert found == Counter(expected_cuts(documents, max_edits, min_chars))
 
 
+@pytest.mark.parametrize("max_edits", [0, 1, 3, 6])
+def test_a_similar_line_probes_a_chosen_segment_whatever_the_counts(max_edits):
+    rng, counts = random.Random(max_edits), np.random.default_rng(1).integers(50, size=1 << 20)
+    for _ in range(400):
+        line = prose(rng, 40)[: rng.randint(2 * max_edits + 1, 45)]
+        chosen = LineGrid(pa.array([line]), max_edits).rarest(counts)
+        probes = LineGrid(pa.array([edited(rng, line, max_edits)]), max_edits).probes()
+        assert np.isin(chosen, np.hstack(list(probes))).any()
+
+
+def test_crowds_of_templated_lines_match_brute_force(spark):
+    rng = random.Random(5)
+    lines = [f"Your parcel has left our depot, number {n}" for n in rng.sample(range(10**6), 250)]
+    lines += [f"{prose(rng, 1)} wrote in the gardening forum: {prose(rng, 1)}" for _ in range(250)]
+    lines += [edited(rng, line, rng.randint(1, 5)) for line in rng.sample(lines, 200)]
+    rng.shuffle(lines)
+    documents = [*enumerate(lines), *odd_documents(rng)]
+    result = remove_repeated_lines(frame(spark, documents), lane_rows=8)
+    found = bag(result, "doc_id", "n_lines", "n_removed", "kept_text")
+    assert found == Counter(expected_cuts(documents, 3, 32))
+
+
+def test_lines_of_a_template_meet_few_of_the_others(spark):
+    rng, count = random.Random(1), 5000
+    texts = [f"Your parcel has left our depot, code {rng.randbytes(8).hex()}" for _ in range(count)]
+    lines = spark.createDataFrame(pa.table({"line_id": range(count), "line": texts}))
+    with Scratch(spark, "test") as scratch:
+        members = rare_segment_members(lines, lines, 3, scratch).collect()
+    sizes = Counter(row.key for row in members)
+    assert sum(sizes[row.key] for row in members if row.asks) < count**2 / 100
+
+
 def test_rewriting_keeps_rows_and_columns(spark):
     docs = frame(spark, [(1, "a\nb\na"), (2, "b")])
     rewritten = without_repeated_lines(docs)

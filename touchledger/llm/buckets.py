@@ -34,11 +34,13 @@ def whole_buckets(batches: Batches, key: str, size: int, divisible: str | None =
     yield from held
 
 
-def earlier_pairs(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row with the earlier rows of its bucket, as index arrays of bounded length."""
+def earlier_pairs(
+    keys: np.ndarray, asks: np.ndarray | bool = True
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row that ``asks`` with its bucket's earlier rows, as index arrays of bounded length."""
     offsets = run_offsets(keys)
     first = np.repeat(offsets[:-1], np.diff(offsets))
-    partners = np.arange(len(keys)) - first
+    partners = (np.arange(len(keys)) - first) * asks
     for rows in chunks(offsets_of(partners), _PAIRS_AT_ONCE):
         later = np.repeat(np.arange(rows.start, rows.stop), partners[rows])
         yield later, ranges(first[rows], partners[rows])

@@ -6,9 +6,11 @@ k + 1 segments, so a similar line holds one of them, shifted by little. Segments
 number and length class, each line probes the classes that it could match, and the lines that meet
 are checked by a banded bit-parallel edit distance.
 
-Pairs never become rows. A segment that many distinct lines share is cut into tiles of bounded size,
-and a tile reports each line once. The work on such a segment is spread over the cluster, but it
-does grow with the square of those lines.
+Lines of a template would all meet under its fixed words, so such a crowd isn't compared there. Its
+lines are sorted and checked against their neighbours, which settles counters and dates. The rest
+are partitioned again, at their rarest segments (see :mod:`touchledger.llm.rare_segments`).
+
+Pairs never become rows. Buckets are cut into tiles of bounded size, which report each line once.
 """
 
 from collections.abc import Iterator
@@ -40,6 +42,8 @@ from touchledger.llm.documents import (
     with_fields,
 )
 from touchledger.llm.edit_distance import within_edits
+from touchledger.llm.rare_segments import rare_segment_members
+from touchledger.operators.frames import broadcast_if_small, spread_by
 from touchledger.operators.skew import lookup_join
 from touchledger.sources.storage import Scratch
 from touchledger.workers import Batches, Columns, map_batches, ship_library
@@ -48,6 +52,7 @@ _PLACE = (*KEY, "number")
 _CLASS_CHARS = 16
 _TALLY_BINS = 64
 _BLOCK_ROWS = 4096
+_CROWD_LANES = 4
 
 
 def _segment_keys(lines: pa.Array, max_edits: int, min_chars: int) -> dict:
@@ -92,12 +97,13 @@ def _tallies(lines: pa.Array) -> np.ndarray:
 
 
 def _verify_tiles(batches: Batches, max_edits: int) -> Iterator[Columns]:
-    """For rows sorted by tile and place, the lines with a similar line earlier in their tile."""
+    """Of rows sorted by tile and place, the asking lines with a similar one earlier in the tile."""
     for block in whole_buckets(batches, "tile", _BLOCK_ROWS):
         lines, lengths = block["line"].to_pylist(), pc.utf8_length(block["line"]).to_numpy()
         tallies = np.vstack([_tallies(chunk["line"]) for chunk in text_chunks([block], "line")])
         similar = np.zeros(block.num_rows, bool)
-        for later, earlier in earlier_pairs(block["tile"].to_numpy()):
+        asks = block["asks"].to_numpy(zero_copy_only=False)
+        for later, earlier in earlier_pairs(block["tile"].to_numpy(), asks):
             close = np.abs(lengths[later] - lengths[earlier]) <= max_edits
             later, earlier = later[close], earlier[close]
             # An edit changes at most two tallies by one.
@@ -116,21 +122,65 @@ def _bucket_members(lines: DataFrame, scratch: Scratch) -> DataFrame:
     probes = lines.select("line_id", F.explode(F.concat("segments", "shifted")).alias("key"))
     hits = lookup_join(probes, index, "key").where(F.col("line_id") != F.col("owner"))
     both = F.explode(F.array("line_id", "owner")).alias("line_id")
-    return scratch.store(hits.select("key", both).distinct())
+    return scratch.store(hits.select("key", both).distinct()).withColumn("asks", F.lit(True))
+
+
+def _lane_counts(members: DataFrame, lane_rows: int) -> DataFrame:
+    """For each bucket with something to compare, its ``lanes`` and those that hold asking lines."""
+    size, asking = F.count("*"), F.count_if("asks")
+    counts = members.groupBy("key").agg(
+        lanes_for(size, lane_rows),
+        lanes_for(asking, lane_rows).alias("asking"),
+        ((size > 1) & (asking > 0)).alias("needed"),
+    )
+    return counts.where("needed").drop("needed")
+
+
+def _similar_in_tiles(tiles: DataFrame, max_edits: int) -> DataFrame:
+    ordered = tiles.sortWithinPartitions("tile", *_PLACE).select("tile", "line_id", "line", "asks")
+    return map_batches(ordered, partial(_verify_tiles, max_edits=max_edits), "line_id bigint")
+
+
+def _similar_in_buckets(members: DataFrame, lines: DataFrame, max_edits: int) -> DataFrame:
+    """The asking lines with a similar earlier one in a bucket; ``members`` carry lane counts."""
+    # A tile is a pair of lanes. Asking lines take the first lanes, and only those meet all others.
+    own_lanes = F.when(F.col("asks"), F.col("asking")).otherwise(F.col("lanes"))
+    other_lanes = F.col("lanes") + F.col("asking") - own_lanes
+    others = F.explode(F.sequence(F.lit(0), other_lanes - 1))
+    lane = F.pmod(F.hash("line_id"), own_lanes)
+    tile = F.xxhash64("key", F.least(lane, "other"), F.greatest(lane, "other")).alias("tile")
+    tiled = members.join(lines, "line_id").withColumn("other", others)
+    tiles = spread_by(tiled.select(tile, "line_id", "line", "asks", *_PLACE), "tile")
+    return _similar_in_tiles(tiles, max_edits)
+
+
+def _similar_in_crowd(
+    crowd: DataFrame, max_edits: int, lane_rows: int, scratch: Scratch
+) -> DataFrame:
+    """The lines with a similar earlier one, among lines that even segments can't tell apart."""
+    order = F.length("line"), "line"
+    ordered = scratch.store(crowd.select("line_id", "line", *_PLACE)).orderBy(*order)
+    tile = F.expr(f"monotonically_increasing_id() DIV {lane_rows}")
+    crowd = scratch.store(ordered.withColumn("tile", tile))
+    settled = scratch.store(_similar_in_tiles(crowd.withColumn("asks", F.lit(True)), max_edits))
+
+    unsettled = crowd.join(settled, "line_id", "anti").sortWithinPartitions(*order)
+    members = scratch.store(rare_segment_members(unsettled, crowd, max_edits, scratch))
+    members = lookup_join(members, scratch.store(_lane_counts(members, lane_rows)), "key")
+    return settled.union(_similar_in_buckets(members, crowd.drop("tile"), max_edits))
 
 
 def _near_copies(lines: DataFrame, max_edits: int, lane_rows: int, scratch: Scratch) -> DataFrame:
     """The ``line_id`` of each distinct line that is within the edits of an earlier one."""
     members = _bucket_members(lines, scratch)
-    sizes = scratch.store(members.groupBy("key").agg(lanes_for(F.count("*"), lane_rows)))
-    candidates = lookup_join(members, sizes, "key").join(lines, "line_id")
-    # A tile is a pair of lanes, so any two lines of a bucket share one.
-    tiled = candidates.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    lane = F.pmod(F.hash("line_id"), "lanes")
-    tile = F.xxhash64("key", F.least(lane, "other"), F.greatest(lane, "other")).alias("tile")
-    tiles = tiled.select(tile, "line_id", "line", *_PLACE).repartition("tile")
-    verify = partial(_verify_tiles, max_edits=max_edits)
-    return map_batches(tiles.sortWithinPartitions("tile", *_PLACE), verify, "line_id bigint")
+    sizes = scratch.store(_lane_counts(members, lane_rows))
+    members, crowded = lookup_join(members, sizes, "key"), F.col("lanes") > _CROWD_LANES
+    copies = _similar_in_buckets(members.where(~crowded), lines, max_edits)
+    if sizes.where(crowded).isEmpty():
+        return copies
+    crowd_ids = scratch.store(members.where(crowded).select("line_id").distinct())
+    crowd = lines.join(broadcast_if_small(crowd_ids), "line_id", "semi")
+    return copies.union(_similar_in_crowd(crowd, max_edits, lane_rows, scratch))
 
 
 def _original_lines(docs: DataFrame, max_edits: int, min_chars: int, lane_rows: int) -> DataFrame:
