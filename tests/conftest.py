@@ -12,9 +12,12 @@ from touchledger.session import build_session, settings
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with clock changes, on which no result may depend."""
+    """A local session in a zone with clock changes, on which no result may depend.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
