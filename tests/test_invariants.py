@@ -9,17 +9,23 @@ from tests.support import keyed, tuples
 from tests.tables import awkward_tables, write_tables
 from touchledger.operators.attribution import attribution_models
 from touchledger.operators.audits import revenue_leakage, unattributed_conversions
-from touchledger.operators.cleaning import dedupe_touches, sequence_touches
-from touchledger.operators.credit import credit_by, credit_from_journeys
+from touchledger.operators.cleaning import (
+    clean_conversions,
+    clean_touches,
+    dedupe_touches,
+    sequence_touches,
+)
+from touchledger.operators.credit import credit_by, credit_from_journeys, credit_from_touchpoints
 from touchledger.operators.journey_models import (
     conversion_scoped_models,
     position_based,
     time_decay,
 )
-from touchledger.operators.journeys import journeys_from_log
+from touchledger.operators.journeys import journeys_from_log, touchpoint_slices
 from touchledger.operators.profiling import duplicate_touches
 from touchledger.operators.skew import MIN_SLICE_ROWS
 from touchledger.session import settings
+from touchledger.sources.storage import stage
 from touchledger.sources.tables import MarketingData
 
 
@@ -61,6 +67,16 @@ def test_credit_equals_that_of_the_pairs_however_rows_are_ordered_and_cut(data):
     assert Counter(found) == expected
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_stored_positions_earn_what_the_raw_log_does(data):
+    touchpoints, conversions = stage(clean_touches(data.log)), clean_conversions(data.orders)
+    slicing = touchpoint_slices(touchpoints)
+    found = credit_from_touchpoints(touchpoints, conversions, "channel", slicing=slicing)
+    expected = credit_by(data.log, data.conversions, "channel")
+    assert slicing.cuts
+    assert Counter(tuples(found)) == Counter(tuples(expected))
+
+
 def test_journey_models_credit_exactly_the_revenue_that_has_a_journey(data):
     inputs = (data.log, data.conversions)
     uncredited = total(unattributed_conversions(*inputs), "revenue")

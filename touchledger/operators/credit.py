@@ -13,7 +13,7 @@ from touchledger.functions.numbers import MONEY, MONEY_TOTAL, sum_or_zero, to_ce
 from touchledger.functions.weights import linear_weight, model_weights, touch_position
 from touchledger.operators.cleaning import timed_conversions
 from touchledger.operators.frames import stack
-from touchledger.operators.journeys import is_touch, journey_timeline, touch_count
+from touchledger.operators.journeys import is_touch, journey_timeline, skip_non_buyers, touch_count
 from touchledger.operators.skew import Slicing
 from touchledger.operators.timeline import SUM, Measure, Timeline, later, overall
 from touchledger.sources.storage import materialize
@@ -40,10 +40,13 @@ def _weighted_touches(events: Timeline, period: Period | None, **measures: Measu
         numbered = events.scan(**numbering).with_columns(own_period=period("time"))
         scanned = numbered.scan(["own_period"], **following)
     touch_seq = F.col("total_touches") - F.zeroifnull("later_touches")
-    return (
-        scanned.where(is_touch() & (F.col("pairs") > 0))
-        .with_columns(touch_position=touch_position(touch_seq, "total_touches"))
-        .with_columns(**model_weights(), later_revenue=F.col("later_revenue").cast(MONEY_TOTAL))
+    return _weigh(scanned.with_columns(touch_position=touch_position(touch_seq, "total_touches")))
+
+
+def _weigh(positioned: Timeline) -> Timeline:
+    """The touches that precede a conversion, with the weights that follow from their positions."""
+    return positioned.where(is_touch() & (F.col("pairs") > 0)).with_columns(
+        **model_weights(), later_revenue=F.col("later_revenue").cast(MONEY_TOTAL)
     )
 
 
@@ -139,36 +142,63 @@ def _total(bundles: DataFrame, group: Sequence[str], models: Iterable[str] = MOD
     return users.groupBy(*group).agg(*revenues, conversions.alias("conversions"))
 
 
-def credit_by(
-    log: DataFrame,
-    conversions: DataFrame,
-    *by: str,
+def _add_up(
+    touches: Timeline,
+    orders: DataFrame,
+    owners: tuple[DataFrame, DataFrame],
+    by: Sequence[str],
     period: Period | None = None,
-    slicing: Slicing | None = None,
+) -> DataFrame:
+    sole, shared = owners
+    grouped = touches.sliced.withColumn("own_period", (period or _all_time)("time"))
+    bundles = _bundle(grouped, [*touches.slicing.columns, *by])
+    if period is None and shared.count() == 0:
+        return _total(bundles.withColumn("shared_id", F.lit(None)), by)
+    met = _meet_periods(bundles, _user_periods(orders, sole, shared), touches.slicing)
+    return _total(met, [*by, "period"] if period else by)
+
+
+def credit_by(
+    log: DataFrame, conversions: DataFrame, *by: str, period: Period | None = None
 ) -> DataFrame:
     """What grouping the journey pairs by columns of the touch would give.
 
     Each group has its exact ``<model>_revenue`` and its distinct ``conversions``. With a
-    ``period``, groups are split by the period of the conversion. A ``slicing`` that was planned on
-    the same touches saves sampling them again.
+    ``period``, groups are split by the period of the conversion.
 
     A user's touches of one group and period form a bundle. Running sums give its credit within that
     period, and each later period adds its revenue times the bundle's summed weight. Conversion ids
     with one owner are counted the same way. Only ids that several users share can repeat across
     users, so only those are carried one by one.
     """
-    period_of = period or _all_time
-    orders = _orders(conversions, period_of)
-    sole, shared = _id_owners(orders)
-    tally = sole.select("user_id", "time", "ids")
-    events = journey_timeline(log, conversions, tally, slicing=slicing)
-    touches = _weighted_touches(events, period, later_ids=later(SUM, "ids")).sliced
-    grouped = touches.withColumn("own_period", period_of("time"))
-    bundles = _bundle(grouped, [*events.slicing.columns, *by])
-    if period is None and shared.count() == 0:
-        return _total(bundles.withColumn("shared_id", F.lit(None)), by)
-    met = _meet_periods(bundles, _user_periods(orders, sole, shared), events.slicing)
-    return _total(met, [*by, "period"] if period else by)
+    orders = _orders(conversions, period or _all_time)
+    sole, _ = owners = _id_owners(orders)
+    events = journey_timeline(log, conversions, sole.select("user_id", "time", "ids"))
+    touches = _weighted_touches(events, period, later_ids=later(SUM, "ids"))
+    return _add_up(touches, orders, owners, by, period)
+
+
+def credit_from_touchpoints(
+    touchpoints: DataFrame, conversions: DataFrame, *by: str, slicing: Slicing
+) -> DataFrame:
+    """:func:`credit_by` for the clean tables, whose touches are unique and numbered already."""
+    timed = conversions.withColumnRenamed("converted_at", "conversion_timestamp")
+    orders = _orders(timed, _all_time)
+    sole, _ = owners = _id_owners(orders)
+    touches = skip_non_buyers(touchpoints.where(F.isnotnull("user_id")), orders).select(
+        "user_id", F.col("touch_time").alias("time"), "total_touches", "touch_position", *by
+    )
+    amounts = orders.select("user_id", "time", "revenue", F.lit(1).alias("orders"))
+    purchases = (
+        stack([amounts, sole.select("user_id", "time", "ids")])
+        .groupBy("user_id", "time", F.lit(True).alias("is_conversion"))
+        .agg(*(F.sum(name).alias(name) for name in ("revenue", "orders", "ids")))
+    )
+    events = stack([touches.withColumn("is_conversion", F.lit(False)), purchases])
+    scanned = Timeline.cut(events, slicing, ("time", "is_conversion")).scan(
+        pairs=later(SUM, "orders"), later_revenue=later(SUM, "revenue"), later_ids=later(SUM, "ids")
+    )
+    return _add_up(_weigh(scanned), orders, owners, by)
 
 
 def fact_revenue_by(

@@ -107,18 +107,14 @@ def skip_non_buyers(log: DataFrame, conversions: DataFrame) -> DataFrame:
 
 
 def journey_timeline(
-    log: DataFrame,
-    conversions: DataFrame,
-    *tallies: DataFrame,
-    slicing: Slicing | None = None,
-    by_price: bool = False,
+    log: DataFrame, conversions: DataFrame, *tallies: DataFrame, by_price: bool = False
 ) -> Timeline:
     """:func:`event_timeline` for work to which users without a conversion add nothing.
 
     ``tallies`` add further amounts to conversion events, given by ``user_id`` and ``time``. With
     ``by_price``, the orders of a conversion event all have the revenue in its ``price``.
     """
-    slicing = slicing or plan_slices(journey_events(log, conversions), "user_id", "time")
+    slicing = plan_slices(journey_events(log, conversions), "user_id", "time")
     events = journey_events(skip_non_buyers(log, conversions), conversions)
     if by_price:
         events = events.withColumn("price", F.col("revenue"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from touchledger import schemas
 from touchledger.operators.attribution import attribution_models
-from touchledger.operators.credit import credit_by
+from touchledger.operators.credit import credit_from_touchpoints
 from touchledger.operators.journeys import touchpoint_slices, user_journeys
 from touchledger.operators.profiling import row_counts
 from touchledger.plans.clean import CLEAN_SCHEMAS, read_clean
@@ -64,11 +64,6 @@ def run_attribution(clean_dir: str, warehouse: Warehouse, models_dir: str) -> At
     slicing = touchpoint_slices(touchpoints)
     register_journey_view(user_journeys(touchpoints, conversions, slicing))
     # The view is for analysts; the credit is the same without expanding its pairs.
-    credit = credit_by(
-        touchpoints.withColumnRenamed("touch_time", "touch_timestamp"),
-        conversions.withColumnRenamed("converted_at", "conversion_timestamp"),
-        "channel",
-        slicing=slicing,
-    )
+    credit = credit_from_touchpoints(touchpoints, conversions, "channel", slicing=slicing)
     write_models(credit, models_dir)
     return report
