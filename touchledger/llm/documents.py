@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -88,15 +88,24 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return widened.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def _with_key(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with their :data:`KEY` under spare names, so no text is shuffled to be hashed."""
+    names = []
+    for column in key_columns():
+        names.append(spare_name(docs))
+        docs = docs.withColumn(names[-1], column)
+    return docs, names
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> tuple[DataFrame, str]:
     """Join documents to findings with at most one row per :data:`KEY`.
 
     The findings arrive as one struct column, whose name is returned as well.
     """
-    name = spare_name(docs)
-    doc, variant = key_columns()
-    matches = (doc == F.col(name)["doc"]) & (variant == F.col(name)["variant"])
-    return docs.join(findings.select(F.struct("*").alias(name)), matches, how), name
+    keyed, key = _with_key(docs)
+    name = spare_name(keyed)
+    matches = [F.col(own) == F.col(name)[field] for own, field in zip(key, KEY)]
+    return keyed.join(findings.select(F.struct("*").alias(name)), matches, how).drop(*key), name
 
 
 def sample_by_hash(rows: DataFrame, size: int, population: int) -> DataFrame:
