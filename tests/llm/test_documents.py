@@ -29,3 +29,15 @@ def test_texts_that_the_result_leaves_out_are_not_shuffled(docs, capsys):
     shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
     assert len(shuffled) == 2
     assert not any("text" in columns for columns in shuffled)
+
+
+def test_repeated_rows_are_dropped_before_their_only_shuffle(docs, capsys):
+    wanted = docs.where("doc_id IS NULL OR doc_id > 9005")
+    kept = documents.one_row_each(docs, stage(wanted.select(*documents.key_columns())))
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+
+    assert kept.columns == docs.columns
+    assert bag(kept, "doc_id", "text") == Counter(set(bag(wanted, "doc_id", "text")))

@@ -120,3 +120,15 @@ def sample_by_hash(rows: DataFrame, size: int, population: int) -> DataFrame:
 def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose :data:`KEY` is not among the rejected ones."""
     return join_findings(docs, rejected.select(*KEY).distinct(), "anti")[0]
+
+
+def one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One whole row for each chosen :data:`KEY`.
+
+    Every task drops its repeated rows before the shuffle, so a key can't arrive in bulk.
+    """
+    keyed, key = _with_key(docs)
+    place, repeats = spare_name(keyed), Window.partitionBy(*key).orderBy(*key)
+    single = keyed.withColumn(place, F.row_number().over(repeats)).where(F.col(place) == 1)
+    # Spark would move a semi join, and with it the shuffle, ahead of the window.
+    return single.join(chosen.select(*KEY).distinct().toDF(*key), key).drop(*key, place)

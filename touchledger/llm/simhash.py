@@ -18,12 +18,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import Words, offsets_of, ranges
 from touchledger.llm.buckets import earlier_pairs, whole_buckets
-from touchledger.llm.documents import KEY, chunked_udf, join_findings, key_columns, text_of
+from touchledger.llm.documents import KEY, chunked_udf, key_columns, one_row_each, text_of
 from touchledger.operators.components import connected_components, lowest_connected
 from touchledger.operators.skew import lookup_join
 from touchledger.sources.storage import Scratch
@@ -197,7 +197,4 @@ def drop_near_duplicates(
     Where several rows of a group have that id, as repeated rows do, just one of them stays.
     """
     grouped = _components(docs, shingle_words, max_distance, bucket_rows)
-    leaders = grouped.select(*(f"leader.{name}" for name in KEY)).distinct()
-    kept, found = join_findings(docs, leaders, "inner")
-    repeats = Window.partitionBy(*(f"{found}.{name}" for name in KEY)).orderBy(f"{found}.doc")
-    return kept.withColumn(found, F.row_number().over(repeats)).where(F.col(found) == 1).drop(found)
+    return one_row_each(docs, grouped.select("leader.*"))
