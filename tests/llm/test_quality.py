@@ -97,3 +97,10 @@ def test_the_report_counts_exactly_and_agrees_with_the_labels(spark, medium_dir)
 
 def test_no_documents_give_no_verdicts(spark):
     assert assess_quality(frame(spark, [], lang=[], source=[])).count() == 0
+
+
+def test_a_table_without_language_and_source_is_one_cohort(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 90 + n) for n in range(70)] + [prose(rng, 120).replace(" ", " $$$ ")]
+    kept = drop_low_quality(frame(spark, list(enumerate(texts))).select("doc_id", "text"))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(70))

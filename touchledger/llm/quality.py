@@ -34,6 +34,15 @@ _NOISY_WORDS = 25
 _SCOPES = (("lang", "source"), ("lang",), ())
 
 
+def _origin_columns(docs: DataFrame) -> list[Column]:
+    """The language and the source as text; null where the table has no such column."""
+    present = {name.lower() for name in docs.columns}
+    return [
+        (F.col(name) if name in present else F.lit(None)).cast("string").alias(name)
+        for name in _SCOPES[0]
+    ]
+
+
 def _cohort_names() -> Column:
     """The cohorts that a document belongs to, narrowest first."""
     keep_nulls = {"ignoreNullFields": "false"}
@@ -65,8 +74,7 @@ def _cohorts(
 
 
 def _assess(docs: DataFrame, false_alarms: float, support: float, min_cohort: int) -> DataFrame:
-    origin = (F.col(name).cast("string").alias(name) for name in _SCOPES[0])
-    counted = with_statistics(docs.select("doc_id", *key_columns(), *origin, "text"))
+    counted = with_statistics(docs.select("doc_id", *key_columns(), *_origin_columns(docs), "text"))
     n_words = F.col("n_words")
     failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words)
     features = (F.when(~failed, F.expr(sql)).alias(name) for name, (sql, _) in FEATURES.items())
@@ -102,10 +110,11 @@ def assess_quality(
     Mahalanobis distance is one that a normal cohort exceeds with probability ``false_alarms``.
     Length itself is no reason to reject, and short texts are allowed more noise.
 
-    The cohort is the document's ``lang`` and ``source``, null being a value like any other. With
-    fewer than ``min_cohort`` distinct documents it widens to the language, then to the corpus; if
-    that is too small as well, only the base rules apply and the distance is null. Repeated rows
-    get the same verdict, the id may be null, and other columns are not returned.
+    The cohort is the document's ``lang`` and ``source``. Null is a value like any other, and stands
+    in for a missing column. With fewer than ``min_cohort`` distinct feature vectors a cohort widens
+    to the language, then to the corpus; if that is too small as well, only the base rules apply and
+    the distance is null. Repeated rows get the same verdict, the id may be null, and other columns
+    are not returned.
     """
     return _assess(docs, false_alarms, support, min_cohort).drop(*KEY)
 
