@@ -52,6 +52,13 @@ def test_the_story_is_found_in_each_layout(model, body):
     assert text == f"{TITLE} {FIRST} Timetable {SECOND} Ahoy."
 
 
+def test_a_comment_in_a_code_listing_is_no_reader_comment(model):
+    listing = '<pre><code>fare = 4 <span class="token comment"># per head</span></code></pre>'
+    page = f"<nav>{MENU}</nav><article><h1>{TITLE}</h1><p>{FIRST}</p>{listing}<p>{SECOND}</article>"
+    (text,) = main_texts(pa.array([page]), model).to_pylist()
+    assert text == f"{TITLE} {FIRST} fare = 4 # per head {SECOND}"
+
+
 def test_held_out_layouts_are_extracted_accurately(model):
     forest = Forest(labelled_pages(300, seed=1))
     kept = decode(forest["parent"], model.logits(node_features(forest))) * forest["chars"]

@@ -117,6 +117,9 @@ class _PageReader:
             return
         self._in_link |= tag == "a"
         cues, mark = _read_attributes(attributes) if attributes else (0, None)
+        if self._open_tags["pre"] and tag not in _KIND_OF:
+            # In a code listing, classes such as "comment" and "label" only colour the syntax.
+            cues &= CUES["hidden"]
         cues |= _CUE_OF.get(tag, 0)
         if tag not in _KIND_OF and cues <= CUES["content"] and mark is None:
             return
