@@ -75,6 +75,34 @@ def test_a_hot_key_is_salted_when_the_changed_keys_are_too_many_to_broadcast(spa
         assert table.read().count() == 601
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("limit", [-1, 512])
+def test_a_busy_users_changed_keys_are_not_repeated_per_slice(spark, tmp_path, capsys, limit):
+    rows = spark.range(900).selectExpr(
+        "if(id % 3 = 0, -1, nullif(id, 1)) AS user", "nullif(id, 3) AS time", "0 AS value"
+    )
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["user", "time"])
+    changed = rows.where("coalesce(time, 0) < 450").selectExpr("user", "time", "1 AS value")
+    table.overwrite(rows)
+    table.upsert(changed)
+    with settings(spark, {MAX_BROADCAST_BYTES: str(limit)}):
+        current = table.read()
+        found = with_keys(current, changed.select(*table.key))
+    found.explain()
+    assert "explode" not in capsys.readouterr().out
+    assert Counter(tuples(found)) == Counter(tuples(changed))
+    assert Counter(value for *_, value in tuples(current)) == {0: 450, 1: 450}
+
+
+def test_a_touch_merge_with_too_many_keys_to_broadcast_gives_the_same_rows(spark, data, tmp_path):
+    table = incremental.touch_table(spark, str(tmp_path))
+    with settings(spark, {MAX_BROADCAST_BYTES: "64"}):
+        for delivery in (data.log, data.late_log):
+            incremental.merge_touches(table, delivery)
+        merged = incremental.numbered_touches(table.read())
+    assert_same_rows(merged, run_sql(data.folder, incremental_sql.MERGED_TOUCHES))
+
+
 def test_working_data_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     changeable = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with settings(spark, changeable), settings(spark, {CHECKPOINT_DIR: str(tmp_path)}):

@@ -25,6 +25,7 @@ from touchledger.operators.cleaning import (
 )
 from touchledger.operators.frames import (
     broadcast_if_small,
+    broadcast_or_salt,
     conform,
     null_safe_join,
     stack,
@@ -37,7 +38,7 @@ from touchledger.operators.spend import spend_summary
 from touchledger.operators.timeline import SUM, Timeline, running
 from touchledger.plans.concurrency import run_together
 from touchledger.sources.keyed_table import KeyedTable
-from touchledger.sources.storage import materialize
+from touchledger.sources.storage import materialize, stage
 from touchledger.sources.warehouse import write_data_set
 
 
@@ -50,8 +51,9 @@ def numbered_touches(stored: DataFrame) -> DataFrame:
     """Whole stored histories with their ``total_touches`` and ``touch_position``.
 
     A total is its user's highest ``touch_seq``. Stored on every row, it would make each new touch
-    rewrite its user's whole history.
+    rewrite its user's whole history. The rows are staged, so a table's changes are applied once.
     """
+    stored = stage(stored)
     totals = stored.groupBy("user_id").agg(F.max("touch_seq").alias("total_touches"))
     position = touch_position("touch_seq", "total_touches")
     completed = lookup_join(stored, totals, "user_id", "left")
@@ -68,7 +70,8 @@ def _touches_to_write(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     known, anonymous = changes.where(F.isnotnull("user_id")), changes.where(F.isnull("user_id"))
 
     starts = known.groupBy("user_id").agg(F.min("touch_timestamp").alias("changed_from"))
-    own = stored.join(broadcast_if_small(starts), "user_id")
+    affected, starts, salt = broadcast_or_salt(stored, starts, "user_id")
+    own = affected.join(starts, ["user_id", *salt])
     follows = F.isnull("touch_timestamp") | (F.col("touch_timestamp") >= F.col("changed_from"))
     follows = F.coalesce(follows, F.lit(False))
     before = own.where(~follows).groupBy("user_id").agg(F.max("touch_seq").alias("before"))
