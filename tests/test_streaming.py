@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, keyed, run_sql, stop, tuples
-from tests.tables import TABLE_SCHEMAS, write_tables
+from tests.tables import NEW_YEAR, TABLE_SCHEMAS, write_tables
 from touchledger.operators.frames import as_report
 from touchledger.plans.incremental import load_orders, order_table
 from touchledger.queries import journey_models_sql, profiling_sql, shared_sql
 from touchledger.sources.keyed_table import KeyedTable
+from touchledger.sources.storage import append_once
 from touchledger.sources.tables import MarketingData
 from touchledger.streaming import conversions, touches
 from touchledger.streaming.runner import StreamRun, read_deliveries
@@ -144,6 +145,47 @@ def test_each_pair_is_appended_once_whichever_side_comes_first(spark, feed):
     assert_same_rows(spark.read.parquet(feed.location), run_sql(feed.data_dir, statement))
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_pairs_need_no_state_store_and_survive_a_stop_after_their_append(
+    spark, tmp_path, monkeypatch
+):
+    days = [NEW_YEAR + timedelta(days=n * 37 % 100) for n in range(120)]
+    log_rows = [(n, 1, day, None, None) for n, day in enumerate(days)]
+    order_rows = [(n, 1, days[n], None, "Completed") for n in (1, 2, 5, 7, 8, 1)]
+    data_dir = write_tables(tmp_path / "data", web_touch_logs=log_rows, crm_conversions=order_rows)
+    feed = Feed(spark, data_dir, tmp_path)
+    log, orders = feed.stream("web_touch_logs"), feed.stream("crm_conversions")
+
+    def run():
+        query = conversions.append_journey_pairs(log, orders, feed.location, feed.run)
+        query.awaitTermination()
+        return query
+
+    feed.deliver(0)
+    assert not run().lastProgress.stateOperators
+    feed.deliver(1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "append", stop)
+        run()
+    run()
+    expected = {
+        (order, 1, bought, day, None, (bought - day).total_seconds())
+        for order, _, bought, *_ in order_rows
+        for day in days
+        if 0 <= (bought - day).days <= 30
+    }
+    assert Counter(tuples(spark.read.parquet(feed.location))) == Counter(expected)
+
+
+def test_an_append_that_stopped_between_two_files_is_finished(spark, tmp_path):
+    append_once(spark.range(10, numPartitions=2), str(tmp_path), 0)
+    (draft,) = (path for path in (tmp_path / "_batches").iterdir() if path.is_dir())
+    unmoved = max(tmp_path.glob("part-*"))
+    unmoved.rename(draft / unmoved.name)
+    append_once(spark.range(10, numPartitions=3), str(tmp_path), 0)
+    assert sorted(tuples(spark.read.parquet(str(tmp_path)))) == [(n,) for n in range(10)]
+
+
 def test_streamed_credit_equals_the_linear_model(spark, feed):
     data = MarketingData(spark, feed.data_dir)
     orders, table = feed.stream("crm_conversions"), conversions.roas_table(spark, feed.location)

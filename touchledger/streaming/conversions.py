@@ -1,6 +1,8 @@
 """Streaming jobs over CRM records: daily totals, journey pairs, returns and status totals."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,18 +17,20 @@ from touchledger.operators.cleaning import (
     timed_conversions,
     timed_touches,
 )
-from touchledger.operators.frames import conform, stack, with_keys
+from touchledger.operators.frames import conform, probably_among, stack, with_keys
 from touchledger.operators.journey_models import journey_credit
 from touchledger.operators.journeys import event_timeline
 from touchledger.operators.orders import live_orders, newer_versions
 from touchledger.operators.profiling import daily_conversions
+from touchledger.operators.skew import plan_slices
+from touchledger.operators.timeline import Timeline
 from touchledger.sources.keyed_table import KeyedTable
-from touchledger.sources.storage import materialize
+from touchledger.sources.storage import append_once, materialize
 from touchledger.streaming.runner import StreamRun
 
 PAIR_LOOKBACK_DAYS = 30
 
-_LANES = 2
+_EVENT_KEY = ("user_id", "time", "is_conversion", "channel", "conversion_id")
 
 
 def daily_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -40,6 +44,57 @@ def track_daily_conversions(orders: DataFrame, table: KeyedTable, run: StreamRun
     return run.upsert(daily_conversions(completed_conversions(orders), order_value), table)
 
 
+def _pairable_events(log: DataFrame, orders: DataFrame) -> DataFrame:
+    touches = timed_touches(log).select(
+        "user_id",
+        F.col("touch_timestamp").alias("time"),
+        F.lit(False).alias("is_conversion"),
+        "channel",
+    )
+    conversions = timed_conversions(completed_conversions(orders)).select(
+        "user_id",
+        F.col("conversion_timestamp").alias("time"),
+        F.lit(True).alias("is_conversion"),
+        "conversion_id",
+    )
+    return conform(stack([touches, conversions]), schemas.PAIRABLE_EVENTS)
+
+
+def _distinct_events(events: DataFrame, owner: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Each event once. It is new only if no earlier batch had it."""
+    others = events.drop(*owner, "is_new").columns
+    return events.groupBy(*owner, *others).agg(F.bool_and("is_new").alias("is_new"))
+
+
+def _new_pairs(earlier: DataFrame, arrived: DataFrame, lookback_days: int) -> DataFrame:
+    """The pairs whose touch or conversion is among the arrived events for the first time."""
+    events = stack(
+        [earlier.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))]
+    )
+    orders = probably_among(events.where("is_conversion"), arrived, "user_id").select(
+        "conversion_id", "user_id", F.col("time").alias("conversion_timestamp"), "is_new"
+    )
+    conversions = materialize(_distinct_events(orders).withColumnRenamed("is_new", "is_new_order"))
+    log = events.where(~F.col("is_conversion")).select(
+        "user_id", F.col("time").alias("touch_timestamp"), "channel", "is_new"
+    )
+    slicing = plan_slices(log, "user_id", "touch_timestamp")
+    of_buyers = probably_among(log, conversions, "user_id")
+    touches = Timeline.cut(of_buyers, slicing, ["touch_timestamp"], _distinct_events)
+
+    since = F.timestamp_add("DAY", F.lit(-lookback_days), "conversion_timestamp")
+    spans = conversions.withColumn("since", since)
+    reaching_back = slicing.label_between(spans, "since", "conversion_timestamp")
+    lag = micros_between("touch_timestamp", "conversion_timestamp")
+    pairs = (
+        plan_slices(conversions, "user_id")
+        .salted_join(reaching_back, touches.sliced, on=slicing.columns)
+        .where((F.col("is_new") | F.col("is_new_order")) & lag.between(0, lookback_days * DAY))
+        .withColumn("lag_seconds", lag / SECOND)
+    )
+    return conform(pairs, schemas.JOURNEY_PAIRS)
+
+
 def append_journey_pairs(
     log: DataFrame,
     orders: DataFrame,
@@ -49,35 +104,23 @@ def append_journey_pairs(
 ) -> StreamingQuery:
     """Append each pair of a conversion and a recent touch once, whichever of the two arrives first.
 
-    The join's state is kept by user, week and lane, and a conversion visits only the weeks of its
-    lookback. That also spreads any user who turns hot, as a stream's partitioning can't adapt.
+    Nothing ever expires, so a state store would hold every row and be asked about each one by
+    itself. Both streams are kept in a table beside the checkpoint instead, clustered by day. A
+    batch reads the days within the lookback of its own, and joins only the rows of its buyers.
     """
+    day = "unix_date(date(time))"
+    folder = f"{run.checkpoint}/history"
+    history = KeyedTable(log.sparkSession, folder, schemas.PAIRABLE_EVENTS, _EVENT_KEY, cluster=day)
+    reach = F.when(F.col("is_conversion"), -lookback_days).otherwise(lookback_days)
 
-    def week(time: str, days_back: int = 0) -> Column:
-        return F.floor((F.unix_date(day_of(time)) - days_back) / 7)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(batch)
+        days = arrived.select(F.expr(day).alias("day"), "is_conversion").distinct()
+        earlier = history.read(days.select(F.explode(F.sequence("day", F.col("day") + reach))))
+        append_once(_new_pairs(earlier, arrived, lookback_days), location, batch_id)
+        history.append(arrived, batch_id)
 
-    touches = (
-        timed_touches(log)
-        .select(*TOUCH_KEY)
-        .distinct()
-        .withColumn("week", week("touch_timestamp"))
-        .withColumn("lane", F.pmod(F.hash("touch_timestamp"), F.lit(_LANES)))
-    )
-    weeks = F.sequence(week("conversion_timestamp", lookback_days), week("conversion_timestamp"))
-    conversions = (
-        timed_conversions(completed_conversions(orders))
-        .select("conversion_id", "user_id", "conversion_timestamp")
-        .distinct()
-        .withColumn("week", F.explode(weeks))
-        .withColumn("lane", F.explode(F.lit(list(range(_LANES)))))
-    )
-    lag = micros_between("touch_timestamp", "conversion_timestamp")
-    pairs = (
-        conversions.join(touches, ["user_id", "week", "lane"])
-        .where(lag.between(0, lookback_days * DAY))
-        .withColumn("lag_seconds", lag / SECOND)
-    )
-    return run.append(conform(pairs, schemas.JOURNEY_PAIRS), location)
+    return run.merge(_pairable_events(log, orders), history, apply)
 
 
 def roas_table(spark: SparkSession, location: str) -> KeyedTable:
