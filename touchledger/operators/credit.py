@@ -14,7 +14,7 @@ from touchledger.functions.weights import linear_weight, model_weights, touch_po
 from touchledger.operators.cleaning import timed_conversions
 from touchledger.operators.frames import stack
 from touchledger.operators.journeys import is_touch, journey_timeline, skip_non_buyers, touch_count
-from touchledger.operators.skew import Slicing
+from touchledger.operators.skew import Slicing, deal_by
 from touchledger.operators.timeline import SUM, Measure, Timeline, later, overall
 from touchledger.sources.storage import materialize
 from touchledger.taxonomy import MODELS
@@ -245,7 +245,9 @@ def fact_revenue_by(
         .withColumn("linear_revenue", F.when(F.isnull("shared_id"), F.col("earned")))
         .withColumn("sole_ids", F.when(F.isnull("shared_id"), F.col("sole_ids")))
     )
-    return _total(roll_up(met), by, ["linear"])
+    # Gathered before they are copied, the sums need no further shuffle to be added up per user.
+    gathered = deal_by(met, events.slicing.total_rows, "user_id", "shared_id")
+    return _total(roll_up(gathered), by, ["linear"])
 
 
 def credit_from_journeys(journeys: DataFrame, *by: str) -> DataFrame:

@@ -101,6 +101,7 @@ class Timeline:
     slicing: Slicing
     order: Sequence[str]
     hot: DataFrame | None = None
+    is_spread: bool = False
 
     @classmethod
     def of(
@@ -125,8 +126,8 @@ class Timeline:
         if slicing.crowds:
             crowded = slicing.is_crowded(position)
             rows = rows.where(~crowded).unionByName(merge(rows.where(crowded), [slicing.key]))
-        spread = slicing.label(rows, position).repartition(*slicing.columns)
-        return cls(merge(spread, slicing.columns), slicing, order)
+        spread = slicing.spread(slicing.label(rows, position))
+        return cls(merge(spread, slicing.columns), slicing, order, is_spread=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -143,6 +144,13 @@ class Timeline:
 
     def scan(self, within: Sequence[str] = (), **measures: Measure) -> Self:
         """Add one column per measure, restarting for each value of the ``within`` columns."""
+        if self.slicing.cuts and self.hot is None:
+            stored = replace(self, hot=materialize(self.sliced.where(self.slicing.is_hot)))
+            return stored.scan(within, **measures)
+        if not self.is_spread:
+            spread = replace(self, sliced=self.slicing.spread(self.sliced), is_spread=True)
+            return spread.scan(within, **measures)
+
         group = [*self.slicing.columns, *within]
         windows = _windows(group, self.order, {measure.span for measure in measures.values()})
         local = {
@@ -151,9 +159,6 @@ class Timeline:
         }
         if not self.slicing.cuts:
             return self.with_columns(**local)
-        if self.hot is None:
-            stored = replace(self, hot=materialize(self.sliced.where(self.slicing.is_hot)))
-            return stored.scan(within, **measures)
 
         carry = self._carry(within, measures)
         # The number of slices bounds the carry, unless further grouping columns multiply it.
