@@ -15,7 +15,7 @@ from touchledger.functions.times import DAY, epoch_micros
 from touchledger.operators.cleaning import timed_conversions, timed_touches
 from touchledger.operators.frames import stack
 from touchledger.operators.journeys import skip_non_buyers
-from touchledger.operators.skew import plan_slices
+from touchledger.operators.skew import deal_by, plan_slices
 from touchledger.operators.timeline import NEAREST, SUM, Timeline, later, running
 from touchledger.sources.storage import materialize
 
@@ -49,7 +49,10 @@ def _dedupe(events: DataFrame, owner: Sequence[str]) -> DataFrame:
 
 
 def _read_probes(touches: DataFrame, probes: DataFrame) -> DataFrame:
-    """The probes with their channel's touches ``seen`` so far, and its touch on either side."""
+    """The probes with their channel's touches ``seen`` so far, and its touch on either side.
+
+    The probes of one conversion end up in one task.
+    """
     is_touch = F.isnull("edge")
     place = F.when(is_touch, F.struct("micros", "log_id", "channel"))
     events = Timeline.of(stack([touches, probes]), "user_id", ["micros", "log_id"], _dedupe)
@@ -59,7 +62,7 @@ def _read_probes(touches: DataFrame, probes: DataFrame) -> DataFrame:
         preceding=running(NEAREST, place),
         following=later(NEAREST, place),
     )
-    return scanned.rows.where(~is_touch)
+    return deal_by(scanned.rows.where(~is_touch), events.slicing.total_rows, "user_id", "converted")
 
 
 def lookback_credit(
@@ -72,17 +75,13 @@ def lookback_credit(
     probes = _read_probes(touches, _probes(touches, timed_conversions(conversions), days))
 
     from_conversion = Window.partitionBy("user_id", "converted", "channel").orderBy("edge")
-    present = (
-        probes.repartition("user_id", "converted")
-        .withColumns(
-            {
-                "touches": F.first("seen").over(from_conversion) - F.col("seen"),
-                "earliest": F.col("following"),
-                "latest": F.first("preceding").over(from_conversion),
-            }
-        )
-        .where(F.col("touches") > 0)
-    )
+    present = probes.withColumns(
+        {
+            "touches": F.first("seen").over(from_conversion) - F.col("seen"),
+            "earliest": F.col("following"),
+            "latest": F.first("preceding").over(from_conversion),
+        }
+    ).where(F.col("touches") > 0)
     journey, revenue = Window.partitionBy("user_id", "converted", "edge"), F.col("revenue")
     opens = F.col("earliest") == F.min("earliest").over(journey)
     closes = F.col("latest") == F.max("latest").over(journey)
