@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, tuples
 from touchledger.operators.skew import TASK_ROWS
 from touchledger.operators.timeline import SUM, Timeline, running
-from touchledger.queries import journey_models, star
+from touchledger.queries import journey_models, models, star
 from touchledger.session import settings
 
 TIMELINE_REPORTS = [
     star.star_revenue_cube,
     journey_models.lookback_window_attribution,
     journey_models.assisted_conversions,
+    models.markov_removal_attribution,
 ]
 
 
