@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, tuples
 from touchledger.operators.skew import TASK_ROWS
 from touchledger.operators.timeline import SUM, Timeline, running
-from touchledger.queries import audiences, journey_models, models, star
+from touchledger.queries import attribution, audiences, journey_models, models, star
 from touchledger.session import settings
 
 TIMELINE_REPORTS = [
@@ -15,6 +15,7 @@ TIMELINE_REPORTS = [
     journey_models.assisted_conversions,
     models.markov_removal_attribution,
     audiences.channel_transitions,
+    attribution.attribution_restatement,
 ]
 
 
