@@ -16,6 +16,7 @@ TIMELINE_REPORTS = [
     models.markov_removal_attribution,
     audiences.channel_transitions,
     attribution.attribution_restatement,
+    attribution.order_change_restatement,
 ]
 
 
