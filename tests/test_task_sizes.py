@@ -17,6 +17,7 @@ TIMELINE_REPORTS = [
     audiences.channel_transitions,
     attribution.attribution_restatement,
     attribution.order_change_restatement,
+    star.top_campaigns_per_channel,
 ]
 
 
