@@ -18,6 +18,7 @@ TIMELINE_REPORTS = [
     attribution.attribution_restatement,
     attribution.order_change_restatement,
     star.top_campaigns_per_channel,
+    star.daily_channel_revenue_trend,
 ]
 
 
