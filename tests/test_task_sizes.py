@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, tuples
 from touchledger.operators.skew import TASK_ROWS
 from touchledger.operators.timeline import SUM, Timeline, running
-from touchledger.queries import attribution, audiences, journey_models, models, profiling, star
+from touchledger.queries import (
+    attribution,
+    audiences,
+    audits,
+    journey_models,
+    models,
+    profiling,
+    star,
+)
 from touchledger.session import settings
 
 TIMELINE_REPORTS = [
@@ -20,6 +28,7 @@ TIMELINE_REPORTS = [
     star.top_campaigns_per_channel,
     star.daily_channel_revenue_trend,
     profiling.channel_touch_frequency,
+    audits.hyperactive_users,
 ]
 
 
