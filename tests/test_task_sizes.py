@@ -29,6 +29,7 @@ TIMELINE_REPORTS = [
     star.daily_channel_revenue_trend,
     profiling.channel_touch_frequency,
     audits.hyperactive_users,
+    journey_models.cross_device_attribution,
 ]
 
 
