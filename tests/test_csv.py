@@ -12,14 +12,22 @@ from tests.support import as_utc, assert_same_rows, run_sql, tuples
 from tests.tables import write_tables
 from touchledger import schemas
 from touchledger.errors import InputError
-from touchledger.operators.cleaning import dedupe_touches, order_touches
+from touchledger.operators.cleaning import clean_touches, dedupe_touches, order_touches
+from touchledger.plans.clean import read_clean, write_clean_data
 from touchledger.plans.load_exports import load_export
 from touchledger.queries import attribution_sql, ingestion
 from touchledger.session import settings
-from touchledger.sources.csv_files import ExportFormat, read_csv, read_export, write_csv
+from touchledger.sources.csv_files import (
+    MAX_PLAIN_CSV_ROWS,
+    ExportFormat,
+    read_csv,
+    read_export,
+    write_csv,
+)
 from touchledger.sources.csv_lines import read_lines
 from touchledger.sources.layouts import CRM_EXPORT, TOUCH_EXPORT
 from touchledger.sources.tables import MarketingData
+from touchledger.sources.warehouse import write_data_set
 
 TOUCH_HEADER = "log_id,User ID,Timestamp,Channel,Campaign"
 NOON = "2025-01-31 12:00:00"
@@ -164,6 +172,19 @@ def test_writing_and_reading_changes_no_value(spark, awkward_dir, tmp_path, zone
     assert Counter(tuples(again)) == Counter(tuples(log))
 
 
+def test_bulky_data_sets_are_compressed_and_read_back_unchanged(spark, awkward_dir, tmp_path):
+    data = MarketingData(spark, awkward_dir)
+    write_csv(data.log.withColumnsRenamed(TOUCH_EXPORT.headers), f"{tmp_path}/raw", gzip=True)
+    log = read_export(spark, f"{tmp_path}/raw", TOUCH_EXPORT)
+    with settings(spark, {MAX_PLAIN_CSV_ROWS: "50"}):
+        write_clean_data(log, data.orders, data.spend, str(tmp_path))
+    stored = write_data_set(read_clean(spark, str(tmp_path), "touchpoints"), f"{tmp_path}/stored")
+    assert Counter(tuples(stored)) == Counter(tuples(clean_touches(data.log)))
+    kinds = {part.parent.name: part.name.partition(".")[2] for part in tmp_path.glob("*/part-*")}
+    expected = {"touchpoints": "csv.gz", "ad_spend": "csv", "stored": "zstd.parquet"}
+    assert expected.items() <= kinds.items()
+
+
 def test_an_export_of_awkward_rows_is_read_back_unchanged(spark, awkward_dir, tmp_path):
     log = MarketingData(spark, awkward_dir).log
     write_csv(log.withColumnsRenamed(TOUCH_EXPORT.headers), str(tmp_path))

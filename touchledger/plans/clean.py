@@ -11,7 +11,7 @@ from touchledger import schemas
 from touchledger.operators.cleaning import clean_sources
 from touchledger.operators.profiling import missing_cells
 from touchledger.plans.concurrency import run_together
-from touchledger.sources.csv_files import ExportFormat, read_csv, read_export, write_csv
+from touchledger.sources.csv_files import ExportFormat, is_bulky, read_csv, read_export, write_csv
 from touchledger.sources.layouts import EXPORTS
 from touchledger.sources.storage import record_schema, recorded_schema
 from touchledger.taxonomy import LOCAL_ZONE
@@ -44,11 +44,11 @@ class CleaningReport:
 
 def _write_counted(raw: DataFrame, clean: DataFrame, location: str, zone: str) -> CleaningCounts:
     """Write a clean data set, counting its rows and gaps in the same pass."""
-    seen = Observation()
+    spark, seen, raw_rows = clean.sparkSession, Observation(), raw.count()
     counts = (F.count("*").alias("rows"), missing_cells(clean.schema).alias("missing"))
-    write_csv(clean.observe(seen, *counts), location, zone)
-    record_schema(clean.sparkSession, location, clean.schema)
-    return CleaningCounts(raw.count(), seen.get["rows"], seen.get["missing"])
+    write_csv(clean.observe(seen, *counts), location, zone, gzip=is_bulky(spark, raw_rows))
+    record_schema(spark, location, clean.schema)
+    return CleaningCounts(raw_rows, seen.get["rows"], seen.get["missing"])
 
 
 def write_clean_data(

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from touchledger.sources.csv_files import read_csv, write_csv
 from touchledger.sources.storage import (
+    PARQUET_CODEC,
     WRITE_OPTIONS,
     absolute,
     is_complete,
@@ -21,6 +22,7 @@ from touchledger.sources.storage import (
 FILE_FORMATS = ("parquet", "csv")
 
 _FILES_PER_FOLDER = 10_000
+_PARQUET = {**WRITE_OPTIONS, "compression": PARQUET_CODEC}
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class Warehouse:
             # Few files per partition, while adaptive execution splits the partitions that are hot.
             rows = rows.hint("rebalance", *partition_by)
         self.spark.catalog.dropTempView(name)
-        writer = rows.write.options(**WRITE_OPTIONS, path=self._folder(name))
+        writer = rows.write.options(**_PARQUET, path=self._folder(name))
         writer.saveAsTable(name, "parquet", "overwrite", list(partition_by))
         record_schema(self.spark, self._folder(name), rows.schema)
         return read_data_set(self.spark, self._folder(name), rows.schema)
@@ -87,7 +89,7 @@ def write_data_set(
         write_csv(rows, location, partition_by=partition_by)
     else:
         require_replaceable(rows.sparkSession, location)
-        rows.write.options(**WRITE_OPTIONS).parquet(location, "overwrite", list(partition_by))
+        rows.write.options(**_PARQUET).parquet(location, "overwrite", list(partition_by))
     return read_data_set(rows.sparkSession, location, rows.schema, file_format)
 
 
