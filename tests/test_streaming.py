@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, keyed, run_sql, stop, tuples
 from tests.tables import NEW_YEAR, TABLE_SCHEMAS, write_tables
-from touchledger.operators.frames import as_report
+from touchledger.operators.frames import MAX_BROADCAST_BYTES, as_report
 from touchledger.plans.incremental import load_orders, order_table
 from touchledger.queries import journey_models_sql, profiling_sql, shared_sql
+from touchledger.session import settings
 from touchledger.sources.keyed_table import KeyedTable
 from touchledger.sources.storage import append_once
 from touchledger.sources.tables import MarketingData
@@ -121,6 +122,21 @@ def test_late_touches_join_sessions(spark, feed):
     assert sorted(tuples(table.read().drop("landing_log_id"))) == sorted(expected)
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("limit", [-1, 2**20])
+def test_a_batch_writes_only_the_sessions_that_it_changes(spark, tmp_path, limit):
+    minutes = [*range(0, 20 * 60, 60), *range(21, 41)]
+    rows = [(n, 1, NEW_YEAR + timedelta(minutes=n), "Email", None) for n in minutes]
+    feed = Feed(spark, write_tables(tmp_path / "data", web_touch_logs=rows), tmp_path)
+    log, table = feed.stream("web_touch_logs"), touches.session_table(spark, feed.location)
+    with settings(spark, {MAX_BROADCAST_BYTES: str(limit)}):
+        feed.play(lambda: touches.track_sessions(log, table, feed.run))
+        assert Counter(tuples(table.read().select("touches"))) == {(22,): 1, (1,): 18}
+    written = spark.read.parquet(str(max(Path(feed.location, "data").iterdir())))
+    records = tuples(written.select("touches", "_retires"))
+    assert Counter(records) == {(22, False): 1, (None, True): 2}
+
+
 def test_daily_conversions_equal_the_batch_report(spark, feed):
     orders, table = feed.stream("crm_conversions"), conversions.daily_table(spark, feed.location)
     feed.play(lambda: conversions.track_daily_conversions(orders, table, feed.run))
