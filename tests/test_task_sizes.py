@@ -31,6 +31,7 @@ TIMELINE_REPORTS = [
     audits.hyperactive_users,
     journey_models.cross_device_attribution,
     models.channel_incremental_lift,
+    audits.channel_coverage_audit,
 ]
 
 
