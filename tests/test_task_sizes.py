@@ -33,6 +33,7 @@ TIMELINE_REPORTS = [
     models.channel_incremental_lift,
     audits.channel_coverage_audit,
     models.next_channel_prediction,
+    audiences.frequent_channel_sequences,
 ]
 
 
