@@ -9,8 +9,9 @@ from itertools import compress
 import pytest
 
 from tests.llm.corpus import bag, frame, odd_documents, prose, stored_documents
-from touchledger.llm import queries
+from touchledger.llm import queries, suffixes
 from touchledger.llm.suffixes import remove_repeated_bytes
+from touchledger.operators.skew import lookup_join
 from touchledger.session import settings
 
 
@@ -63,6 +64,22 @@ def test_a_split_bucket_tells_the_shifts_of_one_core_apart(spark):
     assert set(bag(remove_repeated_bytes(docs, min_bytes=80, lane_rows=1), "n_removed")) == {(0,)}
 
 
+def test_windows_that_tie_within_their_task_are_not_looked_up(spark, monkeypatch):
+    looked_up = []
+
+    def noting(*sides):
+        joined = lookup_join(*sides)
+        looked_up.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(suffixes, "lookup_join", noting)
+    passage = "".join(random.Random(2).choices("abcdefgh", k=120))
+    docs = frame(spark, [(number, passage) for number in range(40)])
+    result = remove_repeated_bytes(docs, min_bytes=80, lane_rows=8)
+    assert bag(result, "n_removed") == {(120,): 40}
+    assert looked_up == [0]
+
+
 def test_a_very_long_run_of_one_character_goes_as_one_span(spark):
     row = remove_repeated_bytes(frame(spark, [(1, f"<{'-' * 700_000}>")])).first()
     assert [tuple(span) for span in row.removed_spans] == [(1, 700_001)]
