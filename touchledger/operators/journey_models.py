@@ -183,11 +183,15 @@ def assisted_conversions(log: DataFrame, conversions: DataFrame) -> DataFrame:
     events = journey_timeline(timed_touches(log), conversions)
     rows = _look_back(
         events, "channel", later_orders=later(SUM, "orders"), later_revenue=later(SUM, "revenue")
-    ).rows
+    ).sliced
     # A channel assists what remains after its first touch and the conversions which that closes.
     remaining = F.min(F.struct("depth", "later_orders", "later_revenue"))
-    users = rows.groupBy("user_id", F.col("latest.channel").alias("channel")).agg(
-        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), remaining.alias("rest")
+    closed = [F.sum(name).alias(name) for name in ("orders", "revenue")]
+    slices = rows.groupBy(*events.slicing.columns, F.col("latest.channel").alias("channel"))
+    users = (
+        events.slicing.gather(slices.agg(*closed, remaining.alias("rest")), "channel")
+        .groupBy("user_id", "channel")
+        .agg(*closed, F.min("rest").alias("rest"))
     )
     channels = users.groupBy("channel").agg(
         sum_or_zero("orders").alias("closed_conversions"),
