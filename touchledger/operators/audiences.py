@@ -37,16 +37,21 @@ _SAMPLE_BUCKETS = 1_000_000
 def channel_transitions(log: DataFrame) -> DataFrame:
     """Steps between neighbouring touches of a user: how many, how likely and how long they take."""
     previous = earlier(NEAREST, F.struct("channel", "touch_timestamp"))
-    steps = touch_histories(timed_touches(log)).scan(previous=previous).rows
+    steps = touch_histories(timed_touches(log)).scan(previous=previous)
     gap = micros_between("previous.touch_timestamp", "touch_timestamp")
-    counts = (
-        steps.where(F.isnotnull("previous"))
+    slices = (
+        steps.sliced.where(F.isnotnull("previous"))
         .withColumns({"from_channel": F.col("previous.channel"), "to_channel": F.col("channel")})
+        .groupBy(*steps.slicing.columns, "from_channel", "to_channel")
+        .agg(F.count("*").alias("steps"), F.sum(gap.cast("double")).alias("gaps"))
+    )
+    counts = (
+        steps.slicing.gather(slices, "from_channel", "to_channel")
         .groupBy("from_channel", "to_channel")
         .agg(
-            F.count("*").alias("transitions"),
+            F.sum("steps").alias("transitions"),
             F.count_distinct("user_id").alias("users"),
-            (F.avg(gap) / SECOND).alias("mean_gap_seconds"),
+            (F.sum("gaps") / F.sum("steps") / SECOND).alias("mean_gap_seconds"),
         )
     )
     leaving = F.sum("transitions").over(Window.partitionBy("from_channel"))
