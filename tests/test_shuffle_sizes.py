@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows
 from tests.tables import NEW_YEAR, write_tables
 from touchledger.operators.skew import MIN_SLICE_ROWS, TASK_ROWS
-from touchledger.queries import audiences, journey_models
+from touchledger.queries import attribution, audiences, journey_models
 from touchledger.session import settings
 
 ROWS_PER_TASK = 400
@@ -24,6 +24,7 @@ SMALL_TASKS = {
 REPORTS = [
     journey_models.assisted_conversions,
     audiences.channel_transitions,
+    attribution.attribution_restatement,
 ]
 
 

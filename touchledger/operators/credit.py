@@ -153,9 +153,10 @@ def _add_up(
     grouped = touches.sliced.withColumn("own_period", (period or _all_time)("time"))
     bundles = _bundle(grouped, [*touches.slicing.columns, *by])
     if period is None and shared.count() == 0:
-        return _total(bundles.withColumn("shared_id", F.lit(None)), by)
+        return _total(touches.slicing.gather(bundles, *by).withColumn("shared_id", F.lit(None)), by)
     met = _meet_periods(bundles, _user_periods(orders, sole, shared), touches.slicing)
-    return _total(met, [*by, "period"] if period else by)
+    group = [*by, "period"] if period else by
+    return _total(touches.slicing.gather(met, *group, "shared_id"), group)
 
 
 def credit_by(
