@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_same_rows
 from tests.tables import NEW_YEAR, write_tables
 from touchledger.operators.skew import MIN_SLICE_ROWS, TASK_ROWS
-from touchledger.queries import attribution, audiences, journey_models
+from touchledger.queries import attribution, audiences, journey_models, star
 from touchledger.session import settings
 
 ROWS_PER_TASK = 400
@@ -26,6 +26,7 @@ REPORTS = [
     audiences.channel_transitions,
     attribution.attribution_restatement,
     attribution.order_change_restatement,
+    star.top_campaigns_per_channel,
 ]
 
 
