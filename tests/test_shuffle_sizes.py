@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows
 from tests.tables import NEW_YEAR, write_tables
+from touchledger.operators.frames import MAX_BROADCAST_BYTES
 from touchledger.operators.skew import MIN_SLICE_ROWS, TASK_ROWS
 from touchledger.queries import attribution, audiences, journey_models, star
 from touchledger.session import settings
@@ -20,6 +21,7 @@ SMALL_TASKS = {
     "spark.sql.shuffle.partitions": "1",
     "spark.sql.adaptive.enabled": "false",
 }
+NO_BROADCASTS = {MAX_BROADCAST_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 REPORTS = [
     journey_models.assisted_conversions,
@@ -28,6 +30,7 @@ REPORTS = [
     attribution.order_change_restatement,
     star.top_campaigns_per_channel,
     star.daily_channel_revenue_trend,
+    journey_models.cross_device_attribution,
 ]
 
 
@@ -85,3 +88,8 @@ def assert_small_shuffles(spark, busy_dir, monkeypatch):
 @pytest.mark.parametrize("report", REPORTS)
 def test_no_shuffle_of_a_report_overfills_its_tasks(assert_small_shuffles, report):
     assert_small_shuffles(report)
+
+
+def test_persons_too_many_to_broadcast_are_joined_in_small_tasks(spark, assert_small_shuffles):
+    with settings(spark, NO_BROADCASTS):
+        assert_small_shuffles(journey_models.cross_device_attribution)

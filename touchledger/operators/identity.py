@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.operators.cleaning import timed_touches
 from touchledger.operators.components import BLOCK_EDGES, connected_components
-from touchledger.operators.frames import broadcast_if_small, stack
+from touchledger.operators.frames import fits_broadcast, stack
 from touchledger.operators.journey_models import journey_credit
 from touchledger.operators.journeys import (
     EVENT_ORDER,
@@ -15,7 +15,7 @@ from touchledger.operators.journeys import (
     journey_timeline,
     merge_events,
 )
-from touchledger.operators.skew import lookup_join
+from touchledger.operators.skew import deal_by, lookup_join, plan_slices
 from touchledger.operators.timeline import Timeline
 from touchledger.sources.storage import materialize
 
@@ -34,11 +34,21 @@ def resolve_persons(links: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFra
     return resolved.select(F.col("node").alias("user_id"), "person_id", "person_size")
 
 
+def _with_persons(events: DataFrame, persons: DataFrame) -> DataFrame:
+    """The events with their user's ``person_id``, which is null for users who aren't linked."""
+    owners = materialize(persons.select("user_id", "person_id"))
+    if fits_broadcast(owners):
+        return events.join(F.broadcast(owners), "user_id", "left")
+    slicing = plan_slices(events, "user_id")
+    events, owners, salt = slicing.salted(events, owners)
+    key = ["user_id", *salt]
+    return deal_by(events, slicing.total_rows, *key).join(owners, key, "left").drop(*salt)
+
+
 def cross_device_credit(log: DataFrame, conversions: DataFrame, persons: DataFrame) -> DataFrame:
     """Credit per channel when journeys follow a ``user`` id, and when they follow a ``person``."""
     touches = timed_touches(log)
-    owners = broadcast_if_small(materialize(persons.select("user_id", "person_id")))
-    owned = lookup_join(journey_events(touches, conversions), owners, "user_id", "left")
+    owned = _with_persons(journey_events(touches, conversions), persons)
     events = materialize(owned.withColumn("person_id", F.coalesce("person_id", "user_id")))
 
     def merge_per_id(rows: DataFrame, owner: Sequence[str]) -> DataFrame:

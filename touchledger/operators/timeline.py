@@ -144,12 +144,13 @@ class Timeline:
 
     def scan(self, within: Sequence[str] = (), **measures: Measure) -> Self:
         """Add one column per measure, restarting for each value of the ``within`` columns."""
-        if self.slicing.cuts and self.hot is None:
-            stored = replace(self, hot=materialize(self.sliced.where(self.slicing.is_hot)))
-            return stored.scan(within, **measures)
+        spread, hot = self, self.hot
+        if self.slicing.cuts and hot is None:
+            hot = materialize(self.sliced.where(self.slicing.is_hot))
+            # The first carry reads the hot rows as they lie; later ones run windows over them.
+            spread = replace(spread, hot=self.slicing.spread(hot))
         if not self.is_spread:
-            spread = replace(self, sliced=self.slicing.spread(self.sliced), is_spread=True)
-            return spread.scan(within, **measures)
+            spread = replace(spread, sliced=self.slicing.spread(self.sliced), is_spread=True)
 
         group = [*self.slicing.columns, *within]
         windows = _windows(group, self.order, {measure.span for measure in measures.values()})
@@ -158,9 +159,9 @@ class Timeline:
             for name, (fold, value, span) in measures.items()
         }
         if not self.slicing.cuts:
-            return self.with_columns(**local)
+            return spread.with_columns(**local)
 
-        carry = self._carry(within, measures)
+        carry = self._carry(hot, within, measures)
         # The number of slices bounds the carry, unless further grouping columns multiply it.
         carry = broadcast_if_small(carry) if within else F.broadcast(carry)
         combined = {}
@@ -173,19 +174,21 @@ class Timeline:
             carried = null_safe_join(rows, carry, group, "left")
             return carried.withColumns(combined).select(*rows.columns)
 
-        return self.with_columns(**local)._apply(with_carry)
+        return spread.with_columns(**local)._apply(with_carry)
 
     def _apply(self, change: Callable[[DataFrame], DataFrame]) -> Self:
         hot = None if self.hot is None else change(self.hot)
         return replace(self, sliced=change(self.sliced), hot=hot)
 
-    def _carry(self, within: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    def _carry(
+        self, hot: DataFrame, within: Sequence[str], measures: Mapping[str, Measure]
+    ) -> DataFrame:
         """What the other slices contribute to each slice of a hot key.
 
         It is checkpointed, or every further scan would double the plan.
         """
         group = [*self.slicing.columns, *within]
-        totals = self.hot.groupBy(*group).agg(
+        totals = hot.groupBy(*group).agg(
             *(self._slice_total(measure).alias(name) for name, measure in measures.items())
         )
         spans = {
