@@ -43,15 +43,21 @@ def _strata(
     def within(time: str, days: int) -> Column:
         return F.coalesce(micros_between("entered", time) < days * DAY, F.lit(False))
 
-    users = (
-        events.rows.where(is_touch() & within("time", exposure_days))
+    exposures = (
+        events.sliced.where(is_touch() & within("time", exposure_days))
         .where(~within("won_at", exposure_days))
-        .groupBy(
-            "user_id",
+        .select(
+            *events.slicing.columns,
+            "channel",
             month_of("entered").alias("month"),
             F.least(days_left, F.lit(exposure_days + outcome_days)).alias("days_followed"),
             within("won_at", exposure_days + outcome_days).alias("bought"),
         )
+        .distinct()
+    )
+    users = (
+        events.slicing.gather(exposures)
+        .groupBy("user_id", "month", "days_followed", "bought")
         .agg(
             F.sort_array(F.collect_set("channel")).alias("channels"),
             F.bool_or(F.isnull("channel")).alias("met_unnamed"),
