@@ -10,7 +10,7 @@ from tests.support import assert_same_rows
 from tests.tables import NEW_YEAR, write_tables
 from touchledger.operators.frames import MAX_BROADCAST_BYTES
 from touchledger.operators.skew import MIN_SLICE_ROWS, TASK_ROWS
-from touchledger.queries import attribution, audiences, journey_models, models, star
+from touchledger.queries import attribution, audiences, audits, journey_models, models, star
 from touchledger.session import settings
 
 ROWS_PER_TASK = 400
@@ -32,6 +32,7 @@ REPORTS = [
     star.daily_channel_revenue_trend,
     journey_models.cross_device_attribution,
     models.channel_incremental_lift,
+    audits.channel_coverage_audit,
 ]
 
 

@@ -7,7 +7,7 @@ from touchledger.functions.numbers import MONEY_TOTAL, sum_or_zero, to_cents
 from touchledger.functions.times import day_of
 from touchledger.functions.weights import linear_weight
 from touchledger.operators.attribution import per_model
-from touchledger.operators.cleaning import dedupe_touches, touch_histories
+from touchledger.operators.cleaning import touch_histories
 from touchledger.operators.credit import credited_touches
 from touchledger.operators.frames import stack
 from touchledger.operators.journeys import journey_timeline, touch_count
@@ -95,7 +95,7 @@ def channel_coverage(
 ) -> DataFrame:
     """Every channel known anywhere, whether spend and the dimension hold it, and what it earns."""
     findings = [
-        dedupe_touches(log).select("channel", F.lit(1).alias("touches")),
+        touch_histories(log).rows.select("channel", F.lit(1).alias("touches")),
         credited_touches(log, conversions).select("channel", "pairs", "linear_revenue"),
         spend.select("channel", F.lit(True).alias("booked")),
         channels.select("channel", F.lit(True).alias("listed")),
