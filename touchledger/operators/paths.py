@@ -16,7 +16,7 @@ from touchledger.operators.journeys import (
     journey_timeline,
     touch_count,
 )
-from touchledger.operators.skew import Slicing
+from touchledger.operators.skew import Slicing, deal_by
 from touchledger.operators.timeline import (
     NEAREST,
     SUM,
@@ -194,21 +194,31 @@ def frequent_sequences(
 ) -> DataFrame:
     """Ordered patterns of two to four channels, gaps allowed, that enough converters share."""
     paths = user_paths(log, conversions, length=overall(SUM, touch_count()))
-    touches = materialize(paths.rows.select("user_id", "converted", "channel", "step", "length"))
+    slicing = paths.slicing
+    touches = materialize(
+        paths.sliced.select(*slicing.columns, "converted", "channel", "step", "length")
+    )
     converting = touches.where("converted")
     converters = converting.where(F.col("step") == 1).count()
     is_frequent = F.col("converters") * 100 >= max(min_support_pct * converters, 1)
 
     # A pattern is never more frequent than one of its channels.
-    channels = converting.groupBy("channel").agg(F.count_distinct("user_id").alias("converters"))
+    met = slicing.spread(converting.select(*slicing.columns, "channel")).distinct()
+    channels = (
+        slicing.gather(met, "channel")
+        .groupBy("channel")
+        .agg(F.count_distinct("user_id").alias("converters"))
+    )
     frequent_channels = materialize(channels.where(is_frequent).select("channel").dropna())
     touches = with_keys(touches, frequent_channels)
 
     is_long = F.col("length") > _LONG_PATH
-    bounded = stack(
-        [touches.where(~is_long), _decisive_touches(touches.where(is_long), paths.slicing)]
+    bounded = stack([touches.where(~is_long), _decisive_touches(touches.where(is_long), slicing)])
+    sequences = (
+        deal_by(bounded, slicing.total_rows, "user_id")
+        .groupBy("user_id", "converted")
+        .agg(_in_step_order("channel").alias("rest"))
     )
-    sequences = bounded.groupBy("user_id", "converted").agg(_in_step_order("channel").alias("rest"))
     distinct_paths = spread_by(_count_paths(sequences, "rest"), "rest")
     return (
         _subsequences(distinct_paths)
